@@ -1,0 +1,37 @@
+"""Joins that keep a large table in place when they can, and spread a hot key when they cannot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from auctionlake.session import materialize
+
+# Rows of a few numbers, dates and feed names: a hash table of about 200 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a table of short, fixed-size keys, and mark it for broadcast if it has at most `limit` rows.
+
+    Adaptive execution would find out only after it has begun to shuffle the large side. Beyond the
+    limit the join is an ordinary shuffle join, whose hot keys adaptive execution splits.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns, which must be short."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "semi")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than there are cores.
+
+    For input that is costly to parse. A large table has splits enough and is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
