@@ -10,6 +10,13 @@ from importlib.resources import files
 
 _TERMS = "terms"
 
+# Regular expressions that the statements name in braces: an amount, and Unicode white space.
+_PATTERNS = {
+    "{amount}": r"^{space}*(?:(?:₹|Rs\.) ?)?(\d(?:,*\d){0,14}(?:\.\d\d?)?){space}*$",
+    "{space}": r"[\t-\r\x{85}\pZ]",
+    "{not_space}": r"[^\t-\r\x{85}\pZ]",
+}
+
 
 def names() -> list[str]:
     return sorted(set(_files()) - {_TERMS})
@@ -22,7 +29,10 @@ def statement(name: str) -> str:
 
 def with_terms(query: str) -> str:
     """Put the shared definitions, such as `unified` and `combined`, in front of a query."""
-    return f"{_files()[_TERMS].read_text(encoding='utf-8')}\nSELECT * FROM (\n{query}\n)"
+    text = f"{_files()[_TERMS].read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+    for name, pattern in _PATTERNS.items():
+        text = text.replace(name, pattern)
+    return text
 
 
 def _files() -> dict:
