@@ -36,6 +36,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNQUOTED_VALUE_AT_END = re.compile(r"""=\s*[^\s"']*\Z""", re.ASCII)
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Unicode white space. Python also counts the four separator controls, which Unicode does not.
 _SPACES = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
 _SPACE_RUN = re.compile(f"[{_SPACES}]+")
@@ -50,7 +51,7 @@ class Element:
     def attribute(self, name: str, default: str | None = "") -> str | None:
         for found, *value in _ATTRIBUTE.findall(self.attributes):
             if found.lower() == name:
-                return unescape("".join(value))
+                return _decoded("".join(value))
         return default
 
     def descendants(self) -> Iterator[Element | str]:
@@ -91,7 +92,7 @@ def parse(html: str | None) -> Element:
     for text, _, closing, tag, attributes in _TOKEN.findall(html or ""):
         tag = tag.lower()
         if text:
-            open_elements[-1].children.append(unescape(text))
+            open_elements[-1].children.append(_decoded(text) if "&" in text else text)
         elif closing:
             depth = len(open_elements) - 1
             while depth and open_elements[depth].tag != tag:
@@ -173,5 +174,10 @@ def _after_caption(card: Element, caption: str, tag: str) -> Iterator[Element]:
     return (element for element in card.elements(tag) if element in later)
 
 
+def _decoded(text: str) -> str:
+    """Decode entities. A number of thousands of digits is no character, and Python would refuse to read it."""
+    return unescape(_DECIMAL_ENTITY.sub(lambda entity: f"&#{entity[1]}", text))
+
+
 def _first(elements: Iterable[Element], read: Callable):
     return next(map(read, elements), None)

@@ -43,11 +43,12 @@ def daily_run(
     """From captured pages and landed files to snapshots, the combined table, its export and the outbox.
 
     Each zone's feed is served by its latest-dated crawl or file up to the run date; a crawl wins a
-    tie. A feed that fails is reported and stops no other. Every step replaces its own output, so a
-    run that was stopped is finished by running it again. Returns the outbox.
+    tie. Broken files are quarantined, and a feed that fails is reported and stops no other. No step
+    doubles its output, so a run that was stopped is finished by running it again. Returns the outbox.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    crawled = _collect(tables, as_of)
+    deliveries = inspect_files(feed_files(tables.read("landed_files")))
+    crawled, _ = side_by_side(spark, lambda: _collect(tables, as_of), lambda: quarantine(deliveries, folder))
     storing = (partial(store_collected, collected, folder) for collected in crawled)
     return side_by_side(spark, lambda: _combine_and_alert(tables, crawled, folder, as_of), *storing)[0]
 
@@ -83,7 +84,6 @@ def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as
         lambda: store_outbox(digests, folder, as_of),
         lambda: write_export(combined, export_path(folder, as_of)),
         lambda: report_feed_statuses(statuses, folder, as_of),
-        lambda: quarantine(chosen_files, folder),
         lambda: warn_of_unreadable_deadlines(combined),
     )[0]
 

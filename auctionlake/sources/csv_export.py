@@ -37,7 +37,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
 }
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# The reader takes a NUL character for any special character that is left unset, so all are set.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": True}
 
 
 def export_path(folder: str, as_of: date, name: str = "combined_auctions") -> str:
@@ -81,7 +82,11 @@ def write_export(combined: DataFrame, path: str, skip_empty: bool = False) -> No
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export as text, by its own header. Empty fields are null; all other text is unchanged."""
-    export = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    options = dict(CSV_READ_OPTIONS)
+    if folders.is_file(spark, path):
+        # A single file comes from another writer, so its line ends have to be detected.
+        del options["lineSep"]
+    export = spark.read.options(**options).csv(path)
     absent = [header for header in EXPORT_HEADERS.values() if header not in export.columns]
     if absent:
         raise ValueError(f"The export {path} lacks these columns: {', '.join(absent)}")

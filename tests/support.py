@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 from auctionlake import statements
 from auctionlake.sources.tables import SCHEMAS
 
+ALBION_HEADER = "Auction ID,Heading,Location,Bank Name,Reserve Price,Auction Date\n"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -39,8 +41,10 @@ def write_tables(folder, **tables: list[dict]) -> str:
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
-            part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), part)
+            # A running stream must not see a file before it is complete.
+            part, hidden = table / f"part-{len(list(table.iterdir())):03d}.parquet", table / ".unfinished"
+            pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), hidden)
+            hidden.rename(part)
     return str(folder)
 
 
@@ -62,6 +66,31 @@ def catalogued(*snapshots: tuple[int, str, int]) -> list[dict]:
     ]
 
 
+def landed(file_id: int, name: str, text: str, zone_id: int = 1) -> dict:
+    """A delivery. All arrive at the same time, so their ids give the order."""
+    return {"file_id": file_id, "zone_id": zone_id, "file_name": name, "arrived_at": at(22), "file_text": text}
+
+
+def card_file(file_id: int, day: int, *deadlines: str, zone_id: int = 1) -> dict:
+    """A sound `albion` file of a day in June, with one card per deadline."""
+    cards = "".join(f"{number},Flat,Tor,Orvel,5,{deadline}\n" for number, deadline in enumerate(deadlines, 1))
+    return landed(file_id, f"albion_auctions_202506{day}.csv", ALBION_HEADER + cards, zone_id)
+
+
+def captured(feed: str, *pages: str | None, zone_id: int = 1, day: int = 24) -> list[dict]:
+    """The list pages of one crawl."""
+    crawl = {"zone_id": zone_id, "feed": feed, "snapshot_date": june(day), "fetched_at": at(day, 6)}
+    return [
+        {**crawl, "page_no": page_no, "url": "https://site.test/app/list", "html": html}
+        for page_no, html in enumerate(pages, 1)
+    ]
+
+
+def subscription(number: int, zone_id: int = 1, **values) -> dict:
+    """A valid subscription; the addresses are made up."""
+    return {"subscription_id": number, "zone_id": zone_id, "sender": "a@x.test", "recipients": "b@x.test", **values}
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
