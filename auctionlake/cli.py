@@ -1,4 +1,7 @@
-"""The command line: `python -m auctionlake JOB DATA_DIR [options]`. A job's options are its keyword arguments."""
+"""The command line: `python -m auctionlake JOB DATA_DIR [options]`.
+
+A job's options are its keyword arguments. The run date is today unless `--as-of` gives another.
+"""
 
 from __future__ import annotations
 
@@ -46,7 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 read, shown = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=read, metavar=shown, default=parameter.default, help="[%(default)s]")
+                default = date.today() if parameter.name == "as_of" else parameter.default
+                command.add_argument(option, type=read, metavar=shown, default=default, help="default: %(default)s")
     return parser
 
 

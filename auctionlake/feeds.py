@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Feed:
     source: str
     fields: tuple[Field, ...]
     mapping: Mapping[str, str]
-    date_shape: str
+    date_shape: dates.DateShape
     derived: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     fills_missing: bool = False
     extension: str = "csv"
@@ -200,6 +201,7 @@ def by_feed(value: Callable[[Feed], Column | str | int], feeds: Iterable[Feed] =
     return choice
 
 
+@cache
 def source_label() -> Column:
     return by_feed(lambda feed: feed.source).alias("source")
 

@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auctionlake.functions.text import SPACE
 
-_NUMBER = r"\d{1,2}"
+_NUMBER = r"\d\d?"
 _YEAR = r"(?!0000)\d{4}"
-_MONTH = "(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
-_CLOCK = rf"(?:0?[1-9]|1[0-2]):[0-5]?\d{SPACE}+(?i:am|pm)"
+_MONTH = "[A-Za-z]{3}"
+_CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5]?\d [AaPp][Mm]"
 
-DASHED_DATE = f"{_NUMBER}-{_NUMBER}-{_YEAR}"  # 18-06-2025
-SLASHED_DATE = f"{_NUMBER}/{_NUMBER}/{_YEAR}"  # 18/06/2025
-SPELLED_DATE = f"{_NUMBER}{SPACE}+{_MONTH}{SPACE}+{_YEAR}"  # 18 Jun 2025
-DATE_AND_CLOCK = f"{_NUMBER}-{_MONTH}-{_YEAR}{SPACE}+{_CLOCK}"  # 18-Jun-2025 09:30 AM
 
+class DateShape(NamedTuple):
+    """How a feed writes dates: a regular expression for the whole field, and the Spark pattern that reads it."""
 
-def has_shape(text: Column, shape: str) -> Column:
-    """Whether the whole field has one of the shapes above."""
-    return text.rlike(rf"\A{shape}\z")
+    expression: str
+    pattern: str
+    has_clock: bool = False
 
 
-def day_first_timestamp(text: Column) -> Column:
-    """Read text that has one of the shapes above as a `timestamp_ntz`; null if there is no such day."""
-    # Spark's forgiving parser only yields zoned timestamps. Reading in UTC and counting seconds from
-    # the epoch keeps a daylight-saving gap of the session's zone from moving the wall-clock time.
-    words = F.concat(F.regexp_replace(text, "[^0-9A-Za-z]+", " "), F.lit(" Z"))
-    moment = F.try_to_timestamp(words, F.lit("d [M][MMM] yyyy[ h m a] X"))
-    return F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+DASHED_DATE = DateShape(f"{_NUMBER}-{_NUMBER}-{_YEAR}", "d-M-yyyy")
+SLASHED_DATE = DateShape(f"{_NUMBER}/{_NUMBER}/{_YEAR}", "d/M/yyyy")
+SPELLED_DATE = DateShape(f"{_NUMBER} {_MONTH} {_YEAR}", "d MMM yyyy")
+DATE_AND_CLOCK = DateShape(f"{_NUMBER}-{_MONTH}-{_YEAR} {_CLOCK}", "d-MMM-yyyy h:m a", has_clock=True)
 
 
-def read_date(text: Column, shape: str) -> Column:
-    """The moment that the field states in the given shape; null for anything else."""
-    return day_first_timestamp(F.when(has_shape(text, shape), text))
+def read_date(text: Column, shape: DateShape) -> Column:
+    """The `timestamp_ntz` that the whole field states in this shape; null for anything else.
+
+    Letter case is free, and any run of white space stands for a space.
+    """
+    fitting = F.when(_is_wholly(text, shape.expression), text)
+    if " " in shape.expression:
+        # Replacing costs several times as much as matching, so only the few fields that need it get it.
+        loosely_spaced = _is_wholly(text, shape.expression.replace(" ", f"{SPACE}+"))
+        fitting = fitting.when(loosely_spaced, F.regexp_replace(text, f"{SPACE}+", " "))
+    if not shape.has_clock:
+        return F.try_to_date(fitting, shape.pattern).cast("timestamp_ntz")
+    # Spark's forgiving parser only yields zoned timestamps. Reading them as UTC keeps a
+    # daylight-saving gap in the session's zone from moving the wall-clock time.
+    return utc_wall_clock(F.try_to_timestamp(F.concat(fitting, F.lit("Z")), F.lit(f"{shape.pattern}X")))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned timestamp as the `timestamp_ntz` that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def compact_date(digits: Column) -> Column:
     """Read `YYYYMMDD`, as in file names; null if there is no such day."""
-    return F.try_to_date(F.when(has_shape(digits, rf"{_YEAR}\d{{4}}"), digits), "yyyyMMdd")
+    return F.try_to_date(F.when(_is_wholly(digits, rf"{_YEAR}\d{{4}}"), digits), "yyyyMMdd")
 
 
 def day(value: date) -> Column:
@@ -49,6 +63,12 @@ def day(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
+def is_any_day(column: str, days: Iterable[date]) -> Column:
+    """A condition on a date column that Spark can push into a scan."""
+    literals = ", ".join(f"DATE '{value.isoformat()}'" for value in sorted(days))
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def days_left(deadline: Column, today: Column) -> Column:
     """Calendar days from `today` to the deadline: any time today is 0, and yesterday at 23:00 is -1."""
     return F.datediff(deadline.cast("date"), today.cast("date"))
@@ -62,3 +82,7 @@ def hour_number(moment: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """The minutes from one `timestamp_ntz` to another. `timestampdiff` would apply daylight saving."""
     return (end - start).cast("interval minute").cast("bigint")
+
+
+def _is_wholly(text: Column, expression: str) -> Column:
+    return text.rlike(rf"\A{expression}\z")

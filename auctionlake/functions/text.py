@@ -1,5 +1,7 @@
 """Missing values, white space and the text rules of the feeds."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,10 +36,8 @@ SPACE = r"\p{IsWhite_Space}"
 
 
 def is_present(text: Column) -> Column:
-    """Whether a field holds a value; never null."""
-    # One literal that Catalyst folds into an array is much quicker to plan than one literal per token.
-    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
-    return text.isNotNull() & ~F.array_contains(tokens, text)
+    """A condition that holds only for a field with a value."""
+    return ~text.isin(_missing_tokens())
 
 
 def present(text: Column) -> Column:
@@ -45,6 +45,11 @@ def present(text: Column) -> Column:
     return F.when(is_present(text), text)
 
 
+@cache
+def _missing_tokens() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
+
+
 def trimmed(text: Column) -> Column:
     """The text without Unicode white space at either end."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")

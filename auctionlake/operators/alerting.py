@@ -8,6 +8,7 @@ subscriptions meet rows only where the pairs themselves are the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.text import split_trimmed
+from auctionlake.operators.execution import skew_safe_join, with_computed
 from auctionlake.operators.ordering import BlockOrder, with_position
-from auctionlake.operators.unify import with_computed
+from auctionlake.session import materialize
 
 DEFAULT_THRESHOLD = 7
 
@@ -32,7 +34,9 @@ OUTBOX = ("subscription_id", "zone_id", "sender", "recipients", "match_count", "
 # Rows that close on the same day are ranked in this many separate blocks.
 _BLOCKS_PER_DAY = 1024
 # Subscriptions and rows are paired in tiles of about this many of each.
-_TILE = 512
+_TILE_SIZE = 256
+_TILE = ("zone_id", "stretch", "lane")
+_PAIRS_PER_PART = 1_000_000
 
 
 def check_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def with_matches(wanted: DataFrame, combined: DataFrame, zones: DataFrame) -> Da
     # The step without a `from_day` sorts first and answers thresholds below the zone's first deadline.
     by_day = Window.partitionBy("zone_id").orderBy("from_day")
     steps = per_day.unionByName(zones.select("zone_id", F.lit(0).alias("closing")), allowMissingColumns=True).select(
-        F.col("zone_id").alias("step_zone"),
+        "zone_id",
         "from_day",
         F.lead("from_day").over(by_day).alias("until_day"),
         F.sum("closing").over(by_day).alias("match_count"),
@@ -92,8 +96,7 @@ def with_matches(wanted: DataFrame, combined: DataFrame, zones: DataFrame) -> Da
     )
     threshold, from_day, until_day = F.col("days_threshold"), F.col("from_day"), F.col("until_day")
     on_step = (from_day.isNull() | (from_day <= threshold)) & (until_day.isNull() | (threshold < until_day))
-    matched = wanted.join(steps, (F.col("zone_id") == F.col("step_zone")) & on_step, "left")
-    return matched.drop("step_zone", "from_day", "until_day")
+    return skew_safe_join(wanted, steps, ["zone_id"], "left", on_step).drop("from_day", "until_day")
 
 
 def with_message(matched: DataFrame, as_of: date) -> DataFrame:
@@ -113,29 +116,50 @@ def compose_digests(subscriptions: DataFrame, combined: DataFrame, zones: DataFr
     return addressed.select(*OUTBOX, "days_threshold", reason.alias("reason"))
 
 
-def pair_with_matches(matched: DataFrame, ranked: DataFrame, tile: int = _TILE) -> DataFrame:
-    """Each subscription with the first `match_count` rows of its zone, which `ranked` numbers.
+@dataclass(frozen=True)
+class Tiles:
+    """How the pairs of subscriptions and rows are cut into pieces of work.
 
-    A zone that is large on both sides would land in one task, so it is cut into tiles: its
-    subscriptions into lanes and its rows into stretches. Each side is copied once per tile that it
-    takes part in, which shuffles about one row for every `tile` rows of the result.
+    `subscribers` has a row for each subscription and tile that it takes part in. The tiles are dealt
+    out to `parts` tasks, and `part` says to which.
     """
-    wanting = matched.where(F.col("match_count") > 0).select("subscription_id", "zone_id", "match_count")
-    lanes = wanting.groupBy("zone_id").agg(F.ceil(F.count("*") / tile).alias("lanes"))
 
-    def stretch_of(position: str) -> Column:
-        return F.expr(f"({position} - 1) DIV {tile}")
+    subscribers: DataFrame
+    parts: int
+    size: int
+
+
+def assign_tiles(matched: DataFrame, size: int = _TILE_SIZE) -> Tiles:
+    """Cut each zone's subscriptions into lanes and its rows into stretches, both of about `size`.
 
-    tile_key = ["zone_id", "stretch", "lane"]
-    subscribers = wanting.join(lanes, "zone_id").select(
+    Joined on the zone alone, a zone that is large on both sides would fall to one task. The number
+    of tasks follows the number of pairs, which `match_count` gives in advance.
+    """
+    wanting = materialize(matched.where(F.col("match_count") > 0).select("subscription_id", "zone_id", "match_count"))
+    pair_count = wanting.select(F.zeroifnull(F.sum("match_count"))).first()[0]
+    parts = max(pair_count // _PAIRS_PER_PART, matched.sparkSession.sparkContext.defaultParallelism)
+
+    lanes = wanting.groupBy("zone_id").agg(F.ceil(F.count("*") / size).alias("lanes"))
+    subscribers = skew_safe_join(wanting, lanes, ["zone_id"]).select(
         *wanting.columns,
         F.pmod(F.xxhash64("subscription_id"), "lanes").alias("lane"),
-        F.explode(F.sequence(F.lit(0), stretch_of("match_count"))).alias("stretch"),
+        F.explode(F.sequence(F.lit(0), _stretch_of("match_count", size))).alias("stretch"),
     )
-    tiles = subscribers.select(*tile_key).distinct()
-    rows = ranked.withColumn("stretch", stretch_of("position")).join(tiles, ["zone_id", "stretch"])
-    # A stated partition count keeps adaptive execution from merging tiles by their small input size.
-    spark = matched.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    pairs = subscribers.repartition(tasks, *tile_key).join(rows.repartition(tasks, *tile_key).hint("merge"), tile_key)
-    return pairs.where(F.col("position") <= F.col("match_count")).select("subscription_id", *ranked.columns)
+    return Tiles(subscribers.withColumn("part", F.pmod(F.hash(*_TILE), F.lit(parts))), parts, size)
+
+
+def pair_with_matches(tiles: Tiles, ranked: DataFrame) -> DataFrame:
+    """Each subscription with the first `match_count` rows of its zone, which `ranked` numbers.
+
+    Each side is copied once per tile that it takes part in, which is all that is shuffled. The
+    stated number of partitions keeps adaptive execution from merging tiles by their small input.
+    """
+    subscribers, key = tiles.subscribers, list(_TILE)
+    stretched = ranked.withColumn("stretch", _stretch_of("position", tiles.size))
+    rows = stretched.join(subscribers.select(*key).distinct(), ["zone_id", "stretch"])
+    pairs = subscribers.repartition(tiles.parts, *key).join(rows.repartition(tiles.parts, *key).hint("merge"), key)
+    return pairs.where(F.col("position") <= F.col("match_count")).select("subscription_id", "part", *ranked.columns)
+
+
+def _stretch_of(position: str, size: int) -> Column:
+    return F.expr(f"({position} - 1) DIV {size}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT, FEEDS, SNAPSHOT, feed_rank, source_label
 from auctionlake.functions.dates import days_left
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.snapshots import snapshot_sequence
 from auctionlake.operators.unify import unify
 
@@ -79,22 +80,21 @@ def answer_requests(requests: DataFrame, snapshots: DataFrame, aligned: DataFram
         .withColumn("feed", F.explode(F.lit([feed.name for feed in FEEDS])))
         .where(F.col("question.source_choice").isin(F.lit(ALL_SOURCES), source_label()))
     )
-    serving = feeds_asked.join(snapshot_sequence(snapshots), ["zone_id", "feed"]).where(
-        (F.col("snapshot_date") <= as_of) & (F.col("next_date").isNull() | (as_of < F.col("next_date")))
-    )
+    is_latest = (F.col("snapshot_date") <= as_of) & (F.col("next_date").isNull() | (as_of < F.col("next_date")))
+    serving = skew_safe_join(feeds_asked, snapshot_sequence(snapshots), ["zone_id", "feed"], condition=is_latest)
     closing = (
         unify(aligned.select(*SNAPSHOT, "deadline"))
         .groupBy(*SNAPSHOT, F.col("deadline").cast("date").alias("closing_date"))
         .agg(F.count("*").alias("row_count"), F.min("deadline").alias("deadline"))
     )
-    in_range = min_days.isNull() | max_days.isNull() | days_left(F.col("closing_date"), as_of).between(min_days, max_days)
+    in_range = days_left(F.col("closing_date"), as_of).between(min_days, max_days)
     answers = (
         serving.join(closing, list(SNAPSHOT))
-        .where(in_range)
+        .where(min_days.isNull() | max_days.isNull() | in_range)
         .groupBy("question")
         .agg(F.sum("row_count").alias("match_count"), F.min("deadline").alias("earliest_deadline"))
     )
-    return asked.join(answers, "question", "left").select(
+    return skew_safe_join(asked, answers, ["question"], "left").select(
         "request_id",
         "question.zone_id",
         "question.as_of",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.ordering import BlockOrder, number_block, with_total_before
 from auctionlake.operators.pages import ADDRESS, PAGE, explode_numbered, is_complete, latest_details, with_link_address
 from auctionlake.operators.paging import MAX_LOT_PAGES, along_crawl, with_cutoff
@@ -74,7 +75,7 @@ def collect_details(pages: DataFrame, detail_pages: DataFrame) -> Collected:
     """`web3` crawls. Every link gives a record, whose fields are empty if its page was not captured."""
     read = _numbered(_visited(pages, WEB3).withColumns({"items": F.col("hrefs"), "dropped": F.lit(0)}))
     links = with_link_address(_items(read).withColumnRenamed("item", "href")).select(*SNAPSHOT, "row_no", "url")
-    records = links.join(latest_details(detail_pages), list(ADDRESS), "left").fillna("", WEB3.columns)
+    records = skew_safe_join(links, latest_details(detail_pages), ADDRESS, "left").fillna("", WEB3.columns)
     return Collected(WEB3, _account(read), materialize(records.select(*SNAPSHOT, "row_no", *WEB3.columns)))
 
 

@@ -17,9 +17,9 @@ from auctionlake.feeds import FEEDS, SNAPSHOT, Feed, by_feed, field_columns, is_
 from auctionlake.functions import delimited
 from auctionlake.functions.dates import compact_date, day
 from auctionlake.functions.text import present
-from auctionlake.operators.joins import keep_matching, spread
+from auctionlake.operators.execution import keep_matching, spread, with_computed
 from auctionlake.operators.listings import last_per
-from auctionlake.operators.unify import align, unify, with_computed
+from auctionlake.operators.unify import align, unify
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 ZONE_FEED = ("zone_id", "feed")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.session import materialize
 
 
@@ -72,13 +73,13 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the greater neighbours of each node to its least neighbour."""
-    moved = links.join(_least_neighbours(links, "centre"), F.col("low") == F.col("centre"), "left")
+    moved = skew_safe_join(links, _least_neighbours(links, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
-    around = links.join(_least_neighbours(links, "high"), "high")
+    around = skew_safe_join(links, _least_neighbours(links, "high"), ["high"])
     mover = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return around.select(mover.alias("high"), F.col("least").alias("low")).distinct()
 

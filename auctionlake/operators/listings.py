@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from auctionlake.functions.quantities import amount
 from auctionlake.functions.text import PLACEHOLDER, is_present
-from auctionlake.operators.unify import with_computed
+from auctionlake.operators.execution import with_computed
 
-LISTING = ("feed", "auction_id")
+# The id comes first because Spark sorts by a prefix of the first key.
+LISTING = ("auction_id", "feed")
 RECORD_ORDER = ("snapshot_date", "zone_id", "row_no")
 
 
 def has_listing_id() -> Column:
     auction_id = F.col("auction_id")
-    return is_present(auction_id) & (auction_id != PLACEHOLDER)
+    return auction_id.isNotNull() & is_present(auction_id) & (auction_id != PLACEHOLDER)
 
 
 def listed(records: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import BANK_E
 from auctionlake.functions.dates import days_left, read_date
 from auctionlake.functions.text import folded, present, words
+from auctionlake.session import materialize
 
 FEATURES = 2**15
 # The classifier keeps a weight per feature and class. It learns the commonest categories, since
@@ -28,7 +29,7 @@ FEATURES = 2**15
 MAX_CLASSES = 256
 
 _LEAST_AMOUNT, _GREATEST_AMOUNT = 0.01, 1e15
-_QUANTITY = r"(?<![\d.])(\d{1,9})(?:\.\d+)? (sq ft|sq m|kg|g)\b"
+_QUANTITY = r"(?i)(\d{1,9}+)(?:\.\d++)?\s(?:sq\s)?(ft|m|kg|g)\b"
 
 
 def fit_category(lots: DataFrame, classes: list[str]) -> PipelineModel | None:
@@ -78,10 +79,9 @@ def _field_terms(*fields: str) -> list[Column]:
 
 def _price_terms() -> Column:
     """The deposit is left out on purpose: it is set as a share of the price."""
-    description = folded(F.col("asset"))
-    size = F.log1p(F.nullif(F.regexp_extract(description, _QUANTITY, 1), F.lit("")).cast("double"))
-    unit = F.regexp_extract(description, _QUANTITY, 2)
-    sizes = (F.concat_ws("=", F.lit(f"size/{step}"), unit, F.floor(size / step)) for step in (1, 0.3))
+    size = F.log1p(F.regexp_extract("asset", _QUANTITY, 1).try_cast("int"))
+    unit = F.regexp_extract("asset", _QUANTITY, 2)
+    sizes = (F.concat_ws("=", F.lit(f"size/{step}"), F.lower(unit), F.floor(size / step)) for step in (1, 0.3))
     fields = _field_terms("city", "event_type", "unnamed_12", "unnamed_13")
     return F.concat(F.array(*fields, *sizes), _description_terms())
 
@@ -99,10 +99,9 @@ def _hashing() -> HashingTF:
 def _fit(
     lots: DataFrame, terms: Column, label: Column, estimator: LinearRegression | LogisticRegression
 ) -> PipelineModel | None:
-    if lots.isEmpty():
-        return None
     hashing, labelled = _hashing(), lots.select(terms.alias("terms"), label.alias("label"))
-    return PipelineModel([hashing, estimator.fit(hashing.transform(labelled))])
+    examples = materialize(hashing.transform(labelled).drop("terms"))
+    return None if examples.isEmpty() else PipelineModel([hashing, estimator.fit(examples)])
 
 
 def _score(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import ALBION, BANK_E, is_feed
 from auctionlake.functions.quantities import amount
 from auctionlake.functions.text import folded
-from auctionlake.operators.listings import first_records
+from auctionlake.operators.execution import with_computed
+from auctionlake.operators.listings import LISTING, first_records
 from auctionlake.operators.unify import unify
 
 # A card is dated by the auction, which follows the bank's submission deadline by up to this many days.
@@ -34,14 +35,13 @@ def keyed_listings(aligned: DataFrame, *columns: str) -> DataFrame:
     An empty name or city becomes null, which matches nothing.
     """
     listings = first_records(aligned, "organisation", "location", "deadline", "reserve_price", *columns)
-    return unify(listings).withColumns(
-        {
-            "organisation": F.nullif(folded(F.col("organisation")), F.lit("")),
-            "city": F.nullif(folded(F.substring_index("location", ",", 1)), F.lit("")),
-            "reserve_amount": amount(F.col("reserve_price")),
-            "closing_date": F.col("deadline").cast("date"),
-        }
+    key = F.struct(
+        F.nullif(folded(F.col("organisation")), F.lit("")).alias("organisation"),
+        F.nullif(folded(F.substring_index("location", ",", 1)), F.lit("")).alias("city"),
+        amount(F.col("reserve_price")).alias("reserve_amount"),
+        F.col("deadline").cast("date").alias("closing_date"),
     )
+    return with_computed(unify(listings), "key", key).select(*LISTING, "source", *columns, "key.*")
 
 
 def match_lots_to_cards(listings: DataFrame, identifier: str) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
 from auctionlake.functions import markup
 from auctionlake.functions.urls import resolve_url
-from auctionlake.operators.joins import spread
+from auctionlake.operators.execution import spread, with_computed
 from auctionlake.operators.listings import last_per
-from auctionlake.operators.unify import with_computed
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)

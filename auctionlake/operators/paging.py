@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import BANK_E, SNAPSHOT, Feed, is_feed
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.listings import first_per
 from auctionlake.operators.pages import CRAWLED_FEEDS, PAGE
 from auctionlake.operators.unify import union_feeds
@@ -36,7 +37,7 @@ def with_cutoff(pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS, max_pag
 
     page_no, stop_page, reason = F.col("page_no"), F.col("stop_page"), F.col("reason")
     read_to_the_end = (page_no == stop_page) & reason.isin("last_page", "page_limit")
-    return pages.join(ends, list(SNAPSHOT), "left").select(
+    return skew_safe_join(pages, ends, SNAPSHOT, "left").select(
         *pages.columns,
         (stop_page.isNull() | (page_no < stop_page) | read_to_the_end).alias("kept"),
         F.when(page_no == stop_page, reason).alias("stop_reason"),

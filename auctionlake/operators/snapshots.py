@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import SNAPSHOT
-from auctionlake.functions.dates import day
-from auctionlake.operators.joins import broadcast_if_small, keep_matching
+from auctionlake.functions.dates import day, is_any_day
+from auctionlake.operators.execution import broadcast_counted
 from auctionlake.operators.unify import unify, with_days_left
+from auctionlake.session import materialize
 
 
 def along_feed() -> WindowSpec:
@@ -29,10 +30,21 @@ def latest_snapshots(snapshots: DataFrame, as_of: date) -> DataFrame:
     return known.groupBy("zone_id", "feed").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
+def join_snapshots(records: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
+    """Join records to a table of snapshots that has only numbers and dates besides their key.
+
+    The snapshots are counted per date first. Their dates become a filter that prunes the scan of the
+    records, and their number decides on a broadcast, which saves the records a shuffle.
+    """
+    snapshots = materialize(snapshots)
+    per_date = dict(snapshots.groupBy("snapshot_date").count().collect())
+    on_their_dates = records.where(is_any_day("snapshot_date", per_date))
+    return on_their_dates.join(broadcast_counted(snapshots, sum(per_date.values())), list(SNAPSHOT), how)
+
+
 def combined_rows(aligned: DataFrame, chosen: DataFrame, as_of: date) -> DataFrame:
     """The unified records of the `chosen` snapshots, with the days left on the run date."""
-    records = keep_matching(aligned.where(F.col("snapshot_date") <= day(as_of)), chosen.select(*SNAPSHOT))
-    return with_days_left(unify(records), day(as_of))
+    return with_days_left(unify(join_snapshots(aligned, chosen, "semi")), day(as_of))
 
 
 def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
@@ -74,6 +86,6 @@ def serving_periods(snapshots: DataFrame, first: date, last: date) -> DataFrame:
 
 def combined_rows_by_day(aligned: DataFrame, periods: DataFrame) -> DataFrame:
     """The combined rows of many run dates, `as_of`. A record is joined and parsed once for all its days."""
-    records = unify(aligned.join(broadcast_if_small(periods), list(SNAPSHOT)))
+    records = unify(join_snapshots(aligned, periods))
     served = records.withColumn("as_of", F.explode(F.sequence("serves_from", "serves_to")))
     return with_days_left(served, F.col("as_of"))

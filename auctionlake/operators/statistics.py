@@ -9,6 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 
 
@@ -21,7 +22,7 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     counted = rows.groupBy(*group, value).agg(F.count("*").alias("copies"))
     order = BlockOrder(group, F.floor(F.log(value) * 1000), [value])
     sizes = counted.groupBy(*group).agg(F.sum("copies").alias("size"))
-    ranked = with_total_before(counted, order, below=F.col("copies")).join(sizes, list(group))
+    ranked = skew_safe_join(with_total_before(counted, order, below=F.col("copies")), sizes, group)
     below, size = F.col("below"), F.col("size")
     middle = ranked.where((2 * below <= size) & (2 * (below + F.col("copies")) >= size))
     return middle.groupBy(*group, "size").agg(F.avg(value).alias("median"))

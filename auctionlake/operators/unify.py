@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT, FEEDS, LISTING_VALUES, Feed, by_feed, field_columns, is_feed, source_label
-from auctionlake.functions.dates import day_first_timestamp, days_left, has_shape
-from auctionlake.functions.text import PLACEHOLDER, present
+from auctionlake.functions.dates import days_left, read_date
+from auctionlake.functions.text import PLACEHOLDER, is_present, present
+from auctionlake.operators.execution import with_computed
 
 _ALIGNED = ("auction_id", *LISTING_VALUES)
 
@@ -40,40 +41,40 @@ def union_feeds(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def unify(aligned: DataFrame) -> DataFrame:
-    """Apply each feed's rules to whichever unified columns `aligned` has, and add `source`."""
-    columns = {name: _unified_column(name) for name in aligned.columns if name in _ALIGNED}
-    return aligned.withColumns({**columns, "source": source_label()})
+    """Apply each feed's rules to whichever unified columns `aligned` has, and add `source`.
+
+    A `deadline` is parsed once, whether or not it is used, so drop it beforehand if it is not.
+    """
+    if "deadline" in aligned.columns:
+        aligned = with_computed(aligned, "deadline", _deadline())
+    texts = {name: _text(name) for name in aligned.columns if name in _ALIGNED and name != "deadline"}
+    return aligned.withColumns({**texts, "source": source_label()})
+
+
+@cache
+def _deadline() -> Column:
+    return by_feed(lambda feed: read_date(F.col("deadline"), feed.date_shape))
 
 
 @cache
-def _unified_column(name: str) -> Column:
+def _text(name: str) -> Column:
     raw = F.col(name)
-    if name == "deadline":
-        return day_first_timestamp(F.when(by_feed(lambda feed: has_shape(raw, feed.date_shape)), raw))
-    value = field = present(raw)
+    filler = F.when(is_feed(*(feed for feed in FEEDS if feed.fills_missing)), PLACEHOLDER)
+    value = raw
     if deriving := [feed for feed in FEEDS if name in feed.derived]:
-        value = by_feed(lambda feed: feed.derived[name](field), deriving).otherwise(field)
-    return F.coalesce(value, F.when(is_feed(*(feed for feed in FEEDS if feed.fills_missing)), PLACEHOLDER))
+        value = F.coalesce(by_feed(lambda feed: feed.derived[name](raw), deriving).otherwise(raw), filler)
+    return F.when(is_present(raw), value).otherwise(filler)
 
 
 def with_missing_as_null(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.withColumns({name: present(F.col(name)) for name in columns})
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly value that will be filtered on.
-
-    Catalyst pushes a filter down by copying the expression into each of its comparisons, and moves
-    it below joins that would have dropped most rows first. It pushes nothing through a generator.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
 def with_days_left(unified: DataFrame, today: Column) -> DataFrame:
     """Add the calendar days from `today` to the deadline; null without one."""
-    return with_computed(unified, DAYS_LEFT, days_left(F.col("deadline"), today))
+    return unified.withColumn(DAYS_LEFT, days_left(F.col("deadline"), today))
 
 
 def dated(unified: DataFrame) -> DataFrame:
     """The records that have a readable deadline."""
-    return with_computed(unified, "deadline", F.col("deadline")).where(F.col("deadline").isNotNull())
+    return unified.where(F.col("deadline").isNotNull())

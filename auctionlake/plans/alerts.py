@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import RUN_DATE
-from auctionlake.feeds import COMBINED, DAYS_LEFT, FEEDS, LISTING_FEEDS, SNAPSHOT, is_feed
+from auctionlake.feeds import COMBINED, DAYS_LEFT, FEEDS, LISTING_FEEDS, is_feed
 from auctionlake.functions.dates import DASHED_DATE, day, days_left, read_date
 from auctionlake.operators.alerting import (
     DEFAULT_THRESHOLD,
     OUTBOX,
+    assign_tiles,
     check_subscriptions,
     compose_digests,
     filter_upcoming,
@@ -22,8 +23,8 @@ from auctionlake.operators.alerting import (
     with_matches,
     with_message,
 )
-from auctionlake.operators.joins import broadcast_if_small
 from auctionlake.operators.listings import listed
+from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.unify import unify, with_days_left, with_missing_as_null
 from auctionlake.plans.combine import store_combined
 from auctionlake.session import materialize, output_folder, side_by_side
@@ -119,14 +120,12 @@ def alert_attachments(
     open_rows = materialize(tables.combined(as_of).where(F.col(DAYS_LEFT) >= 0).select(*COMBINED))
     counted = with_matches(valid_subscriptions(tables.read("subscriptions")), open_rows, tables.zones(as_of))
     rendered = open_rows.withColumn("last_date_of_submission", export_date(F.col("deadline")))
-    matched, ranked = side_by_side(
-        spark,
-        lambda: materialize(counted.select("subscription_id", "zone_id", "match_count")),
-        lambda: materialize(rank_by_urgency(rendered, ["zone_id"])),
+    tiles, ranked = side_by_side(
+        spark, lambda: assign_tiles(counted), lambda: materialize(rank_by_urgency(rendered, ["zone_id"]))
     )
-    rows = pair_with_matches(matched, ranked).select("subscription_id", "position", "row_no", *EXPORT_HEADERS)
-    write_attachments(rows, output_folder(spark, out_dir), as_of)
-    return rows
+    rows = pair_with_matches(tiles, ranked)
+    write_attachments(rows, tiles.subscribers, output_folder(spark, out_dir), as_of)
+    return rows.select("subscription_id", "position", "row_no", *EXPORT_HEADERS)
 
 
 def recipient_digest(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
@@ -163,8 +162,7 @@ def newly_due_listings(
         tables.latest_snapshots(run_date).withColumn("as_of", day(run_date))
         for run_date in (as_of, as_of - timedelta(days=1))
     )
-    records = listed(tables.aligned(LISTING_FEEDS)).where(F.col("snapshot_date") <= day(as_of))
-    both_days = unify(records.join(broadcast_if_small(today.union(yesterday)), list(SNAPSHOT)))
+    both_days = unify(join_snapshots(listed(tables.aligned(LISTING_FEEDS)), today.union(yesterday)))
     is_today, due = F.col("as_of") == day(as_of), F.col(DAYS_LEFT).between(0, threshold)
     listings = (
         with_days_left(both_days, F.col("as_of"))

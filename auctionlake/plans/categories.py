@@ -32,7 +32,7 @@ def align_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     A category without any word, such as a dash, has a null `shared_category`.
     """
     tables = Tables(spark, data_dir)
-    counts = unify(tables.aligned(LISTING_FEEDS)).groupBy("feed", "source", "category").count()
+    counts = unify(tables.aligned(LISTING_FEEDS).drop("deadline")).groupBy("feed", "source", "category").count()
     categories = materialize(counts.withColumn("name", _name(F.col("category"))))
     names = categories.select("feed", "name").distinct()
 

@@ -13,6 +13,7 @@ from auctionlake.feeds import SNAPSHOT
 from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import compose_digests
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
+from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.feed_files import (
     ZONE_FEED,
     feed_files,
@@ -21,7 +22,6 @@ from auctionlake.operators.feed_files import (
     inspect_files,
     latest_by_date,
 )
-from auctionlake.operators.joins import keep_matching
 from auctionlake.operators.listings import last_per
 from auctionlake.operators.pages import distinct_pages
 from auctionlake.operators.unify import align, unify, union_feeds, with_days_left

@@ -78,7 +78,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that have about 1% or more of a source's records, with estimated record counts."""
-    named = unify(Tables(spark, data_dir).aligned()).where(F.col("organisation") != PLACEHOLDER)
+    named = unify(Tables(spark, data_dir).aligned().drop("deadline")).where(F.col("organisation") != PLACEHOLDER)
     most_that_can_dominate = int(2 / DOMINANT_SHARE)
     sources = (
         named.withColumn("organisation", folded(F.col("organisation")))

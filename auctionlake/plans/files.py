@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auctionlake.defaults import LANDED_RUN_DATE
 from auctionlake.feeds import FEEDS, IBBI, RECORD, SNAPSHOT, UNIFIED
 from auctionlake.functions.dates import days_left, hour_number
+from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.feed_files import (
     ARRIVAL_ORDER,
     ZONE_FEED,
@@ -23,7 +24,6 @@ from auctionlake.operators.feed_files import (
     latest_by_arrival,
     latest_by_date,
 )
-from auctionlake.operators.joins import keep_matching
 from auctionlake.operators.ordering import BlockOrder, with_previous
 from auctionlake.operators.unify import align, unify, union_feeds, with_missing_as_null
 from auctionlake.reporting import warn_of_failures

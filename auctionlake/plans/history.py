@@ -43,8 +43,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     A listing that vanished need not be closed, since a snapshot may be partial.
     """
     tables = Tables(spark, data_dir)
-    held = last_per(listed(tables.aligned(LISTING_FEEDS)), [*SNAPSHOT, "auction_id"], ["row_no"], LISTING_VALUES)
-    by_date = _by_date("zone_id", *LISTING)
+    held = last_per(listed(tables.aligned(LISTING_FEEDS)), ["auction_id", *SNAPSHOT], ["row_no"], LISTING_VALUES)
+    by_date = _by_date(*LISTING, "zone_id")
     differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(by_date)), name) for name in LISTING_VALUES)
     compared = (
         unify(held)
@@ -117,11 +117,11 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     shown = listed(tables.aligned(LISTING_FEEDS)).select(*SNAPSHOT, "auction_id").distinct()
     # Within a run, the number of snapshots that the listing has missed so far stays the same.
-    missed = F.col("snapshot_no") - F.row_number().over(_by_date("zone_id", *LISTING))
+    missed = F.col("snapshot_no") - F.row_number().over(_by_date(*LISTING, "zone_id"))
     spells = (
         shown.join(snapshot_sequence(tables.read("feed_snapshots")), list(SNAPSHOT))
         .withColumn("missed", missed)
-        .groupBy("zone_id", *LISTING, "missed")
+        .groupBy(*LISTING, "zone_id", "missed")
         .agg(
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
@@ -129,7 +129,7 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.col("next_date").isNull()).alias("still_shown"),
         )
     )
-    spell_no = F.row_number().over(Window.partitionBy("zone_id", *LISTING).orderBy("missed")).alias("spell_no")
+    spell_no = F.row_number().over(Window.partitionBy(*LISTING, "zone_id").orderBy("missed")).alias("spell_no")
     return spells.select(
         "zone_id", source_label(), "auction_id", spell_no, "first_date", "last_date", "snapshot_count", "still_shown"
     )

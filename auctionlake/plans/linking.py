@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import ALBION, BANK_E, is_feed
 from auctionlake.functions.quantities import ratio
 from auctionlake.functions.text import folded, is_present
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.graph import follow_parents, number_nodes, with_component
 from auctionlake.operators.listings import first_records, with_reserve_amount
 from auctionlake.operators.matching import (
-    LOT_KEY,
     advertisement_links,
     citation_links,
     cited_lot,
@@ -58,13 +58,13 @@ def same_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all listings of one property, across re-auctions and both bank sites, so that a buyer sees it once."""
     tables = Tables(spark, data_dir)
     records = union_feeds([align(_citing_records(tables), [BANK_E]), tables.aligned([ALBION])])
-    listings = number_nodes(keyed_listings(records, "cited").select("feed", "source", "auction_id", "cited", *LOT_KEY))
+    listings = number_nodes(keyed_listings(records, "cited"))
     links = advertisement_links(listings).union(citation_links(listings.where(is_feed(BANK_E))))
 
     members = with_component(listings.select("node", "source", "auction_id"), links)
     least = F.min(F.struct(F.col("source").alias("group_source"), F.col("auction_id").alias("group_auction_id")))
     groups = members.groupBy("component").agg(least.alias("least"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select("source", "auction_id", "least.*", "group_size")
+    return skew_safe_join(members, groups, ["component"]).select("source", "auction_id", "least.*", "group_size")
 
 
 def organisation_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def organisation_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("name", F.struct(-F.col("record_count"), "name")).alias("standard_name"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "component").select("name", "record_count", "standard_name", "group_size")
+    return skew_safe_join(members, groups, ["component"]).select("name", "record_count", "standard_name", "group_size")
 
 
 def _citing_records(tables: Tables) -> DataFrame:

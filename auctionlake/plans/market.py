@@ -11,9 +11,9 @@ from auctionlake.defaults import RUN_DATE
 from auctionlake.feeds import BANK_E, DAYS_LEFT, LISTING_FEEDS, UNIFIED, WEB3
 from auctionlake.functions.quantities import amount, area_phrase, ratio, square_metres
 from auctionlake.functions.text import folded, is_present, present, split_trimmed
+from auctionlake.operators.execution import skew_safe_join, with_computed
 from auctionlake.operators.listings import last_records, listed, with_reserve_amount
 from auctionlake.operators.statistics import exact_medians, fit_centres, nearest_centre
-from auctionlake.operators.unify import with_computed
 from auctionlake.session import materialize
 from auctionlake.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def underpriced_lots(spark: SparkSession, data_dir: str, *, min_peers: int = 5)
     peers = exact_medians(lots, ["city", "category"], "reserve_amount").where(F.col("size") >= min_peers)
     reserve, median = F.col("reserve_amount"), F.col("median")
     return (
-        lots.join(peers, ["city", "category"])
+        skew_safe_join(lots, peers, ["city", "category"])
         .where(2 * reserve < median)
         .select(
             "auction_id",

@@ -17,9 +17,9 @@ from auctionlake.feeds import BANK_E
 from auctionlake.functions.dates import day, read_date
 from auctionlake.functions.text import present
 from auctionlake.operators import lot_models
+from auctionlake.operators.execution import with_computed
 from auctionlake.operators.listings import RECORD_ORDER, first_records, listed, with_reserve_amount
 from auctionlake.operators.statistics import area_under_curve
-from auctionlake.operators.unify import with_computed
 from auctionlake.reporting import log
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.parquet import write_table

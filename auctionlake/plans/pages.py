@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3
 from auctionlake.operators.crawls import page_order
+from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.ordering import with_previous
 from auctionlake.operators.pages import (
     ADDRESS,
@@ -56,11 +57,9 @@ def page_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = materialize(pages.select(*PAGE, "fingerprint").distinct())
     firsts = prints.groupBy(*SNAPSHOT, "fingerprint").agg(F.min("page_no").alias("first_page_no"))
     repeats = F.coalesce(F.col("fingerprint") == F.col("previous.fingerprint"), F.lit(False))
-    return (
-        with_previous(prints, page_order(), "fingerprint")
-        .join(firsts, [*SNAPSHOT, "fingerprint"], "left")
-        .select(*_PLACE, "fingerprint", "first_page_no", repeats.alias("repeats_previous"))
-    )
+    compared = with_previous(prints, page_order(), "fingerprint").withColumn("repeats_previous", repeats)
+    located = skew_safe_join(compared, firsts, [*SNAPSHOT, "fingerprint"], "left")
+    return located.select(*_PLACE, "fingerprint", "first_page_no", "repeats_previous")
 
 
 def crawl_page_cutoff(spark: SparkSession, data_dir: str, *, max_pages: int = MAX_LOT_PAGES) -> DataFrame:

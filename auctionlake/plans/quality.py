@@ -12,11 +12,10 @@ from auctionlake.feeds import FEEDS, LISTING_FEEDS, RECORD, SNAPSHOT, WEB3, Feed
 from auctionlake.functions.dates import day, minutes_between, read_date
 from auctionlake.functions.quantities import amount, ratio
 from auctionlake.functions.text import PLACEHOLDER, present, trimmed
-from auctionlake.operators.joins import broadcast_if_small
 from auctionlake.operators.listings import last_records, listed
 from auctionlake.operators.ordering import BlockOrder, number_block, with_position
-from auctionlake.operators.snapshots import along_feed, snapshot_sequence
-from auctionlake.operators.unify import unify, union_feeds, with_computed
+from auctionlake.operators.snapshots import along_feed, join_snapshots, snapshot_sequence
+from auctionlake.operators.unify import unify, union_feeds
 from auctionlake.session import materialize
 from auctionlake.sources.tables import Tables
 
@@ -24,7 +23,7 @@ from auctionlake.sources.tables import Tables
 def unparsed_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, how many deadlines are missing and how many cannot be read, with an example."""
     records = unify(Tables(spark, data_dir).aligned().withColumn("stated", present(F.col("deadline"))))
-    judged = with_computed(records, "unreadable", F.when(F.col("deadline").isNull(), F.col("stated")))
+    judged = records.withColumn("unreadable", F.when(F.col("deadline").isNull(), F.col("stated")))
     missing, unreadable = F.count_if(F.col("stated").isNull()), F.count("unreadable")
     return judged.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("record_count"),
@@ -46,7 +45,7 @@ def amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        unify(Tables(spark, data_dir).aligned())
+        unify(Tables(spark, data_dir).aligned().drop("deadline"))
         .withColumns({"reserve_amount": amount(price), "emd_amount": amount(F.col("emd"))})
         .withColumns({"emd_share": ratio(deposit, reserve), "status": status})
         .select(*RECORD, "source", "auction_id", "reserve_amount", "emd_amount", "emd_share", "status")
@@ -193,7 +192,7 @@ def _differing(records: DataFrame, suspects: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("suspect_date"),
         F.explode(F.array("previous_date", "snapshot_date")).alias("snapshot_date"),
     )
-    compared = materialize(records.join(broadcast_if_small(sides), list(SNAPSHOT)))
+    compared = materialize(join_snapshots(records, sides))
     placed = with_position(compared, BlockOrder([*SNAPSHOT, "suspect_date"], number_block("row_no"), ["row_no"]))
     unpaired = placed.groupBy("zone_id", "feed", "suspect_date", "position", "fields").count().where("count = 1")
     return unpaired.select("zone_id", "feed", F.col("suspect_date").alias("snapshot_date")).distinct()

@@ -1,38 +1,33 @@
 """The rows of all attachments of a run date as CSV, retrievable by subscription.
 
-Subscriptions share a fixed number of bucket folders. A folder for each would mean millions of tiny files.
+A folder per subscription would mean millions of tiny files, and a shuffle of all the rows. They are
+written by the task that pairs them instead, and a small index says in which parts a subscription's lie.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auctionlake.session import side_by_side
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXPORT_HEADERS, with_export_headers
-from auctionlake.sources.parquet import run_date_path
+from auctionlake.sources.parquet import run_date_path, write_table
 
-BUCKETS = 16
 
-
-def write_attachments(rows: DataFrame, out_dir: str, as_of: date, buckets: int = BUCKETS) -> None:
+def write_attachments(rows: DataFrame, subscribers: DataFrame, out_dir: str, as_of: date) -> None:
     """Replace the attachments of a run date: the export's columns, then `subscription_id` and `position`."""
-    headed = with_export_headers(rows, ["subscription_id", "position"])
-    bucketed = headed.withColumn("bucket", _bucket(F.col("subscription_id"), buckets)).hint("rebalance", "bucket")
-    writer = bucketed.write.partitionBy("bucket").mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.options(**CSV_WRITE_OPTIONS).csv(run_date_path(f"{out_dir}/attachments", as_of))
+    folder = run_date_path(f"{out_dir}/attachments", as_of)
+    writer = with_export_headers(rows, ["subscription_id", "position", "part"]).write.partitionBy("part")
+    writer = writer.mode("overwrite").options(partitionOverwriteMode="static", **CSV_WRITE_OPTIONS)
+    index = subscribers.select("subscription_id", "part").distinct()
+    side_by_side(rows.sparkSession, lambda: writer.csv(f"{folder}/rows"), lambda: write_table(index, f"{folder}/index"))
 
 
-def read_attachment(
-    spark: SparkSession, out_dir: str, as_of: date, subscription_id: int, buckets: int = BUCKETS
-) -> DataFrame:
+def read_attachment(spark: SparkSession, out_dir: str, as_of: date, subscription_id: int) -> DataFrame:
     """One subscription's attachment under the export's headers, most urgent first."""
+    folder, wanted = run_date_path(f"{out_dir}/attachments", as_of), F.col("subscription_id") == subscription_id
+    parts = [entry.part for entry in spark.read.parquet(f"{folder}/index").where(wanted).collect()]
     headers = ", ".join(f"`{header}` string" for header in EXPORT_HEADERS.values())
-    reader = spark.read.schema(f"{headers}, subscription_id bigint, position bigint, bucket bigint")
-    stored = reader.options(**CSV_READ_OPTIONS).csv(run_date_path(f"{out_dir}/attachments", as_of))
-    wanted = F.lit(subscription_id).cast("bigint")
-    rows = stored.where((F.col("bucket") == _bucket(wanted, buckets)) & (F.col("subscription_id") == wanted))
+    reader = spark.read.schema(f"{headers}, subscription_id bigint, position bigint, part int")
+    rows = reader.options(**CSV_READ_OPTIONS).csv(f"{folder}/rows").where(F.col("part").isin(parts) & wanted)
     return rows.orderBy("position").select(*EXPORT_HEADERS.values())
-
-
-def _bucket(subscription_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(subscription_id), F.lit(buckets))

@@ -39,8 +39,7 @@ class BatchTable:
 
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
         writer = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{kind}-{batch_no:010d}")
+        writer.options(**folders.MARK_FINISHED).parquet(f"{self.path}/{kind}-{batch_no:010d}")
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
         """The finished folders by batch number, oldest first."""

@@ -36,6 +36,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
+    **folders.MARK_FINISHED,
 }
 # The reader takes a NUL character for any special character that is left unset, so all are set.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": True}

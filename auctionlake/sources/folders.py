@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# A write option that asks for the marker which `finished_entries` looks for, whatever the cluster's default.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

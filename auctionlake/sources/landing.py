@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from auctionlake.functions.dates import utc_wall_clock
+
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, zone_id bigint"
 
 
@@ -25,6 +27,6 @@ def _as_landed_files(files: DataFrame) -> DataFrame:
         F.xxhash64("path", "modificationTime").alias("file_id"),
         "zone_id",
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS arrived_at"),
+        utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )

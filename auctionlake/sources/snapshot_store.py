@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, SNAPSHOT, Feed, field_schema
-from auctionlake.operators.joins import broadcast_if_small
+from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.sources import folders
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from auctionlake.sources.parquet import partition_writer

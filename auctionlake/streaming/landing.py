@@ -11,8 +11,8 @@ from auctionlake.defaults import LANDED_RUN_DATE
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import OUTBOX, compose_digests
+from auctionlake.operators.execution import keep_matching, skew_safe_join
 from auctionlake.operators.feed_files import ZONE_FEED, feed_files, inspect_files, latest_by_date, unified_file_records
-from auctionlake.operators.joins import keep_matching
 from auctionlake.operators.unify import union_feeds, with_days_left
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.batch_table import BatchTable, KeyedTable
@@ -76,7 +76,7 @@ class AlertRefresh(IncrementalJob):
         zones = winners.select("zone_id").distinct()
         sound = self.serving.read().join(zones, "zone_id", "semi").where(F.col("status") == "ok")
         digests = compose_digests(
-            self.subscriptions.join(zones, "zone_id", "semi"),
+            skew_safe_join(self.subscriptions, zones, ["zone_id"], "semi"),
             keep_matching(self.records.read(), sound.select("file_id")),
             sound.select("zone_id").distinct(),
             self.as_of,

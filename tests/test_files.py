@@ -14,7 +14,17 @@ from auctionlake.sources.snapshot_store import ParquetSnapshots
 from auctionlake.streaming.landing import stream_ingest_snapshots
 from tests import brute_force
 from tests.brute_force import grouped, pick, present
-from tests.support import ALBION_HEADER, assert_same_rows, card_file, june, landed, read_rows, rows_of, snapshot, write_tables
+from tests.support import (
+    ALBION_HEADER,
+    assert_same_rows,
+    card_file,
+    june,
+    landed,
+    read_rows,
+    rows_of,
+    snapshot,
+    write_tables,
+)
 
 IBBI_HEADER = "CIN No.\tName of Corporate Debtor\tLast date of Submission\tReserve Price\n"
 

@@ -8,9 +8,9 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from auctionlake.operators.alerting import pair_with_matches
+from auctionlake.operators.alerting import assign_tiles, pair_with_matches
+from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.operators.graph import follow_parents, with_component
-from auctionlake.operators.joins import broadcast_if_small
 from auctionlake.operators.matching import advertisement_links, spelling_links
 from auctionlake.operators.ordering import BlockOrder, with_position, with_previous, with_total_before
 from auctionlake.operators.statistics import area_under_curve, exact_medians
@@ -136,8 +136,9 @@ def test_tiles_pair_each_subscription_with_each_of_its_rows_once(spark):
         for number, zone_id, count in counts
         for position in range(count or 0)
     ]
-    pairs = pair_with_matches(matched, ranked, tile=4)
-    assert_same_rows(pairs, expected)
+    pairs = pair_with_matches(assign_tiles(matched, size=4), ranked)
+    assert_same_rows(pairs.drop("part"), expected)
+    assert all(part == task for part, task in pairs.select("part", F.spark_partition_id()).collect())
     assert max(row["count"] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < len(expected) / 3
 
 
