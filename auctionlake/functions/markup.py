@@ -144,7 +144,8 @@ def read_card_page(html: str | None) -> dict:
 def read_link_page(html: str | None) -> dict:
     """A `web3` list page: the `hrefs` of its links as written, null for one without, and `has_next`."""
     ids = [(element, element.attribute("id")) for element in parse(html).elements() if element.attributes]
-    hrefs = [element.attribute("href", None) for element, name in ids if element.tag == "a" and name.startswith("view_")]
+    links = (element for element, name in ids if element.tag == "a" and name.startswith("view_"))
+    hrefs = [link.attribute("href", None) for link in links]
     return {"hrefs": hrefs, "has_next": any(name == "linkFwd" for _, name in ids)}
 
 

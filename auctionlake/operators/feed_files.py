@@ -106,7 +106,7 @@ def file_cells(inspected: DataFrame) -> DataFrame:
     """One row per record and header position of each well-formed file, whichever headers it has."""
     readable = inspected.where(F.col("status").isin("ok", "missing_header"))
     records = _one_row_per_record(readable, "file_id", "feed", _header_names(F.col("header")).alias("names"))
-    cells = records.select("*", F.posexplode("names").alias("column_no", "column_name"))
+    cells = records.select("*", F.posexplode_outer("names").alias("column_no", "column_name"))
     value = present(F.get("fields", F.col("column_no")))
     return cells.select("file_id", "row_no", "column_no", "column_name", value.alias("value"))
 
@@ -147,6 +147,7 @@ def _field_positions(feeds: tuple[Feed, ...]) -> Column:
 
 
 def _one_row_per_record(inspected: DataFrame, *carried: str | Column) -> DataFrame:
+    # The plain form of explode would add a size filter that makes Spark split each file again.
     per_file = inspected.select(*carried, "records")
     records = per_file.select("*", F.posexplode_outer("records").alias("place", "record"))
     numbered = records.where(F.col("place").isNotNull()).withColumn("row_no", F.col("place") + 1)

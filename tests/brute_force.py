@@ -42,7 +42,7 @@ def present(value: str | None) -> str | None:
 
 def split_file(text: str, separator: str) -> tuple[list[list[str]], bool]:
     """The complete records of a file, and whether it ends inside a quote."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     records, fields, field, state, place = [], [], "", "start", 0
     while place < len(text):
         character = text[place]
@@ -102,7 +102,7 @@ def feed_files(data_dir: str) -> list[dict]:
         status = next(fault for fault, applies in faults.items() if applies)
         sound = status == "ok"
         place = {**pick(file, "file_id", "zone_id"), "feed": feed.name, "snapshot_date": snapshot_date}
-        records = [{**place, "row_no": row_no, **by_header(feed, header, cells)} for row_no, cells in enumerate(body, 1)]
+        records = [{**place, "row_no": n, **by_header(feed, header, cells)} for n, cells in enumerate(body, 1)]
         files.append(
             {
                 **file,
@@ -238,7 +238,8 @@ def read_list_page(page: dict) -> dict:
     root = Tree(page["html"]).root
     if page["feed"] == "bank_e":
         tables, controls = find(root, "table"), [link for link in find(root, "a") if "Next" in own_text(link)]
-        rows = [[cell_text(cell) for cell in find(row, "td", "th")] for table in tables[:1] for row in find(table, "tr")]
+        lines = find(tables[0], "tr") if tables else []
+        rows = [[cell_text(cell) for cell in find(line, "td", "th")] for line in lines]
         items = [row for row in rows if row] if tables else None
         has_next = bool(controls) and "disabled" not in controls[0].getAttribute("class").lower()
     elif page["feed"] == "albion":

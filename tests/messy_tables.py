@@ -8,36 +8,37 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from html import escape
+from itertools import product
 
 from auctionlake.feeds import ALBION, BANK_E, FEEDS, WEB3, Feed
 from tests.support import at, june
 
 ODD_TEXTS = [
-    None, "", "NA", "null", "-", "--", " ", " ", " NA", "N/A,NA", "#N/A", "Na", ' said "so", twice ', '"', '""',
-    "line\nbreak", "two\r\nends\r", "back\\slash\\", "#remark", "\tTab\t", "É é", "🔑", "￿", "\u001f",
+    None, "", "NA", "null", "-", "--", " ", "\u00a0", " NA", "N/A,NA", "#N/A", "Na", ' said "so", twice ', '"', '""',
+    "line\nbreak", "two\r\nends\r", "back\\slash\\", "#remark", "\tTab\t", "É\u2003é", "🔑", "\uffff", "\u001f",
 ]
 NAMES = [
-    "Orvel Bank", "ORVEL  BANK", " orvel bank", "Orvel Banks", "Orvol Banks", "Orvel Bnak", "Orvél Bank",
+    "Orvel Bank", "ORVEL  BANK", " orvel\u00a0bank", "Orvel Banks", "Orvol Banks", "Orvel Bnak", "Orvél Bank",
     "Orve🔑 Bank", "Kel Bank", "Kel Ban", "Kal Ban", "Kel Bank.",
 ]
 CHAINS = [
-    "Govt of Tor||Ports||East", "Govt of Tor (UT) ||Ports", "Board||Dept, Govt of Vel||West||Depot", "A|B|C|D",
+    "Govt of Tor||Ports||East", "Govt of Tor (UT)\u00a0||Ports", "Board||Dept, Govt of Vel||West||Depot", "A|B|C|D",
     "A||B||Govt of Tor", "GOVT OF TOR", "Govt of ||X", "Govt of NA", "||||", " A |||| B ||", "A|||B",
 ]
 PRICES = [
-    "1,00,000", "1,00,000", "₹ 100000.00", "Rs.1,,00,000.0", " 4,50,000\n", "20,000", "9,00,000.55", "0.00", "007",
+    "1,00,000", "1,00,000", "₹ 100000.00", "Rs.1,,00,000.0", "\u00a04,50,000\n", "20,000", "9,00,000.55", "0.00", "007",
     "999999999999999.99", "1000000000000000", "12.5 Lakh", "1,000.", ",100", "100,", "₹  5", "-5", "१२३", "1.005",
 ]
 ASSETS = [
     "Flat of 450 sq ft", "Plot 1,200 sq ft and 80.5 SQ\nM", "0 sq m then 5 sq m", "1234567890 sq m", "no. 1.2.3 sq ft",
-    "Re-auction of lot {}. Shed 90 sq metres", "Re-auction of lot {}", "Re-auction of lot {}x",
+    "Re-auction of lot {}. Shed 90\u00a0sq\u00a0metres", "Re-auction of lot {}", "Re-auction of lot {}x",
     "Re-auction of lot x. Re-auction of lot {}", "re-auction of lot {}",
 ]
-CLOCKS = ["12:00 AM", "12:30 am", "9:5 AM", "11:59 PM", "12:00 pm", "02:30 AM", "13:00 PM", "0:30 AM", "09:60 AM"]
+CLOCKS = ["12:00 AM", "12:30 am", "9:5 AM", "11:59 PM", "12:00 pm", "02:30\u00a0AM", "13:00 PM", "0:30 AM", "09:60 AM"]
 DATE_FORMATS = {
     "ibbi": ["{:%d-%m-%Y}", "{0.day}-{0.month}-{0.year}"],
     "albion": ["{:%d/%m/%Y}", "{0.day}/{0.month}/{0.year}"],
-    "bank_e": ["{:%d %b %Y}", "{0.day}  {0:%b}\n{0.year}"],
+    "bank_e": ["{:%d %b %Y}", "{0.day}\u00a0 {0:%b}\n{0.year}"],
     "web3": ["{:%d-%b-%Y} ", "{0.day}-{0:%b}-{0.year} \t"],
 }
 LABELS = [field.header + (" in ₹" if field.column.endswith(("amount", "price")) else "") for field in WEB3.fields]
@@ -84,7 +85,7 @@ class Mess(random.Random):
             ("reserve_price", "starting_price", "emd", "emd_amount"): PRICES + PRICES[:6] * 4,
             ("organisation_chain",): CHAINS,
             ("asset",): [asset.format(self.randint(1, 90)) for asset in ASSETS],
-            ("heading",): ["Flat in Tor", "  Flat,\nlarge", "NA plot"],
+            ("heading",): ["Flat in Tor", "\u00a0 Flat,\nlarge", "NA plot"],
         }
         return self.choice(next((pool for names, pool in pools.items() if column in names), ["Flat", "FLAT ", "Land"]))
 
@@ -102,7 +103,7 @@ class Mess(random.Random):
     def stored_snapshots(self) -> dict[str, list[dict]]:
         tables = {f"{feed.name}_records": [] for feed in FEEDS}
         listed = [{"zone_id": 7, "feed": "other", "snapshot_date": june(12), "arrived_at": at(12)}]
-        for zone_id, feed in ((zone_id, feed) for zone_id in (1, 2, 3, 2**40) for feed in FEEDS):
+        for zone_id, feed in product((1, 2, 3, 2**40), FEEDS):
             records = []
             for day in sorted(self.sample(range(5, 20), self.choice([0, 2, 12, 13, 14]))):
                 arrived_at = at(day + self.choice([0, 0, 0, 3, -1]), self.choice([0, 6, 23]))
@@ -137,11 +138,12 @@ class Mess(random.Random):
         lines = [[written(header) for _, header in layout]]
         for _ in range(self.randint(0, 6)):
             fields = [written(self.field(feed, column, 22)) for column, _ in layout]
-            odd = [fields[:2], fields[:2], [], [" "], ['""'], [""] * len(fields), ['"a"b"c', *fields[1:]], [*fields, ""]]
+            short, wide = fields[:2], [*fields, ""]
+            odd = [short, short, [], [" "], ['""'], [""] * len(fields), ['"a"b"c', *fields[1:]], wide]
             lines.append(self.choice(odd) if self.chance(0.25) else fields)
         end = self.choice(["\n", "\r\n"])
-        text = self.choice(["", "", "﻿", "﻿\n"]) + end.join(map(feed.separator.join, lines))
-        spoilt = ["", "﻿", "\r\n\n", f'{text}{end}"cut off', f'"{text}', f"{text}\r"]
+        text = self.choice(["", "", "\ufeff", "\ufeff\n"]) + end.join(map(feed.separator.join, lines))
+        spoilt = ["", "\ufeff", "\r\n\n", f'{text}{end}"cut off', f'"{text}', f"{text}\r"]
         return self.choice(spoilt) if self.chance(0.15) else text + end * self.randint(0, 2)
 
     def landed_files(self) -> list[dict]:
@@ -163,7 +165,8 @@ class Mess(random.Random):
 
     def marked_up(self, value: str | None) -> str:
         text = escape(value or "")
-        forms = ["{}", "{}", "\n <B>{}</b>&nbsp;", "<i>{}", "{}<!-- <td>x</td> -->", "{}<br> z", "{}<script>'<p>'</script>"]
+        forms = ["{}", "{}", "\n <B>{}</b>&nbsp;", "<i>{}"]
+        forms += ["{}<!-- <td>x</td> -->", "{}<br> z", "{}<script>'<p>'</script>"]
         return self.choice(forms).format(text)
 
     def lot_page(self, layout: list[tuple[str, str]]) -> str:
@@ -195,9 +198,11 @@ class Mess(random.Random):
         return f"<a class=next></a>{''.join(cards)}<ul class=pagination><li><a class='{control}'></a></ul>"
 
     def link_page(self) -> str:
-        hrefs = ['href="view?lot={}&amp;m=1"', "HREF='../app/./view?lot={}&m=1'", "href=//site.test/app/view?lot={}&m=1", ""]
+        hrefs = ['href="view?lot={}&amp;m=1"', "HREF='../app/./view?lot={}&m=1'"]
+        hrefs += ["href=//site.test/app/view?lot={}&m=1", ""]
+        ids = ["view_", "view_", "view_1", "View_"]
         links = [
-            f"<a id={self.choice(['view_', 'view_', 'view_1', 'View_'])} {self.choice(hrefs).format(self.randint(1, 9))}>"
+            f"<a id={self.choice(ids)} {self.choice(hrefs).format(self.randint(1, 9))}>"
             for _ in range(self.randint(0, 4))
         ]
         return "</a>".join([*links, f"<span id={'linkFwdOff' if self.chance(0.2) else 'linkFwd'}>"])
@@ -214,7 +219,8 @@ class Mess(random.Random):
 
     def captured_pages(self) -> dict[str, list[dict]]:
         pages, details = [], []
-        for crawl in ({"zone_id": zone_id, "snapshot_date": june(day)} for zone_id in (1, 2, 5) for day in range(22, 26)):
+        for zone_id, day in product((1, 2, 5), range(22, 26)):
+            crawl = {"zone_id": zone_id, "snapshot_date": june(day)}
             for feed in self.sample(["bank_e", "albion", "web3", "other"], 3):
                 layout, html = self.layout(BANK_E), None
                 for page_no in sorted(self.sample(range(1, self.choice([9, 300_000])), self.randint(1, 7))):
@@ -224,12 +230,13 @@ class Mess(random.Random):
                     pages.append({**crawl, **address, "feed": feed, "page_no": page_no, "html": html})
             for lot in range(1, 11):
                 for minutes in self.sample([-1, 0, 29, 30, 60, 61], self.randint(0, 3)):
-                    url, fetched_at = f"https://site.test/app/view?lot={lot}&m=1", at(24, 6, 30) + timedelta(minutes=minutes)
+                    url = f"https://site.test/app/view?lot={lot}&m=1"
+                    fetched_at = at(24, 6, 30) + timedelta(minutes=minutes)
                     details.append({**crawl, "url": url, "fetched_at": fetched_at, "html": self.detail_page()})
         return {"list_pages": self.with_copies(pages), "detail_pages": self.with_copies(details)}
 
     def subscriptions(self) -> list[dict]:
-        good = ["a@x.test", "A@X.test,a@x.test", " b@x.test , ,c@x.test\n", "a@x.test;b@x.test", "c@x.test,"]
+        good = ["a@x.test", "A@X.test,a@x.test", "\u00a0b@x.test , ,c@x.test\n", "a@x.test;b@x.test", "c@x.test,"]
         return [
             {
                 "subscription_id": number - 5,

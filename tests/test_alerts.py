@@ -61,7 +61,8 @@ def test_a_second_run_adds_no_message_and_every_subscription_is_accounted_for(sp
     assert_same_rows(spark.read.parquet(f"{out_dir}/unserved_subscriptions").drop("as_of"), ask(messy_dir, unserved))
 
     for digest, *_ in grouped(outbox, "match_count")[:5]:
-        days = [row[DAYS_LEFT] for row in rows_of(alerts.digest_matches(spark, out_dir, june(17), digest["subscription_id"]))]
+        matches = alerts.digest_matches(spark, out_dir, june(17), digest["subscription_id"])
+        days = [row[DAYS_LEFT] for row in rows_of(matches)]
         assert (len(days), days) == (digest["match_count"], sorted(days))
 
 

@@ -47,7 +47,11 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, messy_dir, tmp_pat
 def test_an_empty_crawl_wins_a_tie_and_a_failed_one_is_reported(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path,
-        list_pages=captured("albion", None) + captured("albion", None, zone_id=2, day=23) + captured("bank_e", None, zone_id=3),
+        list_pages=[
+            *captured("albion", None),
+            *captured("albion", None, zone_id=2, day=23),
+            *captured("bank_e", None, zone_id=3),
+        ],
         landed_files=[card_file(zone_id, 24, "25/06/2025", zone_id=zone_id) for zone_id in (1, 2)],
         subscriptions=[subscription(zone_id, zone_id) for zone_id in (1, 2, 3)],
     )

@@ -65,10 +65,11 @@ def test_scan(spark, data_dir, job, extension):
 
 def test_arbitrary_mixes_of_quotes_separators_and_line_ends(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    pieces, chance = ['"', '"', '""', ",", ",", "\t", "\n", "\r\n", "\r", "a", " ", "\\", "﻿"], random.Random(7)
+    pieces, chance = ['"', '"', '""', ",", ",", "\t", "\n", "\r\n", "\r", "a", " ", "\\", "\ufeff"], random.Random(7)
     texts = [chance.choice(["", "a,b,c,d\n"]) + "".join(chance.choices(pieces, k=n % 14)) for n in range(6000)]
     names = ["web3_auctions_20250620.csv", "ibbi_auctions_20250620.xls"]
-    data_dir = write_tables(tmp_path, landed_files=[landed(n, chance.choice(names), text) for n, text in enumerate(texts)])
+    deliveries = [landed(file_id, chance.choice(names), text) for file_id, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, landed_files=deliveries)
     assert_same_rows(files.validate_landed_files(spark, data_dir), expected_statuses(data_dir))
     assert_same_rows(files.scan_csv_feed(spark, data_dir), expected_cells(data_dir, "csv"))
     assert_same_rows(files.scan_tsv_feed(spark, data_dir), expected_cells(data_dir, "xls"))
@@ -78,7 +79,8 @@ def test_a_huge_field_and_a_long_file_are_read_whole(spark, tmp_path):
     heading = 'a"b,\n' * 400_000
     quoted = heading.replace('"', '""')
     text = f'{ALBION_HEADER}1,"{quoted}"\n' + "2,Flat\n" * 50_000
-    cells = files.scan_csv_feed(spark, write_tables(tmp_path, landed_files=[landed(1, "albion_auctions_20250620.csv", text)]))
+    data_dir = write_tables(tmp_path, landed_files=[landed(1, "albion_auctions_20250620.csv", text)])
+    cells = files.scan_csv_feed(spark, data_dir)
     assert cells.count() == 6 * 50_001
     assert cells.where("row_no = 1 AND column_no = 1").first().value == heading
 

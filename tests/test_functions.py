@@ -30,7 +30,7 @@ def test_missing_tokens_match_whole_fields_only(check):
 
 
 def test_white_space_is_that_of_unicode(check):
-    check(text.trimmed, {"  a  b \n": "a  b", "\x85": "", "\x1fa​": "\x1fa​", None: None})
+    check(text.trimmed, {"  a  b \n": "a  b", "\x85": "", "\x1fa\u200b": "\x1fa\u200b", None: None})
     check(text.folded, {" Bank  OF\nÉlan ": "bank of élan", " ": "", None: None})
     check(text.first_word, {"  Flat, in Pune": "Flat,", "Site of": "Site", "   ": None})
 
@@ -52,8 +52,14 @@ def test_organisation_chain(check):
     [
         (
             dates.DASHED_DATE,
-            {"2-6-2025": (2025, 6, 2), "29-02-2024": (2024, 2, 29), "10-10-1582": (1582, 10, 10), "1-1-0001": (1, 1, 1)},
-            ["29-02-2025", "0-6-2025", "1-13-2025", "2/6/2025", "2-6-25", "1-1-0000", " 2-6-2025", "2-6-2025\n", "२-6-2025"],
+            {
+                "2-6-2025": (2025, 6, 2),
+                "29-02-2024": (2024, 2, 29),
+                "10-10-1582": (1582, 10, 10),
+                "1-1-0001": (1, 1, 1),
+            },
+            ["29-02-2025", "0-6-2025", "1-13-2025", "1-1-0000"]
+            + ["2/6/2025", "2-6-25", " 2-6-2025", "2-6-2025\n", "२-6-2025"],
         ),
         (dates.SLASHED_DATE, {"31/12/9999": (9999, 12, 31)}, ["18/06/2025 11:00 AM", "018/06/2025"]),
         (dates.SPELLED_DATE, {"8  jUN\n2025": (2025, 6, 8)}, ["8 June 2025", "8 06 2025", "31 Jun 2025"]),
@@ -64,7 +70,8 @@ def test_organisation_chain(check):
                 "18-jun-2025  12:5 pm": (2025, 6, 18, 12, 5),
                 "09-Mar-2025 02:30 AM": (2025, 3, 9, 2, 30),
             },
-            ["18-Jun-2025", "18-Jun-2025 13:00 PM", "18-Jun-2025 0:30 AM", "18-Jun-2025 09:60 AM", "18-Jun-2025 9:30AM"],
+            ["18-Jun-2025", "18-Jun-2025 9:30AM"]
+            + ["18-Jun-2025 13:00 PM", "18-Jun-2025 0:30 AM", "18-Jun-2025 09:60 AM", "18-Foo-2025 09:30 AM"],
         ),
     ],
 )
@@ -79,13 +86,19 @@ def test_days_left_are_calendar_days(check):
 
 
 def test_amounts(check):
-    readable = {"₹ 12,34,000": "1234000", " Rs.1,,0.5\n": "10.5", "007": "7", "999999999999999.99": "999999999999999.99"}
+    greatest = "999999999999999.99"
+    readable = {"₹ 12,34,000": "1234000", " Rs.1,,0.5\n": "10.5", "007": "7", greatest: greatest}
     unreadable = ["-", "12.5 Lakh", "1000000000000000", "1.005", "1.", ",1", "1,", "₹  1", "rs. 1", "-1", "", None]
     check(quantities.amount, {**{key: Decimal(value) for key, value in readable.items()}, **dict.fromkeys(unreadable)})
 
 
 def test_areas(check):
-    examples = {"100 SQ\nFt": 100 * 0.09290304, "1,200 sq ft or 80.5 sq m": 80.5, "1234567890 sq m": None, "1.2.3 sq m": None}
+    examples = {
+        "100 SQ\nFt": 100 * 0.09290304,
+        "1,200 sq ft or 80.5 sq m": 80.5,
+        "1234567890 sq m": None,
+        "1.2.3 sq m": None,
+    }
     check(lambda asset: quantities.square_metres(quantities.area_phrase(asset)), examples)
 
 

@@ -14,7 +14,10 @@ from auctionlake.plans.categories import align_feed_categories
 from auctionlake.sources.tables import Tables
 from tests.support import ask, assert_same_rows, june, rows_of, snapshot, write_tables
 
-FIRST_SEEN = "SELECT auction_id, snapshot_date >= DATE '2025-06-09' AS held_out, {} FROM first_records WHERE feed = 'bank_e'"
+FIRST_SEEN = """
+    SELECT auction_id, snapshot_date >= DATE '2025-06-09' AS held_out, {} FROM first_records WHERE feed = 'bank_e'
+"""
+CATEGORIES, PRICES = FIRST_SEEN.format("category"), FIRST_SEEN.format("reserve_amount")
 OUTCOMES = """
     SELECT auction_id, f.deadline AS first_deadline, f.deadline >= DATE '2025-06-06' AS held_out,
            max(r.deadline) > f.deadline AS extended
@@ -23,8 +26,8 @@ OUTCOMES = """
 """
 # Each job with its answer column, the SQL for its other columns, its model's name and its scoring function.
 JOBS = {
-    models.predict_asset_category: ("predicted_category", FIRST_SEEN.format("category"), "asset_category", lot_models.score_category),
-    models.estimate_reserve_price: ("estimated_amount", FIRST_SEEN.format("reserve_amount"), "reserve_price", lot_models.score_price),
+    models.predict_asset_category: ("predicted_category", CATEGORIES, "asset_category", lot_models.score_category),
+    models.estimate_reserve_price: ("estimated_amount", PRICES, "reserve_price", lot_models.score_price),
     models.predict_deadline_extension: ("probability", OUTCOMES, "deadline_extension", lot_models.score_extension),
 }
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -35,7 +38,7 @@ def report(spark, out_dir, name):
 
 
 def lot(auction_id, asset="flat", category="Flat", price="1,000", deadline="05 Jun 2025"):
-    return {"auction_id": auction_id, "asset": asset, "unnamed_13": category, "reserve_price": price, "last_date": deadline}
+    return dict(auction_id=auction_id, asset=asset, unnamed_13=category, reserve_price=price, last_date=deadline)
 
 
 @each_job
@@ -45,7 +48,7 @@ def test_every_lot_gets_a_row(spark, data_dir, job):
 
 
 def test_category_accuracy(spark, sample_dir, out_dir):
-    rows = [row for row in rows_of(models.predict_asset_category(spark, sample_dir, out_dir=out_dir)) if row["category"]]
+    rows = rows_of(models.predict_asset_category(spark, sample_dir, out_dir=out_dir).where("category IS NOT NULL"))
     commonest = mode(row["category"] for row in rows if not row["held_out"])
     accuracy = fmean(row["category"] == row["predicted_category"] for row in rows if row["held_out"])
     baseline = fmean(row["category"] == commonest for row in rows if row["held_out"])
@@ -54,7 +57,7 @@ def test_category_accuracy(spark, sample_dir, out_dir):
 
 
 def test_price_error(spark, sample_dir, out_dir):
-    rows = [row for row in rows_of(models.estimate_reserve_price(spark, sample_dir, out_dir=out_dir)) if row["reserve_amount"]]
+    rows = rows_of(models.estimate_reserve_price(spark, sample_dir, out_dir=out_dir).where("reserve_amount > 0"))
     usual = median(float(row["reserve_amount"]) for row in rows if not row["held_out"])
     held_out = [(float(row["reserve_amount"]), row["estimated_amount"]) for row in rows if row["held_out"]]
     error = median(abs(math.log(estimate / amount)) for amount, estimate in held_out)
@@ -99,7 +102,8 @@ def test_held_out_outcomes_change_no_answer(spark, tmp_path, job, first_seen, se
 def test_answers_are_null_only_without_anything_to_train_on(spark, tmp_path, job, training_lots):
     answer, *_ = JOBS[job]
     training = snapshot(1, *(lot(str(number), asset=None) for number in range(training_lots)))
-    held_out = snapshot(10, lot("a", "never seen, 999999999 sq m", deadline="12 Jun 2025"), lot("b", None, None, None, "1 Jul 2025"))
+    unseen = lot("a", "never seen, 999999999 sq m", deadline="12 Jun 2025")
+    held_out = snapshot(10, unseen, lot("b", None, None, None, "1 Jul 2025"))
     answers = [row[answer] for row in rows_of(job(spark, write_tables(tmp_path, bank_e_records=training + held_out)))]
     only_answer = {"predicted_category": "Flat", "estimated_amount": 1000.0, "probability": 0.0}[answer]
     assert answers == pytest.approx([only_answer if training_lots else None] * (training_lots + 2))
@@ -116,7 +120,8 @@ def test_a_saved_model_scores_as_the_job_did(spark, sample_dir, out_dir, job):
 
 
 def test_every_category_is_aligned_once(spark, data_dir):
-    counts = ask(data_dir, "SELECT source, category, count(*) AS record_count FROM unified WHERE feed <> 'ibbi' GROUP BY ALL")
+    query = "SELECT source, category, count(*) AS record_count FROM unified WHERE feed <> 'ibbi' GROUP BY ALL"
+    counts = ask(data_dir, query)
     assert_same_rows(align_feed_categories(spark, data_dir).select("source", "category", "record_count"), counts)
 
 
@@ -135,7 +140,8 @@ def test_each_kind_of_evidence_aligns_a_category(spark, tmp_path):
         albion_records=snapshot(1, *cards),
         web3_records=snapshot(1, *disposals),
     )
-    assert {row.category: (row.shared_category, row.evidence) for row in align_feed_categories(spark, data_dir).collect()} == {
+    aligned = align_feed_categories(spark, data_dir).collect()
+    assert {row.category: (row.shared_category, row.evidence) for row in aligned} == {
         "Row House": ("row house", "same_name"),
         "Motor Stock": ("motor stock", "same_name"),
         "ROW-HOUSE": ("row house", "same_name"),

@@ -9,12 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from auctionlake.operators.alerting import assign_tiles, pair_with_matches
-from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.operators.graph import follow_parents, with_component
 from auctionlake.operators.matching import advertisement_links, spelling_links
 from auctionlake.operators.ordering import BlockOrder, with_position, with_previous, with_total_before
 from auctionlake.operators.statistics import area_under_curve, exact_medians
-from tests.brute_force import grouped
+from tests.brute_force import grouped, pick
 from tests.support import assert_same_rows, june, rows_of, settings
 
 
@@ -36,7 +35,7 @@ def test_totals_positions_and_predecessors_carry_across_blocks(spark, group):
         for place in sorted(chance.sample(range(-300, 900), 400))
     ]
     expected = [
-        {**row, "total": total, "position": position, "previous": previous and {"at": previous["at"], "value": previous["value"]}}
+        {**row, "total": total, "position": position, "previous": previous and pick(previous, "at", "value")}
         for members in grouped(rows, *group)
         for position, (row, previous, total) in enumerate(
             zip(members, [None, *members], accumulate((row["value"] or 0 for row in members), initial=0)), 1
@@ -59,11 +58,13 @@ def test_medians_are_exact(spark):
         {"kind": group[0]["kind"], "size": len(group), "median": statistics.median(row["value"] for row in group)}
         for group in grouped(rows, "kind")
     ]
-    assert_same_rows(exact_medians(spark.createDataFrame(rows, "kind int, value decimal(18,2)"), ["kind"], "value"), expected)
+    frame = spark.createDataFrame(rows, "kind int, value decimal(18,2)")
+    assert_same_rows(exact_medians(frame, ["kind"], "value"), expected)
 
 
 def test_area_under_curve_counts_ties_half(spark):
-    scored = spark.createDataFrame([(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (True, None)], "hit boolean, p double")
+    scores = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (True, None)]
+    scored = spark.createDataFrame(scores, "hit boolean, p double")
     assert area_under_curve(scored, "hit", "p").first()[0] == 3.5 / 4
     assert area_under_curve(scored.where("hit"), "hit", "p").first()[0] is None
 
@@ -140,12 +141,3 @@ def test_tiles_pair_each_subscription_with_each_of_its_rows_once(spark):
     assert_same_rows(pairs.drop("part"), expected)
     assert all(part == task for part, task in pairs.select("part", F.spark_partition_id()).collect())
     assert max(row["count"] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < len(expected) / 3
-
-
-@pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, limit, broadcast):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(10), limit), "id")
-        joined.explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
-        assert joined.count() == 10

@@ -16,12 +16,13 @@ PAIRS = "name string, value int"
 
 def test_any_text_survives_the_export(spark, out_dir):
     # Deliberately awkward text, made up for the test.
-    pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\t", "\\", "#", "a", "NA", "₹", "🔑", "﻿", " ", "\x00", "\x1a"]
+    pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\t", "\\", "#", "a", "NA", "₹", "🔑", "\ufeff", " ", "\x00", "\x1a"]
     chance = random.Random(9)
-    rows = [
-        {"zone_id": number, **{name: "".join(chance.choices(pieces, k=chance.randint(0, 4))) for name in EXPORT_HEADERS}}
-        for number in range(3000)
-    ]
+
+    def awkward_text():
+        return "".join(chance.choices(pieces, k=chance.randint(0, 4)))
+
+    rows = [{"zone_id": number, **{name: awkward_text() for name in EXPORT_HEADERS}} for number in range(3000)]
     write_rendered_export(spark.createDataFrame(rows), out_dir)
 
     as_read = [{name: None if value == "" else value for name, value in row.items()} for row in rows]
