@@ -51,11 +51,14 @@ def field_count(record: Column, separator: str) -> Column:
 
 
 def split_fields(record: Column, separator: str) -> Column:
-    """The unquoted fields of a record."""
+    """The unquoted fields of a record, by the cheapest of three ways that its quotes allow."""
     terminated, pattern = F.concat(record, F.lit(separator)), F.lit(_terminated_field(separator))
-    unquoted = F.zip_with(
+    quotes_only_enclose = record.rlike(rf'\A[^"]*+(?:(?<![^{separator}])"[^"]*+"(?![^{separator}])[^"]*+)*+\z')
+    enclosed = F.regexp_extract_all(terminated, F.lit(f'"?+((?<=")[^"]*+|[^{separator}]*+)"?+{separator}'), 1)
+    unescaped = F.zip_with(
         F.regexp_extract_all(terminated, pattern, 1),
         F.regexp_extract_all(terminated, pattern, 2),
         lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
     )
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
+    plain = F.when(~record.contains('"'), F.split(record, separator))
+    return plain.when(quotes_only_enclose, enclosed).otherwise(unescaped)

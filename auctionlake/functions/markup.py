@@ -1,8 +1,8 @@
 """What one captured page holds. This is the only per-row Python in the library.
 
-Spark's XPath functions refuse ordinary HTML. One regular expression splits a page into tags and
-text about three times as fast as `html.parser`, and no input makes it raise. The module imports
-nothing of this package, so that it can travel to the executors inside the function that uses it.
+Spark's XPath functions refuse ordinary HTML, and `html.parser` takes several times as long as one
+regular expression that splits a page at its tags. No input makes these readers raise. The module
+imports nothing of this package, so that it can travel to the executors inside the function that uses it.
 """
 
 from __future__ import annotations
@@ -24,161 +24,179 @@ DETAIL_LABELS = {
 }
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TOKEN = re.compile(
-    r"""
-      ( (?: [^<]+ | <(?![a-z!?]|/[a-z]) )+ )                                         # text
-    | <(script|style)(?=[\s/>]) .*? (?: </\2\b[^>]*> | \Z )
-    | <(/?) ([a-z][^\s/>]*) ( (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )* ) >?     # tag
-    | <!-- .*? (?: --> | \Z )
-    | <[!?] [^>]* >?
-    """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_MARKUP = re.compile(
+    r"""< (?: (?i: script (?=[\s/>]) .*? (?: </script\b[^>]*> | \Z ) )
+            | (?i: style (?=[\s/>]) .*? (?: </style\b[^>]*> | \Z ) )
+            | (/?[A-Za-z][^\s/>]*) (?: > | ( (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )* ) >? )
+            | !-- .*? (?: --> | \Z )
+            | [!?] [^>]* >? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNQUOTED_VALUE_AT_END = re.compile(r"""=\s*[^\s"']*\Z""", re.ASCII)
-_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Unicode white space. Python also counts the four separator controls, which Unicode does not.
-_SPACES = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
-_SPACE_RUN = re.compile(f"[{_SPACES}]+")
-
-
-class Element:
-    """A tag with its children, which are elements and text nodes. Attributes are read on demand."""
-
-    def __init__(self, tag: str, attributes: str):
-        self.tag, self.attributes, self.children = tag, attributes, []
-
-    def attribute(self, name: str, default: str | None = "") -> str | None:
-        for found, *value in _ATTRIBUTE.findall(self.attributes):
-            if found.lower() == name:
-                return _decoded("".join(value))
+SPACES = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
+_SPACE_RUN = re.compile(f"[{SPACES}]+")
+
+
+class Page:
+    """A page as lists with one entry per tag. An element is the place of its opening tag.
+
+    `texts` has the text that follows each tag, and `ends` the place of the tag that ends each
+    element. An element left open ends with its parent. Comments and scripts are tags without a name.
+    """
+
+    def __init__(self, html: str | None):
+        pieces = _MARKUP.split(html or "")
+        self.tags = tags = [tag and tag.lower() for tag in pieces[1::3]]
+        self.attributes = attributes = pieces[2::3]
+        self.texts = [_decoded(text) if "&" in text else text for text in pieces[3::3]]
+        self.ends = ends = [None] * len(tags)
+        self.parents = parents = [None] * len(tags)
+        inner = -1
+        for place, tag in enumerate(tags):
+            if tag is None:
+                continue
+            if tag[0] != "/":
+                parents[place] = inner
+                if tag in _VOID_TAGS or (attributes[place] and _closes_itself(attributes[place])):
+                    ends[place] = place
+                else:
+                    ends[place], inner = len(tags), place
+                continue
+            closed, name = inner, tag[1:]
+            while closed >= 0 and tags[closed] != name:
+                closed = parents[closed]
+            while inner >= closed >= 0:
+                ends[inner], inner = place, parents[inner]
+
+    def inside(self, element: int | None) -> range:
+        return range(len(self.tags)) if element is None else range(element + 1, self.ends[element])
+
+    def elements(self, *names: str, within: int | None = None) -> list[int]:
+        tags = self.tags
+        return [place for place in self.inside(within) if tags[place] in names]
+
+    def of_class(self, name: str, within: int | None = None) -> Iterator[int]:
+        for place in self.inside(within):
+            written = self.attributes[place]
+            if written and (name in written or "&" in written) and name in self.attribute(place, "class").split():
+                yield place
+
+    def attribute(self, element: int, name: str, default: str | None = "") -> str | None:
+        if self.attributes[element] and self.ends[element] is not None:
+            for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes[element]):
+                if found.lower() == name:
+                    return _decoded(double_quoted or single_quoted or bare)
         return default
 
-    def descendants(self) -> Iterator[Element | str]:
-        pending = self.children[::-1]
-        while pending:
-            node = pending.pop()
-            yield node
-            if not isinstance(node, str):
-                pending += node.children[::-1]
-
-    def elements(self, *tags: str) -> Iterator[Element]:
-        return (node for node in self.descendants() if not isinstance(node, str) and (not tags or node.tag in tags))
-
-    def of_class(self, name: str, *tags: str) -> Iterator[Element]:
-        return (node for node in self.elements(*tags) if node.attributes and name in node.attribute("class").split())
-
-    def first_text(self) -> str:
-        return next((node for node in self.children if isinstance(node, str)), "")
-
-    def only_text(self) -> str:
-        """The one text node that the element holds, bare or in single tags; empty if it holds anything else."""
-        node = self
+    def children(self, element: int) -> Iterator[int | str]:
+        place, end = element, self.ends[element]
+        while place < end:
+            if self.texts[place]:
+                yield self.texts[place]
+            place += 1
+            if place < end and self.ends[place] is not None:
+                yield place
+                place = self.ends[place]
+
+    def later_siblings(self, elements: list[int], candidates: Iterable[int]) -> Iterator[int]:
+        """The candidates that follow one of `elements` under the same parent."""
+        earliest = {self.parents[element]: element for element in reversed(elements)}
+        return (place for place in candidates if place > earliest.get(self.parents[place], place))
+
+    def first_text(self, element: int) -> str:
+        for child in self.children(element):
+            if isinstance(child, str):
+                return child
+        return ""
+
+    def only_text(self, node: int | str) -> str:
+        """The one text node that an element holds, bare or in single tags; empty if it holds anything else."""
         while not isinstance(node, str):
-            node = node.children[0] if len(node.children) == 1 else ""
+            children = list(self.children(node))
+            node = children[0] if len(children) == 1 else ""
         return node
 
-    def cell_text(self) -> str:
-        return "".join([node.strip(_SPACES) for node in self.descendants() if isinstance(node, str)])
-
-    def shown_text(self) -> str:
-        return _SPACE_RUN.sub(" ", "".join([node for node in self.descendants() if isinstance(node, str)])).strip(" ")
-
-
-def parse(html: str | None) -> Element:
-    """The page as a tree without comments and scripts. An element left open ends with its parent."""
-    page = Element("", "")
-    open_elements = [page]
-    for text, _, closing, tag, attributes in _TOKEN.findall(html or ""):
-        tag = tag.lower()
-        if text:
-            open_elements[-1].children.append(_decoded(text) if "&" in text else text)
-        elif closing:
-            depth = len(open_elements) - 1
-            while depth and open_elements[depth].tag != tag:
-                depth -= 1
-            if depth:
-                del open_elements[depth:]
-        elif tag:
-            element = Element(tag, attributes)
-            open_elements[-1].children.append(element)
-            self_closed = attributes.endswith("/") and not _UNQUOTED_VALUE_AT_END.search(attributes)
-            if not self_closed and tag not in _VOID_TAGS:
-                open_elements.append(element)
-    return page
+    def cell_text(self, element: int) -> str:
+        texts = self.texts[element : self.ends[element]]
+        return texts[0].strip(SPACES) if len(texts) == 1 else "".join([text.strip(SPACES) for text in texts])
+
+    def shown_text(self, element: int) -> str:
+        return _SPACE_RUN.sub(" ", "".join(self.texts[element : self.ends[element]])).strip(" ")
 
 
 def read_lot_page(html: str | None) -> dict:
     """A `bank_e` page: the `grid` of its first table, which is null without one, and `has_next`."""
-    page = parse(html)
+    page = Page(html)
 
-    def grid(table: Element) -> list[list[str]]:
-        rows = ([cell.cell_text() for cell in row.elements("td", "th")] for row in table.elements("tr"))
-        return [cells for cells in rows if cells]
+    def grid(table: int) -> list[list[str]]:
+        rows = (page.elements("td", "th", within=row) for row in page.elements("tr", within=table))
+        return [[page.cell_text(cell) for cell in cells] for cells in rows if cells]
 
-    controls = (link for link in page.elements("a") if "Next" in link.first_text())
-    enabled = _first(controls, lambda control: "disabled" not in control.attribute("class").lower())
+    controls = (link for link in page.elements("a") if "Next" in page.first_text(link))
+    enabled = _first(controls, lambda control: "disabled" not in page.attribute(control, "class").lower())
     return {"grid": _first(page.elements("table"), grid), "has_next": bool(enabled)}
 
 
 def read_card_page(html: str | None) -> dict:
     """An `albion` page: its `cards`, with null for a field whose element is absent, and `has_next`."""
-    page = parse(html)
-
-    def fields(card: Element) -> dict[str, str | None]:
-        candidates = {
-            "auction_id": _after_caption(card, "Auction ID", "p"),
-            "heading": card.elements("h2"),
-            "property_location": card.of_class("property-location"),
-            "bank_name": _after_caption(card, "Bank Name", "div"),
-            "reserve_price": card.of_class("reserve_price"),
-            "auction_date": _after_caption(card, "Auction Date", "p"),
+    page = Page(html)
+
+    def fields(card: int) -> dict[str, str | None]:
+        paragraphs = {paragraph: page.first_text(paragraph) for paragraph in page.elements("p", within=card)}
+
+        def after(caption: str, candidates: Iterable[int]) -> Iterator[int]:
+            return page.later_siblings([place for place, text in paragraphs.items() if caption in text], candidates)
+
+        places = {
+            "auction_id": after("Auction ID", paragraphs),
+            "heading": page.elements("h2", within=card),
+            "property_location": page.of_class("property-location", card),
+            "bank_name": after("Bank Name", page.elements("div", within=card)),
+            "reserve_price": page.of_class("reserve_price", card),
+            "auction_date": after("Auction Date", paragraphs),
         }
-        return {name: _first(elements, Element.shown_text) for name, elements in candidates.items()}
+        return {name: _first(elements, page.shown_text) for name, elements in places.items()}
 
-    controls = (link for pager in page.of_class("pagination") for link in pager.of_class("next", "a"))
-    enabled = _first(controls, lambda control: "disabled" not in control.attribute("class"))
+    nexts = (place for pager in page.of_class("pagination") for place in page.of_class("next", pager))
+    controls = (place for place in nexts if page.tags[place] == "a")
+    enabled = _first(controls, lambda control: "disabled" not in page.attribute(control, "class"))
     return {"cards": [fields(card) for card in page.of_class("property-card")], "has_next": bool(enabled)}
 
 
 def read_link_page(html: str | None) -> dict:
     """A `web3` list page: the `hrefs` of its links as written, null for one without, and `has_next`."""
-    ids = [(element, element.attribute("id")) for element in parse(html).elements() if element.attributes]
-    links = (element for element, name in ids if element.tag == "a" and name.startswith("view_"))
-    hrefs = [link.attribute("href", None) for link in links]
-    return {"hrefs": hrefs, "has_next": any(name == "linkFwd" for _, name in ids)}
+    page = Page(html)
+    ids = {place: page.attribute(place, "id") for place, written in enumerate(page.attributes) if written}
+    links = (place for place, name in ids.items() if page.tags[place] == "a" and name.startswith("view_"))
+    return {"hrefs": [page.attribute(link, "href", None) for link in links], "has_next": "linkFwd" in ids.values()}
 
 
 def read_detail_page(html: str | None) -> dict[str, str]:
     """A `web3` detail page: for each label, the text of the cell after the first cell that holds it."""
-    page, following = parse(html), {}
-    for parent in (page, *page.elements()):
-        cells = [child for child in parent.children if not isinstance(child, str) and child.tag == "td"]
-        following.update(zip(cells, cells[1:]))
-    captions = [(cell.only_text(), following.get(cell)) for cell in page.elements("td")]
+    page = Page(html)
+    cells = page.elements("td")
+    captions = [page.only_text(cell) for cell in cells]
 
     def value(label: str) -> str:
-        cell = next((neighbour for caption, neighbour in captions if label in caption), None)
-        return cell.cell_text() if cell else ""
+        for number, caption in enumerate(captions):
+            if label in caption:
+                return _first(page.later_siblings([cells[number]], cells[number + 1 :]), page.cell_text) or ""
+        return ""
 
     return {name: value(label) for name, label in DETAIL_LABELS.items()}
 
 
-def _after_caption(card: Element, caption: str, tag: str) -> Iterator[Element]:
-    """The card's `tag` elements that are later siblings of a `p` whose first text contains `caption`."""
-    later = set()
-    for parent in (card, *card.elements()):
-        for place, child in enumerate(parent.children):
-            if not isinstance(child, str) and child.tag == "p" and caption in child.first_text():
-                later.update(parent.children[place + 1 :])
-                break
-    return (element for element in card.elements(tag) if element in later)
+def _closes_itself(attributes: str) -> bool:
+    return attributes[-1] == "/" and not _UNQUOTED_VALUE_AT_END.search(attributes)
 
 
 def _decoded(text: str) -> str:
     """Decode entities. A number of thousands of digits is no character, and Python would refuse to read it."""
-    return unescape(_DECIMAL_ENTITY.sub(lambda entity: f"&#{entity[1]}", text))
+    return unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _first(elements: Iterable[Element], read: Callable):
+def _first(elements: Iterable[int], read: Callable):
     return next(map(read, elements), None)

@@ -5,6 +5,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from auctionlake.functions.markup import SPACES
+
 # Whole-field spellings of "no value". A dash is not among them.
 MISSING_TOKENS = (
     "",
@@ -31,7 +33,7 @@ MISSING_TOKENS = (
 # Shown where a feed does not publish a value.
 PLACEHOLDER = "-"
 
-# Unicode white space, the no-break space included, as a regular expression.
+# Unicode white space, the no-break space included, as a regular expression. `SPACES` lists the same characters.
 SPACE = r"\p{IsWhite_Space}"
 
 
@@ -52,12 +54,14 @@ def _missing_tokens() -> list[Column]:
 
 def trimmed(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(SPACES))
 
 
 def folded(text: Column) -> Column:
     """The form in which names are compared: lower case, trimmed, and with single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")))
+    # Most names are plain ASCII with single spaces, and finding that out costs far less than replacing.
+    spaced = F.when(text.rlike("[^ -~]") | text.contains("  "), F.regexp_replace(text, f"{SPACE}+", " "))
+    return F.lower(F.trim(spaced.otherwise(text)))
 
 
 def split_trimmed(text: Column, separator: str) -> Column:
