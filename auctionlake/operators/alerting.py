@@ -68,11 +68,12 @@ def filter_upcoming(combined: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
 def rank_by_urgency(upcoming: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add a `position` from 1, per group or over all rows, along which the days left never fall.
 
-    Rows of one day are spread over blocks by a hash, so their order is arbitrary but the same in every run.
+    Rows of one day are spread over blocks by a hash, so their order is arbitrary but the same in every
+    run. Without a group, the rows also come sorted by position.
     """
     scatter = F.pmod(F.xxhash64("zone_id", "source", F.shiftright("row_no", 12)), F.lit(_BLOCKS_PER_DAY))
     block = F.col(DAYS_LEFT).cast("bigint") * _BLOCKS_PER_DAY + scatter
-    return with_position(upcoming, BlockOrder(group, block, ["zone_id", "source", "row_no"]))
+    return with_position(upcoming, BlockOrder(group, block, ["zone_id", "source", "row_no"], sorts_result=not group))
 
 
 def with_matches(wanted: DataFrame, combined: DataFrame, zones: DataFrame) -> DataFrame:

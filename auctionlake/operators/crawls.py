@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
 from auctionlake.operators.execution import skew_safe_join
-from auctionlake.operators.ordering import BlockOrder, number_block, with_total_before
 from auctionlake.operators.pages import ADDRESS, PAGE, explode_numbered, is_complete, latest_details, with_link_address
-from auctionlake.operators.paging import MAX_LOT_PAGES, along_crawl, with_cutoff
+from auctionlake.operators.paging import MAX_LOT_PAGES, along_crawl, earlier_pages, up_to_last_page, visited_lot_pages
 from auctionlake.session import materialize
 
 
@@ -33,28 +32,23 @@ class Collected:
         return self.crawls.where(F.col("status") == "ok")
 
 
-def page_order() -> BlockOrder:
-    return BlockOrder(SNAPSHOT, number_block("page_no"), ["page_no"])
-
-
 def collect_lots(pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> Collected:
     """`bank_e` crawls. The first row that a crawl reads names its columns, and its repeats are dropped.
 
     A crawl that reads a row wider than that header fails as `wide_row`; one without any row is `no_rows`.
     """
     whole_crawl = along_crawl().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_pages = along_crawl().rowsBetween(Window.unboundedPreceding, -1)
     grid, header = F.col("grid"), F.col("header")
     too_wide = F.max(F.array_max(F.transform(grid, F.array_size))).over(whole_crawl) > F.array_size(header)
     read = materialize(
-        _visited(pages, BANK_E, max_pages)
+        visited_lot_pages(pages, max_pages)
         .select(*PAGE, F.when(F.col("kept"), grid).otherwise(F.array()).alias("grid"))
         .withColumn("header", F.first(F.get(grid, 0), ignorenulls=True).over(whole_crawl))
         .withColumn("items", F.array_remove(grid, header))
         .select(
             *SNAPSHOT,
             "items",
-            F.zeroifnull(F.sum(F.array_size("items")).over(earlier_pages)).alias("items_before"),
+            F.zeroifnull(F.sum(F.array_size("items")).over(earlier_pages())).alias("items_before"),
             F.when(header.isNull(), "no_rows").when(too_wide, "wide_row").otherwise("ok").alias("status"),
             F.lit(0).alias("dropped"),
             F.array(*(BANK_E.position_in(header, column) for column in BANK_E.columns)).alias("positions"),
@@ -66,29 +60,23 @@ def collect_lots(pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> Collected:
 
 def collect_cards(pages: DataFrame) -> Collected:
     """`albion` crawls. A card that lacks the element of any field is dropped and counted."""
-    complete = _visited(pages, ALBION).withColumn("items", F.filter("cards", is_complete))
+    complete = pages.where(is_feed(ALBION)).withColumn("items", F.filter("cards", is_complete))
     read = _numbered(complete.withColumn("dropped", F.array_size("cards") - F.array_size("items")))
     return Collected(ALBION, _account(read), _items(read).select(*SNAPSHOT, "row_no", "item.*"))
 
 
 def collect_details(pages: DataFrame, detail_pages: DataFrame) -> Collected:
     """`web3` crawls. Every link gives a record, whose fields are empty if its page was not captured."""
-    read = _numbered(_visited(pages, WEB3).withColumns({"items": F.col("hrefs"), "dropped": F.lit(0)}))
+    read = _numbered(pages.where(is_feed(WEB3)).withColumns({"items": F.col("hrefs"), "dropped": F.lit(0)}))
     links = with_link_address(_items(read).withColumnRenamed("item", "href")).select(*SNAPSHOT, "row_no", "url")
     records = skew_safe_join(links, latest_details(detail_pages), ADDRESS, "left").fillna("", WEB3.columns)
     return Collected(WEB3, _account(read), materialize(records.select(*SNAPSHOT, "row_no", *WEB3.columns)))
 
 
-def _visited(pages: DataFrame, feed: Feed, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
-    """The pages up to the one at which their crawl ends, so that every crawl has at least one."""
-    cut = with_cutoff(pages.where(is_feed(feed)), [feed], max_pages)
-    return cut.where(F.col("kept") | F.col("stop_reason").isNotNull())
-
-
 def _numbered(pages: DataFrame) -> DataFrame:
-    """Count the items before each page, in crawls that no page limit bounds and that cannot fail."""
-    slim = pages.select(*PAGE, "url", "items", "dropped", F.lit("ok").alias("status"))
-    return materialize(with_total_before(slim, page_order(), items_before=F.array_size("items")))
+    """The pages that are read, with the items before each, in crawls that have no page limit and cannot fail."""
+    slim = pages.select(*PAGE, "has_next", "url", "items", "dropped")
+    return materialize(up_to_last_page(slim, items_before=F.array_size("items"))).withColumn("status", F.lit("ok"))
 
 
 def _items(read: DataFrame) -> DataFrame:

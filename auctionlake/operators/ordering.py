@@ -1,8 +1,8 @@
 """Running totals, positions and predecessors in groups of any size.
 
 A window sorts a whole group in one task. These operators cut each group into blocks that follow
-its order, run the window inside each block, and join on what the earlier blocks add up to. Only
-one row per block meets the other blocks of its group.
+its order and run the window inside each block. What the earlier blocks add up to is put in front of
+a block as one more row, so the rows are shuffled once and joined to nothing. The input is read twice.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class BlockOrder:
-    """The order `block`, then `within`, inside each `group`. None of them may be null."""
+    """The order `block`, then `within`, inside each `group`. None of them may be null.
+
+    With `sorts_result`, blocks go to tasks by range and not by hash, and the result is in this order.
+    """
 
     group: Sequence[str]
     block: Column
     within: Sequence[str]
+    sorts_result: bool = False
 
 
 def number_block(number: str) -> Column:
@@ -30,7 +34,7 @@ def number_block(number: str) -> Column:
 
 def with_total_before(rows: DataFrame, order: BlockOrder, **values: Column) -> DataFrame:
     """Add, under each name, the sum of the value over the group's earlier rows."""
-    return _over_earlier_rows(rows, order, values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return _over_earlier_rows(rows, order, values, F.sum).fillna(0, list(values))
 
 
 def with_position(rows: DataFrame, order: BlockOrder) -> DataFrame:
@@ -43,26 +47,28 @@ def with_previous(rows: DataFrame, order: BlockOrder, *columns: str) -> DataFram
 
     `order.within` alone must give the order of the whole group.
     """
-    return _over_earlier_rows(rows, order, {"previous": F.struct(*order.within, *columns)}, F.max, F.coalesce)
+    return _over_earlier_rows(rows, order, {"previous": F.struct(*order.within, *columns)}, F.max)
 
 
 def _over_earlier_rows(
-    rows: DataFrame,
-    order: BlockOrder,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column | str], Column],
-    merge: Callable[[Column, Column], Column],
+    rows: DataFrame, order: BlockOrder, values: Mapping[str, Column], aggregate: Callable[[str], Column]
 ) -> DataFrame:
     block_key = [*order.group, "_block"]
     earlier_rows = Window.partitionBy(*block_key).orderBy(*order.within).rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*order.group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
-    blocked = rows.withColumn("_block", order.block)
+    blocked = rows.withColumns({"_block": order.block, "_is_row": F.lit(True), **values})
     carried = (
         blocked.groupBy(*block_key)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(*block_key, *(aggregate(name).over(earlier_blocks).alias(f"_far_{name}") for name in values))
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
+        .dropna(how="all", subset=list(values))
     )
-    near = blocked.withColumns({f"_near_{name}": aggregate(value).over(earlier_rows) for name, value in values.items()})
-    merged = (merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name) for name in values)
-    return near.join(carried, block_key).select(*rows.columns, *merged)
+    # A carried row has nulls for `within`, so it sorts before the rows of its block.
+    both = blocked.unionByName(carried, allowMissingColumns=True)
+    if order.sorts_result:
+        both = both.repartitionByRange(*block_key)
+    totals = both.withColumns({name: aggregate(name).over(earlier_rows) for name in values}).where("_is_row")
+    if order.sorts_result:
+        totals = totals.sortWithinPartitions(*block_key, *order.within)
+    return totals.drop("_block", "_is_row")

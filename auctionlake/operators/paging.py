@@ -1,20 +1,29 @@
-"""Where a crawl ends. A capture can hold pages past the last one, and those must not be read."""
+"""Where a crawl ends. A capture can hold pages past the last one, and those must not be read.
 
-from __future__ import annotations
+A crawl ends after its `last_page`, the first without an enabled Next control. A `bank_e` crawl also
+ends before a page with `no_table`, before a `repeated_page`, and at its `page_limit`.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from auctionlake.feeds import BANK_E, SNAPSHOT, Feed, is_feed
-from auctionlake.operators.execution import skew_safe_join
+from auctionlake.feeds import BANK_E, SNAPSHOT, is_feed
+from auctionlake.operators.execution import broadcast_if_small, skew_safe_join
 from auctionlake.operators.listings import first_per
-from auctionlake.operators.pages import CRAWLED_FEEDS, PAGE
-from auctionlake.operators.unify import union_feeds
+from auctionlake.operators.ordering import BlockOrder, number_block, with_total_before
+from auctionlake.operators.pages import PAGE
 
 # The bank site can page on for ever, so one crawl of it reads at most this many pages.
 MAX_LOT_PAGES = 200
+# A capture that went this many times past the limit is worth a pass over the page numbers.
+_RUNAWAY_FACTOR = 10
+
+
+def page_order() -> BlockOrder:
+    """The pages of a crawl of any length in order."""
+    return BlockOrder(SNAPSHOT, number_block("page_no"), ["page_no"])
 
 
 def along_crawl() -> WindowSpec:
@@ -22,40 +31,24 @@ def along_crawl() -> WindowSpec:
     return Window.partitionBy(*SNAPSHOT).orderBy("page_no")
 
 
-def with_cutoff(pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
-    """Add `kept` to parsed pages, and a `stop_reason` to the page at which its crawl ends.
-
-    A crawl ends after its `last_page`, the first without an enabled Next control. A `bank_e` crawl
-    also ends before a page with `no_table`, before a `repeated_page`, and at its `page_limit`.
-    The end is found by an aggregate, so no task sorts a whole crawl. `pages` is read twice.
-    """
-    reasons = [
-        _lot_page_reasons(pages, max_pages) if feed is BANK_E else _last_page_reasons(pages, feed) for feed in feeds
-    ]
-    stops = union_feeds(reasons).where(F.col("reason").isNotNull()).withColumnRenamed("page_no", "stop_page")
-    ends = first_per(stops, SNAPSHOT, ["stop_page"], ["stop_page", "reason"])
-
-    page_no, stop_page, reason = F.col("page_no"), F.col("stop_page"), F.col("reason")
-    read_to_the_end = (page_no == stop_page) & reason.isin("last_page", "page_limit")
-    return skew_safe_join(pages, ends, SNAPSHOT, "left").select(
-        *pages.columns,
-        (stop_page.isNull() | (page_no < stop_page) | read_to_the_end).alias("kept"),
-        F.when(page_no == stop_page, reason).alias("stop_reason"),
-    )
+def earlier_pages() -> WindowSpec:
+    return along_crawl().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _last_page_reasons(pages: DataFrame, feed: Feed) -> DataFrame:
-    return pages.where(is_feed(feed) & ~F.col("has_next")).select(*PAGE, F.lit("last_page").alias("reason"))
+def without_runaway_pages(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
+    """If a `bank_e` capture ran far past the page limit, drop the pages past it before they are parsed."""
+    page_no = F.col("page_no")
+    lot_pages = list_pages.where(is_feed(BANK_E)).select(*PAGE)
+    if lot_pages.where(page_no > max_pages * _RUNAWAY_FACTOR).isEmpty():
+        return list_pages
+    at_limit = _first_pages(lot_pages.distinct(), max_pages).where(F.col("place") == max_pages)
+    limits = broadcast_if_small(at_limit.select(*SNAPSHOT, page_no.alias("limit")))
+    limited = list_pages.join(limits, list(SNAPSHOT), "left")
+    return limited.where(page_no <= F.coalesce("limit", page_no)).drop("limit")
 
 
-def _lot_page_reasons(pages: DataFrame, max_pages: int) -> DataFrame:
-    # Spark applies a limit on a row number before the shuffle as well as after it.
-    within_limit = (
-        pages.where(is_feed(BANK_E))
-        .select(*PAGE, "has_next", "fingerprint")
-        .withColumn("place", F.row_number().over(along_crawl()))
-        .where(F.col("place") <= max_pages)
-    )
+def visited_lot_pages(pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
+    """Parsed `bank_e` pages up to the one at which their crawl ends, with `kept` and `stop_reason`."""
     fingerprint = F.col("fingerprint")
     reason = (
         F.when(fingerprint.isNull(), "no_table")
@@ -63,4 +56,38 @@ def _lot_page_reasons(pages: DataFrame, max_pages: int) -> DataFrame:
         .when(~F.col("has_next"), "last_page")
         .when(F.col("place") == max_pages, "page_limit")
     )
-    return within_limit.select(*PAGE, reason.alias("reason"))
+    judged = _first_pages(pages.where(is_feed(BANK_E)), max_pages).withColumn("stop_reason", reason)
+    visited = judged.withColumn("ends_before", F.count("stop_reason").over(earlier_pages())).where("ends_before = 0")
+    return visited.select(*pages.columns, _is_read(F.col("stop_reason")).alias("kept"), "stop_reason")
+
+
+def up_to_last_page(pages: DataFrame, **totals: Column) -> DataFrame:
+    """The pages that crawls without a page limit read, with each of `totals` summed over the earlier ones."""
+    counted = with_total_before(pages, page_order(), ends_before=(~F.col("has_next")).cast("int"), **totals)
+    return counted.where("ends_before = 0").drop("ends_before")
+
+
+def with_cutoff(pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
+    """Add `kept` to all parsed pages, and a `stop_reason` to the page at which its crawl ends.
+
+    The end is found by an aggregate, so no task sorts a whole crawl. `pages` is read more than once.
+    """
+    page_no, stop_page, reason = F.col("page_no"), F.col("stop_page"), F.col("reason")
+    lot_stops = visited_lot_pages(pages, max_pages).select(*PAGE, "stop_reason").dropna()
+    last_pages = pages.where(~is_feed(BANK_E) & ~F.col("has_next")).select(*PAGE, F.lit("last_page"))
+    stops = lot_stops.union(last_pages).toDF(*SNAPSHOT, "stop_page", "reason")
+    ends = first_per(stops, SNAPSHOT, ["stop_page"], ["stop_page", "reason"])
+    return skew_safe_join(pages, ends, SNAPSHOT, "left").select(
+        *pages.columns,
+        (stop_page.isNull() | (page_no < stop_page) | ((page_no == stop_page) & _is_read(reason))).alias("kept"),
+        F.when(page_no == stop_page, reason).alias("stop_reason"),
+    )
+
+
+def _first_pages(pages: DataFrame, max_pages: int) -> DataFrame:
+    # Spark applies a limit on a row number before the shuffle as well as after it.
+    return pages.withColumn("place", F.row_number().over(along_crawl())).where(F.col("place") <= max_pages)
+
+
+def _is_read(stop_reason: Column) -> Column:
+    return stop_reason.isNull() | stop_reason.isin("last_page", "page_limit")

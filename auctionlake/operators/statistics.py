@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +27,13 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 
 def nearest_centre(x: Column, centres: Sequence[float]) -> Column:
-    """The number, from 1, of the ascending centre that is nearest to `x`; the lower one on a tie."""
-    passed = (F.abs(x - upper) < F.abs(x - lower) for lower, upper in zip(centres, centres[1:]))
-    return reduce(add, (beyond.cast("int") for beyond in passed), F.lit(1))
+    """The number, from 1, of the centre that is nearest to `x`; the lower one on a tie.
+
+    The centres are one array value and not part of the generated code, so every iteration reuses that code.
+    """
+    listed = F.expr(f"array({', '.join(f'{centre!r}D' for centre in centres)})")
+    distances = F.transform(listed, lambda centre, place: F.struct(F.abs(x - centre), (place + 1).alias("number")))
+    return F.array_min(distances)["number"]
 
 
 def fit_centres(points: DataFrame, centres: Sequence[float], iterations: int) -> list[float]:

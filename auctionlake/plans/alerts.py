@@ -55,7 +55,7 @@ def upcoming_auctions(
     """
     upcoming = materialize(filter_upcoming(Tables(spark, data_dir).combined(as_of), threshold).select(*COMBINED))
     ranked = materialize(rank_by_urgency(upcoming).select("position", *COMBINED))
-    write_export(ranked.orderBy("position"), f"{output_folder(spark, out_dir)}/upcoming_auctions", skip_empty=True)
+    write_export(ranked, f"{output_folder(spark, out_dir)}/upcoming_auctions", skip_empty=True)
     return ranked
 
 

@@ -1,17 +1,20 @@
 """Captured pages to dated CSV snapshots.
 
-A rerun replaces the snapshots of the zones and days that it collects and leaves all others alone.
-`crawl_reports/` holds the outcome of each crawl of the latest run.
+A rerun replaces the snapshots of the zones and days that it collects and leaves all others alone, so
+with `since` a job reads only the crawls from that date on. `crawl_reports/` holds the outcome of each
+crawl of the latest run.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from auctionlake.feeds import ALBION, BANK_E, RECORD, WEB3
+from auctionlake.feeds import ALBION, BANK_E, RECORD, WEB3, Feed
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
 from auctionlake.operators.pages import distinct_pages
-from auctionlake.operators.paging import MAX_LOT_PAGES
+from auctionlake.operators.paging import MAX_LOT_PAGES, without_runaway_pages
 from auctionlake.reporting import warn_of_crawls
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.parquet import write_table
@@ -20,24 +23,38 @@ from auctionlake.sources.tables import Tables
 
 
 def collect_bank_e_snapshots(
-    spark: SparkSession, data_dir: str, *, max_pages: int = MAX_LOT_PAGES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    max_pages: int = MAX_LOT_PAGES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the table rows of the bank lot pages under each crawl's own header. A failed crawl stores nothing."""
-    pages = materialize(distinct_pages(Tables(spark, data_dir).read("list_pages"), [BANK_E]))
-    return store_collected(collect_lots(pages, max_pages), output_folder(spark, out_dir))
+    captured = without_runaway_pages(Tables(spark, data_dir).dated("list_pages", since), max_pages)
+    return store_collected(collect_lots(distinct_pages(captured, [BANK_E]), max_pages), output_folder(spark, out_dir))
 
 
-def collect_albion_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def collect_albion_snapshots(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Store the complete property cards of each crawl. A crawl without any is stored as an empty snapshot."""
-    pages = materialize(distinct_pages(Tables(spark, data_dir).read("list_pages"), [ALBION]))
+    pages = materialize(distinct_pages(Tables(spark, data_dir).dated("list_pages", since), [ALBION]))
     return store_collected(collect_cards(pages), output_folder(spark, out_dir))
 
 
-def collect_web3_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def collect_web3_snapshots(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Follow each link on the government list pages to its detail page, and store the labelled values."""
     tables = Tables(spark, data_dir)
-    pages = materialize(distinct_pages(tables.read("list_pages"), [WEB3]))
-    return store_collected(collect_details(pages, tables.read("detail_pages")), output_folder(spark, out_dir))
+    pages = materialize(distinct_pages(tables.dated("list_pages", since), [WEB3]))
+    return store_collected(collect_details(pages, tables.dated("detail_pages", since)), output_folder(spark, out_dir))
+
+
+def collected_snapshots(spark: SparkSession, folder: str, feed: Feed) -> CsvSnapshots:
+    """The store that a feed is collected into."""
+    return CsvSnapshots(spark, f"{folder}/snapshots", feed)
 
 
 def store_collected(collected: Collected, folder: str) -> DataFrame:
@@ -45,7 +62,7 @@ def store_collected(collected: Collected, folder: str) -> DataFrame:
     spark, feed = collected.records.sparkSession, collected.feed
     side_by_side(
         spark,
-        lambda: CsvSnapshots(spark, f"{folder}/snapshots", feed).replace(collected.snapshots, collected.records),
+        lambda: collected_snapshots(spark, folder, feed).replace(collected.snapshots, collected.records),
         lambda: warn_of_crawls(write_table(collected.crawls, f"{folder}/crawl_reports/{feed.name}")),
     )
     return collected.records.select(*RECORD, *feed.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.defaults import CAPTURED_RUN_DATE
 from auctionlake.feeds import SNAPSHOT
-from auctionlake.functions.dates import day
+from auctionlake.functions.dates import day, is_between
 from auctionlake.operators.alerting import compose_digests
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
 from auctionlake.operators.execution import keep_matching
@@ -23,10 +23,11 @@ from auctionlake.operators.feed_files import (
     latest_by_date,
 )
 from auctionlake.operators.listings import last_per
-from auctionlake.operators.pages import distinct_pages
+from auctionlake.operators.pages import CRAWLED_FEEDS, distinct_pages
+from auctionlake.operators.paging import without_runaway_pages
 from auctionlake.operators.unify import align, unify, union_feeds, with_days_left
 from auctionlake.plans.alerts import store_outbox
-from auctionlake.plans.collect import store_collected
+from auctionlake.plans.collect import collected_snapshots, store_collected
 from auctionlake.plans.combine import report_feed_statuses, store_combined
 from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
@@ -38,32 +39,51 @@ _OUTCOME = (*SNAPSHOT, "file_id", "status", "record_count")
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, *, as_of: date = CAPTURED_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = CAPTURED_RUN_DATE,
+    since: date | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """From captured pages and landed files to snapshots, the combined table, its export and the outbox.
 
     Each zone's feed is served by its latest-dated crawl or file up to the run date; a crawl wins a
     tie. Broken files are quarantined, and a feed that fails is reported and stops no other. No step
     doubles its output, so a run that was stopped is finished by running it again. Returns the outbox.
+
+    With `since`, only the crawls and deliveries from that day on are collected and checked. Older
+    crawls serve from the snapshots that earlier runs stored in the same `out_dir`.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    deliveries = inspect_files(feed_files(tables.read("landed_files")))
-    crawled, _ = side_by_side(spark, lambda: _collect(tables, as_of), lambda: quarantine(deliveries, folder))
+    deliveries = inspect_files(feed_files(tables.read("landed_files").where(is_between("arrived_at", since, None))))
+    crawled, _ = side_by_side(spark, lambda: _collect(tables, since, as_of), lambda: quarantine(deliveries, folder))
+    earlier = _stored_up_to(spark, folder, min(since - timedelta(days=1), as_of)) if since else []
     storing = (partial(store_collected, collected, folder) for collected in crawled)
-    return side_by_side(spark, lambda: _combine_and_alert(tables, crawled, folder, as_of), *storing)[0]
+    return side_by_side(spark, lambda: _combine_and_alert(tables, crawled + earlier, folder, as_of), *storing)[0]
 
 
-def _collect(tables: Tables, as_of: date) -> list[Collected]:
-    so_far = F.col("snapshot_date") <= day(as_of)
-    pages = materialize(distinct_pages(tables.read("list_pages").where(so_far)))
+def _collect(tables: Tables, first: date | None, last: date) -> list[Collected]:
+    pages = materialize(distinct_pages(without_runaway_pages(tables.dated("list_pages", first, last))))
     return side_by_side(
         tables.spark,
         lambda: collect_cards(pages),
         lambda: collect_lots(pages),
-        lambda: collect_details(pages, tables.read("detail_pages").where(so_far)),
+        lambda: collect_details(pages, tables.dated("detail_pages", first, last)),
     )
 
 
+def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collected]:
+    """What earlier runs collected. This run writes only later dates, so these folders stay as they are."""
+    found, old = [], F.col("snapshot_date") <= day(last)
+    for feed in CRAWLED_FEEDS:
+        store = collected_snapshots(spark, folder, feed)
+        if store.exists():
+            crawls = materialize(store.snapshots().where(old).withColumn("status", F.lit("ok")))
+            found.append(Collected(feed, crawls, store.records().where(old)))
+    return found
+
+
 def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as_of: date) -> DataFrame:
     landed = tables.read("landed_files")
     crawls = union_feeds(collected.crawls for collected in crawled)

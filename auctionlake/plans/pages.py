@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3
-from auctionlake.operators.crawls import page_order
 from auctionlake.operators.execution import skew_safe_join
 from auctionlake.operators.ordering import with_previous
 from auctionlake.operators.pages import (
@@ -19,7 +18,7 @@ from auctionlake.operators.pages import (
     parse_detail_pages,
     parse_list_pages,
 )
-from auctionlake.operators.paging import MAX_LOT_PAGES, with_cutoff
+from auctionlake.operators.paging import MAX_LOT_PAGES, page_order, with_cutoff
 from auctionlake.session import materialize
 from auctionlake.sources.tables import Tables
 
@@ -106,4 +105,4 @@ def _cut_pages(spark: SparkSession, data_dir: str, max_pages: int) -> DataFrame:
     items = F.greatest(F.array_size("cards"), F.array_size("hrefs"), F.array_size("grid") - 1, F.lit(0))
     pages = parse_list_pages(Tables(spark, data_dir).read("list_pages"))
     summaries = pages.select(*PAGE, "has_next", "fingerprint", items.alias("items")).distinct()
-    return with_cutoff(materialize(summaries), max_pages=max_pages)
+    return with_cutoff(materialize(summaries), max_pages)

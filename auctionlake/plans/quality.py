@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import RUN_DATE
-from auctionlake.feeds import FEEDS, LISTING_FEEDS, RECORD, SNAPSHOT, WEB3, Feed
+from auctionlake.feeds import FEEDS, LISTING_FEEDS, RECORD, SNAPSHOT, WEB3, feed_rank
 from auctionlake.functions.dates import day, minutes_between, read_date
 from auctionlake.functions.quantities import amount, ratio
 from auctionlake.functions.text import PLACEHOLDER, present, trimmed
+from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.listings import last_records, listed
 from auctionlake.operators.ordering import BlockOrder, number_block, with_position
 from auctionlake.operators.snapshots import along_feed, join_snapshots, snapshot_sequence
@@ -54,38 +55,53 @@ def amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every published field per feed and day, which shows when a site stops filling one."""
-    tables, field = Tables(spark, data_dir), ("feed", "snapshot_date", "field_name")
+    tables = Tables(spark, data_dir)
+    # Each cell is keyed by the numbers of its feed and field, which are far cheaper to hash than their names.
     cells = union_feeds(
-        tables.records(feed).unpivot(["feed", "snapshot_date"], feed.columns, "field_name", "value") for feed in FEEDS
+        tables.records(feed).select(
+            feed_rank().alias("feed_no"), "snapshot_date", F.posexplode(F.array(*feed.columns)).alias("place", "value")
+        )
+        for feed in FEEDS
     )
+    feed = F.lit([feed.name for feed in FEEDS])[F.col("feed_no")]
+    field_name = F.lit([feed.columns for feed in FEEDS])[F.col("feed_no")][F.col("place")]
     # Equal values are counted first, so each is judged once and the distinct count comes for free.
     value, count = F.col("value"), F.col("count")
-    values = cells.groupBy(*field, "value").count().withColumn("value", present(value))
-    return values.groupBy(*field).agg(
-        F.sum(count).alias("record_count"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("missing_count"),
-        F.sum(F.when(trimmed(value).isin("", "-", "--"), count).otherwise(0)).alias("placeholder_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
-    )
+    values = cells.groupBy(*cells.columns).count().withColumn("value", present(value))
+    measures = {
+        "record_count": F.sum(count),
+        "missing_count": F.sum(F.when(value.isNull(), count).otherwise(0)),
+        "placeholder_count": F.sum(F.when(trimmed(value).isin("", "-", "--"), count).otherwise(0)),
+        "distinct_count": F.count(value),
+        "max_length": F.max(F.length(value)),
+    }
+    fields = values.groupBy("feed_no", "snapshot_date", "place")
+    profiles = fields.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return profiles.select(feed.alias("feed"), "snapshot_date", field_name.alias("field_name"), *measures)
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that one snapshot holds more than once, and whether the copies agree."""
-    tables = Tables(spark, data_dir)
-
-    def variants(feed: Feed) -> DataFrame:
-        alike = listed(tables.records(feed)).groupBy(*SNAPSHOT, *feed.columns)
-        return alike.agg(
-            F.count("*").alias("copies"),
-            F.min("row_no").alias("first_row_no"),
-            F.max("row_no").alias("last_row_no"),
-            read_date(F.col(feed.mapping["deadline"]), feed.date_shape).alias("deadline"),
-        ).select(*SNAPSHOT, "auction_id", "copies", "first_row_no", "last_row_no", "deadline")
+    """The listings that one snapshot holds more than once, and whether the copies agree.
 
+    The repeated listings are found by their ids alone. Only their records are compared field by field.
+    """
+    tables, key = Tables(spark, data_dir), [*SNAPSHOT, "auction_id"]
+    records = union_feeds(
+        listed(tables.records(feed)).select(
+            *key, "row_no", F.col(feed.mapping["deadline"]).alias("deadline"), F.array(*feed.columns).alias("fields")
+        )
+        for feed in LISTING_FEEDS
+    ).withColumn("key_hash", F.xxhash64(*key))
+    # Listings that only share a hash pass this filter, and fall out at the end as single copies.
+    repeated = records.groupBy("key_hash").count().where("count > 1").drop("count")
+    variants = (
+        keep_matching(records, repeated)
+        .groupBy(*key, "deadline", "fields")
+        .agg(F.count("*").alias("copies"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
+    )
     return (
-        union_feeds(map(variants, LISTING_FEEDS))
-        .groupBy(*SNAPSHOT, "auction_id")
+        unify(variants)
+        .groupBy(*key)
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),

@@ -1,31 +1,29 @@
-"""Real files in `zone_id=<n>/` folders, in the shape of the `landed_files` table.
+"""Real files in a landing folder, in the shape of the `landed_files` table.
 
-A file arrives at its modification time, in UTC. Spark opens a file only if `file_text` is asked
-for, so choosing among files costs a listing. It does not list files of zero bytes, and a stream
-does not read a path twice: a file that was rewritten in place takes a batch run.
+Files lie in `zone_id=<n>/` sub-folders. Where there are no zones, they lie in the folder itself and
+count as zone 1. A file arrives at its modification time, in UTC. Spark opens files only if
+`file_text` is asked for, so choosing among them costs a listing. It does not list files of zero
+bytes, and a stream does not read a path twice: a file that was rewritten in place takes a batch run.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from auctionlake.functions.dates import utc_wall_clock
 
-_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, zone_id bigint"
+ONLY_ZONE = 1
 
+_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return _as_landed_files(spark.read.format("binaryFile").schema(_SCHEMA).load(folder))
 
-
-def stream_landing_folder(reader: DataStreamReader, folder: str) -> DataFrame:
-    return _as_landed_files(reader.format("binaryFile").schema(_SCHEMA).load(folder))
-
-
-def _as_landed_files(files: DataFrame) -> DataFrame:
+def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files as a batch or as a stream, according to the reader."""
+    files = reader.format("binaryFile").schema(_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    zone = F.regexp_extract("path", r".*/zone_id=(-?\d+)/", 1).try_cast("bigint")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        "zone_id",
+        F.coalesce(zone, F.lit(ONLY_ZONE)).alias("zone_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),

@@ -8,13 +8,19 @@ known, or an older snapshot would pass for the latest.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, SNAPSHOT, Feed, field_schema
+from auctionlake.functions.dates import is_any_day
 from auctionlake.operators.execution import broadcast_if_small
+from auctionlake.operators.snapshots import join_snapshots
+from auctionlake.session import materialize
 from auctionlake.sources import folders
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from auctionlake.sources.parquet import partition_writer
@@ -26,6 +32,9 @@ class SnapshotStore(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def exists(self) -> bool:
+        return folders.exists(self.spark, self.path)
+
     def records(self) -> DataFrame:
         return self._read().where(F.col("row_no") > 0)
 
@@ -36,22 +45,25 @@ class SnapshotStore(ABC):
     def replace(self, snapshots: DataFrame, records: DataFrame) -> None:
         """Make `records` the content of `snapshots`, which lists each one with its `record_count`.
 
-        Only the folders of their feeds and dates are rewritten, and other zones in those keep their rows.
+        Only the folders of their feeds and dates are read and rewritten. Other zones in those keep their rows.
         """
         empty = snapshots.where(F.col("record_count") == 0).select(*SNAPSHOT, F.lit(0).alias("row_no"))
         rows = records.unionByName(empty, allowMissingColumns=True)
-        if folders.exists(self.spark, self.path):
+        if self.exists():
             replaced = broadcast_if_small(snapshots.select(*SNAPSHOT))
-            touched = broadcast_if_small(snapshots.select("feed", "snapshot_date").distinct())
-            neighbours = self._read().join(touched, touched.columns, "semi").join(replaced, list(SNAPSHOT), "anti")
+            neighbours = self._read().where(_in_folders_of(snapshots)).join(replaced, list(SNAPSHOT), "anti")
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
         self._write(rows)
 
     def add_absent(self, records: DataFrame) -> None:
-        """Store the snapshots of `records` that the store does not have yet."""
-        if folders.exists(self.spark, self.path):
-            records = records.join(broadcast_if_small(self.snapshots()), list(SNAPSHOT), "anti")
-        self.replace(records.groupBy(*SNAPSHOT).agg(F.count("*").alias("record_count")), records)
+        """Store the snapshots of `records` that the store does not have yet. Those are found by their keys alone."""
+        if not self.exists():
+            self._write(records)
+            return
+        offered = records.groupBy(*SNAPSHOT).agg(F.count("*").alias("record_count"))
+        absent = materialize(offered.join(self.snapshots(), list(SNAPSHOT), "anti"))
+        if not absent.isEmpty():
+            self.replace(absent, join_snapshots(records, absent, "semi"))
 
     @abstractmethod
     def _read(self) -> DataFrame: ...
@@ -90,3 +102,12 @@ class CsvSnapshots(SnapshotStore):
         place = ("zone_id", "row_no", "snapshot_date")
         headed = rows.select(*self.feed.columns, *place).toDF(*(field.header for field in self.feed.fields), *place)
         partition_writer(headed, "snapshot_date").options(**CSV_WRITE_OPTIONS).csv(self.path)
+
+
+def _in_folders_of(snapshots: DataFrame) -> Column:
+    """A condition that prunes a scan to the feeds and dates of these snapshots, which the calendar bounds."""
+    dates = defaultdict(list)
+    for feed, snapshot_date in snapshots.select("feed", "snapshot_date").distinct().collect():
+        dates[feed].append(snapshot_date)
+    per_feed = ((F.col("feed") == feed) & is_any_day("snapshot_date", days) for feed, days in dates.items())
+    return reduce(or_, per_feed, F.lit(False))

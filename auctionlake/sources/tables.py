@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, Feed, field_schema
+from auctionlake.functions.dates import is_between
 from auctionlake.operators.snapshots import combined_rows, latest_snapshots
 from auctionlake.operators.unify import align, union_feeds
 from auctionlake.sources import folders
-from auctionlake.sources.landing import read_landing_folder, stream_landing_folder
+from auctionlake.sources.landing import read_landing_folder
 
 RECORD_SCHEMA = "zone_id bigint, snapshot_date date, row_no int"
 LISTING_VALUES_SCHEMA = (
@@ -50,9 +51,13 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if landing := self._landing_folder(name):
-            return read_landing_folder(self.spark, landing)
+            return read_landing_folder(self.spark.read, landing)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows whose `snapshot_date` lies between the ends that are given."""
+        return self.read(name).where(is_between("snapshot_date", first, last))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
         reader = self.spark.readStream
@@ -61,7 +66,7 @@ class Tables:
         # By default a file stream skips files that are a week older than the newest that it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if landing := self._landing_folder(name):
-            return stream_landing_folder(reader, landing)
+            return read_landing_folder(reader, landing)
         path = self.path(name)
         if folders.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -14,11 +14,18 @@ from auctionlake.functions.dates import days_left
 from auctionlake.functions.text import folded
 from auctionlake.operators.listings import LISTING, RECORD_ORDER, first_per, listed
 from auctionlake.operators.unify import align, dated, unify
-from auctionlake.session import output_folder
+from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.batch_table import KeyedTable
 from auctionlake.sources.tables import LISTING_VALUES_SCHEMA, Tables
 from auctionlake.streaming.base import IncrementalJob
 
+_RECORD_PLACE = "struct<snapshot_date: date, zone_id: bigint, row_no: int>"
+_DEADLINES = f"auction_id string, deadline timestamp_ntz, first_record {_RECORD_PLACE}, last_record {_RECORD_PLACE}"
+_TRACKED_LISTINGS = (
+    "auction_id string, first_deadline timestamp_ntz, current_deadline timestamp_ntz, last_seen date, "
+    "deadline_count bigint, shift_days int"
+)
+
 
 class RunningAggregate(IncrementalJob):
     """Upserts the rows that each batch changed into one keyed table."""
@@ -59,33 +66,48 @@ class ListingRegister(RunningAggregate):
         return unify(earliest).withColumnRenamed("arrived_at", "first_arrived_at")
 
 
-class DeadlineTracker(RunningAggregate):
+class DeadlineTracker(IncrementalJob):
     """The first and the current deadline of each government listing, and how many it has had.
 
-    The state of a listing holds its distinct deadlines. They are whole minutes, so their number is
-    bound by the calendar and does not grow with the number of its records.
+    The state has one small row per listing and deadline: the first and the last record that stated it.
+    So no row grows, however often a listing moves. A batch sums up only the listings that it touched.
     """
 
-    name = "deadline_tracker"
-    schema = (
-        "auction_id string, first_deadline timestamp_ntz, current_deadline timestamp_ntz, last_seen date, "
-        "deadline_count bigint, shift_days int"
-    )
-    key = ("auction_id",)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, f"{out_dir}/deadline_tracker")
+        self.deadlines = KeyedTable(spark, f"{self.folder}/deadlines", _DEADLINES, ["auction_id", "deadline"])
+        self.listings = KeyedTable(spark, f"{self.folder}/rows", _TRACKED_LISTINGS, ["auction_id"])
 
     def transform(self, records: DataFrame) -> DataFrame:
         order = F.struct(*RECORD_ORDER)
-        return (
-            dated(unify(listed(align(records, [WEB3]))))
+        stated = dated(unify(listed(align(records, [WEB3])))).groupBy("auction_id", "deadline")
+        return stated.agg(F.min(order).alias("first_record"), F.max(order).alias("last_record"))
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        changed = materialize(batch)
+        known = self.deadlines.read(before=batch_no).join(changed.select("auction_id").distinct(), "auction_id", "semi")
+        unchanged = known.join(changed, self.deadlines.key, "anti")
+        listings = (
+            changed.unionByName(unchanged)
             .groupBy("auction_id")
             .agg(
-                F.min_by("deadline", order).alias("first_deadline"),
-                F.max_by("deadline", order).alias("current_deadline"),
-                F.max("snapshot_date").alias("last_seen"),
-                F.array_size(F.collect_set("deadline")).alias("deadline_count"),
+                F.min_by("deadline", "first_record").alias("first_deadline"),
+                F.max_by("deadline", "last_record").alias("current_deadline"),
+                F.max("last_record.snapshot_date").alias("last_seen"),
+                F.count("*").alias("deadline_count"),
             )
             .withColumn("shift_days", days_left(F.col("current_deadline"), F.col("first_deadline")))
         )
+        side_by_side(
+            self.spark,
+            lambda: self.deadlines.commit(changed, batch_no),
+            lambda: self.listings.commit(listings, batch_no),
+        )
+
+    def read(self) -> DataFrame:
+        return self.listings.read()
 
 
 class ArrivalMonitor(RunningAggregate):

@@ -7,7 +7,7 @@ from auctionlake.plans import daily
 from auctionlake.sources.csv_export import read_export
 from auctionlake.sources.snapshot_store import CsvSnapshots
 from tests import brute_force
-from tests.support import assert_same_rows, captured, card_file, june, rows_of, subscription, write_tables
+from tests.support import assert_same_rows, captured, card_file, june, read_rows, rows_of, subscription, write_tables
 
 
 def expected_outbox(data_dir):
@@ -44,6 +44,20 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, messy_dir, tmp_pat
     assert restarted == everything_written(spark, tmp_path / "unbroken")
 
 
+def test_a_run_that_collects_only_its_own_day_serves_older_crawls_from_the_store(spark, messy_dir, tmp_path, out_dir):
+    tables = {name: read_rows(messy_dir, name) for name in ("detail_pages", "landed_files", "subscriptions")}
+    # Odd zones have no crawl on the last day, so their older crawls must serve.
+    pages = read_rows(messy_dir, "list_pages")
+    pages = [page for page in pages if page["snapshot_date"] < june(24) or page["zone_id"] % 2 == 0]
+    data_dir = write_tables(tmp_path / "in", list_pages=pages, **tables)
+    daily.daily_run(spark, data_dir, as_of=june(23), out_dir=out_dir)
+    outbox = daily.daily_run(spark, data_dir, since=june(24), out_dir=out_dir)
+
+    assert_same_rows(outbox, expected_outbox(data_dir))
+    served = {row["snapshot_date"] for row in rows_of(spark.read.parquet(f"{out_dir}/combined/as_of=2025-06-24"))}
+    assert {june(23), june(24)} <= served
+
+
 def test_an_empty_crawl_wins_a_tie_and_a_failed_one_is_reported(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path,

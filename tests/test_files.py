@@ -193,6 +193,26 @@ def test_a_header_alone_empties_a_snapshot_for_good(spark, tmp_path, out_dir):
     ]
 
 
+def test_a_later_merge_adds_new_snapshots_and_keeps_those_of_other_zones(spark, tmp_path, out_dir):
+    for zone_id in (1, 2):
+        data_dir = write_tables(tmp_path / "in", albion_records=snapshot(20, {"auction_id": "a"}, zone_id=zone_id))
+        store = files.upsert_feed_snapshots(spark, data_dir, out_dir=out_dir)
+    assert sorted(row["zone_id"] for row in rows_of(store)) == [1, 2]
+
+
+def test_replacing_a_day_opens_no_file_of_another_day(spark, tmp_path, out_dir):
+    def load(day):
+        delivery = landed(day, f"ibbi_auctions_202506{day}.xls", f"{IBBI_HEADER}U{day}")
+        files.load_ibbi_exports(spark, write_tables(tmp_path / str(day), landed_files=[delivery]), out_dir=out_dir)
+
+    load(19)
+    # The earlier day's file is corrupted on purpose, so that any attempt to read it would fail.
+    (earlier,) = Path(out_dir).glob("ibbi_snapshots/*/*/*.parquet")
+    earlier.write_text("not Parquet")
+    load(20)
+    assert spark.read.parquet(f"{out_dir}/ibbi_snapshots/feed=ibbi/snapshot_date=2025-06-20").first().cin_no == "U20"
+
+
 def test_combine_landed_files(spark, data_dir, out_dir):
     chosen = [deliveries[-1] for deliveries in grouped(brute_force.feed_files(data_dir), "zone_id", "feed")]
     rows = brute_force.unified([record for file in chosen for record in file["records"]])
@@ -229,3 +249,11 @@ def test_real_files_in_a_landing_folder_stand_in_for_the_table(spark, tmp_path):
     }
     streamed = rows_of(stream_ingest_snapshots(spark, str(tmp_path)))
     assert sorted((row["zone_id"], row["auction_id"]) for row in streamed) == [(1, "early"), (1, "late"), (2, "other")]
+
+
+def test_a_landing_folder_without_zones_is_one_zone(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "albion_auctions_20250620.csv").write_text(f"{ALBION_HEADER}007,Flat,Tor,Orvel,5,1/7/2025")
+    (tmp_path / "landing" / "ibbi_auctions_20250621.xls").write_text(f"{IBBI_HEADER}U1")
+    combined = rows_of(combine_landed_files(spark, str(tmp_path)))
+    assert sorted((row["zone_id"], row["auction_id"]) for row in combined) == [(1, "007"), (1, "U1")]
