@@ -13,14 +13,24 @@ from pyspark.sql import DataFrame
 from auctionlake import plans, streaming
 
 
-@cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` whose first parameters are `spark` and `data_dir`."""
+    """The jobs that need nothing but the input tables."""
+    return _functions_of("data_dir")
+
+
+def follow_up_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that start from what other jobs have written."""
+    return _functions_of("out_dir")
+
+
+@cache
+def _functions_of(folder: str) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in `plans` and `streaming` whose first parameters are `spark` and this folder."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
+                if leading == ["spark", folder] and function.__module__ == module.name and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))

@@ -1,4 +1,4 @@
-"""The command line: `python -m auctionlake JOB DATA_DIR [options]`.
+"""The command line: `python -m auctionlake JOB FOLDER [options]`.
 
 A job's options are its keyword arguments. The run date is today unless `--as-of` gives another.
 """
@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from auctionlake.catalog import jobs
+from auctionlake.catalog import follow_up_jobs, jobs
 from auctionlake.reporting import log
 from auctionlake.session import build_session
 
@@ -33,30 +33,33 @@ _OPTION_TYPES = {
     "str": (str, "TEXT"),
     "tuple[int, int]": (day_range, "LOW:HIGH|any"),
 }
+_FOLDERS = {"data_dir": "the folder of the input tables", "out_dir": "the folder that earlier jobs wrote to"}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("auctionlake", description="Run one job on a folder of input tables.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in {**jobs(), **follow_up_jobs()}.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="a new folder for the whole result, as Parquet")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            read, shown = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
             if parameter.kind is parameter.KEYWORD_ONLY:
-                read, shown = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
                 option = "--" + parameter.name.replace("_", "-")
                 default = date.today() if parameter.name == "as_of" else parameter.default
                 command.add_argument(option, type=read, metavar=shown, default=default, help="default: %(default)s")
+            else:
+                command.add_argument(parameter.name, type=read, help=_FOLDERS.get(parameter.name, shown))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, show, save = jobs()[options.pop("job")], options.pop("show"), options.pop("save")
+    job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
 

@@ -25,18 +25,11 @@ from auctionlake.operators.alerting import (
 )
 from auctionlake.operators.listings import listed
 from auctionlake.operators.snapshots import join_snapshots
-from auctionlake.operators.unify import unify, with_days_left, with_missing_as_null
+from auctionlake.operators.unify import unify, with_days_left
 from auctionlake.plans.combine import store_combined
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.attachments import write_attachments
-from auctionlake.sources.csv_export import (
-    EXPORT_HEADERS,
-    export_date,
-    newest_export,
-    read_export,
-    stored_day_count,
-    write_export,
-)
+from auctionlake.sources.csv_export import EXPORT_HEADERS, export_date, newest_export, read_export_values, write_export
 from auctionlake.sources.parquet import run_date_path, write_run_date
 from auctionlake.sources.tables import Tables
 
@@ -231,18 +224,12 @@ def deadline_calendar(
     )
 
 
-def alerts_from_newest_export(
-    spark: SparkSession, exports_dir: str, *, threshold: int = DEFAULT_THRESHOLD
-) -> DataFrame:
+def alerts_from_newest_export(spark: SparkSession, out_dir: str, *, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The alert rows of the newest combined export in a folder, by the day counts that it stores.
 
     The counts are those of the export's own day and are not recomputed.
     """
-    export = with_missing_as_null(read_export(spark, newest_export(spark, exports_dir)), list(EXPORT_HEADERS))
-    typed = export.withColumns(
-        {
-            "last_date_of_submission": read_date(F.col("last_date_of_submission"), DASHED_DATE).cast("date"),
-            DAYS_LEFT: stored_day_count(F.col(DAYS_LEFT)),
-        }
-    )
-    return filter_upcoming(typed, threshold).withColumnRenamed("last_date_of_submission", "deadline_date")
+    path, _ = newest_export(spark, out_dir)
+    upcoming = filter_upcoming(read_export_values(spark, path), threshold)
+    named = upcoming.withColumnRenamed("last_date_of_submission", "deadline_date")
+    return named.withColumn("deadline_date", read_date(F.col("deadline_date"), DASHED_DATE).cast("date"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auctionlake.defaults import RUN_DATE
-from auctionlake.feeds import BANK_E, COMBINED
+from auctionlake.feeds import BANK_E, COMBINED, DAYS_LEFT
 from auctionlake.operators.browsing import (
+    ALL_SOURCES,
     answer_requests,
     filter_by_day_range,
     filter_by_source,
@@ -16,9 +18,18 @@ from auctionlake.operators.browsing import (
     source_choices,
 )
 from auctionlake.session import materialize, output_folder
-from auctionlake.sources.csv_export import export_path, write_export
+from auctionlake.sources.csv_export import (
+    export_path,
+    export_text,
+    newest_export,
+    read_export_values,
+    write_export,
+    write_rendered_export,
+)
 from auctionlake.sources.tables import Tables
 
+FILTERED_EXPORT = "combined_auctions_filtered"
+
 
 def browse_listings(
     spark: SparkSession,
@@ -35,7 +46,18 @@ def browse_listings(
     """
     matching = filter_by_day_range(filter_by_source(Tables(spark, data_dir).combined(as_of), source), day_range)
     rows = materialize(matching.select(*COMBINED))
-    write_export(rows, export_path(output_folder(spark, out_dir), as_of, "combined_auctions_filtered"))
+    write_export(rows, export_path(output_folder(spark, out_dir), as_of, FILTERED_EXPORT))
+    return rows
+
+
+def browse_newest_export(
+    spark: SparkSession, out_dir: str, *, source: str = ALL_SOURCES, day_range: tuple[int, int] | None = None
+) -> DataFrame:
+    """Filter the newest combined export in a folder by its stored day counts, and write the result beside it."""
+    path, export_day = newest_export(spark, out_dir)
+    rows = materialize(filter_by_day_range(filter_by_source(read_export_values(spark, path), source), day_range))
+    rendered = rows.withColumn(DAYS_LEFT, export_text(F.col(DAYS_LEFT)))
+    write_rendered_export(rendered, export_path(out_dir, export_day, FILTERED_EXPORT))
     return rows
 
 

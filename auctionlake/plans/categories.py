@@ -10,9 +10,13 @@ from auctionlake.functions.text import present, words
 from auctionlake.operators.listings import first_records, last_per
 from auctionlake.operators.matching import LOT_KEY, keyed_listings, match_lots_to_cards
 from auctionlake.operators.unify import unify, union_feeds
-from auctionlake.session import materialize
+from auctionlake.session import materialize, side_by_side
 from auctionlake.sources.tables import Tables
 
+# A shared category must hold this share of some feed's records, which keeps the set small enough for a menu.
+MIN_SHARE = 0.005
+OTHER = "other"
+
 # A category is adopted if it has more than half of the evidence, counting two votes against it in
 # advance, so that a stray match or two decide nothing.
 _DOUBTING_VOTES = 2
@@ -29,16 +33,24 @@ def align_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     - `same_words`: bank lots whose description uses a word of this category mostly have one category.
     - `none`: the category has no counterpart, and joins the shared set under its own name.
 
-    A category without any word, such as a dash, has a null `shared_category`.
+    Bank categories that the card site lumps under one word are merged under that word, since a
+    filter could not tell their cards apart. Very rare categories, such as an estate's name at the
+    start of a heading, become `other`. One without any word, such as a dash, has no shared category.
     """
     tables = Tables(spark, data_dir)
     counts = unify(tables.aligned(LISTING_FEEDS).drop("deadline")).groupBy("feed", "source", "category").count()
-    categories = materialize(counts.withColumn("name", _name(F.col("category"))))
-    names = categories.select("feed", "name").distinct()
+    categories, lot_votes, word_votes = side_by_side(
+        spark,
+        lambda: materialize(counts.withColumn("name", _name(F.col("category")))),
+        lambda: materialize(_lot_votes(tables)),
+        lambda: materialize(_word_votes(tables)),
+    )
+    names, merged = categories.select("feed", "name").distinct(), _merged_categories(lot_votes)
+    name_words = names.withColumn("word", F.explode(F.split("name", " ")))
 
     weakest_first = {
-        "same_words": _by_words(tables, names),
-        "same_lots": _by_lots(tables),
+        "same_words": name_words.join(_majority(word_votes, "word", "shared"), "word").drop("word"),
+        "same_lots": _majority(lot_votes, "name", "shared").unionByName(merged).withColumn("feed", F.lit(ALBION.name)),
         "same_name": _by_name(names),
     }
     proposals = union_feeds(
@@ -47,10 +59,15 @@ def align_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranking = ["strength", "confidence", "shared"]
     best = last_per(proposals, ["feed", "name"], ranking, ["shared", "evidence", "confidence"])
-    return categories.join(best, ["feed", "name"], "left").select(
+    aligned = (
+        categories.join(best, ["feed", "name"], "left")
+        .join(merged.select("shared", F.col("name").alias("broader")), "shared", "left")
+        .withColumn("shared", F.coalesce("broader", "shared", "name"))
+    )
+    return _with_rare_as_other(materialize(aligned)).select(
         "source",
         "category",
-        F.coalesce("shared", "name").alias("shared_category"),
+        F.col("shared").alias("shared_category"),
         F.coalesce("evidence", F.lit("none")).alias("evidence"),
         "confidence",
         F.col("count").alias("record_count"),
@@ -62,30 +79,46 @@ def _by_name(names: DataFrame) -> DataFrame:
     return alike.withColumns({"shared": F.col("name"), "confidence": F.lit(1.0)})
 
 
-def _by_lots(tables: Tables) -> DataFrame:
-    """Each lot key casts one vote, so that a key that very many listings share neither dominates nor multiplies."""
+def _lot_votes(tables: Tables) -> DataFrame:
+    """How often cards of a category, `name`, advertise lots of a bank category, `shared`.
+
+    Each lot key casts one vote, so that a key that very many listings share neither dominates nor multiplies.
+    """
     listings = keyed_listings(tables.aligned([BANK_E, ALBION]), "category")
     keys = listings.groupBy("feed", *LOT_KEY).agg(F.min(_name(F.col("category"))).alias("name"))
     votes = match_lots_to_cards(keys, "name").select(F.col("card").alias("name"), F.col("lot").alias("shared"))
-    return _majority(votes, "name").withColumn("feed", F.lit(ALBION.name))
+    return votes.dropna().groupBy("name", "shared").count()
 
 
-def _by_words(tables: Tables, names: DataFrame) -> DataFrame:
+def _word_votes(tables: Tables) -> DataFrame:
+    """How many lots of a bank category, `shared`, have a `word` in their description."""
     lots = first_records(tables.records(BANK_E), "asset", "unnamed_13")
     described = lots.select("asset", _name(present(F.col("unnamed_13"))).alias("shared"))
     votes = described.select(F.explode(F.array_distinct(words(F.col("asset")))).alias("word"), "shared")
-    name_words = names.withColumn("word", F.explode(F.split("name", " ")))
-    return name_words.join(_majority(votes, "word"), "word").drop("word")
+    return votes.dropna().groupBy("word", "shared").count()
 
 
-def _majority(votes: DataFrame, voter: str) -> DataFrame:
-    tally = votes.dropna().groupBy(voter, "shared").count()
+def _majority(tally: DataFrame, voter: str, choice: str) -> DataFrame:
     leaders = tally.groupBy(voter).agg(
-        F.max_by("shared", "count").alias("shared"),
+        F.max_by(choice, "count").alias(choice),
         (F.max("count") / (F.sum("count") + _DOUBTING_VOTES)).alias("confidence"),
     )
     return leaders.where(F.col("confidence") > 0.5)
 
 
+def _merged_categories(lot_votes: DataFrame) -> DataFrame:
+    """The bank categories, `shared`, that are advertised under the same card category, `name`, as another."""
+    advertised = _majority(lot_votes, "shared", "name")
+    return advertised.join(advertised.groupBy("name").count().where("count > 1"), "name", "semi")
+
+
+def _with_rare_as_other(aligned: DataFrame) -> DataFrame:
+    feed_sizes = aligned.groupBy("feed").agg(F.sum("count").alias("feed_size"))
+    sizes = aligned.groupBy("feed", "shared").agg(F.sum("count").alias("size")).join(feed_sizes, "feed")
+    common = sizes.groupBy("shared").agg(F.max(F.col("size") >= MIN_SHARE * F.col("feed_size")).alias("common"))
+    judged = aligned.join(common, "shared", "left")
+    return judged.withColumn("shared", F.when(~F.col("common"), OTHER).otherwise(F.col("shared")))
+
+
 def _name(category: Column) -> Column:
     return F.nullif(F.array_join(words(category), " "), F.lit(""))

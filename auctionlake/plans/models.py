@@ -13,18 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import HELD_OUT_FROM_DEADLINE, HELD_OUT_FROM_SNAPSHOT, RUN_DATE
-from auctionlake.feeds import BANK_E
-from auctionlake.functions.dates import day, read_date
+from auctionlake.feeds import BANK_E, DAYS_LEFT, RECORD
+from auctionlake.functions.dates import day, days_left, read_date
 from auctionlake.functions.text import present
 from auctionlake.operators import lot_models
 from auctionlake.operators.execution import with_computed
 from auctionlake.operators.listings import RECORD_ORDER, first_records, listed, with_reserve_amount
+from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.statistics import area_under_curve
 from auctionlake.reporting import log
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.parquet import write_table
 from auctionlake.sources.tables import Tables
 
+_SCORERS = {
+    "asset_category": lot_models.score_category,
+    "reserve_price": lot_models.score_price,
+    "deadline_extension": lot_models.score_extension,
+}
+
 
 def predict_asset_category(
     spark: SparkSession, data_dir: str, *, held_out_from: date = HELD_OUT_FROM_SNAPSHOT, out_dir: str | None = None
@@ -111,6 +118,17 @@ def predict_deadline_extension(
     return scored.select("auction_id", "first_deadline", "held_out", "extended", "probability")
 
 
+def score_open_lots(spark: SparkSession, out_dir: str, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """Apply the three models saved in `out_dir` to the bank lots on show on a run date, unless they have expired."""
+    tables = Tables(spark, data_dir)
+    lots = join_snapshots(tables.records(BANK_E), tables.latest_snapshots(as_of), "semi")
+    lots = with_computed(lots, DAYS_LEFT, days_left(read_date(F.col("last_date"), BANK_E.date_shape), day(as_of)))
+    lots = lots.where(F.zeroifnull(DAYS_LEFT) >= 0)
+    for name, score in _SCORERS.items():
+        lots = score(lots, PipelineModel.load(f"{out_dir}/models/{name}"))
+    return lots.select(*RECORD, "auction_id", DAYS_LEFT, "predicted_category", "estimated_amount", "probability")
+
+
 def _first_seen(spark: SparkSession, data_dir: str, held_out_from: date, *fields: str) -> DataFrame:
     lots = first_records(Tables(spark, data_dir).records(BANK_E), "snapshot_date", *fields)
     return lots.withColumn("held_out", F.col("snapshot_date") >= day(held_out_from))

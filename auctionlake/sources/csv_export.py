@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT
-from auctionlake.functions.text import PLACEHOLDER
+from auctionlake.functions.text import PLACEHOLDER, present
 from auctionlake.sources import folders
 
 # The export's columns in order, with the header that its readers know each by.
@@ -50,15 +50,14 @@ def export_date(deadline: Column) -> Column:
     return F.date_format(deadline.cast("date"), "dd-MM-yyyy")
 
 
+def export_text(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(PLACEHOLDER))
+
+
 def render_export(combined: DataFrame) -> DataFrame:
     """Turn the deadline and the day count into the export's text; both are a dash if unknown."""
-    unknown = F.lit(PLACEHOLDER)
-    return combined.withColumns(
-        {
-            "last_date_of_submission": F.coalesce(export_date(F.col("deadline")), unknown),
-            DAYS_LEFT: F.coalesce(F.col(DAYS_LEFT).cast("string"), unknown),
-        }
-    )
+    dated = combined.withColumn("last_date_of_submission", export_text(export_date(F.col("deadline"))))
+    return dated.withColumn(DAYS_LEFT, export_text(F.col(DAYS_LEFT)))
 
 
 def with_export_headers(rendered: DataFrame, trailing: Sequence[str] = ("zone_id",)) -> DataFrame:
@@ -95,16 +94,23 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return export.select(zone.cast("bigint"), *EXPORT_HEADERS.values()).toDF("zone_id", *EXPORT_HEADERS)
 
 
-def newest_export(spark: SparkSession, folder: str) -> str:
-    """The combined export with the greatest date in its name: a finished folder, or a single `.csv` file."""
+def newest_export(spark: SparkSession, folder: str) -> tuple[str, date]:
+    """The path and date of the latest-dated combined export: a finished folder, or a single `.csv` file."""
     names = folders.finished_entries(spark, folder)
     names += [name for name in folders.entries(spark, folder) if name.endswith(".csv")]
     exports = [name for name in names if re.fullmatch(r"combined_auctions_[0-9]{8}(\.csv)?", name)]
     if not exports:
         raise FileNotFoundError(f"There is no combined export in {folder}")
-    return f"{folder}/{max(exports)}"
+    newest = max(exports)
+    return f"{folder}/{newest}", datetime.strptime(newest.removesuffix(".csv"), "combined_auctions_%Y%m%d").date()
 
 
 def stored_day_count(text: Column) -> Column:
     """Read a day count from an export, where older writers left `3.0` for 3; null for a dash."""
     return F.when(text != PLACEHOLDER, text).try_cast("double").try_cast("int")
+
+
+def read_export_values(spark: SparkSession, path: str) -> DataFrame:
+    """An export as its readers use it: missing values are null, and the day counts are the stored numbers."""
+    export = read_export(spark, path).withColumns({name: present(F.col(name)) for name in EXPORT_HEADERS})
+    return export.withColumn(DAYS_LEFT, stored_day_count(F.col(DAYS_LEFT)))

@@ -5,6 +5,7 @@ import pytest
 from auctionlake import statements
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.plans import alerts
+from auctionlake.plans.browse import browse_newest_export
 from auctionlake.sources.attachments import read_attachment
 from auctionlake.sources.csv_export import EXPORT_HEADERS
 from tests.brute_force import grouped
@@ -83,6 +84,19 @@ def test_alerts_trust_the_day_counts_of_the_newest_export(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("options", "kept"),
+    [({}, ["-", "-2", "3", "8"]), ({"day_range": (-2, 3)}, ["-2", "3"]), ({"source": "ibbi"}, [])],
+    ids=["no filter", "days", "source"],
+)
+def test_the_newest_export_is_filtered_into_one_of_its_own_date(spark, tmp_path, options, kept):
+    write_old_export(tmp_path, "combined_auctions_20250616", "3", "8", "-2.0", "-")
+    write_old_export(tmp_path, "combined_auctions_20250615", "1")
+    assert browse_newest_export(spark, str(tmp_path), **options).count() == len(kept)
+    written = csv_parts(tmp_path / "combined_auctions_filtered_20250616")
+    assert sorted(line[8] for _, *lines in written for line in lines) == kept
+
+
 def test_alerts_fail_clearly_without_a_usable_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no combined export"):
         alerts.alerts_from_newest_export(spark, str(tmp_path))

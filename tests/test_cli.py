@@ -1,6 +1,6 @@
 import pytest
 
-from auctionlake.catalog import jobs
+from auctionlake.catalog import follow_up_jobs, jobs
 from auctionlake.cli import build_parser, main
 from auctionlake.plans.browse import browse_listings
 from tests.support import assert_same_rows, june, rows_of
@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, june, rows_of
 
 def test_the_help_lists_every_job():
     listed = build_parser().format_help().split()
-    assert all(name in listed for name in jobs())
+    assert all(name in listed for name in [*jobs(), *follow_up_jobs()])
 
 
 def test_options_reach_the_job(spark, messy_dir, tmp_path, capsys):
@@ -21,6 +21,13 @@ def test_options_reach_the_job(spark, messy_dir, tmp_path, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 
+def test_a_follow_up_job_reads_what_an_earlier_one_wrote(spark, messy_dir, out_dir):
+    main(["alert_outbox", messy_dir, "--as-of", "2025-06-17", "--out-dir", out_dir, "--show", "0"], spark)
+    digest = spark.read.parquet(f"{out_dir}/outbox").where("has_attachment").first()
+    main(["digest_matches", out_dir, "2025-06-17", str(digest.subscription_id), "--save", f"{out_dir}/matches"], spark)
+    assert spark.read.parquet(f"{out_dir}/matches").count() == digest.match_count
+
+
 def test_a_bad_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["daily_run", "anywhere", "--as-of", "24/06/2025"])

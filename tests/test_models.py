@@ -12,7 +12,7 @@ from auctionlake.operators.listings import first_records
 from auctionlake.plans import models
 from auctionlake.plans.categories import align_feed_categories
 from auctionlake.sources.tables import Tables
-from tests.support import ask, assert_same_rows, june, rows_of, snapshot, write_tables
+from tests.support import ask, assert_same_rows, catalogued, june, rows_of, snapshot, write_tables
 
 FIRST_SEEN = """
     SELECT auction_id, snapshot_date >= DATE '2025-06-09' AS held_out, {} FROM first_records WHERE feed = 'bank_e'
@@ -119,6 +119,21 @@ def test_a_saved_model_scores_as_the_job_did(spark, sample_dir, out_dir, job):
     assert_same_rows(again.select("auction_id", answer), rows_of(scored))
 
 
+def test_saved_models_score_the_open_lots_of_a_later_day(spark, tmp_path, out_dir):
+    training = write_tables(tmp_path / "past", bank_e_records=snapshot(1, lot("1"), lot("2", "land", "Land", "90,000")))
+    for job in JOBS:
+        job(spark, training, out_dir=out_dir)
+    on_show = [lot("open", "land", None, None, "21 Jun 2025"), lot("undated", deadline=None), lot("expired")]
+    later = write_tables(
+        tmp_path / "later",
+        feed_snapshots=catalogued((1, "bank_e", 19), (1, "bank_e", 20)),
+        bank_e_records=snapshot(19, lot("gone", deadline="21 Jun 2025")) + snapshot(20, *on_show),
+    )
+    land, flat = models.score_open_lots(spark, out_dir, later, as_of=june(20)).orderBy("row_no").collect()
+    assert [(row.auction_id, row.predicted_category) for row in (land, flat)] == [("open", "Land"), ("undated", "Flat")]
+    assert land.estimated_amount > flat.estimated_amount
+
+
 def test_every_category_is_aligned_once(spark, data_dir):
     query = "SELECT source, category, count(*) AS record_count FROM unified WHERE feed <> 'ibbi' GROUP BY ALL"
     counts = ask(data_dir, query)
@@ -150,3 +165,19 @@ def test_each_kind_of_evidence_aligns_a_category(spark, tmp_path):
         "River Sand": ("river sand", "none"),
         "-": (None, "none"),
     }
+
+
+def test_categories_that_cards_lump_together_are_merged_and_stray_words_set_aside(spark, tmp_path):
+    place = {"organisation": "Orvel", "bank_name": "Orvel", "city": "Tor", "property_location": "Tor"}
+    prices = [str(price) for price in range(1, 301)]
+    lots = [{**place, **lot(price, "unit", "Shop" if int(price) % 2 else "Office", price)} for price in prices]
+    card = {**place, "heading": "Business unit", "auction_date": "6/6/2025"}
+    cards = [{**card, "auction_id": price, "reserve_price": price} for price in prices]
+    data_dir = write_tables(
+        tmp_path,
+        bank_e_records=snapshot(1, *lots),
+        albion_records=snapshot(1, *cards, {"heading": '"Zetal Towers" flat'}),
+        web3_records=snapshot(1, {"product_category": "SHOP"}),
+    )
+    shared = {row.category: row.shared_category for row in align_feed_categories(spark, data_dir).collect()}
+    assert shared == {**dict.fromkeys(["Shop", "Office", "Business", "SHOP"], "business"), '"Zetal': "other"}
