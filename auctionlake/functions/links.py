@@ -1,0 +1,33 @@
+"""Joining up the links that one task holds, which saves passes over the whole graph.
+
+The module imports nothing of this package, so that it can travel to the executors by value.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+
+def shorten_paths(nodes: np.ndarray, parents: np.ndarray) -> dict[str, np.ndarray]:
+    """Follow each node's parents as far as these links go. A node that they lead around a cycle is left out."""
+    ahead, parents, steps = pd.Index(nodes).get_indexer(parents), parents.copy(), np.ones_like(nodes)
+    for _ in range(len(nodes).bit_length()):
+        moving = np.flatnonzero(ahead >= 0)
+        via = ahead[moving]
+        parents[moving], steps[moving], ahead[moving] = parents[via], steps[moving] + steps[via], ahead[via]
+    ended = ahead < 0
+    return {"node": nodes[ended], "parent": parents[ended], "steps": steps[ended]}
+
+
+def link_to_least(ones: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
+    """Replace these links by one from each node to the least node that they connect it to."""
+    nodes, places = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    one, other = places.reshape(2, -1)
+    least = np.arange(len(nodes))
+    while (least[one] != least[other]).any():
+        np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
+        while (least != least[least]).any():
+            least = least[least]
+    moved = nodes != nodes[least]
+    return {"high": nodes[moved], "low": nodes[least][moved]}

@@ -1,39 +1,50 @@
-"""Following links over any distance in a logarithmic number of Spark jobs."""
+"""Following links over any distance in a logarithmic number of Spark jobs.
+
+Before the first pass, each task joins up the links that it holds, `contract_batches` Arrow batches
+at a time. That only saves passes: the result is the same with 0, which turns it off.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auctionlake.functions import links as held_links
 from auctionlake.operators.execution import skew_safe_join
-from auctionlake.session import materialize
+from auctionlake.session import materialize, materialize_pass
+
+cloudpickle.register_pickle_by_value(held_links)
 
+# A task gets about this many links, 32 MB of node numbers, which fit in this many default Arrow batches.
+_LINKS_PER_TASK = 2_000_000
+_BATCHES_PER_TASK = 256
 
-def follow_parents(links: DataFrame) -> DataFrame:
-    """For links (`node`, `parent`), one per node: each node's `root` and the `steps` that lead there.
+
+def follow_parents(links: DataFrame, contract_batches: int = _BATCHES_PER_TASK) -> DataFrame:
+    """For materialized links (`node`, `parent`), one per node: each node's `root` and the `steps` that lead there.
 
     A root is a parent without a link of its own. A node on or behind a cycle gets no row. Every pass
     doubles the distance that a node has looked ahead, so once a pass brings no node to a root, none can follow.
     """
     linked = links.select(F.col("node").alias("parent"), F.lit(False).alias("arrived"))
+    hops = links.withColumn("steps", F.lit(1).cast("bigint"))
+    if contract_batches:
+        hops = _within_tasks(links, held_links.shorten_paths, hops.columns, contract_batches)
     paths = materialize(
-        links.join(linked, "parent", "left").select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("steps"),
-            F.col("arrived").isNull().alias("arrived"),
+        hops.join(linked, "parent", "left").select(
+            "node", F.col("parent").alias("root"), "steps", F.col("arrived").isNull().alias("arrived")
         )
     )
     finished = paths.where("arrived")
     while paths.select(F.max("arrived") & ~F.min("arrived")).first()[0]:
         on_the_way = paths.where("NOT arrived")
         ahead = finished.unionByName(on_the_way).withColumnsRenamed({"node": "via", "steps": "further"})
-        paths = materialize(
+        paths = materialize_pass(
             on_the_way.select("node", F.col("root").alias("via"), "steps")
             .join(ahead, "via")
             .select("node", "root", (F.col("steps") + F.col("further")).alias("steps"), "arrived")
@@ -47,17 +58,18 @@ def number_nodes(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
-def with_component(nodes: DataFrame, links: DataFrame, contract_batches: int = 256) -> DataFrame:
+def with_component(nodes: DataFrame, links: DataFrame, contract_batches: int = _BATCHES_PER_TASK) -> DataFrame:
     """Add `component`: the least `node` that a row is connected to by `links`, two columns of node numbers.
 
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). Its steps are aggregates and joins, so a node with
-    very many neighbours never has to fit in a task. Beforehand, each task joins up the links that it
-    holds, `contract_batches` Arrow batches at a time, which saves passes.
+    very many neighbours never has to fit in a task.
     """
-    stars = materialize(_contract_within_tasks(_ordered(links.toDF("high", "low")), contract_batches))
+    stars = materialize(_ordered(links.toDF("high", "low")))
+    if contract_batches:
+        stars = materialize(_within_tasks(stars, held_links.link_to_least, stars.columns, contract_batches))
     while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = materialize_pass(_small_star(_large_star(stars)))
     labels = stars.toDF("node", "component")
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -91,18 +103,10 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_node.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _contract_within_tasks(links: DataFrame, batches_at_once: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _within_tasks(links: DataFrame, contract: Callable, columns: list[str], batches_at_once: int) -> DataFrame:
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, batches_at_once)):
-            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
-            nodes, places = np.unique(ends, return_inverse=True)
-            high, low = places.reshape(2, -1)
-            least = np.arange(len(nodes))
-            while (least[high] != least[low]).any():
-                np.minimum.at(least, np.maximum(least[high], least[low]), np.minimum(least[high], least[low]))
-                while (least != least[least]).any():
-                    least = least[least]
-            moved = nodes != nodes[least]
-            yield pa.record_batch({"high": nodes[moved], "low": nodes[least][moved]})
-
-    return links.mapInArrow(contract, "high bigint, low bigint") if batches_at_once else links
+            yield pa.record_batch(contract(*(end.to_numpy() for end in pa.Table.from_batches(held).columns)))
+
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    return links.coalesce(tasks).mapInArrow(contracted, ", ".join(f"{name} bigint" for name in columns))

@@ -62,6 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_pass(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the result of one pass of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes
+    that number has millions of digits and planning stalls. A written table has its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that a small write does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -16,6 +16,10 @@ from auctionlake.operators.statistics import area_under_curve, exact_medians
 from tests.brute_force import grouped, pick
 from tests.support import assert_same_rows, june, rows_of, settings
 
+each_contraction = pytest.mark.parametrize(
+    "contract_batches", [0, 1, 256], ids=["joins alone", "partial contraction", "contraction"]
+)
+
 
 def components(nodes, links) -> dict:
     """Each node's least connected node, by merging sets."""
@@ -69,7 +73,7 @@ def test_area_under_curve_counts_ties_half(spark):
     assert area_under_curve(scored.where("hit"), "hit", "p").first()[0] is None
 
 
-@pytest.mark.parametrize("contract_batches", [0, 1, 256], ids=["stars alone", "partial contraction", "contraction"])
+@each_contraction
 def test_components_of_paths_hubs_and_random_links(spark, contract_batches):
     chance = random.Random(5)
     path = chance.sample(range(300), 300)
@@ -84,11 +88,22 @@ def test_components_of_paths_hubs_and_random_links(spark, contract_batches):
         assert_same_rows(with_component(spark.range(1000).toDF("node"), linked, contract_batches), expected)
 
 
-def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark):
+def test_a_path_that_takes_many_passes_is_one_component(spark):
+    nodes = spark.range(2**14).toDF("node")
+    path = nodes.where("node > 0").select("node", F.col("node") - 1)
+    components_found = with_component(nodes, path, contract_batches=0).groupBy("component").count()
+    assert components_found.collect() == [(0, 2**14)]
+
+
+@each_contraction
+def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark, contract_batches):
     chain = [(node, node - 1) for node in range(1, 301)]
     cycles = [(400, 400), (401, 402), (402, 403), (403, 401), (404, 403), (405, 404)]
     expected = [{"node": node, "root": 0, "steps": node} for node, _ in chain]
-    assert_same_rows(follow_parents(spark.createDataFrame(chain + cycles, "node bigint, parent bigint")), expected)
+    shuffled = random.Random(7).sample(chain + cycles, len(chain + cycles))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        links = spark.createDataFrame(shuffled, "node bigint, parent bigint")
+        assert_same_rows(follow_parents(links, contract_batches), expected)
 
 
 def test_spelling_links_connect_what_all_pairs_would(spark):
