@@ -69,12 +69,6 @@ def is_any_day(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
-def is_between(column: str, first: date | None, last: date | None) -> Column:
-    """Whether a column's day lies in a range, ends included. An end that is not given sets no bound."""
-    value = F.col(column).cast("date")
-    return (value >= day(first) if first else F.lit(True)) & (value <= day(last) if last else F.lit(True))
-
-
 def days_left(deadline: Column, today: Column) -> Column:
     """Calendar days from `today` to the deadline: any time today is 0, and yesterday at 23:00 is -1."""
     return F.datediff(deadline.cast("date"), today.cast("date"))

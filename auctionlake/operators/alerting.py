@@ -73,7 +73,8 @@ def rank_by_urgency(upcoming: DataFrame, group: Sequence[str] = ()) -> DataFrame
     """
     scatter = F.pmod(F.xxhash64("zone_id", "source", F.shiftright("row_no", 12)), F.lit(_BLOCKS_PER_DAY))
     block = F.col(DAYS_LEFT).cast("bigint") * _BLOCKS_PER_DAY + scatter
-    return with_position(upcoming, BlockOrder(group, block, ["zone_id", "source", "row_no"], sorts_result=not group))
+    ranked = with_position(upcoming, BlockOrder(group, block, ["zone_id", "source", "row_no"], by_range=not group))
+    return ranked if group else ranked.sortWithinPartitions("position")
 
 
 def with_matches(wanted: DataFrame, combined: DataFrame, zones: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 class BlockOrder:
     """The order `block`, then `within`, inside each `group`. None of them may be null.
 
-    With `sorts_result`, blocks go to tasks by range and not by hash, and the result is in this order.
+    With `by_range`, each task gets a run of neighbouring blocks. That costs a sampling pass, and saves
+    the shuffle of a result that has to be written in this order.
     """
 
     group: Sequence[str]
     block: Column
     within: Sequence[str]
-    sorts_result: bool = False
+    by_range: bool = False
 
 
 def number_block(number: str) -> Column:
@@ -54,8 +55,8 @@ def _over_earlier_rows(
     rows: DataFrame, order: BlockOrder, values: Mapping[str, Column], aggregate: Callable[[str], Column]
 ) -> DataFrame:
     block_key = [*order.group, "_block"]
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order.within).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*order.group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = _before(Window.partitionBy("_hash", *block_key).orderBy(*order.within))
+    earlier_blocks = _before(Window.partitionBy(*order.group).orderBy("_block"))
 
     blocked = rows.withColumns({"_block": order.block, "_is_row": F.lit(True), **values})
     carried = (
@@ -66,9 +67,13 @@ def _over_earlier_rows(
     )
     # A carried row has nulls for `within`, so it sorts before the rows of its block.
     both = blocked.unionByName(carried, allowMissingColumns=True)
-    if order.sorts_result:
+    if order.by_range:
         both = both.repartitionByRange(*block_key)
-    totals = both.withColumns({name: aggregate(name).over(earlier_rows) for name in values}).where("_is_row")
-    if order.sorts_result:
-        totals = totals.sortWithinPartitions(*block_key, *order.within)
-    return totals.drop("_block", "_is_row")
+    # Spark sorts by a prefix of the first key, so that is one that tells the blocks apart.
+    keyed = both.withColumn("_hash", F.xxhash64(*block_key))
+    totals = keyed.withColumns({name: aggregate(name).over(earlier_rows) for name in values})
+    return totals.where("_is_row").drop("_hash", "_block", "_is_row")
+
+
+def _before(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

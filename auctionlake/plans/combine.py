@@ -46,7 +46,7 @@ def combine_landed_files(
     table of the run date says which feeds and zones were left out.
     """
     folder = output_folder(spark, out_dir)
-    landed = Tables(spark, data_dir).read("landed_files")
+    landed = Tables(spark, data_dir).landed()
     files = feed_files(landed)
     chosen = materialize(inspect_files(files, latest_by_arrival(files)).drop("broken_text"))
 

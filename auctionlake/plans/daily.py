@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.defaults import CAPTURED_RUN_DATE
 from auctionlake.feeds import SNAPSHOT
-from auctionlake.functions.dates import day, is_between
+from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import compose_digests
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
 from auctionlake.operators.execution import keep_matching
@@ -56,7 +56,7 @@ def daily_run(
     crawls serve from the snapshots that earlier runs stored in the same `out_dir`.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    deliveries = inspect_files(feed_files(tables.read("landed_files").where(is_between("arrived_at", since, None))))
+    deliveries = inspect_files(feed_files(tables.landed(since)))
     crawled, _ = side_by_side(spark, lambda: _collect(tables, since, as_of), lambda: quarantine(deliveries, folder))
     earlier = _stored_up_to(spark, folder, min(since - timedelta(days=1), as_of)) if since else []
     storing = (partial(store_collected, collected, folder) for collected in crawled)
@@ -85,7 +85,7 @@ def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collecte
 
 
 def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as_of: date) -> DataFrame:
-    landed = tables.read("landed_files")
+    landed = tables.landed()
     crawls = union_feeds(collected.crawls for collected in crawled)
     chosen_crawls, chosen_files = _choose(crawls, feed_files(landed), as_of)
 

@@ -1,4 +1,8 @@
-"""Landed feed files: cataloguing, checking, reading and storing them."""
+"""Landed feed files: cataloguing, checking, reading and storing them.
+
+A later delivery always outranks an earlier one, so the jobs that add to a store can take `since`
+and look only at the files that arrived from that day on.
+"""
 
 from __future__ import annotations
 
@@ -36,7 +40,7 @@ from auctionlake.sources.tables import Tables
 
 def snapshot_catalog(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """List every feed file with its date, size and lateness, and whether a later delivery replaced it."""
-    files = feed_files(Tables(spark, data_dir).read("landed_files"))
+    files = feed_files(Tables(spark, data_dir).landed())
     standing = last_deliveries(files).select("file_id", F.lit(False).alias("replaced"))
     described = files.select(
         "file_id",
@@ -51,7 +55,7 @@ def snapshot_catalog(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 def latest_file_choice(spark: SparkSession, data_dir: str, *, as_of: date = LANDED_RUN_DATE) -> DataFrame:
     """Each feed's latest file by the date in its name and by arrival. They differ when an old file comes late."""
-    files = feed_files(Tables(spark, data_dir).read("landed_files"))
+    files = feed_files(Tables(spark, data_dir).landed())
 
     def named(choice: DataFrame, rule: str) -> DataFrame:
         return choice.select(*ZONE_FEED, "file_id", "snapshot_date").toDF(
@@ -73,9 +77,11 @@ def scan_tsv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "\t")
 
 
-def validate_landed_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def validate_landed_files(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Judge every feed file, count the records of the sound ones, and quarantine the broken ones."""
-    files = feed_files(Tables(spark, data_dir).read("landed_files"))
+    files = feed_files(Tables(spark, data_dir).landed(since))
     judged = materialize(inspect_files(files).drop("header", "records"))
     quarantine(judged, output_folder(spark, out_dir))
     return judged.select("file_id", *SNAPSHOT, "status", "record_count", "short_count")
@@ -83,7 +89,7 @@ def validate_landed_files(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone and feed, whether the file that arrived last is usable, broken, or there is none."""
-    landed = Tables(spark, data_dir).read("landed_files")
+    landed = Tables(spark, data_dir).landed()
     files = feed_files(landed)
     statuses = feed_statuses(landed, inspect_files(files, latest_by_arrival(files)))
     return statuses.select(*ZONE_FEED, "status", "file_id", "snapshot_date", "record_count", "zone_usable")
@@ -91,7 +97,7 @@ def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose header differs from the delivery before, with the names that were added and removed."""
-    files = feed_files(Tables(spark, data_dir).read("landed_files"))
+    files = feed_files(Tables(spark, data_dir).landed())
     headers = materialize(file_headers(files).select(*ZONE_FEED, *ARRIVAL_ORDER, "names"))
     compared = with_previous(headers, BlockOrder(ZONE_FEED, hour_number(F.col("arrived_at")), ARRIVAL_ORDER), "names")
     return compared.where(F.col("names") != F.col("previous.names")).select(
@@ -103,13 +109,15 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_ibbi_exports(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def load_ibbi_exports(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Store the liquidation exports, which are tab-separated text despite their name, as dated snapshots.
 
     The last delivery of a day decides. If it is broken, it is quarantined and the day has no records.
     """
     folder = output_folder(spark, out_dir)
-    files = feed_files(Tables(spark, data_dir).read("landed_files"), [IBBI])
+    files = feed_files(Tables(spark, data_dir).landed(since), [IBBI])
     chosen = materialize(inspect_files(files, last_deliveries(files)))
     records = with_missing_as_null(file_records(chosen, [IBBI]), IBBI.columns)
     store = ParquetSnapshots(spark, f"{folder}/ibbi_snapshots", [IBBI])
@@ -122,7 +130,9 @@ def load_ibbi_exports(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return records.select(*RECORD, "file_id", *IBBI.columns)
 
 
-def upsert_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def upsert_feed_snapshots(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Merge the landed files into the store of raw snapshots, and return all that it then holds, unified.
 
     The store starts from the record tables. The last sound file of a zone, feed and day replaces that
@@ -132,7 +142,7 @@ def upsert_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str |
     store = ParquetSnapshots(spark, f"{folder}/snapshot_store")
 
     def choose_files() -> DataFrame:
-        judged = materialize(inspect_files(feed_files(tables.read("landed_files"))))
+        judged = materialize(inspect_files(feed_files(tables.landed(since))))
         quarantine(judged, folder)
         return keep_matching(judged, last_deliveries(judged.where(F.col("status") == "ok")).select("file_id"))
 
@@ -144,4 +154,4 @@ def upsert_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def _scan(spark: SparkSession, data_dir: str, separator: str) -> DataFrame:
     feeds = [feed for feed in FEEDS if feed.separator == separator]
-    return file_cells(inspect_files(feed_files(Tables(spark, data_dir).read("landed_files"), feeds)))
+    return file_cells(inspect_files(feed_files(Tables(spark, data_dir).landed(), feeds)))

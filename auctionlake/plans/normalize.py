@@ -38,7 +38,8 @@ def listing_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
     `position` numbers a zone's rows of one day in the order of the feeds, then as they were published.
     """
-    order = BlockOrder(["zone_id", "snapshot_date"], feed_rank() * 65536 + number_block("row_no"), ["row_no"])
+    block = feed_rank() * 65536 + number_block("row_no")
+    order = BlockOrder(["snapshot_date", "zone_id"], block, ["row_no"], by_range=True)
     numbered = with_position(Tables(spark, data_dir).aligned(), order)
     history = with_days_left(unify(numbered), F.col("snapshot_date")).select(*COMBINED, "position")
     return write_partitioned_table(history, f"{output_folder(spark, out_dir)}/listing_history", "snapshot_date")

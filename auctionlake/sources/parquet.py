@@ -36,8 +36,8 @@ def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 
 def write_partitioned_table(rows: DataFrame, path: str, *columns: str) -> DataFrame:
-    """Store a whole table with one folder per value of `columns`."""
-    partition_writer(rows, *columns).option("partitionOverwriteMode", "static").parquet(path)
+    """Store a whole table with one folder per value of `columns`. Each task should hold only a few of those."""
+    rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return _read_back(rows, path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, Feed, field_schema
-from auctionlake.functions.dates import is_between
+from auctionlake.functions.dates import day
 from auctionlake.operators.snapshots import combined_rows, latest_snapshots
 from auctionlake.operators.unify import align, union_feeds
 from auctionlake.sources import folders
@@ -56,7 +56,15 @@ class Tables:
 
     def dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows whose `snapshot_date` lies between the ends that are given."""
-        return self.read(name).where(is_between("snapshot_date", first, last))
+        rows = self.read(name)
+        if first:
+            rows = rows.where(F.col("snapshot_date") >= day(first))
+        return rows.where(F.col("snapshot_date") <= day(last)) if last else rows
+
+    def landed(self, since: date | None = None) -> DataFrame:
+        """The delivered files, or only those that arrived on or after a day."""
+        landed = self.read("landed_files")
+        return landed.where(F.col("arrived_at") >= day(since).cast("timestamp_ntz")) if since else landed
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""

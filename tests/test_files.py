@@ -193,6 +193,22 @@ def test_a_header_alone_empties_a_snapshot_for_good(spark, tmp_path, out_dir):
     ]
 
 
+def test_merging_only_the_latest_deliveries_gives_the_same_store(spark, messy_dir, tmp_path, out_dir):
+    deliveries = read_rows(messy_dir, "landed_files")
+    last_day = max(file["arrived_at"] for file in deliveries).date()
+    old = [file for file in deliveries if file["arrived_at"].date() < last_day]
+    new = [file for file in deliveries if file not in old]
+    assert old and new
+    data_dir = write_tables(tmp_path / "in", landed_files=old)
+    files.upsert_feed_snapshots(spark, data_dir, out_dir=out_dir)
+    write_tables(data_dir, landed_files=new)
+    store = files.upsert_feed_snapshots(spark, data_dir, since=last_day, out_dir=out_dir)
+    assert_same_rows(store, rows_of(files.upsert_feed_snapshots(spark, data_dir)))
+
+    judged = rows_of(files.validate_landed_files(spark, data_dir, since=last_day))
+    assert judged and {file["file_id"] for file in judged} <= {file["file_id"] for file in new}
+
+
 def test_a_later_merge_adds_new_snapshots_and_keeps_those_of_other_zones(spark, tmp_path, out_dir):
     for zone_id in (1, 2):
         data_dir = write_tables(tmp_path / "in", albion_records=snapshot(20, {"auction_id": "a"}, zone_id=zone_id))
