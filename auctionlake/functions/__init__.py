@@ -1 +1 @@
-"""Column functions: how single values of a notice are read."""
+"""How single values of a notice are read, and the few helpers that run as Python inside a task."""
