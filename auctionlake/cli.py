@@ -26,6 +26,12 @@ def day_range(text: str) -> tuple[int, int] | None:
     return int(low), int(high)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read `KEY=VALUE`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # How to read an option, and how to show it in the help, by the annotation of its parameter.
 _OPTION_TYPES = {
     "date": (date.fromisoformat, "YYYY-MM-DD"),
@@ -46,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             read, shown = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -60,10 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
+    settings = dict(options.pop("conf") or ())
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
 
-    spark = spark or build_session()
+    spark = spark or build_session(settings=settings)
     result = job(spark, **options)
     if save:
         result.write.parquet(save)

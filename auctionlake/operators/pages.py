@@ -1,7 +1,7 @@
 """Captured pages to tables of grid rows, cards, links and labelled values.
 
-A page is parsed once, in the task that scans it. Pages that were stored twice are merged after
-that, so the shuffle carries what was extracted and never the HTML.
+A page is parsed in the task that scans it, and equal pages in one Arrow batch only once. Pages that
+were stored twice are merged after that, so the shuffle carries what was extracted and not the HTML.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def parse_list_pages(list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEED
     readers, page_type = _READERS, _LIST_PAGE
 
     def read(names: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array([readers[name](html) for name, html in zip(names.to_pylist(), pages.to_pylist())], page_type)
+        read_once = cache(lambda name, html: readers[name](html))
+        return pa.array(list(map(read_once, names.to_pylist(), pages.to_pylist())), page_type)
 
     content = F.arrow_udf(read, from_arrow_type(page_type))("feed", "html")
     pages = spread(list_pages).where(is_feed(*feeds))
@@ -67,7 +68,7 @@ def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
     read_page, page_type = markup.read_detail_page, _DETAIL_PAGE
 
     def read(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(html) for html in pages.to_pylist()], page_type)
+        return pa.array(list(map(cache(read_page), pages.to_pylist())), page_type)
 
     content = F.arrow_udf(read, from_arrow_type(page_type))("html")
     parsed = spread(detail_pages).withColumns({"content": content, "fetch_failed": F.col("html").isNull()})

@@ -28,6 +28,13 @@ def test_a_follow_up_job_reads_what_an_earlier_one_wrote(spark, messy_dir, out_d
     assert spark.read.parquet(f"{out_dir}/matches").count() == digest.match_count
 
 
+def test_spark_settings_reach_the_session(spark, empty_dir, monkeypatch):
+    asked = {}
+    monkeypatch.setattr("auctionlake.cli.build_session", lambda settings: asked.update(settings) or spark)
+    main(["validate_subscriptions", empty_dir, "--conf", "spark.executor.extraJavaOptions=-Dx=1", "--show", "0"])
+    assert asked == {"spark.executor.extraJavaOptions": "-Dx=1"}
+
+
 def test_a_bad_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["daily_run", "anywhere", "--as-of", "24/06/2025"])

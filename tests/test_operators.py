@@ -16,8 +16,8 @@ from auctionlake.operators.statistics import area_under_curve, exact_medians
 from tests.brute_force import grouped, pick
 from tests.support import assert_same_rows, june, rows_of, settings
 
-each_contraction = pytest.mark.parametrize(
-    "contract_batches", [0, 1, 256], ids=["joins alone", "partial contraction", "contraction"]
+each_local_share = pytest.mark.parametrize(
+    "local_batches", [0, 1, 256], ids=["joins alone", "partly in tasks", "wholly in tasks"]
 )
 
 
@@ -73,8 +73,8 @@ def test_area_under_curve_counts_ties_half(spark):
     assert area_under_curve(scored.where("hit"), "hit", "p").first()[0] is None
 
 
-@each_contraction
-def test_components_of_paths_hubs_and_random_links(spark, contract_batches):
+@each_local_share
+def test_components_of_paths_hubs_and_random_links(spark, local_batches):
     chance = random.Random(5)
     path = chance.sample(range(300), 300)
     links = [
@@ -85,25 +85,25 @@ def test_components_of_paths_hubs_and_random_links(spark, contract_batches):
     expected = [{"node": node, "component": least} for node, least in components(range(1000), links).items()]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         linked = spark.createDataFrame(links * 2, "one bigint, other bigint")
-        assert_same_rows(with_component(spark.range(1000).toDF("node"), linked, contract_batches), expected)
+        assert_same_rows(with_component(spark.range(1000).toDF("node"), linked, local_batches), expected)
 
 
 def test_a_path_that_takes_many_passes_is_one_component(spark):
     nodes = spark.range(2**14).toDF("node")
     path = nodes.where("node > 0").select("node", F.col("node") - 1)
-    components_found = with_component(nodes, path, contract_batches=0).groupBy("component").count()
+    components_found = with_component(nodes, path, local_batches=0).groupBy("component").count()
     assert components_found.collect() == [(0, 2**14)]
 
 
-@each_contraction
-def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark, contract_batches):
+@each_local_share
+def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark, local_batches):
     chain = [(node, node - 1) for node in range(1, 301)]
     cycles = [(400, 400), (401, 402), (402, 403), (403, 401), (404, 403), (405, 404)]
     expected = [{"node": node, "root": 0, "steps": node} for node, _ in chain]
     shuffled = random.Random(7).sample(chain + cycles, len(chain + cycles))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         links = spark.createDataFrame(shuffled, "node bigint, parent bigint")
-        assert_same_rows(follow_parents(links, contract_batches), expected)
+        assert_same_rows(follow_parents(links, local_batches), expected)
 
 
 def test_spelling_links_connect_what_all_pairs_would(spark):
