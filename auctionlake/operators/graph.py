@@ -1,31 +1,15 @@
-"""Following links over any distance in a logarithmic number of Spark jobs.
-
-Before the first pass, each task joins up the links that it holds, `local_batches` Arrow batches
-at a time. That only saves passes: the result is the same with 0, which turns it off.
-"""
+"""Following links over any distance in a logarithmic number of Spark jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auctionlake.functions import links as held_links
 from auctionlake.operators.execution import skew_safe_join
 from auctionlake.session import materialize, materialize_pass
 
-cloudpickle.register_pickle_by_value(held_links)
-
-# A task gets about this many links, 32 MB of node numbers, which fit in this many default Arrow batches.
-_LINKS_PER_TASK = 2_000_000
-_BATCHES_PER_TASK = 256
-
 
-def follow_parents(links: DataFrame, local_batches: int = _BATCHES_PER_TASK) -> DataFrame:
+def follow_parents(links: DataFrame) -> DataFrame:
     """For materialized links (`node`, `parent`), one per node: each node's `root` and the `steps` that lead there.
 
     A root is a parent without a link of its own. A node on or behind a cycle gets no row. Every pass
@@ -33,8 +17,6 @@ def follow_parents(links: DataFrame, local_batches: int = _BATCHES_PER_TASK) ->
     """
     linked = links.select(F.col("node").alias("parent"), F.lit(False).alias("arrived"))
     hops = links.withColumn("steps", F.lit(1).cast("bigint"))
-    if local_batches:
-        hops = _within_tasks(links, held_links.shorten_paths, hops.columns, local_batches)
     paths = materialize(
         hops.join(linked, "parent", "left").select(
             "node", F.col("parent").alias("root"), "steps", F.col("arrived").isNull().alias("arrived")
@@ -58,7 +40,7 @@ def number_nodes(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
-def with_component(nodes: DataFrame, links: DataFrame, local_batches: int = _BATCHES_PER_TASK) -> DataFrame:
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `component`: the least `node` that a row is connected to by `links`, two columns of node numbers.
 
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
@@ -66,8 +48,6 @@ def with_component(nodes: DataFrame, links: DataFrame, local_batches: int = _BAT
     very many neighbours never has to fit in a task.
     """
     stars = materialize(_ordered(links.toDF("high", "low")))
-    if local_batches:
-        stars = materialize(_within_tasks(stars, held_links.link_to_least, stars.columns, local_batches))
     while not _is_star_forest(stars):
         stars = materialize_pass(_small_star(_large_star(stars)))
     labels = stars.toDF("node", "component")
@@ -101,12 +81,3 @@ def _is_star_forest(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
     per_node = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("links"))
     return per_node.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
-
-
-def _within_tasks(links: DataFrame, join_up: Callable, columns: list[str], batches_at_once: int) -> DataFrame:
-    def joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, batches_at_once)):
-            yield pa.record_batch(join_up(*(end.to_numpy() for end in pa.Table.from_batches(held).columns)))
-
-    tasks = links.count() // _LINKS_PER_TASK + 1
-    return links.coalesce(tasks).mapInArrow(joined_up, ", ".join(f"{name} bigint" for name in columns))

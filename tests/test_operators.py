@@ -14,11 +14,7 @@ from auctionlake.operators.matching import advertisement_links, spelling_links
 from auctionlake.operators.ordering import BlockOrder, with_position, with_previous, with_total_before
 from auctionlake.operators.statistics import area_under_curve, exact_medians
 from tests.brute_force import grouped, pick
-from tests.support import assert_same_rows, june, rows_of, settings
-
-each_local_share = pytest.mark.parametrize(
-    "local_batches", [0, 1, 256], ids=["joins alone", "partly in tasks", "wholly in tasks"]
-)
+from tests.support import assert_same_rows, june, rows_of
 
 
 def components(nodes, links) -> dict:
@@ -73,8 +69,7 @@ def test_area_under_curve_counts_ties_half(spark):
     assert area_under_curve(scored.where("hit"), "hit", "p").first()[0] is None
 
 
-@each_local_share
-def test_components_of_paths_hubs_and_random_links(spark, local_batches):
+def test_components_of_paths_hubs_and_random_links(spark):
     chance = random.Random(5)
     path = chance.sample(range(300), 300)
     links = [
@@ -83,27 +78,23 @@ def test_components_of_paths_hubs_and_random_links(spark, local_batches):
         *((chance.randrange(600, 1000), chance.randrange(600, 1000)) for _ in range(220)),
     ]
     expected = [{"node": node, "component": least} for node, least in components(range(1000), links).items()]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        linked = spark.createDataFrame(links * 2, "one bigint, other bigint")
-        assert_same_rows(with_component(spark.range(1000).toDF("node"), linked, local_batches), expected)
+    linked = spark.createDataFrame(links * 2, "one bigint, other bigint")
+    assert_same_rows(with_component(spark.range(1000).toDF("node"), linked), expected)
 
 
 def test_a_path_that_takes_many_passes_is_one_component(spark):
     nodes = spark.range(2**14).toDF("node")
     path = nodes.where("node > 0").select("node", F.col("node") - 1)
-    components_found = with_component(nodes, path, local_batches=0).groupBy("component").count()
+    components_found = with_component(nodes, path).groupBy("component").count()
     assert components_found.collect() == [(0, 2**14)]
 
 
-@each_local_share
-def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark, local_batches):
+def test_parents_are_followed_down_long_chains_and_not_around_cycles(spark):
     chain = [(node, node - 1) for node in range(1, 301)]
     cycles = [(400, 400), (401, 402), (402, 403), (403, 401), (404, 403), (405, 404)]
     expected = [{"node": node, "root": 0, "steps": node} for node, _ in chain]
     shuffled = random.Random(7).sample(chain + cycles, len(chain + cycles))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        links = spark.createDataFrame(shuffled, "node bigint, parent bigint")
-        assert_same_rows(follow_parents(links, local_batches), expected)
+    assert_same_rows(follow_parents(spark.createDataFrame(shuffled, "node bigint, parent bigint")), expected)
 
 
 def test_spelling_links_connect_what_all_pairs_would(spark):
