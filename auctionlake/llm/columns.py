@@ -41,7 +41,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a costly struct once per row and add its fields as columns, replacing any of the same name."""
     name = unused_name(rows, "fields")
     computed = with_computed(rows, name, struct)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)
 
 
 def text_function(schema: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> Callable[[Column], Column]:

@@ -99,9 +99,8 @@ class ItemMatcher:
         self._characters = CharacterMap(plain_character)
         text, offsets = single_spaced(*self._characters.apply(pa.array([text for _, text in items], pa.string())))
         plain = {(item[0], text[start:end].strip()) for item, start, end in zip(items, offsets, offsets[1:])}
-        self._items = [
-            (item_id, text, int(len(text) * error_rate + 1e-9)) for item_id, text in plain if len(text) >= max(min_chars, 1)
-        ]
+        telling = [(item_id, text) for item_id, text in plain if len(text) >= max(min_chars, 1)]
+        self._items = [(item_id, text, int(len(text) * error_rate + 1e-9)) for item_id, text in telling]
 
         # Per piece: its item, its section, and how far its last character lies from the start of each.
         pieces: dict[str, list[tuple[int, int, int, int]]] = {}
@@ -112,7 +111,8 @@ class ItemMatcher:
                 start, end = cuts[members[0]], cuts[members[-1] + 1]
                 for piece in members:
                     last = cuts[piece + 1] - 1
-                    pieces.setdefault(text[cuts[piece] : last + 1], []).append((item, len(sections), last, last - start))
+                    uses = pieces.setdefault(text[cuts[piece] : last + 1], [])
+                    uses.append((item, len(sections), last, last - start))
                 sections.append((text[start:end][:_SECTION_BITS], len(members) - 1))
 
         self._automaton = ahocorasick.Automaton()
@@ -147,7 +147,8 @@ class ItemMatcher:
         while len(hits := np.fromiter(itertools.islice(numbers, 2 * _HITS_AT_ONCE), np.int64)):
             first_use = self._use_offsets[hits[1::2]]
             uses = self._use_offsets[hits[1::2] + 1] - first_use
-            ends, (items, sections, in_item, in_section) = np.repeat(hits[0::2], uses), self._uses[ranges(first_use, uses)].T
+            ends = np.repeat(hits[0::2], uses)
+            items, sections, in_item, in_section = self._uses[ranges(first_use, uses)].T
             lengths, budgets = self._section_lengths[sections], self._section_budgets[sections]
             starts, rows = ends - in_section - budgets, sections * _CLASSES
             columns = (
@@ -174,7 +175,5 @@ def _least_distance(pattern: str, budget: int, text: str, starts: list[int]) ->
     columns: dict[str, int] = {}
     for place, character in enumerate(pattern):
         columns[character] = columns.get(character, 0) | 1 << place
-    return min(
-        min(edit_distances((columns.get(character, 0) for character in text[start:end]), len(pattern)), default=len(pattern))
-        for start, end in stretches
-    )
+    read = ((columns.get(character, 0) for character in text[start:end]) for start, end in stretches)
+    return min((distance for each in read for distance in edit_distances(each, len(pattern))), default=len(pattern))

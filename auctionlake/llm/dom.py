@@ -12,8 +12,11 @@ Shape = tuple[str, tuple["Shape", ...]]
 
 # HTML elements by their part in a page. All others are inline and only pass their text on.
 _CONTAINERS = set("div section article main table td ul ol dl center details fieldset".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre blockquote figure figcaption caption address summary hgroup".split())
-_FURNITURE = set("nav header footer aside menu dialog select button label noscript template svg object video audio".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_PROSE = {*_HEADINGS, *"p li dt dd tr th pre blockquote figure figcaption caption address summary hgroup".split()}
+_FURNITURE = set(
+    "nav header footer aside menu dialog select button label noscript template svg object video audio".split()
+)
 _BREAKS = {"br", "hr"}
 _VOID = set("area base col embed img input link meta param source track wbr html head body".split())
 # The open elements that a start tag ends, and the ones beyond which it does not look for them.
@@ -46,6 +49,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A reference of thousands of digits is no character, and Python would refuse to read it.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -129,7 +134,7 @@ class Page:
         self._open.append((tag, node, furniture))
 
     def _end(self, tag: str) -> None:
-        place = self._innermost(*("h1", "h2", "h3", "h4", "h5", "h6") if re.fullmatch("h[1-6]", tag) else (tag,))
+        place = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._innermost(tag)
         is_block = tag in _CONTAINERS or tag in _PROSE or tag in ("form", "header")
         if is_block and (place or tag == "p"):
             self._end_block()
@@ -146,7 +151,8 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         _, node, furniture = self._open[-1]
-        self._parts.append((node, furniture, html.unescape(text), bool(self._places.get("a")), bool(self._places.get("h1"))))
+        in_link, in_title = bool(self._places.get("a")), bool(self._places.get("h1"))
+        self._parts.append((node, furniture, html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), in_link, in_title))
 
     def _end_block(self) -> None:
         """Furniture in the middle of a block is set apart, and the text around it stays one block."""

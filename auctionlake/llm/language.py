@@ -134,7 +134,7 @@ def train_language_model(
         )
         sample = drawn.orderBy(*drawn.columns).limit(sample_windows).toArrow()
         windows, _, _ = _windows(sample["bytes"].combine_chunks(), window)
-        _train(network, windows, sample["class"].to_numpy(), steps, np.random.default_rng(seed))
+        _train(network, windows, sample["class"].to_numpy(), steps, seed)
     return LanguageModel(languages or [UNDETERMINED], window, network)
 
 
@@ -186,11 +186,11 @@ def _draw_windows(
         yield pa.record_batch({"lot": lots, "class": classes, "bytes": contents}).filter(lots < 1)
 
 
-def _train(network: ByteNetwork, windows: np.ndarray, classes: np.ndarray, steps: int, random: np.random.Generator) -> None:
+def _train(network: ByteNetwork, windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> None:
     """Adam on batches that are balanced by class. Half of the windows are cut short, as short texts are."""
     if not len(classes):
         return
-    chances = 1 / np.bincount(classes)[classes]
+    random, chances = np.random.default_rng(seed), 1 / np.bincount(classes)[classes]
     means, squares = ([np.zeros(values.shape) for values in network] for _ in range(2))
     for step, rows in enumerate(random.choice(len(classes), (steps, _BATCH), p=chances / chances.sum()), 1):
         kept = np.arange(windows.shape[1]) < random.integers(2, 2 * windows.shape[1] + 1, (_BATCH, 1))

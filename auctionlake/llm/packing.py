@@ -89,7 +89,7 @@ def pack_by_mixture(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into rows of `sequence_id`, padded `input_ids`, and the `piece_lengths` that an attention mask needs."""
+    """Join pieces into rows of `sequence_id`, padded `input_ids`, and `piece_lengths` for an attention mask."""
 
     @F.arrow_udf("array<int>")
     def padded(joined: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ trains on calibrate both, and decide how much each counts in the final score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -28,6 +29,8 @@ VIEWS = ("content", "metadata")
 _CONTENT_MEASURES = 14
 # A measure runs from 0 to 1, and a model is piecewise linear in it between this many knots.
 _KNOTS = 9
+# Sizes and mean word lengths reach the end of their scales here.
+_LARGEST_SIZE, _LONGEST_WORD = 1_000_000, 50
 _TAG_BUCKETS = 64
 _CALIBRATION_FOLDS = 5
 _PENALTY = 0.1
@@ -56,8 +59,9 @@ class QualityModel:
         table = flat_values(values)[0].reshape(len(values), measures + tags)
         features = np.zeros((len(values), 1 + measures * _KNOTS + view * _TAG_BUCKETS))
         rows, places = np.arange(len(values))[:, None], np.clip(table[:, :measures], 0, 1 - 1e-6) * (_KNOTS - 1)
+        knots, above = 1 + _KNOTS * np.arange(measures) + places.astype(int), places % 1
         # A missing measure is negative and sets no feature.
-        knots, above, known = 1 + _KNOTS * np.arange(measures) + places.astype(int), places % 1, table[:, :measures] >= 0
+        known = table[:, :measures] >= 0
         features[:, 0], features[rows, knots], features[rows, knots + 1] = 1, known * (1 - above), known * above
         features[rows, 1 + measures * _KNOTS + table[:, measures:].astype(int)] = 1
         return features
@@ -68,7 +72,8 @@ class QualityModel:
 
     def confident(self, logits: np.ndarray, confidence: float) -> np.ndarray:
         """Whether a view is this sure, and at least twice as sure as the share of good documents alone makes it."""
-        return np.abs(logits) >= np.maximum(np.log(confidence / (1 - confidence)), np.sign(logits) * self.base_logit + np.log(2))
+        beyond_base_rate = np.abs(logits) >= np.sign(logits) * self.base_logit + np.log(2)
+        return beyond_base_rate & (logistic.sigmoid(np.abs(logits)) >= confidence)
 
 
 def co_train(
@@ -103,9 +108,12 @@ def co_train(
     model, offered = _calibrated(replace(model, coefficients=first_fits), measured, confidence)
 
     for _ in range(rounds):
-        examples = [partial(_examples, model, view, confidence, pseudo_weight) for view in range(len(VIEWS))]
-        refits = [partial(logistic.fit_table, training, *start, _PENALTY) for start in zip(examples, model.coefficients)]
-        model = replace(model, coefficients=side_by_side(docs.sparkSession, *refits), exchanged=(*model.exchanged, offered))
+        refits = []
+        for view, start in enumerate(model.coefficients):
+            examples_of = partial(_examples, model, view, confidence, pseudo_weight)
+            refits.append(partial(logistic.fit_table, training, examples_of, start, _PENALTY))
+        coefficients = side_by_side(docs.sparkSession, *refits)
+        model = replace(model, coefficients=coefficients, exchanged=(*model.exchanged, offered))
         model, offered = _calibrated(model, measured, confidence)
     return model
 
@@ -131,7 +139,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
 
 def _views(model: QualityModel) -> list[Column]:
-    sizes = [F.coalesce(F.nanvl(F.log1p(F.col(name).try_cast("double")), F.lit(None)) / 14, F.lit(-1)) for name in model.numbers]
+    """The `content` measures, and as `metadata` the sizes on a log scale and then the buckets of the tags."""
+    logs = (F.nanvl(F.log1p(F.col(name).try_cast("double")), F.lit(None)) for name in model.numbers)
+    sizes = [F.coalesce(log / math.log(_LARGEST_SIZE), F.lit(-1)) for log in logs]
     buckets = [F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), F.lit(_TAG_BUCKETS)) for name in model.tags]
     content = text_function("array<float>", lambda: _content_measures)(text_of())
     return [content.alias("content"), F.array(*sizes, *buckets).cast("array<float>").alias("metadata")]
@@ -174,7 +184,8 @@ def _content_measures(texts: pa.Array) -> pa.Array:
         of_bytes(is_digit),
         of_bytes(is_symbol),
     ]
-    table = np.column_stack([np.log1p(word_counts) / 12, np.log1p(of_words(lengths)) / 4, *np.sqrt(shares)])
+    sizes = [np.log1p(word_counts) / math.log(_LARGEST_SIZE), np.log1p(of_words(lengths)) / math.log(_LONGEST_WORD)]
+    table = np.column_stack([*sizes, *np.sqrt(shares)])
     return lists(table.astype(np.float32).ravel(), np.arange(len(texts) + 1) * _CONTENT_MEASURES)
 
 
@@ -185,7 +196,8 @@ def _examples(
     known, opinions = batch["label"].fill_null(-1).to_numpy(), model.logits(1 - view, batch[VIEWS[1 - view]])
     weights = np.where(known >= 0, 1.0, pseudo_weight * model.confident(opinions, confidence))
     used = weights > 0
-    return model.features(view, batch[VIEWS[view]].filter(used)), np.where(known >= 0, known, opinions > 0)[used], weights[used]
+    labels = np.where(known >= 0, known, opinions > 0)
+    return model.features(view, batch[VIEWS[view]].filter(used)), labels[used], weights[used]
 
 
 def _calibrated(model: QualityModel, measured: DataFrame, confidence: float) -> tuple[QualityModel, tuple[int, int]]:
@@ -209,5 +221,7 @@ def _calibrated(model: QualityModel, measured: DataFrame, confidence: float) ->
     base_logit = np.log((counts[labels == 1].sum() + 1) / (counts[labels == 0].sum() + 1))
     calibration = np.array([fitted([view], [0.0, 1.0]) for view in logits])
     logits = [intercept + slope * view for (intercept, slope), view in zip(calibration, logits)]
-    model = replace(model, calibration=calibration, blend=fitted(logits, [-base_logit, 1.0, 1.0]), base_logit=base_logit)
+    # Without labels to say otherwise, the views count as independent evidence.
+    blend = fitted(logits, [-base_logit, 1.0, 1.0])
+    model = replace(model, calibration=calibration, blend=blend, base_logit=base_logit)
     return model, tuple(int(counts[(labels < 0) & model.confident(view, confidence)].sum()) for view in logits)

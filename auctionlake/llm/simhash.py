@@ -73,7 +73,7 @@ def drop_near_duplicates(
 
 
 def covering_masks(fixed: int, radius: int) -> list[int]:
-    """Extend the mask `fixed` in 2^(radius + 1) - 1 ways, so that any `radius` of its free bits are all left out of one.
+    """Extend the mask `fixed` in 2^(radius + 1) - 1 ways, one of which leaves out any `radius` of its free bits.
 
     Each free bit gets a vector of radius + 1 binary digits, and mask `v` takes the bits whose vector has
     an odd product with `v`. Any `radius` vectors are orthogonal to some `v`. Unit vectors and other odd

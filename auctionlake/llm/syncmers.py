@@ -42,7 +42,8 @@ def closed_syncmers(text: Column, k: int = 5, s: int = 2) -> Column:
     enough = 2 * k - s - 1
 
     def anchor(position: Column, *parts: Column) -> Column:
-        return F.struct(position.alias("position"), F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS).alias("hash"))
+        value = F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS)
+        return F.struct(position.alias("position"), value.alias("hash"))
 
     def from_inner(inner: Column) -> Column:
         def is_closed(start: Column) -> Column:
@@ -92,8 +93,10 @@ def matching_positions(one: Column, other: Column) -> Column:
         meet = (anchor[0] == following[0]) & (anchor[1] < following[1])
         return F.when(meet, F.struct(anchor[2].alias("position"), following[2].alias("other_position")))
 
-    merged = F.sort_array(F.concat(tagged(one, 0), tagged(other, 1)))
-    return _let(merged, lambda both: F.sort_array(F.array_compact(F.zip_with(both, F.slice(both, 2, F.size(both)), pair))))
+    def pairs(merged: Column) -> Column:
+        return F.sort_array(F.array_compact(F.zip_with(merged, F.slice(merged, 2, F.size(merged)), pair)))
+
+    return _let(F.sort_array(F.concat(tagged(one, 0), tagged(other, 1))), pairs)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -142,7 +142,9 @@ class Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         self._characters = CharacterMap(_folded_character)
         self._automaton = ahocorasick.Automaton()
-        entries = [*sorted(lexicon.terms.items(), key=lambda term: term[1]), *((entry, None) for entry in lexicon.exceptions)]
+        # Of entries that fold to one pattern the last stands: an exception, or else the heaviest term.
+        entries = sorted(lexicon.terms.items(), key=lambda term: term[1])
+        entries += [(entry, None) for entry in lexicon.exceptions]
         for (entry, weight), folded in zip(entries, self.fold(pa.array([entry for entry, _ in entries], pa.string()))):
             if folded.strip():
                 pattern = folded[:-1] if entry.endswith("*") else folded
@@ -203,7 +205,8 @@ def _phrases(text: str, start: int, end: int) -> tuple[str | None, str | None]:
 
 def _curve_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
     weights = np.maximum(weights, 0)
-    return np.column_stack([np.ones(len(weights)), np.log1p(1000 * weights / (words + _EXTRA_WORDS)), np.log1p(weights)])
+    per_thousand_words = 1000 * weights / (words + _EXTRA_WORDS)
+    return np.column_stack([np.ones(len(weights)), np.log1p(per_thousand_words), np.log1p(weights)])
 
 
 def _measured(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -239,7 +242,8 @@ def _term_counts(split: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray, np
     words, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
     numbers, firsts = numbered(words)
     vocabulary = words.take(firsts)
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, size), "*", "") for size in _STEM_LENGTHS]
+    beginnings = (pc.utf8_slice_codeunits(vocabulary, 0, size) for size in _STEM_LENGTHS)
+    stems = [pc.binary_join_element_wise(beginning, "*", "") for beginning in beginnings]
     for size, spellings in zip((1, *_STEM_LENGTHS), (vocabulary, *stems)):
         term_of, firsts = numbered(spellings)
         fits = (pc.utf8_length(vocabulary).to_numpy() >= size)[numbers]
@@ -252,11 +256,12 @@ def _term_counts(split: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray, np
 
 
 def _by_label(name: str) -> list[Column]:
-    return [F.sum(F.col(name) * side).alias(f"{kind}_{name}") for kind, side in (("toxic", F.col("label")), ("clean", 1 - F.col("label")))]
+    value, label = F.col(name), F.col("label")
+    return [F.sum(value * label).alias(f"toxic_{name}"), F.sum(value * (1 - label)).alias(f"clean_{name}")]
 
 
 def _evidence(toxic_share: float) -> Column:
-    """The log likelihood ratio of a term's uses against falling into toxic documents by chance; 0 if they do so less."""
+    """The log likelihood ratio of a term's uses against chance; 0 if they avoid toxic documents."""
     uses = F.col("toxic_uses") + F.col("clean_uses")
     toxic, clean = (
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (uses * share))).otherwise(0.0)
@@ -276,7 +281,7 @@ def _exceptions(matched: DataFrame, size: int) -> list[str]:
 def _explained_shares(measured: DataFrame, precisions: dict[str, float]) -> dict[str, float]:
     """Each term's share of toxic documents where it is the strongest; half its precision counts as one more."""
     strongest = measured.select("label", F.lit(1).alias("docs"), F.get("matches.term", 0).alias("term"))
-    counts = {term: (toxic, clean) for term, toxic, clean in strongest.groupBy("term").agg(*_by_label("docs")).collect()}
+    counts = {row.term: row[1:] for row in strongest.groupBy("term").agg(*_by_label("docs")).collect()}
     shares = {}
     for term, precision in precisions.items():
         toxic, clean = counts.get(term, (0, 0))
@@ -289,6 +294,7 @@ def _fit_curve(measured: DataFrame, clean_docs: int, toxic_docs: int, start: Lex
     """Fit the score to a histogram of all labelled documents, whose cells are 5% wide in weight and length."""
     cells = [F.expm1(F.round(20 * F.log1p(name)) / 20) for name in ("weight", "n_words")]
     found = np.array(measured.where(F.col("weight") > 0).groupBy(*cells, "label").count().collect()).reshape(-1, 4)
-    unmatched = [[0, 0, label, docs - found[found[:, 2] == label, 3].sum()] for label, docs in enumerate((clean_docs, toxic_docs))]
+    matched_clean, matched_toxic = (found[found[:, 2] == label, 3].sum() for label in (0, 1))
+    unmatched = [[0, 0, 0, clean_docs - matched_clean], [0, 0, 1, toxic_docs - matched_toxic]]
     weights, words, labels, docs = np.array(sorted([*found.tolist(), *unmatched])).T
     return tuple(logistic.fit((_curve_features(weights, words), labels, docs), np.array(start.curve), 1.0).tolist())

@@ -46,8 +46,8 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8) -> DataFram
     empty and textless pages give the empty string.
     """
     host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    wrappers = induce_wrappers(pages, constant_share).toDF(host, wrapper)
-    wrapped = skew_safe_join(pages.withColumn(host, host_of(F.col("url"))), _broadcast_if_light(wrappers), [host], "left")
+    wrappers = _broadcast_if_light(induce_wrappers(pages, constant_share).toDF(host, wrapper))
+    wrapped = skew_safe_join(pages.withColumn(host, host_of(F.col("url"))), wrappers, [host], "left")
 
     @F.arrow_udf("string")
     def main_texts(sources: pa.Array, described: pa.Array) -> pa.Array:
@@ -61,7 +61,35 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8) -> DataFram
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
-    """One row per `host` with its `wrapper` as JSON: the `template` tree, and per slot its varying and constant text."""
+    """One row per `host` with its `wrapper` as JSON.
+
+    That holds the `template` tree, and per slot the mean length of its `varying` text and its `constants`.
+    """
+    outline = text_function("shape string, blocks array<struct<node: int, hash: bigint, size: int>>", lambda: _outlines)
+    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
+    outlines = materialize_pass(hosted.select("host", F.inline(F.array(outline(F.col("html"))))).distinct())
+
+    commonest = F.min_by("shape", F.struct(-F.col("count"), F.xxhash64("shape")))
+    shapes = outlines.groupBy("host", "shape").count().groupBy("host")
+    templates = _broadcast_if_light(shapes.agg(commonest.alias("template"), F.sum("count").alias("host_pages")))
+
+    slots = _describe_slots(_slot_texts(skew_safe_join(outlines, templates, ["host"])), constant_share)
+    described = slots.groupBy("host").agg(F.collect_list(F.struct("slot", "varying", "constants")).alias("slots"))
+    wrapper = F.to_json(F.struct("template", F.sort_array("slots").alias("slots")))
+    return described.join(templates, "host").select("host", wrapper.alias("wrapper"))
+
+
+def host_of(url: Column) -> Column:
+    """The host of an address in lower case, without user and port; null if it has none."""
+    pattern = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
+    return F.nullif(F.lower(F.regexp_extract(url.cast("string"), pattern, 1)), F.lit(""))
+
+
+def _slot_texts(outlines: DataFrame) -> DataFrame:
+    """Align each outline with its host's template, and count the `pages` that have each text in each slot.
+
+    The row without a `hash` counts the pages that have any text in the slot.
+    """
 
     @F.arrow_udf("array<bigint>")
     def slots(shapes: pa.Array, templates: pa.Array) -> pa.Array:
@@ -71,44 +99,28 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
             named.append(pa.array([known[row] for row in rows], pa.list_(pa.int64())))
         return pa.concat_arrays(named)
 
-    outline = text_function("shape string, blocks array<struct<node: int, hash: bigint, size: int>>", lambda: _outlines)
-    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
-    outlines = materialize_pass(hosted.select("host", F.inline(F.array(outline(F.col("html"))))).distinct())
-    templates = (
-        outlines.groupBy("host", "shape")
-        .count()
-        .groupBy("host")
-        .agg(F.min_by("shape", F.struct(-F.col("count"), F.xxhash64("shape"))).alias("template"), F.sum("count").alias("host_pages"))
-    )
-    templates = _broadcast_if_light(templates)
+    def entry(block: Column, text_hash: Column, size: Column) -> Column:
+        return F.struct(F.col("slots")[block["node"]].alias("slot"), text_hash.alias("hash"), size.alias("size"))
 
-    aligned = with_computed(skew_safe_join(outlines, templates, ["host"]), "slots", slots("shape", "template"))
-    texts = F.transform("blocks", lambda block: _entry(F.col("slots")[block["node"]], block["hash"], block["size"]))
-    # An entry without a hash counts the pages that have text in the slot.
-    presences = F.transform("blocks", lambda block: _entry(F.col("slots")[block["node"]], F.lit(None), F.lit(0)))
+    aligned = with_computed(outlines, "slots", slots("shape", "template"))
+    texts = F.transform("blocks", lambda block: entry(block, block["hash"], block["size"]))
+    presences = F.transform("blocks", lambda block: entry(block, F.lit(None).cast("bigint"), F.lit(0)))
     entries = aligned.select("host", "host_pages", F.inline(F.array_union(texts, presences)))
-    counted = entries.groupBy("host", "host_pages", "slot", "hash", "size").agg(F.count("*").alias("pages"))
-
-    common = (F.col("pages") >= 2) & (F.col("pages") * _RAREST_SLOT >= F.col("host_pages") * constant_share)
-    by_slot = counted.groupBy("host", "host_pages", "slot").agg(
-        F.max("pages").alias("pages"),
-        F.sum(F.col("size") * F.col("pages")).alias("size"),
-        F.collect_list(F.when(F.col("hash").isNotNull() & common, F.struct("hash", "pages", "size"))).alias("texts"),
-    )
-    constants = F.sort_array(F.filter("texts", lambda text: text["pages"] >= F.col("pages") * constant_share))
-    varying = F.aggregate(constants, F.col("size"), lambda rest, text: rest - text["size"] * text["pages"]) / F.col("pages")
-    described = (
-        by_slot.where(F.col("pages") * _RAREST_SLOT >= F.col("host_pages"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", varying.alias("varying"), constants.alias("constants")))).alias("slots"))
-    )
-    return described.join(templates, "host").select("host", F.to_json(F.struct("template", "slots")).alias("wrapper"))
+    return entries.groupBy("host", "host_pages", "slot", "hash", "size").agg(F.count("*").alias("pages"))
 
 
-def host_of(url: Column) -> Column:
-    """The host of an address in lower case, without user and port; null if it has none."""
-    pattern = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
-    return F.nullif(F.lower(F.regexp_extract(url.cast("string"), pattern, 1)), F.lit(""))
+def _describe_slots(texts: DataFrame, constant_share: float) -> DataFrame:
+    """Each common slot with its `constants`, and the mean length per page of its `varying` text."""
+    pages, fewest_pages = F.col("pages"), F.col("host_pages") / _RAREST_SLOT
+    may_be_constant = F.col("hash").isNotNull() & (pages >= 2) & (pages >= fewest_pages * constant_share)
+    slots = texts.groupBy("host", "host_pages", "slot").agg(
+        F.max(pages).alias("pages"),
+        F.sum(F.col("size") * pages).alias("size"),
+        F.collect_list(F.when(may_be_constant, F.struct("hash", "pages", "size"))).alias("texts"),
+    )
+    constants = F.sort_array(F.filter("texts", lambda text: text["pages"] >= pages * constant_share))
+    varying = F.aggregate(constants, F.col("size"), lambda rest, text: rest - text["size"] * text["pages"])
+    return slots.where(pages >= fewest_pages).withColumns({"varying": varying / pages, "constants": constants})
 
 
 class _Wrapper:
@@ -117,10 +129,10 @@ class _Wrapper:
     def __init__(self, described: str | None, matcher: TreeMatcher) -> None:
         fields = json.loads(described or "{}")
         self._matcher, self._template = matcher, _read_shape(fields["template"]) if fields else None
-        self._varying = {slot["slot"]: slot["varying"] for slot in fields.get("slots", ())}
-        self._constant_on = {
-            (slot["slot"], text["hash"]): text["pages"] for slot in fields.get("slots", ()) for text in slot["constants"]
-        }
+        self._varying, self._constant_on = {}, {}
+        for slot in fields.get("slots", ()):
+            self._varying[slot["slot"]] = slot["varying"]
+            self._constant_on.update({(slot["slot"], text["hash"]): text["pages"] for text in slot["constants"]})
 
     def main_text(self, page: Page) -> str:
         slots = _slots(self._matcher, page.shape(), self._template)
@@ -203,10 +215,6 @@ def _few_at_a_time(*columns: pa.Array) -> Iterator[tuple[TreeMatcher, list[tuple
         yield TreeMatcher(), list(zip(*(column[begin : begin + _ROWS_AT_ONCE].to_pylist() for column in columns)))
 
 
-def _entry(slot: Column, text_hash: Column, size: Column) -> Column:
-    return F.struct(slot.alias("slot"), text_hash.cast("bigint").alias("hash"), size.alias("size"))
-
-
 def _broadcast_if_light(rows: DataFrame) -> DataFrame:
     """Compute the rows, and mark them for broadcast if their bytes are within the limit. Else joins shuffle."""
     rows = materialize_pass(rows)

@@ -42,13 +42,19 @@ def mixtures(pieces):
     return [by_sequence[number] for number in range(len(by_sequence))]
 
 
-PARTS = [" ", "  ", "\n", "\t", " ", " ", "\u3000", "\x85", "\x1c", "é", "à", "日", "🙂", "a", "'s", "7", "!", "<|endoftext|>"]
+PARTS = [
+    " ", "  ", "\n", "\t", " ", " ", "\u3000", "\x85", "\x1c", "é", "à", "日", "🙂", "a", "'s", "7", "!", "<|endoftext|>"
+]
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_the_tokenizer(tokenizer, encoder, texts):
-    found = [np.frombuffer(ids, encoder.dtype).tolist() for part in encoder.encode(pa.array(texts)) for ids in part.to_pylist()]
+    found = [
+        np.frombuffer(ids, encoder.dtype).tolist()
+        for part in encoder.encode(pa.array(texts))
+        for ids in part.to_pylist()
+    ]
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
@@ -91,7 +97,9 @@ def test_by_default_each_sequence_mirrors_the_corpus_and_small_sources_share_a_q
 def test_assembled_sequences_are_padded(spark, tokenizer):
     pieces = pack_by_mixture(documents(spark, [(1, "one two three four five")]), 4)
     ids = tokenizer.encode("one two three four five").ids
-    assert sorted(map(tuple, assemble_sequences(pieces, 4).collect())) == [(0, ids[:4], [4]), (1, [ids[4], 1, 0, 0], [2])]
+    assert sorted(map(tuple, assemble_sequences(pieces, 4).collect())) == [
+        (0, ids[:4], [4]), (1, [ids[4], 1, 0, 0], [2])
+    ]
 
 
 def test_an_empty_table_has_no_pieces(spark):

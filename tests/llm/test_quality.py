@@ -25,7 +25,9 @@ def test_views_teach_each_other_what_the_labels_do_not_show(spark):
     rows += [(n, shouted(n), "aa", "mill") for n in range(3000, 3200)]
     known = labels(spark, "quality", [*((n, 1) for n in range(500)), *((n, 0) for n in range(1000, 1300))])
     docs = documents(spark, rows)
-    probes = documents(spark, [(1, looped(1), "aa", "new"), (2, prose(2, 60), "aa", "mill"), (3, prose("x", 60), "aa", "press1")])
+    probes = documents(
+        spark, [(1, looped(1), "aa", "new"), (2, prose(2, 60), "aa", "mill"), (3, prose("x", 60), "aa", "press1")]
+    )
 
     alone, taught = (co_train(docs, known, numbers=(), rounds=rounds) for rounds in (0, 2))
     before, after = (score_quality(probes, model).collect() for model in (alone, taught))
@@ -65,4 +67,6 @@ def test_a_fit_over_a_table_equals_the_fit_in_memory(spark):
     table = pa.table({"x": x, "y": y})
     in_memory = logistic.fit(examples(table), np.zeros(2), 0.1)
     assert np.allclose(in_memory, [1, -2], atol=0.15)
-    assert np.allclose(logistic.fit_table(spark.createDataFrame(table), examples, np.zeros(2), 0.1), in_memory, atol=0.05)
+    assert np.allclose(
+        logistic.fit_table(spark.createDataFrame(table), examples, np.zeros(2), 0.1), in_memory, atol=0.05
+    )

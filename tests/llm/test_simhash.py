@@ -40,7 +40,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     prints, groups = expected_groups(rows)
     component = {row: least_id(group) for group in groups for row in group}
     expected = [(row[0], value, component[row]) for row, value in zip(rows, prints)]
-    assert sorted(((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found), key=repr) == sorted(expected, key=repr)
+    assert sorted(
+        ((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found), key=repr
+    ) == sorted(expected, key=repr)
     assert any(len({row[1] for row in group}) > 10 for group in groups)
 
 
@@ -58,7 +60,9 @@ def test_an_empty_table_stays_empty(spark, operator):
 
 
 def test_some_mask_hides_every_choice_of_four_bits():
-    differences = np.array([sum(bits) for bits in itertools.combinations([1 << bit for bit in range(64)], 4)], np.uint64)
+    differences = np.array(
+        [sum(bits) for bits in itertools.combinations([1 << bit for bit in range(64)], 4)], np.uint64
+    )
     masks = covering_masks(0, 4)
     assert len(masks) == 31
     assert min(mask.bit_count() for mask in masks) >= 32

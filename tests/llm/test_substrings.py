@@ -88,7 +88,9 @@ def test_an_empty_table_stays_empty(spark, operator):
 
 def test_a_cut_through_a_character_drops_its_remains_from_the_text(spark):
     rows = [(1, "é-abcdefgh"), (2, "x ũ-abcdefgh y"), (3, "abcdefg")]
-    found = {row.doc_id: (row.text, bytes(row.kept)) for row in remove_repeated_bytes(documents(spark, rows), 8).collect()}
+    found = {
+        row.doc_id: (row.text, bytes(row.kept)) for row in remove_repeated_bytes(documents(spark, rows), 8).collect()
+    }
     assert found == {1: ("é-abcdefgh", "é-abcdefgh".encode()), 2: ("x  y", b"x \xc5 y"), 3: ("abcdefg", b"abcdefg")}
 
 
@@ -140,7 +142,9 @@ def test_the_internal_nodes_of_a_tree_are_the_branching_repeats():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(0, 2), min_size=1, max_size=8)), min_size=1, max_size=30))
+@given(
+    st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(0, 2), min_size=1, max_size=8)), min_size=1, max_size=30)
+)
 def test_a_leaf_finds_its_longest_match_in_an_earlier_document(leaves):
     ids, suffixes = zip(*sorted(leaves))
     tree = SuffixTree.build(np.concatenate(suffixes), offsets_of(np.array([len(s) for s in suffixes])), np.array(ids))

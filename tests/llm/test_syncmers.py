@@ -37,16 +37,22 @@ def test_anchors_are_the_k_mers_whose_least_s_mer_is_at_an_edge(spark, k, s):
 
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     passage = prose("shared", 60)
-    pair = spark.createDataFrame([(f"{prose(1, 25)} {passage}", f"{prose(2, 7)} {passage} {prose(3, 18)}")], "a string, b string")
+    pair = spark.createDataFrame(
+        [(f"{prose(1, 25)} {passage}", f"{prose(2, 7)} {passage} {prose(3, 18)}")], "a string, b string"
+    )
     one, other = closed_syncmers(F.col("a")), closed_syncmers(F.col("b"))
     found = pair.select(matching_positions(one, other), likeness(one["hash"], other["hash"])).first()
-    assert [tuple(match) for match in found[0]] == [(25 + p, 7 + p) for p in positions_by_definition(passage.split(), 5, 2)]
+    assert [tuple(match) for match in found[0]] == [
+        (25 + p, 7 + p) for p in positions_by_definition(passage.split(), 5, 2)
+    ]
     assert 0.35 < found[1] < 0.7
 
 
 def test_likeness_of_short_unspaced_and_empty_texts(spark):
     unspaced = "".join(chr(0x4E00 + number * 37 % 5000) for number in range(90))
-    pairs = [("", " "), ("", "a"), ("ab", "ab"), ("a short heading", "a short heading!"), (unspaced, unspaced[:60] + " x")]
+    pairs = [
+        ("", " "), ("", "a"), ("ab", "ab"), ("a short heading", "a short heading!"), (unspaced, unspaced[:60] + " x")
+    ]
     hashes = [closed_syncmers(F.col(name))["hash"] for name in "ab"]
     found = [row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(likeness(*hashes)).collect()]
     assert found[:3] == [1.0, 0.0, 1.0]
@@ -64,5 +70,7 @@ def test_odd_rows_have_fingerprints(spark):
 def test_the_plan_has_no_python_and_no_shuffle(spark):
     result = fingerprint_documents(documents(spark, []))
     assert result.collect() == []
-    plan = fingerprint_documents(spark.range(1).selectExpr("string(id) AS text"))._jdf.queryExecution().executedPlan().toString()
+    plan = fingerprint_documents(
+        spark.range(1).selectExpr("string(id) AS text")
+    )._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from auctionlake.llm.toxicity import Lexicon, Matcher, learn_lexicon, score_toxicity
 from tests.llm.corpus import assert_keeps_columns, documents, labels, odd_rows, prose, with_clashing_columns
 
-LEXICON = Lexicon({"idiot": 1.0, "loser": 0.5, "stupid*": 0.25, "stupidest": 2.0, "get lost": 4.0}, ["idiot proof*", "the idiot"])
+LEXICON = Lexicon(
+    {"idiot": 1.0, "loser": 0.5, "stupid*": 0.25, "stupidest": 2.0, "get lost": 4.0}, ["idiot proof*", "the idiot"]
+)
 
 
 def weight(text, lexicon=LEXICON):
@@ -40,7 +42,9 @@ def test_disguises_stems_phrases_and_exceptions(text, expected):
 @given(st.lists(st.sampled_from(["ab", "abc", "b", "cab"]), max_size=12))
 def test_the_automaton_finds_what_a_word_by_word_search_finds(words):
     excepted = {place for place in range(1, len(words)) if words[place - 1 : place + 1] == ["cab", "b"]}
-    expected = sum({"ab": 2, "abc": 1, "b": 4}.get(word, 0) for place, word in enumerate(words) if place not in excepted)
+    expected = sum(
+        {"ab": 2, "abc": 1, "b": 4}.get(word, 0) for place, word in enumerate(words) if place not in excepted
+    )
     assert weight(" ".join(words), Lexicon({"ab*": 1, "ab": 2, "b": 4}, ["cab b"])) == expected
 
 
@@ -69,7 +73,9 @@ def test_a_learned_lexicon_finds_unseen_endings_and_spares_harmless_phrases(spar
 
     assert "zwomp berry" in lexicon.exceptions
     held_out = score_toxicity(docs.where("doc_id BETWEEN 350 AND 499"), lexicon).collect()
-    assert {row.doc_id: row.toxicity >= 0.5 for row in held_out} == {number: toxic[number] for number in range(350, 500)}
+    assert {row.doc_id: row.toxicity >= 0.5 for row in held_out} == {
+        number: toxic[number] for number in range(350, 500)
+    }
 
 
 def test_without_labels_or_documents_the_starting_lexicon_is_the_result(spark):

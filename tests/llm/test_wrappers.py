@@ -23,18 +23,22 @@ def semantic(number, title, *paragraphs):
     comments = "".join(f"<article class=comment><p>{prose((number, n, 'c'), 150)}</article>" for n in range(number % 3))
     return f"""<!DOCTYPE html><title>{title}</title><style>p {{ margin: 0 }}</style><script>write("</p>x")</script>
         <body class="has-sidebar"><header><h1>The Site</h1></header><nav><ul>{links(number)}</ul></nav>
-        <main><article><header><h1>{title}</h1></header>{"<div class='ad'>Buy</div>".join(f"<p>{p}" for p in paragraphs)}
-        <form><label>Mail</label><input><button>Go</button></form></article><section id=comments>{comments}</section></main>
+        <main><article><header><h1>{title}</h1></header>
+        {"<div class='ad'>Buy</div>".join(f"<p>{p}" for p in paragraphs)}
+        <form><label>Mail</label><input><button>Go</button></form></article>
+        <section id=comments>{comments}</section></main>
         <aside>{prose((number, "aside"), 90)}</aside><footer>&copy; {number}</footer>"""
 
 
 def unnamed(number, title, *paragraphs):
     """Nothing in the markup tells the article from a varying advert, comments or a long constant notice."""
     notice = f"<div class=k1>{prose('notice', 300)}</div>" * (number % 2)
-    comments = "".join(f"<div class=k7><b>user{n}</b><p>{prose((number, n, 'c'), 25)}</p></div>" for n in range(number % 4))
+    comments = "".join(
+        f"<div class=k7><b>user{n}</b><p>{prose((number, n, 'c'), 25)}</p></div>" for n in range(number % 4)
+    )
     return f"""{notice}<div class=k2><ul>{links(number)}</ul></div><div class=k3>{prose((number, "ad"), 15)}</div>
-        <div class=k4><div class="k5 entry-{number}x"><h2>{title}</h2>{"".join(f"<p>{p}</p>" for p in paragraphs)}
-        <ul>{links(-number, 2)}</ul><p>Thank you for reading.</p></div><div class=k6>{comments}</div></div>""".replace("entry", "e")
+        <div class=k4><div class="k5 e-{number}"><h2>{title}</h2>{"".join(f"<p>{p}</p>" for p in paragraphs)}
+        <ul>{links(-number, 2)}</ul><p>Thank you for reading.</p></div><div class=k6>{comments}</div></div>"""
 
 
 def bare(number, title, *paragraphs):
@@ -65,9 +69,14 @@ def test_articles_come_back_from_four_layouts(spark):
 
 
 def test_a_wrapper_holds_the_constant_texts_of_its_host(spark):
-    rows = [(url.replace("unnamed.example", "me@Unnamed.EXAMPLE:80", n % 2), html) for n, (url, html) in enumerate(site(unnamed))]
+    rows = [
+        (url.replace("unnamed.example", "me@Unnamed.EXAMPLE:80", n % 2), html)
+        for n, (url, html) in enumerate(site(unnamed))
+    ]
     (host, wrapper), = induce_wrappers(pages(spark, rows)).collect()
-    constants = sorted((text["size"], text["pages"]) for slot in json.loads(wrapper)["slots"] for text in slot["constants"])
+    constants = sorted(
+        (text["size"], text["pages"]) for slot in json.loads(wrapper)["slots"] for text in slot["constants"]
+    )
     assert host == "unnamed.example"
     assert constants[-2:] == [(len("Thank you for reading."), 20), (len(prose("notice", 300)), 10)]
 
