@@ -100,7 +100,7 @@ def co_train(
     measured = materialize_pass(measured.withColumn("calibrates", calibrates))
     training = measured.where("NOT calibrates")
 
-    sample = training.dropna(subset="label").orderBy(F.xxhash64("doc_id", *VIEWS)).limit(first_sample).toArrow()
+    sample = _sample(training.dropna(subset="label"), first_sample)
     known, first_fits = sample["label"].to_numpy(), []
     for view, name in enumerate(VIEWS):
         features = model.features(view, sample[name])
@@ -147,6 +147,12 @@ def _views(model: QualityModel) -> list[Column]:
     return [content.alias("content"), F.array(*sizes, *buckets).cast("array<float>").alias("metadata")]
 
 
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    """At most `size` rows, chosen by hash. They are thinned where they lie, so that only about so many meet."""
+    lot = F.xxhash64("doc_id", *VIEWS)
+    return rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < size).orderBy(lot).limit(size).toArrow()
+
+
 def _content_measures(texts: pa.Array) -> pa.Array:
     """Measures of length, repetition, word shape and characters, each from 0 to 1. The first is 0 without words."""
     words = Words(texts)
