@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from html import unescape
+from html.entities import html5
 
 # The labels of a government detail page, by the field that each one gives.
 DETAIL_LABELS = {
@@ -34,6 +35,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNQUOTED_VALUE_AT_END = re.compile(r"""=\s*[^\s"']*\Z""", re.ASCII)
+_ENTITY_IN_ATTRIBUTE = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 _LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Unicode white space. Python also counts the four separator controls, which Unicode does not.
 SPACES = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
@@ -54,7 +56,7 @@ class Page:
         self.texts = [_decoded(text) if "&" in text else text for text in pieces[3::3]]
         self.ends = ends = [None] * len(tags)
         self.parents = parents = [None] * len(tags)
-        inner = -1
+        inner, open_counts = -1, {}
         for place, tag in enumerate(tags):
             if tag is None:
                 continue
@@ -64,12 +66,12 @@ class Page:
                     ends[place] = place
                 else:
                     ends[place], inner = len(tags), place
+                    open_counts[tag] = open_counts.get(tag, 0) + 1
                 continue
-            closed, name = inner, tag[1:]
-            while closed >= 0 and tags[closed] != name:
-                closed = parents[closed]
-            while inner >= closed >= 0:
-                ends[inner], inner = place, parents[inner]
+            name, closed = tag[1:], None
+            while closed != name and open_counts.get(name):
+                closed, ends[inner], inner = tags[inner], place, parents[inner]
+                open_counts[closed] -= 1
 
     def inside(self, element: int | None) -> range:
         return range(len(self.tags)) if element is None else range(element + 1, self.ends[element])
@@ -88,7 +90,7 @@ class Page:
         if self.attributes[element] and self.ends[element] is not None:
             for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes[element]):
                 if found.lower() == name:
-                    return _decoded(double_quoted or single_quoted or bare)
+                    return _ENTITY_IN_ATTRIBUTE.sub(_whole_entity, double_quoted or single_quoted or bare)
         return default
 
     def children(self, element: int) -> Iterator[int | str]:
@@ -198,5 +200,10 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _whole_entity(found: re.Match) -> str:
+    """In an attribute, a name that goes on or is followed by `=` is no entity, as in `?id=7&notice=3&copy=1`."""
+    return _decoded(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0]
+
+
 def _first(elements: Iterable[int], read: Callable):
     return next(map(read, elements), None)
