@@ -24,16 +24,16 @@ from auctionlake.functions.text import folded, present, words
 from auctionlake.session import materialize
 
 FEATURES = 2**15
-# The classifier keeps a weight per feature and class. It learns the commonest categories, since
-# stray values in the category column could otherwise make it grow without bound.
-MAX_CLASSES = 256
 
 _LEAST_AMOUNT, _GREATEST_AMOUNT = 0.01, 1e15
 _QUANTITY = r"(?i)(\d{1,9}+)(?:\.\d++)?\s(?:sq\s)?(ft|m|kg|g)\b"
 
 
 def fit_category(lots: DataFrame, classes: list[str]) -> PipelineModel | None:
-    """Naive Bayes from the words of the description to `category`, trained in one pass."""
+    """Naive Bayes from the words of the description to `category`, trained in one pass.
+
+    `classes` lists every category of `lots`. The model has a weight per feature and class.
+    """
     if not classes:
         return None
     hashing, label = _hashing(), F.array_position(F.lit(classes), F.col("category")) - 1

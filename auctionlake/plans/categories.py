@@ -13,10 +13,6 @@ from auctionlake.operators.unify import unify, union_feeds
 from auctionlake.session import materialize, side_by_side
 from auctionlake.sources.tables import Tables
 
-# A shared category must hold this share of some feed's records, which keeps the set small enough for a menu.
-MIN_SHARE = 0.005
-OTHER = "other"
-
 # A category is adopted if it has more than half of the evidence, counting two votes against it in
 # advance, so that a stray match or two decide nothing.
 _DOUBTING_VOTES = 2
@@ -34,8 +30,8 @@ def align_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     - `none`: the category has no counterpart, and joins the shared set under its own name.
 
     Bank categories that the card site lumps under one word are merged under that word, since a
-    filter could not tell their cards apart. Very rare categories, such as an estate's name at the
-    start of a heading, become `other`. One without any word, such as a dash, has no shared category.
+    filter could not tell their cards apart. A category without any word, such as a dash, has no shared
+    one. `feed_share` is the category's part of its feed's records, by which a menu can hide rare ones.
     """
     tables = Tables(spark, data_dir)
     counts = unify(tables.aligned(LISTING_FEEDS).drop("deadline")).groupBy("feed", "source", "category").count()
@@ -64,13 +60,15 @@ def align_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(merged.select("shared", F.col("name").alias("broader")), "shared", "left")
         .withColumn("shared", F.coalesce("broader", "shared", "name"))
     )
-    return _with_rare_as_other(materialize(aligned)).select(
+    feed_sizes = categories.groupBy("feed").agg(F.sum("count").alias("feed_size"))
+    return aligned.join(feed_sizes, "feed").select(
         "source",
         "category",
         F.col("shared").alias("shared_category"),
         F.coalesce("evidence", F.lit("none")).alias("evidence"),
         "confidence",
         F.col("count").alias("record_count"),
+        (F.col("count") / F.col("feed_size")).alias("feed_share"),
     )
 
 
@@ -112,13 +110,5 @@ def _merged_categories(lot_votes: DataFrame) -> DataFrame:
     return advertised.join(advertised.groupBy("name").count().where("count > 1"), "name", "semi")
 
 
-def _with_rare_as_other(aligned: DataFrame) -> DataFrame:
-    feed_sizes = aligned.groupBy("feed").agg(F.sum("count").alias("feed_size"))
-    sizes = aligned.groupBy("feed", "shared").agg(F.sum("count").alias("size")).join(feed_sizes, "feed")
-    common = sizes.groupBy("shared").agg(F.max(F.col("size") >= MIN_SHARE * F.col("feed_size")).alias("common"))
-    judged = aligned.join(common, "shared", "left")
-    return judged.withColumn("shared", F.when(~F.col("common"), OTHER).otherwise(F.col("shared")))
-
-
 def _name(category: Column) -> Column:
     return F.nullif(F.array_join(words(category), " "), F.lit(""))

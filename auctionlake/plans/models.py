@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import HELD_OUT_FROM_DEADLINE, HELD_OUT_FROM_SNAPSHOT, RUN_DATE
-from auctionlake.feeds import BANK_E, DAYS_LEFT, RECORD
-from auctionlake.functions.dates import day, days_left, read_date
+from auctionlake.feeds import BANK_E, RECORD
+from auctionlake.functions.dates import day, read_date
 from auctionlake.functions.text import present
 from auctionlake.operators import lot_models
 from auctionlake.operators.execution import with_computed
@@ -23,7 +24,8 @@ from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.statistics import area_under_curve
 from auctionlake.reporting import log
 from auctionlake.session import materialize, output_folder, side_by_side
-from auctionlake.sources.parquet import write_table
+from auctionlake.sources import folders
+from auctionlake.sources.parquet import write_run_date, write_table
 from auctionlake.sources.tables import Tables
 
 _SCORERS = {
@@ -41,8 +43,8 @@ def predict_asset_category(
     lots = materialize(lots.withColumn("category", present(F.col("unnamed_13"))))
     category = F.col("category")
     training = lots.where(~F.col("held_out") & category.isNotNull())
-    commonest = training.groupBy(category).count().orderBy(F.desc("count"), category).take(lot_models.MAX_CLASSES)
-    classes = [row.category for row in commonest]
+    commonest_first = sorted(training.groupBy(category).count().collect(), key=lambda row: (-row[1], row[0]))
+    classes = [row.category for row in commonest_first]
 
     model = lot_models.fit_category(training, classes)
     scored = lot_models.score_category(lots, model).select("auction_id", "held_out", category, "predicted_category")
@@ -118,15 +120,44 @@ def predict_deadline_extension(
     return scored.select("auction_id", "first_deadline", "held_out", "extended", "probability")
 
 
-def score_open_lots(spark: SparkSession, out_dir: str, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Apply the three models saved in `out_dir` to the bank lots on show on a run date, unless they have expired."""
-    tables = Tables(spark, data_dir)
-    lots = join_snapshots(tables.records(BANK_E), tables.latest_snapshots(as_of), "semi")
-    lots = with_computed(lots, DAYS_LEFT, days_left(read_date(F.col("last_date"), BANK_E.date_shape), day(as_of)))
-    lots = lots.where(F.zeroifnull(DAYS_LEFT) >= 0)
+def score_open_lots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = RUN_DATE,
+    models_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Give every bank lot on show on a run date a category, an expected price and a chance of extension.
+
+    `models_dir` is the `models/` folder of earlier runs; without it the three models are trained and saved
+    first. Each record is scored on its own, expired and repeated ones too. A score is null if its model had
+    nothing to train on, and the chance also without a deadline. The rows replace that date in `lot_scores/`.
+    """
+    folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
+    if models_dir is None:
+        trainers = (predict_asset_category, estimate_reserve_price, predict_deadline_extension)
+        side_by_side(spark, *(partial(train, spark, data_dir, out_dir=folder) for train in trainers))
+        models_dir = f"{folder}/models"
+    elif not set(_SCORERS) & set(folders.entries(spark, models_dir)):
+        raise FileNotFoundError(f"There is no saved model in {models_dir}")
+
+    lots = with_reserve_amount(join_snapshots(tables.records(BANK_E), tables.latest_snapshots(as_of), "semi"))
+    lots = with_computed(lots, "deadline", read_date(F.col("last_date"), BANK_E.date_shape))
     for name, score in _SCORERS.items():
-        lots = score(lots, PipelineModel.load(f"{out_dir}/models/{name}"))
-    return lots.select(*RECORD, "auction_id", DAYS_LEFT, "predicted_category", "estimated_amount", "probability")
+        path = f"{models_dir}/{name}"
+        lots = score(lots, PipelineModel.load(path) if folders.exists(spark, path) else None)
+    scores = lots.select(
+        *RECORD,
+        present(F.col("auction_id")).alias("auction_id"),
+        "deadline",
+        present(F.col("unnamed_13")).alias("category"),
+        "reserve_amount",
+        "predicted_category",
+        "estimated_amount",
+        F.when(F.col("deadline").isNotNull(), F.col("probability")).alias("extension_probability"),
+    )
+    return write_run_date(scores, f"{folder}/lot_scores", as_of)
 
 
 def _first_seen(spark: SparkSession, data_dir: str, held_out_from: date, *fields: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The models beat their baselines on lots that they never saw, and learn nothing from those."""
 
 import math
+from itertools import islice, product
 from statistics import fmean, median, mode
+from string import ascii_lowercase
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -129,9 +131,47 @@ def test_saved_models_score_the_open_lots_of_a_later_day(spark, tmp_path, out_di
         feed_snapshots=catalogued((1, "bank_e", 19), (1, "bank_e", 20)),
         bank_e_records=snapshot(19, lot("gone", deadline="21 Jun 2025")) + snapshot(20, *on_show),
     )
-    land, flat = models.score_open_lots(spark, out_dir, later, as_of=june(20)).orderBy("row_no").collect()
-    assert [(row.auction_id, row.predicted_category) for row in (land, flat)] == [("open", "Land"), ("undated", "Flat")]
+    scored = models.score_open_lots(spark, later, as_of=june(20), models_dir=f"{out_dir}/models", out_dir=out_dir)
+    land, flat, _ = rows = scored.orderBy("row_no").collect()
+    assert [(row.auction_id, row.predicted_category, row.extension_probability) for row in rows] == [
+        ("open", "Land", 0.0),
+        ("undated", "Flat", None),
+        ("expired", "Flat", 0.0),
+    ]
     assert land.estimated_amount > flat.estimated_amount
+    assert spark.read.parquet(f"{out_dir}/lot_scores/as_of=2025-06-20").count() == 3
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        models.score_open_lots(spark, later, models_dir=out_dir)
+
+
+def test_the_lots_on_show_are_scored_as_well_as_their_listings(spark, sample_dir, empty_dir):
+    scored = models.score_open_lots(spark, sample_dir)
+    given = scored.columns[:7]
+    assert_same_rows(
+        scored.select(given), ask(sample_dir, f"SELECT {', '.join(given)} FROM combined WHERE feed = 'bank_e'")
+    )
+    rows = rows_of(scored)
+
+    def judged(query, truth, score):
+        known = {row["auction_id"]: row[truth] for row in ask(sample_dir, f"FROM ({query}) WHERE held_out")}
+        pairs = [(known.get(row["auction_id"]), row[score]) for row in rows]
+        return [pair for pair in pairs if None not in pair]
+
+    assert fmean(truth == score for truth, score in judged(CATEGORIES, "category", "predicted_category")) > 0.7
+    prices = judged(PRICES, "reserve_amount", "estimated_amount")
+    assert median(abs(math.log(score / float(truth))) for truth, score in prices if truth) < 0.5
+    outcomes = judged(
+        f"FROM ({OUTCOMES}) WHERE first_deadline <= DATE '2025-06-17'", "extended", "extension_probability"
+    )
+    assert fmean(one > other for moved, one in outcomes if moved for firm, other in outcomes if not firm) > 0.6
+    assert models.score_open_lots(spark, empty_dir).isEmpty()
+
+
+def test_every_one_of_many_categories_is_learnt(spark, tmp_path):
+    names = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=2), 300)]
+    lots = [lot(name, f"a {name}one and a {name}two", name) for name in names]
+    scored = models.predict_asset_category(spark, write_tables(tmp_path, bank_e_records=snapshot(1, *lots)))
+    assert sorted(row["predicted_category"] for row in rows_of(scored)) == names
 
 
 def test_every_category_is_aligned_once(spark, data_dir):
@@ -167,7 +207,7 @@ def test_each_kind_of_evidence_aligns_a_category(spark, tmp_path):
     }
 
 
-def test_categories_that_cards_lump_together_are_merged_and_stray_words_set_aside(spark, tmp_path):
+def test_categories_that_cards_lump_together_are_merged_and_rare_ones_keep_their_names(spark, tmp_path):
     place = {"organisation": "Orvel", "bank_name": "Orvel", "city": "Tor", "property_location": "Tor"}
     prices = [str(price) for price in range(1, 301)]
     lots = [{**place, **lot(price, "unit", "Shop" if int(price) % 2 else "Office", price)} for price in prices]
@@ -175,9 +215,13 @@ def test_categories_that_cards_lump_together_are_merged_and_stray_words_set_asid
     cards = [{**card, "auction_id": price, "reserve_price": price} for price in prices]
     data_dir = write_tables(
         tmp_path,
-        bank_e_records=snapshot(1, *lots),
-        albion_records=snapshot(1, *cards, {"heading": '"Zetal Towers" flat'}),
+        bank_e_records=snapshot(1, *lots, lot("g", "coins", "Gold"), lot("s", "barge", "Ship")),
+        albion_records=snapshot(1, *cards, *({"heading": heading} for heading in ("GOLD coins", "Ship"))),
         web3_records=snapshot(1, {"product_category": "SHOP"}),
     )
-    shared = {row.category: row.shared_category for row in align_feed_categories(spark, data_dir).collect()}
-    assert shared == {**dict.fromkeys(["Shop", "Office", "Business", "SHOP"], "business"), '"Zetal': "other"}
+    aligned = align_feed_categories(spark, data_dir).collect()
+    assert {row.category: row.shared_category for row in aligned} == {
+        **dict.fromkeys(["Shop", "Office", "Business", "SHOP"], "business"),
+        **{"Gold": "gold", "GOLD": "gold", "Ship": "ship"},
+    }
+    assert [row.feed_share for row in aligned if row.category == "Ship"] == [1 / 302] * 2
