@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -69,6 +70,15 @@ def is_any_day(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
+def is_during_any_day(column: str, days: Iterable[date]) -> Column:
+    """The same for a `timestamp_ntz` column, with one range for each run of consecutive days."""
+    ranges = []
+    for _, run in groupby(enumerate(sorted(days)), lambda numbered: numbered[1].toordinal() - numbered[0]):
+        dates = [value for _, value in run]
+        ranges.append(f"{column} BETWEEN TIMESTAMP_NTZ '{dates[0]}' AND TIMESTAMP_NTZ '{dates[-1]} 23:59:59.999999'")
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def days_left(deadline: Column, today: Column) -> Column:
     """Calendar days from `today` to the deadline: any time today is 0, and yesterday at 23:00 is -1."""
     return F.datediff(deadline.cast("date"), today.cast("date"))

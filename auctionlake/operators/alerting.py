@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.text import split_trimmed
-from auctionlake.operators.execution import skew_safe_join, with_computed
+from auctionlake.operators.execution import PAIRS_PER_TASK, TILE_SIZE, skew_safe_join, with_computed
 from auctionlake.operators.ordering import BlockOrder, with_position
 from auctionlake.session import materialize
 
@@ -33,10 +33,7 @@ OUTBOX = ("subscription_id", "zone_id", "sender", "recipients", "match_count", "
 
 # Rows that close on the same day are ranked in this many separate blocks.
 _BLOCKS_PER_DAY = 1024
-# Subscriptions and rows are paired in tiles of about this many of each.
-_TILE_SIZE = 256
 _TILE = ("zone_id", "stretch", "lane")
-_PAIRS_PER_PART = 1_000_000
 
 
 def check_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -131,7 +128,7 @@ class Tiles:
     size: int
 
 
-def assign_tiles(matched: DataFrame, size: int = _TILE_SIZE) -> Tiles:
+def assign_tiles(matched: DataFrame, size: int = TILE_SIZE) -> Tiles:
     """Cut each zone's subscriptions into lanes and its rows into stretches, both of about `size`.
 
     Joined on the zone alone, a zone that is large on both sides would fall to one task. The number
@@ -139,7 +136,7 @@ def assign_tiles(matched: DataFrame, size: int = _TILE_SIZE) -> Tiles:
     """
     wanting = materialize(matched.where(F.col("match_count") > 0).select("subscription_id", "zone_id", "match_count"))
     pair_count = wanting.select(F.zeroifnull(F.sum("match_count"))).first()[0]
-    parts = max(pair_count // _PAIRS_PER_PART, matched.sparkSession.sparkContext.defaultParallelism)
+    parts = max(pair_count // PAIRS_PER_TASK, matched.sparkSession.sparkContext.defaultParallelism)
 
     lanes = wanting.groupBy("zone_id").agg(F.ceil(F.count("*") / size).alias("lanes"))
     subscribers = skew_safe_join(wanting, lanes, ["zone_id"]).select(

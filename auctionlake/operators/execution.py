@@ -11,6 +11,9 @@ from auctionlake.session import materialize
 
 # Rows of a few numbers, dates and feed names: a hash table of about 200 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# Where pairs are the result, rows are paired in tiles of about this many of each side, and a task makes this many.
+TILE_SIZE = 256
+PAIRS_PER_TASK = 1_000_000
 
 
 def broadcast_counted(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -45,6 +48,28 @@ def skew_safe_join(
     return with_computed(joined.drop(*renamed.values()), key[0], F.col(key[0]))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: int = TILE_SIZE) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Adaptive execution goes by the bytes that a task reads, so it leaves a small key with a huge product in
+    one task. Here each key's pairs are cut into tiles, and the number of tasks follows the number of pairs.
+    """
+    left_sizes = left.groupBy(*key).agg(F.count("*").alias("_left"))
+    sizes = materialize(left_sizes.join(right.groupBy(*key).agg(F.count("*").alias("_right")), list(key)))
+    pairs = sizes.select(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0
+    tasks = max(int(pairs) // PAIRS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
+    tile = [*key, "_left", "_right"]
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_safe_join(side, sizes, key)
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.ceil(F.col(own) / size)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / size) - 1)))
+        return copied.repartition(tasks, *tile)
+
+    joined = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left").hint("merge"), tile)
+    return joined.drop("_left", "_right")
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns, which must be short."""
     return rows.join(broadcast_if_small(keys), keys.columns, "semi")

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, SNAPSHOT, Feed, by_feed, field_columns, is_feed
 from auctionlake.functions import delimited
-from auctionlake.functions.dates import compact_date, day
+from auctionlake.functions.dates import compact_date, day, is_during_any_day
 from auctionlake.functions.text import present
-from auctionlake.operators.execution import keep_matching, spread, with_computed
+from auctionlake.operators.execution import broadcast_counted, spread, with_computed
 from auctionlake.operators.listings import last_per
 from auctionlake.operators.unify import align, unify
+from auctionlake.session import materialize
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 ZONE_FEED = ("zone_id", "feed")
@@ -50,7 +51,15 @@ def last_deliveries(files: DataFrame) -> DataFrame:
     return last_per(files, SNAPSHOT, ARRIVAL_ORDER, ARRIVAL_ORDER)
 
 
-def inspect_files(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def only_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files that `chosen` names. Their days of arrival become a filter that prunes the scan of the texts."""
+    chosen = materialize(chosen.select(*ARRIVAL_ORDER))
+    per_day = dict(chosen.groupBy(F.col("arrived_at").cast("date")).count().collect())
+    ids = broadcast_counted(chosen.select("file_id"), sum(per_day.values()))
+    return files.where(is_during_any_day("arrived_at", per_day)).join(ids, "file_id", "semi")
+
+
+def inspect_files(files: DataFrame, chosen: DataFrame | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Split feed files, or only the `chosen` ones, into `header` and `records`, and judge them.
 
     `status` is `no_header`, `unclosed_quote`, `wide_record`, `missing_header` or `ok`. A sound file
@@ -59,17 +68,19 @@ def inspect_files(files: DataFrame, chosen: DataFrame | None = None) -> DataFram
     """
     files = spread(files)
     if chosen is not None:
-        files = keep_matching(files, chosen.select("file_id"))
-    steps = _inspection_steps()
+        files = only_chosen(files, chosen)
+    steps = _inspection_steps(tuple(feeds))
     judged = with_computed(files.withColumns(steps["split"]).withColumns(steps["measure"]), "status", steps["status"])
     return judged.withColumns(steps["summarize"]).drop("file_text", "lines", "widths")
 
 
 @cache
-def _inspection_steps() -> dict:
+def _inspection_steps(feeds: tuple[Feed, ...]) -> dict:
     lines, header, widths = F.col("lines"), F.col("header"), F.col("widths")
     sound, width, record_count = F.col("status") == "ok", F.array_size(header), F.array_size(lines) - 1
-    least_position = by_feed(lambda feed: F.least(*(feed.position_in(header, name) for name in feed.required_columns)))
+    least_position = by_feed(
+        lambda feed: F.least(F.lit(0), *(feed.position_in(header, name) for name in feed.required_columns)), feeds
+    )
     return {
         "split": {"lines": _by_separator(lambda separator: delimited.split_records(F.col("file_text"), separator))},
         "measure": {
@@ -111,13 +122,13 @@ def file_cells(inspected: DataFrame) -> DataFrame:
     return cells.select("file_id", "row_no", "column_no", "column_name", value.alias("value"))
 
 
-def file_records(inspected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def file_records(inspected: DataFrame, feeds: Sequence[Feed] = FEEDS, carried: Sequence[str] = ()) -> DataFrame:
     """The raw records of the sound files. Fields are found by each file's own header and stay verbatim."""
-    columns = field_columns(feeds)
+    columns, of_file = field_columns(feeds), ("file_id", *SNAPSHOT, *carried)
     sound = inspected.where(F.col("status") == "ok")
-    records = _one_row_per_record(sound, "file_id", *SNAPSHOT, _field_positions(tuple(feeds)).alias("positions"))
+    records = _one_row_per_record(sound, *of_file, _field_positions(tuple(feeds)).alias("positions"))
     fields = (f"get(fields, positions[{place}]) AS {column}" for place, column in enumerate(columns))
-    return records.selectExpr("file_id", *SNAPSHOT, "row_no", *fields)
+    return records.selectExpr(*of_file, "row_no", *fields)
 
 
 def unified_file_records(inspected: DataFrame) -> DataFrame:
@@ -167,6 +178,6 @@ def _header_names(header: Column) -> Column:
 
 def _by_separator(value: Callable[[str], Column]) -> Column:
     choice = F
-    for separator in sorted({feed.separator for feed in FEEDS}):
+    for separator in sorted({feed.separator for feed in FEEDS} - {","}):
         choice = choice.when(is_feed(*(feed for feed in FEEDS if feed.separator == separator)), value(separator))
-    return choice
+    return choice.otherwise(value(","))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.operators.execution import skew_safe_join
-from auctionlake.session import materialize, materialize_pass
+from auctionlake.session import materialize, materialize_pass, scratch_folder
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -47,9 +47,12 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). Its steps are aggregates and joins, so a node with
     very many neighbours never has to fit in a task.
     """
-    stars = materialize(_ordered(links.toDF("high", "low")))
+    folder = scratch_folder(nodes.sparkSession)
+    stars = materialize_pass(_ordered(links.toDF("high", "low")), folder)
     while not _is_star_forest(stars):
-        stars = materialize_pass(_small_star(_large_star(stars)))
+        superseded, folder = folder, scratch_folder(nodes.sparkSession)
+        stars = materialize_pass(_small_star(_large_star(stars)), folder)
+        superseded.remove()
     labels = stars.toDF("node", "component")
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import ALBION, BANK_E, is_feed
 from auctionlake.functions.quantities import amount
 from auctionlake.functions.text import folded
-from auctionlake.operators.execution import with_computed
+from auctionlake.operators.execution import tiled_join, with_computed
 from auctionlake.operators.listings import LISTING, first_records
 from auctionlake.operators.unify import unify
+from auctionlake.session import materialize
 
 # A card is dated by the auction, which follows the bank's submission deadline by up to this many days.
 MAX_DAYS_APART = 3
@@ -45,19 +46,31 @@ def keyed_listings(aligned: DataFrame, *columns: str) -> DataFrame:
 
 
 def match_lots_to_cards(listings: DataFrame, identifier: str) -> DataFrame:
-    """Pair `bank_e` and `albion` rows that agree in the lot key but for `days_apart`, as `lot` and `card`."""
+    """Pair `bank_e` and `albion` rows that agree in the lot key but for `days_apart`, as `lot` and `card`.
+
+    Each feed must have a lot key only once. For any rows, use `pair_lots_with_cards`.
+    """
+    lots, cards = _lots_and_cards(listings, identifier)
+    return lots.join(cards, list(LOT_KEY))
+
+
+def pair_lots_with_cards(listings: DataFrame, identifier: str) -> DataFrame:
+    """All such pairs, however many rows of both feeds share a lot key."""
+    return tiled_join(*_lots_and_cards(materialize(listings), identifier), LOT_KEY)
+
+
+def _lots_and_cards(listings: DataFrame, identifier: str) -> tuple[DataFrame, DataFrame]:
     lots = (
         listings.where(is_feed(BANK_E))
         .select(F.col(identifier).alias("lot"), *LOT_KEY)
         .withColumn("days_apart", F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS_APART))))
         .withColumn("closing_date", F.date_add("closing_date", "days_apart"))
     )
-    cards = listings.where(is_feed(ALBION)).select(F.col(identifier).alias("card"), *LOT_KEY)
-    return lots.join(cards, list(LOT_KEY))
+    return lots, listings.where(is_feed(ALBION)).select(F.col(identifier).alias("card"), *LOT_KEY)
 
 
 def advertisement_links(listings: DataFrame) -> DataFrame:
-    """Links between numbered listings that connect what `match_lots_to_cards` pairs.
+    """Links between numbered listings that connect what `pair_lots_with_cards` pairs.
 
     The listings of one feed with an equal lot key have the same partners. Only the least of them is
     matched, and the others are tied to it if it found any.

@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
 from auctionlake.functions import markup
 from auctionlake.functions.urls import resolve_url
-from auctionlake.operators.execution import spread, with_computed
-from auctionlake.operators.listings import last_per
+from auctionlake.operators.execution import broadcast_if_small, spread, with_computed
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -76,8 +75,16 @@ def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
 
 
 def latest_details(detail_pages: DataFrame) -> DataFrame:
-    """The labelled values of the last fetch of each address, even if that gave an error page."""
-    return last_per(parse_detail_pages(detail_pages), ADDRESS, ["fetched_at"], WEB3.columns)
+    """The labelled values of the last fetch of each address, even if that gave an error page.
+
+    Earlier fetches are found by their keys alone and are never parsed. A digest keeps those keys short.
+    """
+    keyed = detail_pages.withColumn("digest", F.unhex(F.sha2("url", 256)))
+    address = ["zone_id", "snapshot_date", "digest"]
+    fetches = keyed.groupBy(*address).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    refetched = broadcast_if_small(fetches.where(F.col("first") < F.col("last")).drop("first"))
+    latest = keyed.join(refetched, address, "left").where(F.col("fetched_at") == F.coalesce("last", "fetched_at"))
+    return parse_detail_pages(latest).select(*ADDRESS, *WEB3.columns).distinct()
 
 
 def explode_numbered(pages: DataFrame, array: str, number: str, item: str) -> DataFrame:

@@ -13,12 +13,10 @@ from auctionlake.feeds import BANK_E, SNAPSHOT, is_feed
 from auctionlake.operators.execution import broadcast_if_small, skew_safe_join
 from auctionlake.operators.listings import first_per
 from auctionlake.operators.ordering import BlockOrder, number_block, with_total_before
-from auctionlake.operators.pages import PAGE
+from auctionlake.operators.pages import PAGE, parse_list_pages
 
 # The bank site can page on for ever, so one crawl of it reads at most this many pages.
 MAX_LOT_PAGES = 200
-# A capture that went this many times past the limit is worth a pass over the page numbers.
-_RUNAWAY_FACTOR = 10
 
 
 def page_order() -> BlockOrder:
@@ -35,18 +33,22 @@ def earlier_pages() -> WindowSpec:
     return along_crawl().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def without_runaway_pages(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
-    """If a `bank_e` capture ran far past the page limit, drop the pages past it before they are parsed."""
+def within_page_limit(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
+    """Drop the `bank_e` pages past their crawl's limit, by their numbers alone, so that they are never parsed."""
     page_no = F.col("page_no")
     lot_pages = list_pages.where(is_feed(BANK_E)).select(*PAGE)
-    if lot_pages.where(page_no > max_pages * _RUNAWAY_FACTOR).isEmpty():
-        return list_pages
     at_limit = _first_pages(lot_pages.distinct(), max_pages).where(F.col("place") == max_pages)
     limits = broadcast_if_small(at_limit.select(*SNAPSHOT, page_no.alias("limit")))
     limited = list_pages.join(limits, list(SNAPSHOT), "left")
     return limited.where(page_no <= F.coalesce("limit", page_no)).drop("limit")
 
 
+def limited_lot_pages(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
+    """Each `bank_e` page within the limit once, parsed. One shuffle by crawl serves this and the crawl's windows."""
+    parsed = parse_list_pages(within_page_limit(list_pages, max_pages), [BANK_E])
+    return parsed.repartition(*SNAPSHOT).dropDuplicates(list(PAGE))
+
+
 def visited_lot_pages(pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
     """Parsed `bank_e` pages up to the one at which their crawl ends, with `kept` and `stop_reason`."""
     fingerprint = F.col("fingerprint")

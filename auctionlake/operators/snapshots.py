@@ -7,6 +7,7 @@ so the windows here are bounded by the calendar, however large the zone is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -30,7 +31,9 @@ def latest_snapshots(snapshots: DataFrame, as_of: date) -> DataFrame:
     return known.groupBy("zone_id", "feed").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
-def join_snapshots(records: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
+def join_snapshots(
+    records: DataFrame, snapshots: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """Join records to a table of snapshots that has only numbers and dates besides their key.
 
     The snapshots are counted per date first. Their dates become a filter that prunes the scan of the
@@ -39,7 +42,7 @@ def join_snapshots(records: DataFrame, snapshots: DataFrame, how: str = "inner")
     snapshots = materialize(snapshots)
     per_date = dict(snapshots.groupBy("snapshot_date").count().collect())
     on_their_dates = records.where(is_any_day("snapshot_date", per_date))
-    return on_their_dates.join(broadcast_counted(snapshots, sum(per_date.values())), list(SNAPSHOT), how)
+    return on_their_dates.join(broadcast_counted(snapshots, sum(per_date.values())), [*SNAPSHOT, *also_on], how)
 
 
 def combined_rows(aligned: DataFrame, chosen: DataFrame, as_of: date) -> DataFrame:

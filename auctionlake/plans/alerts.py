@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import RUN_DATE
-from auctionlake.feeds import COMBINED, DAYS_LEFT, FEEDS, LISTING_FEEDS, is_feed
+from auctionlake.feeds import COMBINED, DAYS_LEFT, FEEDS, LISTING_FEEDS, RECORD, is_feed
 from auctionlake.functions.dates import DASHED_DATE, day, days_left, read_date
 from auctionlake.operators.alerting import (
     DEFAULT_THRESHOLD,
@@ -74,7 +74,7 @@ def alert_outbox(
 ) -> DataFrame:
     """Compose one digest per valid subscription, also when nothing matches, and store them as the outbox.
 
-    `digest_matches` gives the rows for a digest's attachment.
+    `attachments_from_outbox` then writes all attachments, and `digest_matches` gives the rows of one.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
     combined = store_combined(tables.combined(as_of), folder, as_of)
@@ -96,11 +96,10 @@ def store_outbox(digests: DataFrame, folder: str, as_of: date) -> DataFrame:
 
 def digest_matches(spark: SparkSession, out_dir: str, as_of: date, subscription_id: int) -> DataFrame:
     """The combined rows that one digest of a stored outbox counts, most urgent first."""
-    outbox = spark.read.parquet(run_date_path(f"{out_dir}/outbox", as_of))
-    digest = outbox.where(F.col("subscription_id") == subscription_id).first()
+    digest = _stored(spark, out_dir, "outbox", as_of).where(F.col("subscription_id") == subscription_id).first()
     if digest is None:
         raise LookupError(f"The outbox of {as_of} has no digest for subscription {subscription_id}")
-    combined = spark.read.parquet(run_date_path(f"{out_dir}/combined", as_of))
+    combined = _stored(spark, out_dir, "combined", as_of)
     matches = filter_upcoming(combined.where(F.col("zone_id") == digest.zone_id), digest.days_threshold)
     return matches.orderBy(DAYS_LEFT, "source", "row_no")
 
@@ -112,13 +111,32 @@ def alert_attachments(
     tables = Tables(spark, data_dir)
     open_rows = materialize(tables.combined(as_of).where(F.col(DAYS_LEFT) >= 0).select(*COMBINED))
     counted = with_matches(valid_subscriptions(tables.read("subscriptions")), open_rows, tables.zones(as_of))
+    rows = _store_attachments(counted, open_rows, output_folder(spark, out_dir), as_of)
+    return rows.select("subscription_id", "position", "row_no", *EXPORT_HEADERS)
+
+
+def attachments_from_outbox(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
+    """Write the CSV attachment of every message in a stored `outbox`, from the `combined` table beside it.
+
+    A message gets exactly `match_count` rows, most urgent first. A rerun replaces all attachments of the date.
+    """
+    outbox, combined = _stored(spark, out_dir, "outbox", as_of), _stored(spark, out_dir, "combined", as_of)
+    rows = _store_attachments(outbox, combined.where(F.col(DAYS_LEFT) >= 0).select(*COMBINED), out_dir, as_of)
+    return rows.select("subscription_id", "position", *RECORD, *EXPORT_HEADERS)
+
+
+def _stored(spark: SparkSession, out_dir: str, table: str, as_of: date) -> DataFrame:
+    return spark.read.parquet(run_date_path(f"{out_dir}/{table}", as_of))
+
+
+def _store_attachments(counted: DataFrame, open_rows: DataFrame, folder: str, as_of: date) -> DataFrame:
     rendered = open_rows.withColumn("last_date_of_submission", export_date(F.col("deadline")))
     tiles, ranked = side_by_side(
-        spark, lambda: assign_tiles(counted), lambda: materialize(rank_by_urgency(rendered, ["zone_id"]))
+        counted.sparkSession, lambda: assign_tiles(counted), lambda: materialize(rank_by_urgency(rendered, ["zone_id"]))
     )
     rows = pair_with_matches(tiles, ranked)
-    write_attachments(rows, tiles.subscribers, output_folder(spark, out_dir), as_of)
-    return rows.select("subscription_id", "position", "row_no", *EXPORT_HEADERS)
+    write_attachments(rows, tiles.subscribers, folder, as_of)
+    return rows
 
 
 def recipient_digest(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
@@ -227,9 +245,12 @@ def deadline_calendar(
 def alerts_from_newest_export(spark: SparkSession, out_dir: str, *, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The alert rows of the newest combined export in a folder, by the day counts that it stores.
 
-    The counts are those of the export's own day and are not recomputed.
+    The counts are those of the export's own day and are not recomputed. An export without them is refused;
+    any other column that it lacks is null.
     """
     path, _ = newest_export(spark, out_dir)
-    upcoming = filter_upcoming(read_export_values(spark, path), threshold)
+    export = read_export_values(spark, path, [DAYS_LEFT])
+    columns = (name if name in export.columns else F.lit(None).cast("string").alias(name) for name in EXPORT_HEADERS)
+    upcoming = filter_upcoming(export.select("zone_id", *columns), threshold)
     named = upcoming.withColumnRenamed("last_date_of_submission", "deadline_date")
     return named.withColumn("deadline_date", read_date(F.col("deadline_date"), DASHED_DATE).cast("date"))

@@ -53,10 +53,15 @@ def browse_listings(
 def browse_newest_export(
     spark: SparkSession, out_dir: str, *, source: str = ALL_SOURCES, day_range: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Filter the newest combined export in a folder by its stored day counts, and write the result beside it."""
+    """Filter the newest combined export in a folder by its stored day counts, and write the result beside it.
+
+    An export without day counts is filtered by source alone, so its expired and undated rows stay.
+    """
     path, export_day = newest_export(spark, out_dir)
-    rows = materialize(filter_by_day_range(filter_by_source(read_export_values(spark, path), source), day_range))
-    rendered = rows.withColumn(DAYS_LEFT, export_text(F.col(DAYS_LEFT)))
+    export = read_export_values(spark, path, ["source"])
+    counted = DAYS_LEFT in export.columns
+    rows = materialize(filter_by_day_range(filter_by_source(export, source), day_range if counted else None))
+    rendered = rows.withColumn(DAYS_LEFT, export_text(F.col(DAYS_LEFT))) if counted else rows
     write_rendered_export(rendered, export_path(out_dir, export_day, FILTERED_EXPORT))
     return rows
 

@@ -11,10 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auctionlake.feeds import ALBION, BANK_E, RECORD, WEB3, Feed
+from auctionlake.feeds import ALBION, RECORD, WEB3, Feed
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
-from auctionlake.operators.pages import distinct_pages
-from auctionlake.operators.paging import MAX_LOT_PAGES, without_runaway_pages
+from auctionlake.operators.pages import distinct_pages, latest_details
+from auctionlake.operators.paging import MAX_LOT_PAGES, limited_lot_pages
 from auctionlake.reporting import warn_of_crawls
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.parquet import write_table
@@ -31,16 +31,15 @@ def collect_bank_e_snapshots(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store the table rows of the bank lot pages under each crawl's own header. A failed crawl stores nothing."""
-    captured = without_runaway_pages(Tables(spark, data_dir).dated("list_pages", since), max_pages)
-    return store_collected(collect_lots(distinct_pages(captured, [BANK_E]), max_pages), output_folder(spark, out_dir))
+    collected = _lots(Tables(spark, data_dir).dated("list_pages", since), max_pages)
+    return store_collected(collected, output_folder(spark, out_dir))
 
 
 def collect_albion_snapshots(
     spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Store the complete property cards of each crawl. A crawl without any is stored as an empty snapshot."""
-    pages = materialize(distinct_pages(Tables(spark, data_dir).dated("list_pages", since), [ALBION]))
-    return store_collected(collect_cards(pages), output_folder(spark, out_dir))
+    return store_collected(_cards(Tables(spark, data_dir).dated("list_pages", since)), output_folder(spark, out_dir))
 
 
 def collect_web3_snapshots(
@@ -48,8 +47,14 @@ def collect_web3_snapshots(
 ) -> DataFrame:
     """Follow each link on the government list pages to its detail page, and store the labelled values."""
     tables = Tables(spark, data_dir)
-    pages = materialize(distinct_pages(tables.dated("list_pages", since), [WEB3]))
-    return store_collected(collect_details(pages, tables.dated("detail_pages", since)), output_folder(spark, out_dir))
+    collected = _details(tables.dated("list_pages", since), tables.dated("detail_pages", since))
+    return store_collected(collected, output_folder(spark, out_dir))
+
+
+def collect_feeds(tables: Tables, first: date | None, last: date | None = None) -> list[Collected]:
+    """What the crawls of all three sites gave between the dates that are given."""
+    pages, fetches = tables.dated("list_pages", first, last), tables.dated("detail_pages", first, last)
+    return side_by_side(tables.spark, lambda: _cards(pages), lambda: _lots(pages), lambda: _details(pages, fetches))
 
 
 def collected_snapshots(spark: SparkSession, folder: str, feed: Feed) -> CsvSnapshots:
@@ -63,6 +68,27 @@ def store_collected(collected: Collected, folder: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: collected_snapshots(spark, folder, feed).replace(collected.snapshots, collected.records),
-        lambda: warn_of_crawls(write_table(collected.crawls, f"{folder}/crawl_reports/{feed.name}")),
+        lambda: report_crawls(collected, folder),
     )
     return collected.records.select(*RECORD, *feed.columns)
+
+
+def report_crawls(collected: Collected, folder: str) -> None:
+    warn_of_crawls(write_table(collected.crawls, f"{folder}/crawl_reports/{collected.feed.name}"))
+
+
+def _lots(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> Collected:
+    return collect_lots(limited_lot_pages(list_pages, max_pages), max_pages)
+
+
+def _cards(list_pages: DataFrame) -> Collected:
+    return collect_cards(materialize(distinct_pages(list_pages, [ALBION])))
+
+
+def _details(list_pages: DataFrame, detail_pages: DataFrame) -> Collected:
+    pages, details = side_by_side(
+        list_pages.sparkSession,
+        lambda: materialize(distinct_pages(list_pages, [WEB3])),
+        lambda: latest_details(detail_pages),
+    )
+    return collect_details(pages, details)

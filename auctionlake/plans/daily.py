@@ -12,8 +12,8 @@ from auctionlake.defaults import CAPTURED_RUN_DATE
 from auctionlake.feeds import SNAPSHOT
 from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import compose_digests
-from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
-from auctionlake.operators.execution import keep_matching
+from auctionlake.operators.crawls import Collected
+from auctionlake.operators.execution import broadcast_if_small, keep_matching
 from auctionlake.operators.feed_files import (
     ZONE_FEED,
     feed_files,
@@ -23,11 +23,10 @@ from auctionlake.operators.feed_files import (
     latest_by_date,
 )
 from auctionlake.operators.listings import last_per
-from auctionlake.operators.pages import CRAWLED_FEEDS, distinct_pages
-from auctionlake.operators.paging import without_runaway_pages
+from auctionlake.operators.pages import CRAWLED_FEEDS
 from auctionlake.operators.unify import align, unify, union_feeds, with_days_left
-from auctionlake.plans.alerts import store_outbox
-from auctionlake.plans.collect import collected_snapshots, store_collected
+from auctionlake.plans.alerts import attachments_from_outbox, store_outbox
+from auctionlake.plans.collect import collect_feeds, collected_snapshots, store_collected
 from auctionlake.plans.combine import report_feed_statuses, store_combined
 from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
@@ -56,21 +55,35 @@ def daily_run(
     crawls serve from the snapshots that earlier runs stored in the same `out_dir`.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    deliveries = inspect_files(feed_files(tables.landed(since)))
-    crawled, _ = side_by_side(spark, lambda: _collect(tables, since, as_of), lambda: quarantine(deliveries, folder))
+    crawled, files = side_by_side(
+        spark, lambda: collect_feeds(tables, since, as_of), lambda: _check_deliveries(tables, since, as_of, folder)
+    )
     earlier = _stored_up_to(spark, folder, min(since - timedelta(days=1), as_of)) if since else []
     storing = (partial(store_collected, collected, folder) for collected in crawled)
-    return side_by_side(spark, lambda: _combine_and_alert(tables, crawled + earlier, folder, as_of), *storing)[0]
+    return side_by_side(spark, lambda: _combine_and_alert(tables, crawled + earlier, files, folder, as_of), *storing)[0]
 
 
-def _collect(tables: Tables, first: date | None, last: date) -> list[Collected]:
-    pages = materialize(distinct_pages(without_runaway_pages(tables.dated("list_pages", first, last))))
-    return side_by_side(
-        tables.spark,
-        lambda: collect_cards(pages),
-        lambda: collect_lots(pages),
-        lambda: collect_details(pages, tables.dated("detail_pages", first, last)),
-    )
+def daily_run_attachments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = CAPTURED_RUN_DATE,
+    since: date | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The daily run, and then every message's CSV attachment from the tables that it stored: all a mailer needs."""
+    folder = output_folder(spark, out_dir)
+    daily_run(spark, data_dir, as_of=as_of, since=since, out_dir=folder)
+    return attachments_from_outbox(spark, folder, as_of)
+
+
+def _check_deliveries(tables: Tables, since: date | None, as_of: date, folder: str) -> DataFrame:
+    """Quarantine the broken deliveries, and return each feed's latest-dated file, inspected. None is parsed twice."""
+    files = feed_files(tables.landed())
+    latest = materialize(inspect_files(files, latest_by_date(files, as_of)))
+    others = feed_files(tables.landed(since)).join(broadcast_if_small(latest.select("file_id")), "file_id", "anti")
+    quarantine(latest.unionByName(inspect_files(others)), folder)
+    return latest
 
 
 def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collected]:
@@ -84,10 +97,11 @@ def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collecte
     return found
 
 
-def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as_of: date) -> DataFrame:
-    landed = tables.landed()
+def _combine_and_alert(
+    tables: Tables, crawled: list[Collected], files: DataFrame, folder: str, as_of: date
+) -> DataFrame:
     crawls = union_feeds(collected.crawls for collected in crawled)
-    chosen_crawls, chosen_files = _choose(crawls, feed_files(landed), as_of)
+    chosen_crawls, chosen_files = _choose(crawls, files)
 
     crawled_records = union_feeds(align(collected.records, [collected.feed]) for collected in crawled)
     records = union_feeds(
@@ -98,7 +112,7 @@ def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as
     outcomes = chosen_crawls.select(*_OUTCOME).union(chosen_files.select(*_OUTCOME))
     zones_with_data = outcomes.where(F.col("status") == "ok").select("zone_id").distinct()
     digests = compose_digests(tables.read("subscriptions"), combined, zones_with_data, as_of)
-    statuses = feed_statuses(landed.select("zone_id").union(crawls.select("zone_id")), outcomes)
+    statuses = feed_statuses(tables.landed().select("zone_id").union(crawls.select("zone_id")), outcomes)
     return side_by_side(
         tables.spark,
         lambda: store_outbox(digests, folder, as_of),
@@ -108,7 +122,7 @@ def _combine_and_alert(tables: Tables, crawled: list[Collected], folder: str, as
     )[0]
 
 
-def _choose(crawls: DataFrame, files: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+def _choose(crawls: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The crawls and the inspected files that serve a zone's feed.
 
     A failed crawl ranks below everything else, so it is chosen only to be reported where there is nothing.
@@ -116,9 +130,9 @@ def _choose(crawls: DataFrame, files: DataFrame, as_of: date) -> tuple[DataFrame
     candidates = union_feeds(
         [
             crawls.withColumns({"stored": F.col("status") == "ok", "crawled": F.lit(True)}),
-            latest_by_date(files, as_of).withColumns({"stored": F.lit(True), "crawled": F.lit(False)}),
+            files.select(*_OUTCOME).withColumns({"stored": F.lit(True), "crawled": F.lit(False)}),
         ]
     )
     kept = ["snapshot_date", "crawled", "file_id", "status", "record_count"]
     chosen = materialize(last_per(candidates, ZONE_FEED, ["stored", "snapshot_date", "crawled"], kept))
-    return chosen.where("crawled"), materialize(inspect_files(files, chosen.where("NOT crawled")))
+    return chosen.where("crawled"), keep_matching(files, chosen.where("NOT crawled").select("file_id"))

@@ -16,7 +16,7 @@ from auctionlake.operators.matching import (
     citation_links,
     cited_lot,
     keyed_listings,
-    match_lots_to_cards,
+    pair_lots_with_cards,
     spelling_links,
 )
 from auctionlake.operators.unify import align, union_feeds
@@ -26,7 +26,7 @@ from auctionlake.sources.tables import Tables
 
 def cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank lots and property cards that agree in bank, city and price, and close within days of each other."""
-    pairs = match_lots_to_cards(keyed_listings(Tables(spark, data_dir).aligned([BANK_E, ALBION])), "auction_id")
+    pairs = pair_lots_with_cards(keyed_listings(Tables(spark, data_dir).aligned([BANK_E, ALBION])), "auction_id")
     named = pairs.withColumnsRenamed({"lot": "bank_e_id", "card": "albion_id"})
     return named.select("bank_e_id", "albion_id", "organisation", "city", "reserve_amount", "days_apart")
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import MASTER_CUTOFF
-from auctionlake.feeds import LISTING_FEEDS, LISTING_VALUES, source_label
+from auctionlake.feeds import LISTING_FEEDS, LISTING_VALUES, SNAPSHOT, source_label
 from auctionlake.functions.dates import day
 from auctionlake.operators.listings import LISTING, has_listing_id, listed
+from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.unify import unify
-from auctionlake.session import output_folder, side_by_side
+from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.batch_table import BatchTable, KeyedTable
 from auctionlake.sources.tables import LISTING_VALUES_SCHEMA, RECORD_SCHEMA, UNIFIED_SCHEMA, Tables
 
@@ -20,6 +21,9 @@ _MASTER_SCHEMA = (
     f"feed string, auction_id string, zone_id bigint, row_no int, {LISTING_VALUES_SCHEMA}, "
     "first_seen date, last_seen date, record_count bigint"
 )
+# Which records a batch covered: one bit for each of 64 consecutive row numbers of a snapshot.
+_COVERAGE_SCHEMA = "zone_id bigint, feed string, snapshot_date date, block int, bits bigint"
+_BLOCK, _BIT = "shiftright(row_no, 6)", "shiftleft(1L, row_no & 63)"
 
 
 class ListingMaster:
@@ -28,6 +32,23 @@ class ListingMaster:
     def __init__(self, spark: SparkSession, folder: str):
         self.listings = KeyedTable(spark, f"{folder}/listing_master", _MASTER_SCHEMA, LISTING)
         self.set_aside = BatchTable(spark, f"{folder}/records_without_id", f"{RECORD_SCHEMA}, {UNIFIED_SCHEMA}")
+        self.coverage = BatchTable(spark, f"{folder}/listing_master_input", _COVERAGE_SCHEMA)
+
+    def merge_new(self, aligned: DataFrame, wanted: Column) -> None:
+        """Merge, under the next number, the `wanted` records that no earlier call has covered.
+
+        What a batch covers is stored before the batch, so one that was stopped is finished with the same records.
+        """
+        last = self.coverage.last_batch()
+        if last > min(self.listings.last_batch(), self.set_aside.last_batch()):
+            self._merge_covered(aligned, last)
+        offered = aligned.where(wanted).selectExpr(*SNAPSHOT, f"{_BLOCK} AS block", f"{_BIT} AS offered")
+        blocks = offered.unionByName(self.coverage.read(), allowMissingColumns=True).groupBy(*SNAPSHOT, "block")
+        new = materialize(blocks.agg(F.expr("bit_or(offered) & ~zeroifnull(bit_or(bits)) AS bits")).where("bits <> 0"))
+        if not new.isEmpty():
+            batch_no = self.listings.last_batch() + 1
+            self.coverage.commit(new, batch_no)
+            self._merge_covered(aligned, batch_no)
 
     def merge(self, aligned: DataFrame, batch_no: int) -> None:
         """Upsert the listings of a batch of records. A batch number that was merged before changes nothing."""
@@ -48,6 +69,11 @@ class ListingMaster:
             source_label(), "auction_id", "zone_id", *LISTING_VALUES, "first_seen", "last_seen", "record_count"
         )
 
+    def _merge_covered(self, aligned: DataFrame, batch_no: int) -> None:
+        blocks = self.coverage.read_batches([batch_no])
+        records = join_snapshots(aligned.withColumn("block", F.expr(_BLOCK)), blocks, also_on=["block"])
+        self.merge(records.where(f"bits & {_BIT} <> 0"), batch_no)
+
 
 def merge_listing_master(
     spark: SparkSession, data_dir: str, *, cutoff: date = MASTER_CUTOFF, out_dir: str | None = None
@@ -55,13 +81,13 @@ def merge_listing_master(
     """Build the listing master from the records that arrived before `cutoff`, then upsert the rest.
 
     A listing shows its last record, so an older one that arrives late never overwrites a newer one.
-    These are batches 0 and 1; later ones go to `ListingMaster.merge`.
+    A later run with the same `out_dir` merges only the records that were added since, however late.
     """
     master = ListingMaster(spark, output_folder(spark, out_dir))
     records = Tables(spark, data_dir).aligned(LISTING_FEEDS)
     early = F.col("arrived_at") < day(cutoff).cast("timestamp_ntz")
-    master.merge(records.where(early), 0)
-    master.merge(records.where(~early), 1)
+    master.merge_new(records, early)
+    master.merge_new(records, ~early)
     return master.read()
 
 

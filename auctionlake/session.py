@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -12,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from auctionlake.sources.folders import ScratchFolder
+
 # No result depends on these, so the jobs also run in a session that was made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Streams keep a row per listing or window for good, so their state lives on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share much of their generated code. These settings compile it once, and shorten planning.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -53,7 +59,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that the caller named, or else a new one in the shared folder."""
-    return str(out_dir) if out_dir else f"{shared_folder(spark)}/auctionlake-{uuid.uuid4().hex}"
+    return str(out_dir) if out_dir else scratch_folder(spark).path
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,13 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_pass(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for the result of one pass of a loop.
+def materialize_pass(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
+    """Like `materialize`, as a table: for one pass of a loop, or for rows that are read by a few of their columns.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes
     that number has millions of digits and planning stalls. A written table has its real size.
     """
-    path = output_folder(rows.sparkSession, None)
+    path = (folder or scratch_folder(rows.sparkSession)).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

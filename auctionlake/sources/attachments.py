@@ -13,14 +13,22 @@ from auctionlake.session import side_by_side
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXPORT_HEADERS, with_export_headers
 from auctionlake.sources.parquet import run_date_path, write_table
 
+_ROWS = "upcoming_auctions"
+
 
 def write_attachments(rows: DataFrame, subscribers: DataFrame, out_dir: str, as_of: date) -> None:
-    """Replace the attachments of a run date: the export's columns, then `subscription_id` and `position`."""
+    """Replace the attachments of a run date: the export's columns, then `subscription_id` and `position`.
+
+    Within a part, each subscription's rows stand together in order of position.
+    """
     folder = run_date_path(f"{out_dir}/attachments", as_of)
-    writer = with_export_headers(rows, ["subscription_id", "position", "part"]).write.partitionBy("part")
+    in_order = rows.sortWithinPartitions("part", "subscription_id", "position")
+    writer = with_export_headers(in_order, ["subscription_id", "position", "part"]).write.partitionBy("part")
     writer = writer.mode("overwrite").options(partitionOverwriteMode="static", **CSV_WRITE_OPTIONS)
     index = subscribers.select("subscription_id", "part").distinct()
-    side_by_side(rows.sparkSession, lambda: writer.csv(f"{folder}/rows"), lambda: write_table(index, f"{folder}/index"))
+    side_by_side(
+        rows.sparkSession, lambda: writer.csv(f"{folder}/{_ROWS}"), lambda: write_table(index, f"{folder}/index")
+    )
 
 
 def read_attachment(spark: SparkSession, out_dir: str, as_of: date, subscription_id: int) -> DataFrame:
@@ -29,5 +37,5 @@ def read_attachment(spark: SparkSession, out_dir: str, as_of: date, subscription
     parts = [entry.part for entry in spark.read.parquet(f"{folder}/index").where(wanted).collect()]
     headers = ", ".join(f"`{header}` string" for header in EXPORT_HEADERS.values())
     reader = spark.read.schema(f"{headers}, subscription_id bigint, position bigint, part int")
-    rows = reader.options(**CSV_READ_OPTIONS).csv(f"{folder}/rows").where(F.col("part").isin(parts) & wanted)
+    rows = reader.options(**CSV_READ_OPTIONS).csv(f"{folder}/{_ROWS}").where(F.col("part").isin(parts) & wanted)
     return rows.orderBy("position").select(*EXPORT_HEADERS.values())

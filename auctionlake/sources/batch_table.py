@@ -6,7 +6,7 @@ leaves nothing visible, and the cost of a batch follows its own size and not tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +16,18 @@ from auctionlake.sources import folders
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table. With `split_by`, a date or number column, a batch has a sub-folder per value."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
+        self.spark, self.path, self.schema, self.split_by = spark, path, StructType.fromDDL(schema), split_by
 
     def has_batch(self, batch_no: int) -> bool:
         return batch_no in self._folders()
 
+    def last_batch(self) -> int:
+        """The greatest stored number; -1 if there is none."""
+        return max(self._folders(), default=-1)
+
     def commit(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch unless it is stored already. New batches must come with rising numbers."""
         stored = self._folders()
@@ -33,12 +37,21 @@ class BatchTable:
             raise ValueError(f"Batch {batch_no} comes after batch {max(stored)} of {self.path}")
         self._store(rows.select(*self.schema.names).to(self.schema), batch_no)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it was before the given batch."""
-        return self._scan(list(self._folders(before).values())).drop("batch_no")
+    def read(self, before: int | None = None, only: Iterable | None = None) -> DataFrame:
+        """The table, or what it was before the given batch. With `only`, just those values of `split_by`."""
+        return self._scan(list(self._folders(before).values()), only).drop("batch_no")
+
+    def read_batches(self, numbers: Container[int], only: Iterable | None = None) -> DataFrame:
+        """The rows that these batches stored."""
+        names = [name for number, name in self._folders().items() if number in numbers]
+        return self._scan(names, only).drop("batch_no")
 
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
-        writer = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")).write.mode("overwrite")
+        rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        writer = rows.write
+        if self.split_by:
+            writer = rows.withColumn("part", F.col(self.split_by)).hint("rebalance", "part").write.partitionBy("part")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.options(**folders.MARK_FINISHED).parquet(f"{self.path}/{kind}-{batch_no:010d}")
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
@@ -46,11 +59,16 @@ class BatchTable:
         names = {int(name.partition("-")[2]): name for name in folders.finished_entries(self.spark, self.path)}
         return {number: names[number] for number in sorted(names) if before is None or number < before}
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str], only: Iterable | None = None) -> DataFrame:
+        if only is not None:
+            wanted, parts = set(names), [f"part={value}" for value in only]
+            holding = ((name, part) for part in parts for name in folders.entries_holding(self.spark, self.path, part))
+            names = [f"{name}/{part}" for name, part in holding if name in wanted]
         schema = StructType(list(self.schema)).add("batch_no", "long")
         if not names:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
 
 class KeyedTable(BatchTable):
@@ -60,13 +78,22 @@ class KeyedTable(BatchTable):
     the rest of the table, and reads start there. Older folders can then be expired by the storage.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        split_by: str | None = None,
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, split_by)
         self.key, self.compact_after = list(key), compact_after
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Iterable | None = None) -> DataFrame:
         names = self._live_folders(before)
-        return self._newest_rows(self._scan(names)) if len(names) > 1 else self._scan(names).drop("batch_no")
+        versions = self._scan(names, only)
+        return self._newest_rows(versions) if len(names) > 1 else versions.drop("batch_no")
 
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
         names = self._live_folders()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,8 +61,9 @@ def render_export(combined: DataFrame) -> DataFrame:
 
 
 def with_export_headers(rendered: DataFrame, trailing: Sequence[str] = ("zone_id",)) -> DataFrame:
-    """The nine columns under their headers, followed by the `trailing` ones."""
-    return rendered.select(*EXPORT_HEADERS, *trailing).toDF(*EXPORT_HEADERS.values(), *trailing)
+    """Those of the nine columns that there are, under their headers, followed by the `trailing` ones."""
+    names = [name for name in EXPORT_HEADERS if name in rendered.columns]
+    return rendered.select(*names, *trailing).toDF(*map(EXPORT_HEADERS.get, names), *trailing)
 
 
 def write_rendered_export(rendered: DataFrame, path: str) -> None:
@@ -73,25 +74,31 @@ def write_rendered_export(rendered: DataFrame, path: str) -> None:
 def write_export(combined: DataFrame, path: str, skip_empty: bool = False) -> None:
     """Write combined rows as an export, with `zone_id` as a tenth column. A rerun replaces it.
 
-    With `skip_empty`, no rows make no export. They still empty an earlier one, whose rows would mislead.
+    With `skip_empty`, no rows make no file. They still replace an earlier export, whose rows would mislead.
     """
-    if skip_empty and not folders.exists(combined.sparkSession, path) and combined.isEmpty():
-        return
-    write_rendered_export(render_export(combined), path)
+    if not (skip_empty and combined.isEmpty()):
+        write_rendered_export(render_export(combined), path)
+    elif folders.exists(combined.sparkSession, path):
+        # A partitioned write of no rows makes no part, where a plain one makes a part with the header.
+        writer = with_export_headers(render_export(combined)).write.partitionBy("zone_id").mode("overwrite")
+        writer.options(partitionOverwriteMode="static", **dict.fromkeys(folders.MARK_FINISHED, False)).csv(path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export as text, by its own header. Empty fields are null; all other text is unchanged."""
+def read_export(spark: SparkSession, path: str, needed: Iterable[str] = EXPORT_HEADERS) -> DataFrame:
+    """The columns that an export has, as text, by its own header. It is refused if it lacks a `needed` one.
+
+    Empty fields are null; all other text is unchanged.
+    """
     options = dict(CSV_READ_OPTIONS)
     if folders.is_file(spark, path):
         # A single file comes from another writer, so its line ends have to be detected.
         del options["lineSep"]
     export = spark.read.options(**options).csv(path)
-    absent = [header for header in EXPORT_HEADERS.values() if header not in export.columns]
-    if absent:
+    found = {name: header for name, header in EXPORT_HEADERS.items() if header in export.columns}
+    if absent := [EXPORT_HEADERS[name] for name in needed if name not in found]:
         raise ValueError(f"The export {path} lacks these columns: {', '.join(absent)}")
     zone = F.col("zone_id") if "zone_id" in export.columns else F.lit(None)
-    return export.select(zone.cast("bigint"), *EXPORT_HEADERS.values()).toDF("zone_id", *EXPORT_HEADERS)
+    return export.select(zone.cast("bigint"), *found.values()).toDF("zone_id", *found)
 
 
 def newest_export(spark: SparkSession, folder: str) -> tuple[str, date]:
@@ -110,7 +117,10 @@ def stored_day_count(text: Column) -> Column:
     return F.when(text != PLACEHOLDER, text).try_cast("double").try_cast("int")
 
 
-def read_export_values(spark: SparkSession, path: str) -> DataFrame:
+def read_export_values(spark: SparkSession, path: str, needed: Iterable[str]) -> DataFrame:
     """An export as its readers use it: missing values are null, and the day counts are the stored numbers."""
-    export = read_export(spark, path).withColumns({name: present(F.col(name)) for name in EXPORT_HEADERS})
-    return export.withColumn(DAYS_LEFT, stored_day_count(F.col(DAYS_LEFT)))
+    export = read_export(spark, path, needed)
+    values = {name: present(F.col(name)) for name in EXPORT_HEADERS if name in export.columns}
+    if DAYS_LEFT in values:
+        values[DAYS_LEFT] = stored_day_count(values[DAYS_LEFT])
+    return export.withColumns(values)

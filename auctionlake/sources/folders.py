@@ -1,11 +1,14 @@
-"""Looking at folders on any file system that the session can reach."""
+"""Folders on any file system that the session can reach."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # A write option that asks for the marker which `finished_entries` looks for, whatever the cluster's default.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_FINISHED = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,7 +34,31 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def entries_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of the sub-folders that hold a file or folder of this name."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{name}")
+    return sorted(held.getPath().getParent().getName() for held in file_system.globStatus(pattern) or ())
+
+
 def finished_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names of the sub-folders that a Spark write has completed."""
-    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+    return entries_holding(spark, folder, _FINISHED)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+class ScratchFolder:
+    """A folder under a new random name, which only this run knows and which it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self.path = spark, f"{parent}/auctionlake-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        # The marker goes first, so that a half-removed folder never passes for a finished one.
+        for path in (f"{self.path}/{_FINISHED}", self.path):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -41,16 +42,21 @@ def write_partitioned_table(rows: DataFrame, path: str, *columns: str) -> DataFr
     return _read_back(rows, path)
 
 
+def replace_partitions(rows: DataFrame, table: str, column: str, values: Iterable[date | int]) -> None:
+    """Make `rows` the content of the partitions with these `values`, even of those in which it has no row."""
+    stored = set(folders.entries(rows.sparkSession, table))
+    redone = {value for value in values if f"{column}={value}" in stored}
+    partition_writer(rows, column).parquet(table)
+    if redone:
+        # That write does not touch a stored partition that has no rows any more.
+        for value in redone - {value for (value,) in rows.select(column).distinct().collect()}:
+            write_table(rows.drop(column).limit(0), f"{table}/{column}={value}")
+
+
 def write_run_dates(rows: DataFrame, table: str, first: date, last: date) -> DataFrame:
     """Replace all run dates from `first` to `last` in one write; `rows` has them in `as_of`."""
-    stored = {f"{table}/{name}" for name in folders.entries(rows.sparkSession, table)}
     run_dates = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    redone = {as_of for as_of in run_dates if run_date_path(table, as_of) in stored}
-    partition_writer(rows, "as_of").parquet(table)
-    if redone:
-        # That write does not touch a stored date that has no rows any more.
-        for as_of in redone - {row.as_of for row in rows.select("as_of").distinct().collect()}:
-            write_run_date(rows.drop("as_of").limit(0), table, as_of)
+    replace_partitions(rows, table, "as_of", run_dates)
     return _read_back(rows, table).where(F.col("as_of").between(day(first), day(last)))
 
 

@@ -24,6 +24,7 @@ from auctionlake.session import materialize
 from auctionlake.sources import folders
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from auctionlake.sources.parquet import partition_writer
+from auctionlake.sources.rewrites import StagedRewrite
 
 
 class SnapshotStore(ABC):
@@ -31,6 +32,7 @@ class SnapshotStore(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._rewrite = StagedRewrite(spark, path, self._write)
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
@@ -45,21 +47,25 @@ class SnapshotStore(ABC):
     def replace(self, snapshots: DataFrame, records: DataFrame) -> None:
         """Make `records` the content of `snapshots`, which lists each one with its `record_count`.
 
-        Only the folders of their feeds and dates are read and rewritten. Other zones in those keep their rows.
+        Only the folders of their feeds and dates are read and rewritten. Other zones in those keep their rows,
+        even if the run stops halfway: the next change to the store first finishes that rewrite.
         """
         empty = snapshots.where(F.col("record_count") == 0).select(*SNAPSHOT, F.lit(0).alias("row_no"))
         rows = records.unionByName(empty, allowMissingColumns=True)
-        if self.exists():
-            replaced = broadcast_if_small(snapshots.select(*SNAPSHOT))
-            neighbours = self._read().where(_in_folders_of(snapshots)).join(replaced, list(SNAPSHOT), "anti")
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        self._write(rows)
+        if not self.exists():
+            self._write(rows)
+            return
+        self._rewrite.finish_earlier()
+        replaced = broadcast_if_small(snapshots.select(*SNAPSHOT))
+        neighbours = self._read().where(_in_folders_of(snapshots)).join(replaced, list(SNAPSHOT), "anti")
+        self._rewrite.apply(rows.unionByName(neighbours, allowMissingColumns=True))
 
     def add_absent(self, records: DataFrame) -> None:
         """Store the snapshots of `records` that the store does not have yet. Those are found by their keys alone."""
         if not self.exists():
             self._write(records)
             return
+        self._rewrite.finish_earlier()
         offered = records.groupBy(*SNAPSHOT).agg(F.count("*").alias("record_count"))
         absent = materialize(offered.join(self.snapshots(), list(SNAPSHOT), "anti"))
         if not absent.isEmpty():

@@ -26,6 +26,7 @@ SCHEMAS = {
     "feed_snapshots": "snapshot_id bigint, zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz",
     **{f"{feed.name}_records": f"{RECORD_SCHEMA}, arrived_at timestamp_ntz, {field_schema([feed])}" for feed in FEEDS},
     "landed_files": "file_id bigint, zone_id bigint, file_name string, arrived_at timestamp_ntz, file_text string",
+    "stored_exports": "export_id bigint, zone_id bigint, file_name string, arrived_at timestamp_ntz, file_text string",
     "list_pages": (
         "zone_id bigint, feed string, snapshot_date date, page_no int, url string, "
         "fetched_at timestamp_ntz, html string"
@@ -54,6 +55,9 @@ class Tables:
             return read_landing_folder(self.spark.read, landing)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        return folders.exists(self.spark, self.path(name))
+
     def dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows whose `snapshot_date` lies between the ends that are given."""
         rows = self.read(name)
@@ -105,7 +109,7 @@ class Tables:
 
     def _landing_folder(self, name: str) -> str | None:
         """Real files under `landing/` stand in for a `landed_files` table that does not exist."""
-        if name != "landed_files" or folders.exists(self.spark, self.path(name)):
+        if name != "landed_files" or self.has(name):
             return None
         landing = f"{self.data_dir}/landing"
         return landing if folders.exists(self.spark, landing) else None

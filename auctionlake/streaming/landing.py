@@ -6,27 +6,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from auctionlake.defaults import LANDED_RUN_DATE
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import OUTBOX, compose_digests
-from auctionlake.operators.execution import keep_matching, skew_safe_join
+from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.feed_files import ZONE_FEED, feed_files, inspect_files, latest_by_date, unified_file_records
 from auctionlake.operators.unify import union_feeds, with_days_left
 from auctionlake.session import materialize, output_folder, side_by_side
+from auctionlake.sources import folders
 from auctionlake.sources.batch_table import BatchTable, KeyedTable
-from auctionlake.sources.parquet import run_date_path
+from auctionlake.sources.parquet import replace_partitions, run_date_path, write_table
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.tables import RECORD_SCHEMA, UNIFIED_SCHEMA, Tables
 from auctionlake.streaming.base import IncrementalJob
 
 _FILE_RECORDS = f"file_id bigint, {RECORD_SCHEMA}, {UNIFIED_SCHEMA}, {DAYS_LEFT} int"
-_SERVING = "zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz, file_id bigint, status string"
-_DIGESTS = (
+_COMBINED = f"{_FILE_RECORDS}, bucket int"
+_SERVING = (
+    "zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz, file_id bigint, status string, "
+    "stored_in bigint, bucket int"
+)
+_OUTBOX = (
     "subscription_id bigint, zone_id bigint, sender string, recipients string, match_count bigint, "
-    "subject string, body string, has_attachment boolean, reason string"
+    "subject string, body string, has_attachment boolean, days_threshold int, bucket int"
 )
+BUCKETS = 16
 
 
 class SnapshotIngest(IncrementalJob):
@@ -52,44 +59,71 @@ class AlertRefresh(IncrementalJob):
     """Keeps the combined rows and the outbox of one run date in step with the files that land.
 
     A file is parsed only if it beats the one that serves its zone's feed so far, by the date in its
-    name and then by arrival. Only the digests of the zones of such files are composed again.
+    name and then by arrival. `alert_refresh/combined` and `alert_refresh/outbox` hold only current rows,
+    in the layout of the batch jobs, with a folder for each of `buckets` sets of zones. A batch reads
+    and rewrites only the buckets in which a file won. Keep `buckets` the same for a run date.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, subscriptions: DataFrame, as_of: date):
-        super().__init__(spark, run_date_path(f"{out_dir}/alert_refresh", as_of))
-        self.subscriptions, self.as_of = subscriptions, as_of
-        self.serving = KeyedTable(spark, f"{self.folder}/serving_files", _SERVING, ZONE_FEED)
-        self.records = BatchTable(spark, f"{self.folder}/combined", _FILE_RECORDS)
-        self.digests = KeyedTable(spark, f"{self.folder}/outbox", _DIGESTS, ["subscription_id"])
+    def __init__(
+        self, spark: SparkSession, out_dir: str, subscriptions: DataFrame, as_of: date, buckets: int = BUCKETS
+    ):
+        super().__init__(spark, run_date_path(f"{out_dir}/alert_refresh/state", as_of))
+        self.subscriptions, self.as_of, self.published = subscriptions, as_of, f"{out_dir}/alert_refresh"
+        self.serving = KeyedTable(spark, f"{self.folder}/serving_files", _SERVING, ZONE_FEED, "bucket")
+        self.records = BatchTable(spark, f"{self.folder}/file_records", _COMBINED, "bucket")
+        self._bucket = F.pmod("zone_id", F.lit(buckets)).cast("int")
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return feed_files(landed)
+        return feed_files(landed).withColumn("bucket", self._bucket)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        contenders = union_feeds([batch.drop("file_text"), self.serving.read(before=batch_no)])
+        slim = materialize(batch.drop("file_text"))
+        contenders = union_feeds([slim, self.serving.read(before=batch_no, only=_distinct(slim, "bucket"))])
         winners = materialize(inspect_files(batch, latest_by_date(contenders, self.as_of)).drop("broken_text"))
-        records = with_days_left(unified_file_records(winners), day(self.as_of))
-        side_by_side(
-            self.spark, lambda: self.records.commit(records, batch_no), lambda: self.serving.commit(winners, batch_no)
-        )
-
-        zones = winners.select("zone_id").distinct()
-        sound = self.serving.read().join(zones, "zone_id", "semi").where(F.col("status") == "ok")
-        digests = compose_digests(
-            skew_safe_join(self.subscriptions, zones, ["zone_id"], "semi"),
-            keep_matching(self.records.read(), sound.select("file_id")),
-            sound.select("zone_id").distinct(),
-            self.as_of,
-        )
-        self.digests.commit(digests, batch_no)
+        if buckets := _distinct(winners, "bucket"):
+            records = with_days_left(unified_file_records(winners), day(self.as_of)).withColumn("bucket", self._bucket)
+            side_by_side(
+                self.spark,
+                lambda: self.records.commit(records, batch_no),
+                lambda: self.serving.commit(winners.withColumn("stored_in", F.lit(batch_no)), batch_no),
+            )
+            self._publish(buckets)
 
     def combined(self) -> DataFrame:
         """The combined rows as they stand."""
-        return keep_matching(self.records.read(), self.serving.read().select("file_id"))
+        return self._read_published("combined", _COMBINED).drop("bucket")
 
     def read(self) -> DataFrame:
         """The outbox. A digest is withdrawn when the last sound file of its zone gives way to a broken one."""
-        return self.digests.read().where(F.col("reason").isNull()).select(*OUTBOX)
+        return self._read_published("outbox", _OUTBOX).select(*OUTBOX)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Both tables can be read from the start, before any file has landed."""
+        for name, schema in (("combined", _COMBINED), ("outbox", _OUTBOX)):
+            if not folders.exists(self.spark, self._path(name)):
+                nothing = self.spark.createDataFrame([], schema).limit(0)
+                write_table(nothing.drop("bucket"), f"{self._path(name)}/bucket=0")
+        return super().start(*streams, every=every)
+
+    def _publish(self, buckets: set[int]) -> None:
+        """Both tables follow from the state alone, so the replay of a stopped batch mends a half-written one."""
+        sound = materialize(self.serving.read(only=buckets).where(F.col("status") == "ok"))
+        stored = self.records.read_batches(_distinct(sound, "stored_in"), only=buckets)
+        combined = keep_matching(stored, sound.select("file_id"))
+        subscriptions = self.subscriptions.where(self._bucket.isin(buckets))
+        digests = compose_digests(subscriptions, combined, sound.select("zone_id").distinct(), self.as_of)
+        outbox = digests.where(F.col("reason").isNull()).drop("reason").withColumn("bucket", self._bucket)
+        side_by_side(
+            self.spark,
+            lambda: replace_partitions(combined, self._path("combined"), "bucket", buckets),
+            lambda: replace_partitions(materialize(outbox), self._path("outbox"), "bucket", buckets),
+        )
+
+    def _path(self, table: str) -> str:
+        return run_date_path(f"{self.published}/{table}", self.as_of)
+
+    def _read_published(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
 
 def stream_ingest_snapshots(
@@ -105,10 +139,15 @@ def stream_refresh_alerts(
     data_dir: str,
     *,
     as_of: date = LANDED_RUN_DATE,
+    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the combined rows and the outbox as files land. A late, old file never displaces a newer one."""
     tables = Tables(spark, data_dir)
-    job = AlertRefresh(spark, output_folder(spark, out_dir), tables.read("subscriptions"), as_of)
+    job = AlertRefresh(spark, output_folder(spark, out_dir), tables.read("subscriptions"), as_of, buckets)
     return job.catch_up(tables.stream("landed_files", files_per_batch))
+
+
+def _distinct(rows: DataFrame, column: str) -> set[int]:
+    return {value for (value,) in rows.select(column).distinct().collect()}

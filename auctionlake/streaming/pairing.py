@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import WEB3
-from auctionlake.functions.dates import day, hour_number
+from auctionlake.functions.dates import hour_number
+from auctionlake.operators.execution import tiled_join
 from auctionlake.operators.pages import ADDRESS, page_links, parse_detail_pages, parse_list_pages
 from auctionlake.operators.unify import union_feeds
 from auctionlake.session import materialize, output_folder, side_by_side
@@ -14,6 +15,7 @@ from auctionlake.sources.batch_table import BatchTable
 from auctionlake.sources.tables import Tables
 from auctionlake.streaming.base import IncrementalJob
 
+_ADDRESS = "zone_id bigint, snapshot_date date, url string"
 _LINK = "zone_id bigint, snapshot_date date, page_no int, link_no int, url string"
 _DETAIL = "detail_fetched_at timestamp_ntz, auction_id string, submission_end_date string"
 
@@ -22,16 +24,14 @@ class LinkPairing(IncrementalJob):
     """Pairs each link with the fetches of its address in the hour after its list page was fetched.
 
     Either side may turn up arbitrarily late, so Spark's own stream-stream join could never drop any
-    state. The links and details seen so far are kept in tables instead, and a batch reads them only
-    for its own snapshot dates.
+    state. The links and details seen so far are kept in tables instead, with a folder per snapshot
+    date, and a batch opens only those of its own dates.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, f"{out_dir}/link_pairing")
-        self.links = BatchTable(spark, f"{self.folder}/links", f"{_LINK}, fetched_at timestamp_ntz")
-        self.details = BatchTable(
-            spark, f"{self.folder}/details", f"zone_id bigint, snapshot_date date, url string, {_DETAIL}"
-        )
+        self.links = BatchTable(spark, f"{self.folder}/links", f"{_LINK}, fetched_at timestamp_ntz", "snapshot_date")
+        self.details = BatchTable(spark, f"{self.folder}/details", f"{_ADDRESS}, {_DETAIL}", "snapshot_date")
         self.pairs = BatchTable(spark, f"{self.folder}/pairs", f"{_LINK}, {_DETAIL}")
 
     def transform(self, list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -42,18 +42,19 @@ class LinkPairing(IncrementalJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         captured = materialize(batch.distinct())
-        first, last = captured.select(F.min("snapshot_date"), F.max("snapshot_date")).first()
-        if first is None:
+        dates = [row.snapshot_date for row in captured.select("snapshot_date").distinct().collect()]
+        if not dates:
             return
 
         def old_and_new(table: BatchTable, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-            old = table.read(before=batch_no).where(F.col("snapshot_date").between(day(first), day(last)))
-            return old, arrived.select(*old.columns).subtract(old)
+            old = table.read(before=batch_no, only=dates)
+            return old, materialize(arrived.select(*old.columns).subtract(old))
 
         is_link = F.col("link_no").isNotNull()
         old_links, new_links = old_and_new(self.links, captured.where(is_link))
         old_details, new_details = old_and_new(self.details, captured.where(~is_link))
-        pairs = _pair(new_links, new_details.union(old_details)).unionByName(_pair(old_links, new_details))
+        # New links meet all details, and old links only the new ones.
+        pairs = _pair(_by_turn(new_links, old_links), _by_turn(new_details.union(old_details), new_details))
         side_by_side(
             self.spark,
             lambda: self.links.commit(new_links, batch_no),
@@ -76,9 +77,13 @@ def stream_link_detail_join(
     return job.catch_up(tables.stream("list_pages", files_per_batch), tables.stream("detail_pages", files_per_batch))
 
 
+def _by_turn(*parts: DataFrame) -> DataFrame:
+    return union_feeds(part.withColumn("turn", F.lit(turn)) for turn, part in enumerate(parts))
+
+
 def _pair(links: DataFrame, details: DataFrame) -> DataFrame:
     """The clock hour is part of the key, so a much-fetched address is compared only within two hours."""
     listed_at, fetched_at = F.col("fetched_at"), F.col("detail_fetched_at")
     waiting = links.withColumn("hour", F.explode(F.array(hour_number(listed_at), hour_number(listed_at) + 1)))
-    near = waiting.join(details.withColumn("hour", hour_number(fetched_at)), [*ADDRESS, "hour"])
+    near = tiled_join(waiting, details.withColumn("hour", hour_number(fetched_at)), [*ADDRESS, "hour", "turn"])
     return near.where(fetched_at.between(listed_at, listed_at + F.expr("INTERVAL 60 MINUTES")))

@@ -9,15 +9,7 @@ from auctionlake.plans.browse import browse_newest_export
 from auctionlake.sources.attachments import read_attachment
 from auctionlake.sources.csv_export import EXPORT_HEADERS
 from tests.brute_force import grouped
-from tests.support import ask, assert_same_rows, csv_parts, june, rows_of, run_sql, settings
-
-
-def in_position_order(rows):
-    """The rows by position, after checking that positions count from 1 and the days never fall."""
-    ordered = sorted(rows, key=lambda row: row["position"])
-    assert [row["position"] for row in ordered] == list(range(1, len(rows) + 1))
-    assert [row[DAYS_LEFT] for row in ordered] == sorted(row[DAYS_LEFT] for row in rows)
-    return ordered
+from tests.support import ask, assert_same_rows, csv_parts, in_position_order, june, rows_of, run_sql, settings
 
 
 def test_upcoming_auctions_are_numbered_and_written_in_order(spark, data_dir, out_dir):
@@ -31,10 +23,10 @@ def test_upcoming_auctions_are_numbered_and_written_in_order(spark, data_dir, ou
     assert Path(out_dir).exists() == bool(ordered)
 
 
-def test_a_run_without_matches_leaves_no_rows_of_an_earlier_run(spark, messy_dir, out_dir):
+def test_a_run_without_matches_leaves_no_file_even_after_an_earlier_export(spark, messy_dir, out_dir):
     for threshold in (7, -1):
         alerts.upcoming_auctions(spark, messy_dir, threshold=threshold, out_dir=out_dir)
-    assert [line for _, *lines in csv_parts(out_dir) for line in lines] == []
+    assert [path for path in Path(out_dir).rglob("*") if path.is_file()] == []
 
 
 def test_attachments(spark, data_dir, out_dir):
@@ -97,6 +89,15 @@ def test_the_newest_export_is_filtered_into_one_of_its_own_date(spark, tmp_path,
     assert sorted(line[8] for _, *lines in written for line in lines) == kept
 
 
+def test_an_export_without_day_counts_is_browsed_by_source_alone(spark, tmp_path):
+    lines = ["Auction ID,Source,last_date_of_submission", "expired,IBBI,01-01-2020", "undated,IBBI,-", "other,Albion,-"]
+    (tmp_path / "combined_auctions_20250616.csv").write_text("\n".join(lines))
+    rows = browse_newest_export(spark, str(tmp_path), source="IBBI", day_range=(0, 7))
+    assert [row.auction_id for row in rows.collect()] == ["expired", "undated"]
+    ((header, *written),) = csv_parts(tmp_path / "combined_auctions_filtered_20250616")
+    assert (header, len(written)) == (["Auction ID", "last_date_of_submission", "Source", "zone_id"], 2)
+
+
 def test_alerts_fail_clearly_without_a_usable_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no combined export"):
         alerts.alerts_from_newest_export(spark, str(tmp_path))

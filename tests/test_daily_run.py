@@ -4,10 +4,22 @@ import pytest
 
 from auctionlake.feeds import ALBION, BANK_E, WEB3
 from auctionlake.plans import daily
+from auctionlake.sources.attachments import read_attachment
 from auctionlake.sources.csv_export import read_export
 from auctionlake.sources.snapshot_store import CsvSnapshots
 from tests import brute_force
-from tests.support import assert_same_rows, captured, card_file, june, read_rows, rows_of, subscription, write_tables
+from tests.support import (
+    assert_same_rows,
+    captured,
+    card_file,
+    csv_parts,
+    in_position_order,
+    june,
+    read_rows,
+    rows_of,
+    subscription,
+    write_tables,
+)
 
 
 def expected_outbox(data_dir):
@@ -29,6 +41,39 @@ def test_outbox(spark, data_dir):
     assert_same_rows(daily.daily_run(spark, data_dir), expected_outbox(data_dir))
 
 
+def test_every_message_gets_as_many_attachment_rows_as_it_counts(spark, messy_dir, empty_dir, out_dir):
+    rows = rows_of(daily.daily_run_attachments(spark, messy_dir, out_dir=out_dir))
+    counted = {digest["subscription_id"]: digest for digest in expected_outbox(messy_dir) if digest["has_attachment"]}
+    attachments = {
+        own[0]["subscription_id"]: in_position_order(own) for own in brute_force.grouped(rows, "subscription_id")
+    }
+    assert {number: len(own) for number, own in attachments.items()} == {
+        n: d["match_count"] for n, d in counted.items()
+    }
+    assert all(row["zone_id"] == counted[row["subscription_id"]]["zone_id"] for row in rows)
+
+    longest = max(attachments.values(), key=len)
+    written = read_attachment(spark, out_dir, june(24), longest[0]["subscription_id"]).collect()
+    assert [(line[3], line[7]) for line in written] == [
+        (row["last_date_of_submission"], row["source"]) for row in longest
+    ]
+    assert daily.daily_run_attachments(spark, empty_dir, out_dir=out_dir).isEmpty()
+    assert csv_parts(f"{out_dir}/attachments") == []
+
+
+def test_each_file_is_parsed_once(spark, messy_dir, monkeypatch):
+    parsed, inspect = [], daily.inspect_files
+
+    def recording(*arguments):
+        inspected = inspect(*arguments)
+        parsed.extend(row.file_id for row in inspected.select("file_id").collect())
+        return inspected
+
+    monkeypatch.setattr(daily, "inspect_files", recording)
+    daily.daily_run(spark, messy_dir)
+    assert sorted(parsed) == sorted(file["file_id"] for file in brute_force.feed_files(messy_dir))
+
+
 def test_a_stopped_run_is_finished_by_running_it_again(spark, messy_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -216,6 +217,25 @@ def test_a_later_merge_adds_new_snapshots_and_keeps_those_of_other_zones(spark,
     assert sorted(row["zone_id"] for row in rows_of(store)) == [1, 2]
 
 
+def test_a_stop_in_mid_swap_loses_no_zone(spark, tmp_path, out_dir, monkeypatch):
+    def load(zone_id):
+        delivery = landed(zone_id, "ibbi_auctions_20250620.xls", f"{IBBI_HEADER}U{zone_id}", zone_id)
+        files.load_ibbi_exports(spark, write_tables(tmp_path / str(zone_id), landed_files=[delivery]), out_dir=out_dir)
+
+    def stop_in_mid_swap(store, rows):
+        shutil.rmtree(f"{store.path}/feed=ibbi/snapshot_date=2025-06-20")
+        raise InterruptedError
+
+    load(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetSnapshots, "_write", stop_in_mid_swap)
+        load(2)
+    for zone_id in (3, 4):
+        load(zone_id)
+    stored = ParquetSnapshots(spark, f"{out_dir}/ibbi_snapshots", [IBBI]).records()
+    assert sorted(row["cin_no"] for row in rows_of(stored)) == ["U1", "U2", "U3", "U4"]
+
+
 def test_replacing_a_day_opens_no_file_of_another_day(spark, tmp_path, out_dir):
     def load(day):
         delivery = landed(day, f"ibbi_auctions_202506{day}.xls", f"{IBBI_HEADER}U{day}")

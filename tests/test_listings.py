@@ -8,9 +8,9 @@ import pytest
 from auctionlake import statements
 from auctionlake.feeds import LISTING_FEEDS
 from auctionlake.plans import history, linking, market, quality
-from auctionlake.plans.master import ListingMaster
+from auctionlake.plans.master import ListingMaster, merge_listing_master
 from auctionlake.sources.tables import Tables
-from tests.support import ask, assert_same_rows, catalogued, june, run_sql, snapshot, write_tables
+from tests.support import ask, assert_same_rows, catalogued, june, read_rows, run_sql, snapshot, write_tables
 
 
 def lot(auction_id, price="100", cites=None, day=10):
@@ -36,6 +36,56 @@ def test_any_split_order_and_replay_of_batches_gives_the_same_master(spark, mess
     assert master.set_aside.read().count() == len(without_id) > 0
 
 
+def test_later_runs_merge_only_what_is_new_also_after_a_stop(spark, messy_dir, tmp_path, out_dir, monkeypatch):
+    def add_third(part):
+        names = [f"{feed.name}_records" for feed in LISTING_FEEDS]
+        return write_tables(tmp_path / "in", **{name: read_rows(messy_dir, name)[part::3] for name in names})
+
+    def stop(*_):
+        raise InterruptedError
+
+    merge_listing_master(spark, add_third(0), out_dir=out_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ListingMaster, "merge", stop)
+        merge_listing_master(spark, add_third(1), out_dir=out_dir)
+
+    data_dir, batches = add_third(2), []
+    for _ in range(2):
+        master = merge_listing_master(spark, data_dir, out_dir=out_dir)
+        assert_same_rows(master, run_sql(messy_dir, statements.statement("merge_listing_master")))
+        batches.append(ListingMaster(spark, out_dir).listings.last_batch())
+    assert batches == [4, 4]
+
+
+def test_a_long_chain_a_hub_and_a_cycle_of_lots(spark, tmp_path):
+    chain = [lot(str(number), cites=str(number - 1)) for number in range(100, 170)]
+    hub = [lot("200"), *(lot(str(number), cites="200") for number in range(201, 400))]
+    cycle = [lot(str(500 + number), cites=str(500 + (number + 1) % 9)) for number in range(9)]
+    data_dir = write_tables(tmp_path, bank_e_records=snapshot(1, *chain, *hub, *cycle))
+
+    traced = linking.reauction_chains(spark, data_dir).orderBy("auction_id").select("root_id", "round_no").collect()
+    assert traced == [
+        *(("100", number) for number in range(1, 71)), ("200", 1), *[("200", 2)] * 199, *[(None, None)] * 9
+    ]
+    groups = linking.same_property_groups(spark, data_dir).groupBy("group_auction_id", "group_size").count()
+    assert sorted(groups.collect()) == [("100", 70, 70), ("200", 200, 200), ("500", 9, 9)]
+
+
+def test_a_long_chain_a_hub_and_a_cycle_of_spellings(spark, tmp_path):
+    chain = ["chain bank" + "x" * length for length in range(40)]
+    hub = ["hub of vel"] * 2 + [
+        f"{'hub of vel'[:place]}{digit}{'hub of vel'[place:]}" for place in range(10) for digit in "12"
+    ]
+    cycle = [f"round bank {ending}" for ending in ("aaa", "aab", "abb", "bbb", "bba", "baa")]
+    records = snapshot(1, *({"organisation": name} for name in chain + hub + cycle))
+    names = linking.organisation_name_groups(spark, write_tables(tmp_path, bank_e_records=records))
+    assert sorted(names.groupBy("standard_name", "group_size").count().collect()) == [
+        ("chain bank", 40, 40),
+        ("hub of vel", 21, 21),
+        ("round bank aaa", 6, 6),
+    ]
+
+
 def test_chains_end_at_a_root_or_nowhere(spark, tmp_path):
     lots = [
         *(lot("1", "200", cites="404"), lot("2", "150", cites="1"), lot("3", "50", cites="2"), lot("4", cites="01")),

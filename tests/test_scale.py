@@ -9,7 +9,8 @@ from auctionlake.catalog import jobs
 from auctionlake.feeds import BANK_E
 from auctionlake.operators.alerting import filter_upcoming
 from auctionlake.operators.browsing import filter_by_source
-from auctionlake.operators.execution import broadcast_if_small, skew_safe_join, spread
+from auctionlake.operators.execution import broadcast_if_small, skew_safe_join, spread, tiled_join
+from auctionlake.operators.paging import limited_lot_pages, visited_lot_pages
 from auctionlake.sources.tables import Tables
 from tests.support import assert_same_rows, june, rows_of, settings
 
@@ -48,6 +49,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
         assert max(row["rows"] for row in rows_of(per_task)) <= 5000
 
 
+def test_a_small_key_with_a_huge_product_is_paired_in_many_tasks(spark):
+    key = F.when(F.col("id") < 600, 0).when(F.col("id") < 640, F.col("id")).alias("key")
+    left, right = (spark.range(size).select(key, F.col("id").alias(name)) for name, size in (("a", 650), ("b", 620)))
+    pairs = tiled_join(left, right, ["key"], size=100)
+    assert pairs.exceptAll(left.join(right, "key")).isEmpty()
+    per_task = [row["count"] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600 * 600 + 20 > 3 * max(per_task)
+
+
 def test_a_skew_safe_join_still_broadcasts_a_small_side(spark, plan):
     assert "hashpartitioning" not in plan(skew_safe_join(spark.range(10**9), spark.range(5), ["id"]))
 
@@ -84,6 +94,17 @@ def test_choosing_among_files_reads_none_of_their_text(spark, sample_dir, plan):
     assert "file_text" not in plan(jobs()["latest_file_choice"](spark, sample_dir), "formatted")
 
 
+def test_the_text_of_chosen_files_is_scanned_only_on_their_days_of_arrival(spark, sample_dir, plan):
+    text = plan(jobs()["feed_status"](spark, sample_dir), "formatted")
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*file_text", text)
+    assert "GreaterThanOrEqual(arrived_at" in pushed and "LessThanOrEqual(arrived_at" in pushed
+
+
+def test_the_grids_of_bank_pages_are_shuffled_once(spark, sample_dir, plan):
+    pages = visited_lot_pages(limited_lot_pages(Tables(spark, sample_dir).read("list_pages")))
+    assert plan(pages).count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", ["scan_csv_feed", "feed_status"])
 def test_a_file_is_split_once_and_in_the_jvm(spark, sample_dir, plan, name):
     text = plan(jobs()[name](spark, sample_dir), "formatted")
