@@ -158,8 +158,8 @@ def _cover(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
 
 
 def _spanning_links(rows: pa.Table, radius: int) -> pa.Table:
-    """Compare the members of each bucket, and link each to one member of the set that it is connected to."""
-    rows = rows.sort_by("bucket")
+    """Compare the members of each bucket, and link each to the least member that it is connected to."""
+    rows = rows.sort_by([("bucket", "ascending"), ("fingerprint", "ascending")])
     sizes = np.diff(run_offsets(rows["bucket"].to_numpy()))
     values, sizes = rows["fingerprint"].to_numpy()[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     bucket_ends, bits = np.repeat(np.cumsum(sizes), sizes), values.view(np.uint64)
