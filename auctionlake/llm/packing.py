@@ -29,7 +29,7 @@ from auctionlake.llm.arrays import (
     text_slices,
 )
 from auctionlake.llm.columns import text_of
-from auctionlake.llm.tokens import Encoder, read_vocabulary
+from auctionlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 from auctionlake.session import materialize_pass
 
@@ -176,7 +176,7 @@ def _block(queue_tokens: int) -> Column:
     return F.shiftright("turn", 64 - max(10, (queue_tokens // _TOKENS_PER_BLOCK).bit_length()))
 
 
-def _encoded(docs: DataFrame, vocabulary: str, end_id: int, seed: int) -> DataFrame:
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

@@ -5,47 +5,68 @@ from __future__ import annotations
 import json
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+import tiktoken
 
-from auctionlake.llm.arrays import byte_strings, flat_bytes, offsets_of, text_slices
+from auctionlake.llm.arrays import byte_strings, flat_bytes, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_WORDS_PER_CALL = 1000
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its files spell these bytes as their own characters, and the others, in order, as those from U+0100 on.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Ends each word while many are encoded at once. No word holds it, because a text is cut before its space.
+_WORD_END = "! ?"
+_WORDS_PER_CALL = 20_000
 
-def read_vocabulary(path: str | None = None) -> str:
-    """The text of a `tokenizers` file; by default the byte-level one in the folder that `TOKENIZER_DIR` names."""
-    text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    settings = json.loads(text)
-    splitter = settings["pre_tokenizer"] or {}
+
+class Vocabulary(NamedTuple):
+    """The ids of the byte strings that merges make, and of the `added` tokens, which are matched whole."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a `tokenizers` file; by default the byte-level one in the folder that `TOKENIZER_DIR` names."""
+    settings = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if settings["normalizer"] or not splits_words or splitter["add_prefix_space"]:
         raise ValueError("The tokenizer must be byte-level, split words, and neither normalise nor prefix a text.")
-    return text
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError("The tokenizer's ids must follow the order of its merges.")
+
+    others = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    to_bytes = {0x100 + place: byte for place, byte in enumerate(others)}
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    ordinary = ((token, number) for token, number in model["vocab"].items() if token not in added)
+    return Vocabulary({token.translate(to_bytes).encode("latin-1"): number for token, number in ordinary}, added)
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, but asks it only once for each distinct word of a batch.
+    """Gives the ids that `tokenizers` gives, but runs the merges only once for each distinct word of a batch.
 
     A byte-level tokenizer never joins white space to the character before it, unless that is white
     space too. A text can therefore be cut at those places and encoded word by word.
     """
 
-    def __init__(self, vocabulary: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        ids = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
-        self._token_bytes[list(ids.values())] = [len(token) for token in ids]
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(added.content.encode())
-        self.dtype = np.dtype("<u2" if max(len(self._token_bytes) - 1, end_id) < 1 << 16 else "<u4")
-        self._end_id = end_id
+    def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
+        greatest = max(*vocabulary.ranks.values(), *vocabulary.added.values(), end_id)
+        self.dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
+        self._end_id, self._word_end_id = end_id, greatest + 1
+        self._merges = tiktoken.Encoding(
+            "words",
+            pat_str=_SPLIT,
+            mergeable_ranks=vocabulary.ranks,
+            special_tokens={**vocabulary.added, _WORD_END: self._word_end_id},
+        )
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """Each text's ids and then the end id, as bytes of `dtype`, in the slices of `text_slices`."""
@@ -63,12 +84,11 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         parts = []
         for begin in range(0, len(words), _WORDS_PER_CALL):
-            some = words[begin : begin + _WORDS_PER_CALL]
-            strings = some.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self.dtype)
-            offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(some)[1])
-            parts.append(byte_strings(ids.view(np.uint8), offsets * self.dtype.itemsize))
+            ended, _ = flat_bytes(words[begin : begin + _WORDS_PER_CALL], _WORD_END.encode())
+            ids = self._merges.encode_to_numpy(ended.tobytes().decode(), allowed_special="all")
+            ends = np.flatnonzero(ids == self._word_end_id)
+            offsets = np.append(0, ends - np.arange(len(ends))) * self.dtype.itemsize
+            parts.append(byte_strings(np.delete(ids, ends).astype(self.dtype).view(np.uint8), offsets))
         return pa.concat_arrays(parts)
 
 

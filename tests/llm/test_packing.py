@@ -1,5 +1,6 @@
 """Packing as an exact round trip, and the mixture of every sequence."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -11,13 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from auctionlake.llm.packing import Rounds, assemble_sequences, pack_by_mixture
-from auctionlake.llm.tokens import Encoder, read_vocabulary
+from auctionlake.llm.tokens import DEFAULT_VOCABULARY, Encoder, read_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_str(read_vocabulary())
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
 
 
 @pytest.fixture(scope="module")
