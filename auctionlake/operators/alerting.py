@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.text import split_trimmed
-from auctionlake.operators.execution import PAIRS_PER_TASK, TILE_SIZE, skew_safe_join, with_computed
+from auctionlake.operators.execution import TILE_SIZE, pairing_tasks, skew_safe_join, with_computed
 from auctionlake.operators.ordering import BlockOrder, with_position
 from auctionlake.session import materialize
 
@@ -136,7 +136,7 @@ def assign_tiles(matched: DataFrame, size: int = TILE_SIZE) -> Tiles:
     """
     wanting = materialize(matched.where(F.col("match_count") > 0).select("subscription_id", "zone_id", "match_count"))
     pair_count = wanting.select(F.zeroifnull(F.sum("match_count"))).first()[0]
-    parts = max(pair_count // PAIRS_PER_TASK, matched.sparkSession.sparkContext.defaultParallelism)
+    parts = pairing_tasks(matched.sparkSession, pair_count)
 
     lanes = wanting.groupBy("zone_id").agg(F.ceil(F.count("*") / size).alias("lanes"))
     subscribers = skew_safe_join(wanting, lanes, ["zone_id"]).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.session import materialize
@@ -13,7 +13,7 @@ from auctionlake.session import materialize
 MAX_BROADCAST_KEYS = 2_000_000
 # Where pairs are the result, rows are paired in tiles of about this many of each side, and a task makes this many.
 TILE_SIZE = 256
-PAIRS_PER_TASK = 1_000_000
+_PAIRS_PER_TASK = 1_000_000
 
 
 def broadcast_counted(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -48,6 +48,11 @@ def skew_safe_join(
     return with_computed(joined.drop(*renamed.values()), key[0], F.col(key[0]))
 
 
+def pairing_tasks(spark: SparkSession, pairs: int) -> int:
+    """The tasks for so many pairs. Given fewer than its shuffle partitions, Spark deals a join anew by input size."""
+    return max(pairs // _PAIRS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: int = TILE_SIZE) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Both are read twice.
 
@@ -57,8 +62,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: int
     left_sizes = left.groupBy(*key).agg(F.count("*").alias("_left"))
     sizes = materialize(left_sizes.join(right.groupBy(*key).agg(F.count("*").alias("_right")), list(key)))
     pairs = sizes.select(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0
-    tasks = max(int(pairs) // PAIRS_PER_TASK, left.sparkSession.sparkContext.defaultParallelism)
-    tile = [*key, "_left", "_right"]
+    tasks, tile = pairing_tasks(left.sparkSession, int(pairs)), [*key, "_left", "_right"]
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = skew_safe_join(side, sizes, key)
