@@ -6,7 +6,7 @@ were stored twice are merged after that, so the shuffle carries what was extract
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -27,6 +27,8 @@ CRAWLED_FEEDS = (ALBION, BANK_E, WEB3)
 PAGE = (*SNAPSHOT, "page_no")
 # An address within the `web3` crawl of a zone and day.
 ADDRESS = ("zone_id", "snapshot_date", "url")
+# A step that drops the pages which need not be parsed.
+Choice = Callable[[DataFrame], DataFrame]
 
 _READERS = {ALBION.name: markup.read_card_page, BANK_E.name: markup.read_lot_page, WEB3.name: markup.read_link_page}
 _LIST_PAGE = pa.struct(
@@ -40,7 +42,9 @@ _LIST_PAGE = pa.struct(
 _DETAIL_PAGE = pa.struct(dict.fromkeys(WEB3.columns, pa.string()))
 
 
-def parse_list_pages(list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS) -> DataFrame:
+def parse_list_pages(
+    list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS, choose: Choice | None = None
+) -> DataFrame:
     """Replace `html` by `has_next` and, according to the feed, `grid`, `cards` or `hrefs`.
 
     `fingerprint` is a digest of the grid alone, taken from JSON to keep the boundaries of rows and cells.
@@ -52,7 +56,7 @@ def parse_list_pages(list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEED
         return pa.array(list(map(read_once, names.to_pylist(), pages.to_pylist())), page_type)
 
     content = F.arrow_udf(read, from_arrow_type(page_type))("feed", "html")
-    pages = spread(list_pages).where(is_feed(*feeds))
+    pages = _chosen(list_pages, choose).where(is_feed(*feeds))
     parsed = pages.withColumn("content", content).select(*PAGE, "url", "fetched_at", "content.*")
     return parsed.withColumn("fingerprint", F.md5(F.to_json("grid")))
 
@@ -62,7 +66,7 @@ def distinct_pages(list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS)
     return parse_list_pages(list_pages, feeds).dropDuplicates(list(PAGE))
 
 
-def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
+def parse_detail_pages(detail_pages: DataFrame, choose: Choice | None = None) -> DataFrame:
     """Replace `html` by the eight labelled values, and by `fetch_failed` if there was no HTML at all."""
     read_page, page_type = markup.read_detail_page, _DETAIL_PAGE
 
@@ -70,7 +74,7 @@ def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
         return pa.array(list(map(cache(read_page), pages.to_pylist())), page_type)
 
     content = F.arrow_udf(read, from_arrow_type(page_type))("html")
-    parsed = spread(detail_pages).withColumns({"content": content, "fetch_failed": F.col("html").isNull()})
+    parsed = _chosen(detail_pages, choose).withColumns({"content": content, "fetch_failed": F.col("html").isNull()})
     return parsed.select(*ADDRESS, "fetched_at", "fetch_failed", "content.*")
 
 
@@ -79,12 +83,21 @@ def latest_details(detail_pages: DataFrame) -> DataFrame:
 
     Earlier fetches are found by their keys alone and are never parsed. A digest keeps those keys short.
     """
-    keyed = detail_pages.withColumn("digest", F.unhex(F.sha2("url", 256)))
-    address = ["zone_id", "snapshot_date", "digest"]
-    fetches = keyed.groupBy(*address).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-    refetched = broadcast_if_small(fetches.where(F.col("first") < F.col("last")).drop("first"))
-    latest = keyed.join(refetched, address, "left").where(F.col("fetched_at") == F.coalesce("last", "fetched_at"))
-    return parse_detail_pages(latest).select(*ADDRESS, *WEB3.columns).distinct()
+    digest, address = F.unhex(F.sha2("url", 256)), ["zone_id", "snapshot_date", "digest"]
+    fetches = detail_pages.withColumn("digest", digest).groupBy(*address)
+    times = fetches.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    refetched = broadcast_if_small(times.where(F.col("first") < F.col("last")).drop("first"))
+
+    def latest(pages: DataFrame) -> DataFrame:
+        timed = pages.withColumn("digest", digest).join(refetched, address, "left")
+        return timed.where(F.col("fetched_at") == F.coalesce("last", "fetched_at"))
+
+    return parse_detail_pages(detail_pages, latest).select(*ADDRESS, *WEB3.columns).distinct()
+
+
+def _chosen(pages: DataFrame, choose: Choice | None) -> DataFrame:
+    # `spread` must see the bare scan: counting the partitions of a join would run its shuffles.
+    return choose(spread(pages)) if choose else spread(pages)
 
 
 def explode_numbered(pages: DataFrame, array: str, number: str, item: str) -> DataFrame:

@@ -45,7 +45,7 @@ def within_page_limit(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) ->
 
 def limited_lot_pages(list_pages: DataFrame, max_pages: int = MAX_LOT_PAGES) -> DataFrame:
     """Each `bank_e` page within the limit once, parsed. One shuffle by crawl serves this and the crawl's windows."""
-    parsed = parse_list_pages(within_page_limit(list_pages, max_pages), [BANK_E])
+    parsed = parse_list_pages(list_pages, [BANK_E], lambda pages: within_page_limit(pages, max_pages))
     return parsed.repartition(*SNAPSHOT).dropDuplicates(list(PAGE))
 
 
