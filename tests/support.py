@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -92,9 +93,9 @@ def subscription(number: int, zone_id: int = 1, **values) -> dict:
     return {"subscription_id": number, "zone_id": zone_id, "sender": "a@x.test", "recipients": "b@x.test", **values}
 
 
-def run_sql(data_dir: str, sql: str) -> list[dict]:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             table = Path(data_dir) / f"{name}.parquet"
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
