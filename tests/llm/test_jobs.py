@@ -6,12 +6,11 @@ import zlib
 from pathlib import Path
 from statistics import fmean
 
-import duckdb
 import pytest
 
 from auctionlake.llm import jobs
 from auctionlake.llm.statements import statement
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 
 
 def by_id(sample_dir, table, column):
@@ -20,13 +19,10 @@ def by_id(sample_dir, table, column):
 
 @pytest.mark.parametrize("job", [jobs.repeated_bytes, jobs.repeated_passages], ids=lambda job: job.__name__)
 def test_job_equals_its_statement(spark, sample_dir, job):
-    smallest = Path(sample_dir).with_name("sf0.001")
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(smallest / "documents.parquet")).create_view("documents")
-        result = connection.sql(statement(job.__name__))
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+    smallest = str(Path(sample_dir).with_name("sf0.001"))
+    expected = run_sql(smallest, statement(job.__name__), ["documents"])
     assert any(row["n_removed"] for row in expected)
-    assert_same_rows(job(spark, str(smallest)), expected)
+    assert_same_rows(job(spark, smallest), expected)
 
 
 def test_toxicity_of_held_out_documents(spark, sample_dir):
