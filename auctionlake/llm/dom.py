@@ -14,9 +14,9 @@ Shape = tuple[str, tuple["Shape", ...]]
 _CONTAINERS = set("div section article main table td ul ol dl center details fieldset".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PROSE = {*_HEADINGS, *"p li dt dd tr th pre blockquote figure figcaption caption address summary hgroup".split()}
-_FURNITURE = set(
-    "nav header footer aside menu dialog select button label noscript template svg object video audio".split()
-)
+_REGIONS = set("nav header footer aside menu dialog".split())
+_FURNITURE = _REGIONS | set("select button label noscript template svg object video audio".split())
+_BLOCKS = _CONTAINERS | _PROSE | _REGIONS | {"form"}
 _BREAKS = {"br", "hr"}
 _VOID = set("area base col embed img input link meta param source track wbr html head body".split())
 # The open elements that a start tag ends, and the ones beyond which it does not look for them.
@@ -49,7 +49,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A reference of thousands of digits is no character, and Python would refuse to read it.
+# A number of thousands of digits is no character, and Python would refuse to read it.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
@@ -110,7 +110,7 @@ class Page:
             if (place := self._innermost(*ended)) > self._innermost(*limits):
                 self._close_from(place)
         is_container = tag in _CONTAINERS or tag in _FURNITURE or tag == "form"
-        if tag in _CONTAINERS or tag in _PROSE:
+        if tag in _BLOCKS:
             self._end_block()
             if (place := self._innermost("p")) and self._open[place][1] == self._open[-1][1]:
                 self._close_from(place)
@@ -135,11 +135,10 @@ class Page:
 
     def _end(self, tag: str) -> None:
         place = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._innermost(tag)
-        is_block = tag in _CONTAINERS or tag in _PROSE or tag in ("form", "header")
-        if is_block and (place or tag == "p"):
+        if tag in _BLOCKS and (place or tag == "p"):
             self._end_block()
         # An inline end tag does not reach out of the container that it stands in.
-        if place and (is_block or tag in _FURNITURE or tag == "a" or self._open[place][1] == self._open[-1][1]):
+        if place and (tag in _BLOCKS or tag in _FURNITURE or tag == "a" or self._open[place][1] == self._open[-1][1]):
             self._close_from(place)
 
     def _innermost(self, *tags: str) -> int:
