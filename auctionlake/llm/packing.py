@@ -36,6 +36,8 @@ from auctionlake.session import materialize_pass
 # Credits are whole numbers of this fraction of a token, so every task computes the same ones.
 UNIT = 1 << 16
 _TOKENS_PER_BLOCK = 1 << 24
+# Encoding holds several times its text in memory.
+_BYTES_AT_ONCE = 12 << 20
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -179,7 +181,7 @@ def _block(queue_tokens: int) -> Column:
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"], _BYTES_AT_ONCE)):
             encoder = encoder or Encoder(vocabulary, end_id)
             for rows, ids in zip(text_slices(batch["text"]), encoder.encode(batch["text"])):
                 counts = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize

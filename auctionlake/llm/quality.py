@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.llm import logistic
-from auctionlake.llm.arrays import flat_values, lists, owners_of, run_offsets, run_sums, structs, window_hashes
+from auctionlake.llm.arrays import (
+    flat_values,
+    lists,
+    owners_of,
+    run_offsets,
+    run_sums,
+    structs,
+    text_slices,
+    window_hashes,
+)
 from auctionlake.llm.columns import text_function, text_of, with_fields, with_label
 from auctionlake.llm.words import Words
 from auctionlake.session import materialize_pass, side_by_side
@@ -95,7 +104,9 @@ def co_train(
     `pseudo_weight`. Without any label, every text with a word scores 0.5.
     """
     model = QualityModel(tuple(tags), tuple(numbers), (), np.array([[0.0, 1.0]] * 2), np.array([0.0, 1.0, 1.0]))
-    measured = with_label(docs.select("doc_id", *_views(model)), labels, "quality", "left")
+    content = text_function("array<float>", lambda: _content_measures)(text_of())
+    measured = docs.select("doc_id", content, _metadata(model)).toDF("doc_id", *VIEWS)
+    measured = with_label(measured, labels, "quality", "left")
     calibrates = F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0)
     measured = materialize_pass(measured.withColumn("calibrates", calibrates))
     training = measured.where("NOT calibrates")
@@ -125,8 +136,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     no obstacle, and repeated rows get equal scores.
     """
 
-    @F.arrow_udf("content_score double, metadata_score double, quality_score double")
-    def scores(content: pa.Array, metadata: pa.Array) -> pa.Array:
+    def score(content: pa.Array, metadata: pa.Array) -> pa.Array:
         logits = [model.logits(view, values) for view, values in enumerate((content, metadata))]
         has_words = flat_values(content)[0][::_CONTENT_MEASURES] > 0
         return structs(
@@ -135,16 +145,21 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             quality_score=logistic.sigmoid(model.blend[0] + model.blend[1:] @ logits) * has_words,
         )
 
-    return with_fields(docs, scores(*_views(model))).withColumn("keep", F.col("quality_score") >= threshold)
+    # Measuring and scoring in one function takes one Python process per task, where two functions take two.
+    @F.arrow_udf("content_score double, metadata_score double, quality_score double")
+    def scores(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(_content_measures(texts[rows]), metadata[rows]) for rows in text_slices(texts)])
 
+    scored = with_fields(docs, scores(text_of(), _metadata(model)))
+    return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
-def _views(model: QualityModel) -> list[Column]:
-    """The `content` measures, and as `metadata` the sizes on a log scale and then the buckets of the tags."""
+
+def _metadata(model: QualityModel) -> Column:
+    """The sizes on a log scale, and then the buckets of the tags."""
     logs = (F.nanvl(F.log1p(F.col(name).try_cast("double")), F.lit(None)) for name in model.numbers)
     sizes = [F.coalesce(log / math.log(_LARGEST_SIZE), F.lit(-1)) for log in logs]
     buckets = [F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), F.lit(_TAG_BUCKETS)) for name in model.tags]
-    content = text_function("array<float>", lambda: _content_measures)(text_of())
-    return [content.alias("content"), F.array(*sizes, *buckets).cast("array<float>").alias("metadata")]
+    return F.array(*sizes, *buckets).cast("array<float>")
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:

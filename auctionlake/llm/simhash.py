@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from auctionlake.llm.arrays import offsets_of, ranges, run_offsets, run_sums
 from auctionlake.llm.columns import LAST_ID, ordered_id, text_function, text_of, unused_name
 from auctionlake.llm.words import Words
-from auctionlake.operators.execution import broadcast_counted, broadcast_if_small, skew_safe_join
+from auctionlake.operators.execution import broadcast_counted, skew_safe_join
 from auctionlake.operators.graph import with_component
 from auctionlake.session import materialize_pass
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _ROWS_PER_GROUP = 200_000
+# Row keys with a number or two: a hash table of about 64 MB. Beyond that, the texts are shuffled once.
+_MAX_BROADCAST_ROWS = 400_000
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -49,9 +51,10 @@ def near_duplicate_groups(
     """
     key, group = unused_name(docs, "key"), unused_name(docs, "group")
     members = _members(docs, shingle_words, max_distance, bucket_limit)
-    groups = members.select(F.col("key").alias(key), F.struct("fingerprint", "first.id").alias(group))
+    groups = materialize_pass(members.select(F.col("key").alias(key), F.struct("fingerprint", "first.id").alias(group)))
+    groups = broadcast_counted(groups, groups.count(), _MAX_BROADCAST_ROWS)
     return (
-        skew_safe_join(docs.withColumn(key, _row_key()), broadcast_if_small(groups), [key])
+        skew_safe_join(docs.withColumn(key, _row_key()), groups, [key])
         .withColumn("fingerprint", F.col(group)["fingerprint"])
         .withColumn("component_id", F.nullif(F.col(group)["id"], F.lit(LAST_ID)))
         .drop(key, group)
@@ -65,11 +68,19 @@ def drop_near_duplicates(
 
     Of rows that tie on the id, the hash of the text decides, and of repeated rows one stays.
     """
-    key, row = unused_name(docs, "key"), unused_name(docs, "row")
-    members = _members(docs, shingle_words, max_distance, bucket_limit)
-    firsts = members.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    kept = docs.select(_row_key().alias(key), F.struct("*").alias(row)).dropDuplicates([key]).join(firsts, key, "semi")
-    return kept.select(f"{row}.*")
+    members, is_first = _members(docs, shingle_words, max_distance, bucket_limit), F.col("key") == F.col("first")
+    # Most rows stay as they are, so only the keys of the others travel to the texts.
+    surplus = materialize_pass(
+        members.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("is_first"))
+    )
+    count, any_repeated = surplus.agg(F.count("*"), F.max("is_first")).first()
+    surplus = broadcast_counted(surplus, count, _MAX_BROADCAST_ROWS)
+
+    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(surplus, "key", "anti")
+    if any_repeated:
+        kept = kept.union(rows.join(surplus.where("is_first"), "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def covering_masks(fixed: int, radius: int) -> list[int]:
@@ -120,9 +131,9 @@ def _row_key() -> Column:
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
-    """Each distinct row `key` with its `fingerprint` and the `first` key of its group. Copies are linked once."""
+    """Each row `key` with its `count`, `fingerprint` and the `first` key of its group. Copies are linked once."""
     keyed = docs.select(_row_key().alias("key"), simhash(text_of(), shingle_words).alias("node"))
-    keyed = materialize_pass(keyed.distinct())
+    keyed = materialize_pass(keyed.groupBy("key", "node").count())
     nodes = materialize_pass(keyed.groupBy("node").agg(F.min("key").alias("key")))
     links = link_fingerprints(nodes.select(F.col("node").alias("fingerprint")), radius, bucket_limit)
     nodes = with_component(nodes, links)
