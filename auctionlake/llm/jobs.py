@@ -21,8 +21,16 @@ from auctionlake.llm.suffix_trees import remove_repeated_passages
 from auctionlake.llm.toxicity import learn_lexicon, score_toxicity
 from auctionlake.llm.wrappers import extract_main_text
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus folder. Unless the session limits them, its Arrow batches are set to about 10 MB.
+
+    A task holds several copies of a batch outside the heap, and Spark's own limit lets one grow to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 10 << 20)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
