@@ -14,7 +14,7 @@ from auctionlake.llm.columns import in_fold, text_of
 from auctionlake.llm.decontamination import find_benchmark_leaks
 from auctionlake.llm.language import identify_language, train_language_model
 from auctionlake.llm.packing import pack_by_mixture
-from auctionlake.llm.quality import co_train, score_quality
+from auctionlake.llm.quality import co_train_and_score
 from auctionlake.llm.simhash import near_duplicate_groups
 from auctionlake.llm.suffix_array import remove_repeated_bytes
 from auctionlake.llm.suffix_trees import remove_repeated_passages
@@ -81,8 +81,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's co-trained quality score, whether it is kept, and what each view makes of it."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(docs, co_train(docs, read_table(spark, data_dir, "labels")))
+    _, scored = co_train_and_score(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", F.col("quality_score").alias("score"), "keep", "content_score", "metadata_score")
 
 

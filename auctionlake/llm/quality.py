@@ -35,6 +35,7 @@ from auctionlake.session import materialize_pass, side_by_side
 
 VIEWS = ("content", "metadata")
 
+_SCORES = "content_score double, metadata_score double, quality_score double"
 _CONTENT_MEASURES = 14
 # A measure runs from 0 to 1, and a model is piecewise linear in it between this many knots.
 _KNOTS = 9
@@ -79,15 +80,31 @@ class QualityModel:
         intercept, slope = self.calibration[view]
         return intercept + slope * (self.features(view, values) @ self.coefficients[view])
 
+    def scores(self, content: pa.Array, metadata: pa.Array) -> pa.Array:
+        """Each view's calibrated chance that a document is good, and their blend, which is 0 without words."""
+        logits = [self.logits(view, values) for view, values in enumerate((content, metadata))]
+        has_words = flat_values(content)[0][::_CONTENT_MEASURES] > 0
+        return structs(
+            content_score=logistic.sigmoid(logits[0]) * has_words,
+            metadata_score=logistic.sigmoid(logits[1]),
+            quality_score=logistic.sigmoid(self.blend[0] + self.blend[1:] @ logits) * has_words,
+        )
+
     def confident(self, logits: np.ndarray, confidence: float) -> np.ndarray:
         """Whether a view is this sure, and at least twice as sure as the share of good documents alone makes it."""
         beyond_base_rate = np.abs(logits) >= np.sign(logits) * self.base_logit + np.log(2)
         return beyond_base_rate & (logistic.sigmoid(np.abs(logits)) >= confidence)
 
 
-def co_train(
+def co_train(docs: DataFrame, labels: DataFrame, **options) -> QualityModel:
+    """The model of `co_train_and_score` with the same options, for `score_quality` to apply to any documents."""
+    return co_train_and_score(docs, labels, **options)[0]
+
+
+def co_train_and_score(
     docs: DataFrame,
     labels: DataFrame,
+    threshold: float = 0.5,
     *,
     tags: Sequence[str] = ("source", "lang"),
     numbers: Sequence[str] = ("n_chars",),
@@ -95,13 +112,16 @@ def co_train(
     confidence: float = 0.95,
     pseudo_weight: float = 0.25,
     first_sample: int = 20_000,
-) -> QualityModel:
-    """Fit both views to `labels.quality`, 1 for good, and to each other's pseudo-labels.
+) -> tuple[QualityModel, DataFrame]:
+    """Fit both views to `labels.quality`, 1 for good, and to each other's pseudo-labels, and score the corpus.
 
     The metadata view reads the columns `tags` as categories, null being one, and `numbers` as sizes.
     The views start from a fit to at most `first_sample` labelled documents, chosen by hash; every round
     then uses all documents. A pseudo-label needs a calibrated chance of `confidence` and weighs
     `pseudo_weight`. Without any label, every text with a word scores 0.5.
+
+    Returns the model, and for every row, repeated ones and null ids included, `doc_id` and the columns of
+    `score_quality`. These come from the measures that training stored, so each text is read only once.
     """
     model = QualityModel(tuple(tags), tuple(numbers), (), np.array([[0.0, 1.0]] * 2), np.array([0.0, 1.0, 1.0]))
     content = text_function("array<float>", lambda: _content_measures)(text_of())
@@ -126,7 +146,12 @@ def co_train(
         coefficients = side_by_side(docs.sparkSession, *refits)
         model = replace(model, coefficients=coefficients, exchanged=(*model.exchanged, offered))
         model, offered = _calibrated(model, measured, confidence)
-    return model
+
+    @F.arrow_udf(_SCORES)
+    def scores(content: pa.Array, metadata: pa.Array) -> pa.Array:
+        return model.scores(content, metadata)
+
+    return model, _with_decision(measured, scores(*VIEWS), threshold).drop(*VIEWS, "label", "calibrates")
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -136,22 +161,17 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     no obstacle, and repeated rows get equal scores.
     """
 
-    def score(content: pa.Array, metadata: pa.Array) -> pa.Array:
-        logits = [model.logits(view, values) for view, values in enumerate((content, metadata))]
-        has_words = flat_values(content)[0][::_CONTENT_MEASURES] > 0
-        return structs(
-            content_score=logistic.sigmoid(logits[0]) * has_words,
-            metadata_score=logistic.sigmoid(logits[1]),
-            quality_score=logistic.sigmoid(model.blend[0] + model.blend[1:] @ logits) * has_words,
-        )
-
     # Measuring and scoring in one function takes one Python process per task, where two functions take two.
-    @F.arrow_udf("content_score double, metadata_score double, quality_score double")
+    @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score(_content_measures(texts[rows]), metadata[rows]) for rows in text_slices(texts)])
+        slices = text_slices(texts)
+        return pa.concat_arrays([model.scores(_content_measures(texts[rows]), metadata[rows]) for rows in slices])
+
+    return _with_decision(docs, scores(text_of(), _metadata(model)), threshold)
+
 
-    scored = with_fields(docs, scores(text_of(), _metadata(model)))
-    return scored.withColumn("keep", F.col("quality_score") >= threshold)
+def _with_decision(rows: DataFrame, scores: Column, threshold: float) -> DataFrame:
+    return with_fields(rows, scores).withColumn("keep", F.col("quality_score") >= threshold)
 
 
 def _metadata(model: QualityModel) -> Column:

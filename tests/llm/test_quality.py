@@ -1,10 +1,13 @@
 """Co-training judged on documents whose labels it never saw. The junk is made up for the test."""
 
+from collections import Counter
+from statistics import fmean
+
 import numpy as np
 import pyarrow as pa
 
 from auctionlake.llm import logistic
-from auctionlake.llm.quality import co_train, score_quality
+from auctionlake.llm.quality import co_train, co_train_and_score, score_quality
 from tests.llm.corpus import assert_keeps_columns, documents, labels, odd_rows, prose, with_clashing_columns
 
 
@@ -42,17 +45,33 @@ def test_odd_rows_and_odd_labels(spark):
     rows = [(n, shouted(n) if n % 4 == 0 else prose(n, 20 + n)) for n in range(120)]
     known = [*((n, int(n % 4 > 0)) for n in range(80)), (None, 0), (1, 1), (2, 0), (2, 1), (100, None), (10_000, 0)]
     docs = with_clashing_columns(documents(spark, [*rows, *odd_rows()]))
-    scored = score_quality(docs, co_train(docs, labels(spark, "quality", known), rounds=1))
+    model, corpus_scores = co_train_and_score(docs, labels(spark, "quality", known), rounds=1)
+    scored = score_quality(docs, model)
     found = assert_keeps_columns(docs, scored, "content_score", "metadata_score", "quality_score", "keep")
     assert [row.keep for row in found[80:120]] == [n % 4 > 0 for n in range(80, 120)]
     assert all(0 <= row.quality_score <= 1 for row in found)
     assert all(row.quality_score == 0 for row in found if not (row.text or "").strip())
     assert all(row.keep for row in found if row.doc_id in (10_003, 10_004))
 
+    def decisions(rows):
+        return Counter((row.doc_id, round(row.quality_score, 9), row.keep) for row in rows)
+
+    assert corpus_scores.columns == ["doc_id", "content_score", "metadata_score", "quality_score", "keep"]
+    assert decisions(corpus_scores.collect()) == decisions(found)
+
+
+def test_held_out_sample_documents_are_scored_without_a_second_scan(spark, sample_dir):
+    docs, known = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    _, scored = co_train_and_score(docs, known.where("doc_id % 3 != 0"))
+    assert not set(scored.inputFiles()) & set(docs.inputFiles())
+    judged = scored.join(known.where("doc_id % 3 = 0"), "doc_id").collect()
+    assert fmean(row.keep for row in judged if row.quality == 1) >= 0.98
+    assert fmean(row.keep for row in judged if row.quality == 0) <= 0.1
+
 
 def test_empty_tables(spark):
-    model = co_train(documents(spark, []), labels(spark, "quality", []), rounds=1)
-    assert score_quality(documents(spark, []), model).collect() == []
+    model, corpus_scores = co_train_and_score(documents(spark, []), labels(spark, "quality", []), rounds=1)
+    assert corpus_scores.collect() == score_quality(documents(spark, []), model).collect() == []
     assert score_quality(documents(spark, [(1, "word")]), model).select("quality_score", "keep").first() == (0.5, True)
 
 
