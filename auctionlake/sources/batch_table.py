@@ -6,7 +6,8 @@ leaves nothing visible, and the cost of a batch follows its own size and not tha
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Sequence
+import re
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from auctionlake.sources import folders
 
+_FOLDER_NAME = re.compile(r"(?:batch|whole)-(\d+)")
+
 
 class BatchTable:
     """An append-only table. With `split_by`, a date or number column, a batch has a sub-folder per value."""
@@ -22,28 +25,27 @@ class BatchTable:
         self.spark, self.path, self.schema, self.split_by = spark, path, StructType.fromDDL(schema), split_by
 
     def has_batch(self, batch_no: int) -> bool:
-        return batch_no in self._folders()
+        return any(self._newest_first(lambda number: number == batch_no))
 
     def last_batch(self) -> int:
         """The greatest stored number; -1 if there is none."""
-        return max(self._folders(), default=-1)
+        return next((number for number, _ in self._newest_first()), -1)
 
     def commit(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch unless it is stored already. New batches must come with rising numbers."""
-        stored = self._folders()
-        if batch_no in stored:
-            return
-        if batch_no < max(stored, default=batch_no):
-            raise ValueError(f"Batch {batch_no} comes after batch {max(stored)} of {self.path}")
-        self._store(rows.select(*self.schema.names).to(self.schema), batch_no)
+        """Store a batch unless it is stored already. New batches must come with rising numbers, from 0 up."""
+        last = self.last_batch()
+        if batch_no > last:
+            self._store(rows.select(*self.schema.names).to(self.schema), batch_no)
+        elif not self.has_batch(batch_no):
+            raise ValueError(f"Batch {batch_no} comes after batch {last} of {self.path}")
 
     def read(self, before: int | None = None, only: Iterable | None = None) -> DataFrame:
         """The table, or what it was before the given batch. With `only`, just those values of `split_by`."""
-        return self._scan(list(self._folders(before).values()), only).drop("batch_no")
+        return self._scan(list(self._folders_before(before)), only).drop("batch_no")
 
     def read_batches(self, numbers: Container[int], only: Iterable | None = None) -> DataFrame:
         """The rows that these batches stored."""
-        names = [name for number, name in self._folders().items() if number in numbers]
+        names = [name for _, name in self._newest_first(lambda number: number in numbers)]
         return self._scan(names, only).drop("batch_no")
 
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
@@ -54,10 +56,18 @@ class BatchTable:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.options(**folders.MARK_FINISHED).parquet(f"{self.path}/{kind}-{batch_no:010d}")
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The finished folders by batch number, oldest first."""
-        names = {int(name.partition("-")[2]): name for name in folders.finished_entries(self.spark, self.path)}
-        return {number: names[number] for number in sorted(names) if before is None or number < before}
+    def _newest_first(self, wanted: Callable[[int], bool] = lambda number: True) -> Iterator[tuple[int, str]]:
+        """The numbers and folders of the wanted batches that are finished.
+
+        Each marker costs a request to the storage, so it is looked up only once the caller gets that far.
+        """
+        named = filter(None, map(_FOLDER_NAME.fullmatch, folders.entries(self.spark, self.path)))
+        for number, name in sorted(((int(match[1]), match[0]) for match in named), reverse=True):
+            if wanted(number) and folders.is_finished(self.spark, f"{self.path}/{name}"):
+                yield number, name
+
+    def _folders_before(self, before: int | None) -> Iterator[str]:
+        return (name for _, name in self._newest_first(lambda number: before is None or number < before))
 
     def _scan(self, names: Sequence[str], only: Iterable | None = None) -> DataFrame:
         if only is not None:
@@ -103,9 +113,13 @@ class KeyedTable(BatchTable):
         super()._store(rows, batch_no, kind)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        names = list(self._folders(before).values())
-        start = max((place for place, name in enumerate(names) if name.startswith("whole")), default=0)
-        return names[start:]
+        """The folders back to the newest one that holds the whole table."""
+        names = []
+        for name in self._folders_before(before):
+            names.append(name)
+            if name.startswith("whole"):
+                break
+        return names
 
     def _newest_rows(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))

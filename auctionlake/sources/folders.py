@@ -40,6 +40,11 @@ def entries_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
     return sorted(held.getPath().getParent().getName() for held in file_system.globStatus(pattern) or ())
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write has completed this folder."""
+    return exists(spark, f"{folder}/{_FINISHED}")
+
+
 def finished_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names of the sub-folders that a Spark write has completed."""
     return entries_holding(spark, folder, _FINISHED)

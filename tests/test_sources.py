@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from auctionlake.session import materialize, output_folder, shared_folder
+from auctionlake.sources import folders
 from auctionlake.sources.batch_table import BatchTable, KeyedTable
 from auctionlake.sources.csv_export import EXPORT_HEADERS, read_export, write_rendered_export
 from tests.support import assert_same_rows, csv_parts
@@ -60,6 +61,27 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, out_dir):
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_batches_before_the_last_compaction_are_not_looked_into(spark, out_dir, monkeypatch):
+    # Empty folders stand in for a long history, whose last batch was stopped before it finished.
+    names = [f"{'whole' if number % 16 == 0 else 'batch'}-{number:010d}" for number in range(52)]
+    for name in names:
+        Path(out_dir, name).mkdir(parents=True)
+    for name in names[:-1]:
+        Path(out_dir, name, "_SUCCESS").touch()
+    asked, is_finished = set(), folders.is_finished
+
+    def recording(session, folder):
+        asked.add(Path(folder).name)
+        return is_finished(session, folder)
+
+    monkeypatch.setattr(folders, "is_finished", recording)
+    table = KeyedTable(spark, out_dir, PAIRS, ["name"])
+    assert (table.last_batch(), table.has_batch(50), table.has_batch(51)) == (50, True, False)
+    table.commit(spark.sql("SELECT 'a' AS name, 1 AS value"), 51)
+    assert table.read().collect() == [("a", 1)]
+    assert asked == set(names[48:])
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     earlier = set(Path(named).glob("*/rdd-*"))
