@@ -56,7 +56,7 @@ class ListingMaster:
         arriving = listed(aligned).withColumns(
             {"first_seen": seen, "last_seen": seen, "record_count": F.lit(1), "in_batch": F.lit(True)}
         )
-        known = self.listings.read(before=batch_no).withColumn("in_batch", F.lit(False))
+        known = self.listings.read_touched(arriving.select(*LISTING), batch_no).withColumn("in_batch", F.lit(False))
         merged = _fold(unify(_fold(arriving)).drop("source").unionByName(known)).where("in_batch")
         side_by_side(
             aligned.sparkSession,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auctionlake.operators.execution import keep_matching
 from auctionlake.sources import folders
 
 _FOLDER_NAME = re.compile(r"(?:batch|whole)-(\d+)")
@@ -105,6 +106,17 @@ class KeyedTable(BatchTable):
         versions = self._scan(names, only)
         return self._newest_rows(versions) if len(names) > 1 else versions.drop("batch_no")
 
+    def read_touched(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for the rows that agree with a row of `keys`, which has some or all of the key columns.
+
+        The other rows are dropped where they are scanned, so a small batch shuffles little of a large table.
+        Keys are compared by their hash, which bounds their size and may very rarely let a further one through.
+        """
+        names, digest = self._live_folders(before), F.xxhash64(*keys.columns).alias("_digest")
+        if not names:
+            return self._scan(names).drop("batch_no")
+        return self._newest_rows(keep_matching(self._scan(names).select("*", digest), keys.select(digest).distinct()))
+
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
         names = self._live_folders()
         if len(names) >= self.compact_after:

@@ -87,7 +87,7 @@ class DeadlineTracker(IncrementalJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
-        known = self.deadlines.read(before=batch_no).join(changed.select("auction_id").distinct(), "auction_id", "semi")
+        known = self.deadlines.read_touched(changed.select("auction_id"), batch_no)
         unchanged = known.join(changed, self.deadlines.key, "anti")
         listings = (
             changed.unionByName(unchanged)

@@ -61,6 +61,20 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, out_dir):
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_untouched_keys_are_dropped_before_any_shuffle(spark, out_dir, capsys):
+    table = KeyedTable(spark, out_dir, PAIRS, ["name"])
+    for batch_no in range(3):
+        table.commit(spark.range(50).selectExpr("string(nullif(id, 0)) AS name", f"{batch_no} AS value"), batch_no)
+    keys = spark.sql("SELECT explode(array('7', '7', 'new', NULL)) AS name")
+    assert table.read_touched(keys, before=0).collect() == []
+
+    touched = table.read_touched(keys, before=2)
+    touched.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_same_rows(touched, [{"name": "7", "value": 1}, {"name": None, "value": 1}])
+
+
 def test_batches_before_the_last_compaction_are_not_looked_into(spark, out_dir, monkeypatch):
     # Empty folders stand in for a long history, whose last batch was stopped before it finished.
     names = [f"{'whole' if number % 16 == 0 else 'batch'}-{number:010d}" for number in range(52)]
