@@ -2,7 +2,7 @@
 
 An item that may have `k` errors is split into `k + 1` pieces. An edit spoils at most one piece, so every
 occurrence within the budget holds a piece unchanged. One Aho-Corasick scan finds all pieces of all
-items, and only the text around those hits is verified. No occurrence is missed and no text is shuffled.
+items, and only the text around those hits is verified. No occurrence is missed, and the search shuffles no text.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.llm.arrays import offsets_of, ranges
-from auctionlake.llm.columns import text_function, text_of
+from auctionlake.llm.columns import text_function, text_of, unused_name
 from auctionlake.llm.words import CharacterMap, code_points, single_spaced
-from auctionlake.operators.execution import with_computed
-from auctionlake.session import materialize
+from auctionlake.operators.execution import broadcast_counted, skew_safe_join, with_computed
+from auctionlake.session import materialize_pass
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -33,6 +33,8 @@ _SECTION_BITS = 63
 # Sections compare characters by this many classes. Confusing two characters can only lower a distance.
 _CLASSES = 64
 _HITS_AT_ONCE = 8192
+# Leaks with the digests of their texts: a hash table of about 64 MB. Beyond that, the texts are shuffled once.
+_MAX_BROADCAST_LEAKS = 300_000
 
 
 def find_benchmark_leaks(
@@ -47,17 +49,21 @@ def find_benchmark_leaks(
     "yes", is no evidence and never leaks; repeated items count once. A null or empty document is clean.
 
     The items are sent to the tasks in blocks of about `block_chars`, with one pass over the documents each.
+    A pass stores only the leaks that it found, so a large benchmark costs no copies of the corpus.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5.")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
-    for block in range(blocks):
+
+    def search(block: int) -> Column:
         held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect()]
-        found = _leaks_of(held, error_rate, min_chars)
-        if block:
-            docs, found = materialize(docs), F.concat("leaks", found)
-        docs = with_computed(docs, "leaks", F.sort_array(found))
+        return _leaks_of(held, error_rate, min_chars)
+
+    found = search(0)
+    if blocks > 1:
+        docs, found = _with_stored_leaks(docs, map(search, range(1, blocks))), F.concat("leaks", found)
+    docs = with_computed(docs, "leaks", F.sort_array(F.array_distinct(found)))
     return docs.withColumn("contaminated", F.size("leaks") > 0)
 
 
@@ -165,6 +171,22 @@ def _leaks_of(items: list[tuple[int | None, str]], error_rate: float, min_chars:
     return text_function(_LEAKS, lambda: ItemMatcher(items, error_rate, min_chars).leaks)(text_of())
 
 
+def _with_stored_leaks(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run the searches one after another, and join all their `leaks` to the documents by a digest of the text."""
+    digest, key, stored = F.unhex(F.sha2(text_of(), 256)), unused_name(docs, "key"), unused_name(docs, "stored")
+
+    def store(found: Column) -> DataFrame:
+        leaking = with_computed(docs.select("text"), "leaks", found).where(F.size("leaks") > 0)
+        return materialize_pass(leaking.select(digest.alias(key), F.sort_array("leaks").alias(stored)).distinct())
+
+    hits = reduce(DataFrame.union, map(store, searches))
+    count = hits.agg(F.sum(F.size(stored))).first()[0] or 0
+    merged = hits.groupBy(key).agg(F.flatten(F.collect_list(stored)).alias(stored))
+    merged = broadcast_counted(merged, count, _MAX_BROADCAST_LEAKS)
+    joined = skew_safe_join(docs.withColumn(key, digest), merged, [key], "left")
+    return joined.withColumn("leaks", F.coalesce(stored, F.array())).drop(key, stored)
+
+
 def _least_distance(pattern: str, budget: int, text: str, starts: list[int]) -> int:
     """The least distance of the pattern near ascending supposed starts. Overlapping stretches are read once."""
     stretches: list[list[int]] = []
