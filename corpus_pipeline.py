@@ -6,6 +6,9 @@ extra ones included, and null ids and metadata pass through them. An empty table
 
 from __future__ import annotations
 
+import argparse
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from auctionlake.llm.packing import pack_by_mixture
 from auctionlake.llm.quality import co_train, score_quality
 from auctionlake.llm.simhash import drop_near_duplicates
 from auctionlake.llm.suffix_trees import remove_repeated_passages
-from auctionlake.session import output_folder
+from auctionlake.session import build_session, output_folder
+from auctionlake.sources import folders
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,19 +67,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to `documents.parquet` in `sf_dir` and return the packed pieces.
 
     Each stage is written as Parquet under its name in `out_dir`, by default a new folder in the shared
     one, and is read back for the next. Nothing that exists there is overwritten.
+
+    With `resume`, a stopped run over the same input goes on after its last finished stage. A stage that it
+    left half written is done again in a new folder, `<name>_attempt_2` and so on.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _usable_attempt(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not (resume and folders.is_finished(spark, path)):
+            stage(spark, docs, sf_dir).write.options(**folders.MARK_FINISHED).parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder in which each stage is stored")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that is finished there")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir, out_dir=options.out_dir, resume=options.resume)
+    tokens, sequences = pieces.agg(F.sum("length"), F.max("sequence_id") + 1).fillna(0).first()
+    print(f"Packed {tokens:,} tokens into {sequences:,} sequences.")
+
+
+def _usable_attempt(spark: SparkSession, path: str) -> str:
+    """The first of a stage's folders that is either finished or not begun."""
+    attempts = itertools.chain([path], (f"{path}_attempt_{number}" for number in itertools.count(2)))
+    return next(each for each in attempts if folders.is_finished(spark, each) or not folders.exists(spark, each))
+
+
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
     """The columns that an operator reads, and the whole `row`, safe from the columns that the operator adds."""
     return docs.select(*names, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, labels, odd_rows, prose, with_clashing_columns
 
@@ -57,6 +60,32 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run_stages(spark, tmp_path, documents(spark, []), []) == [[]] * 5
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    called, out = [], f"{tmp_path}/out"
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            called.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    documents(spark, enumerate("abcde")).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0)])
+    corpus_pipeline.run(spark, str(tmp_path), out_dir=out)
+    # What a stop in the second stage would leave, made up for the test.
+    half_written = tmp_path / "out" / "without_1" / "part-0.parquet"
+    half_written.parent.mkdir()
+    half_written.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), dropping(2)])
+    for _ in range(2):
+        assert ids(corpus_pipeline.run(spark, str(tmp_path), out_dir=out, resume=True).collect()) == {3: 1, 4: 1}
+    assert called == [0, 1, 2] and half_written.exists()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir=out)
+
+
 def test_null_and_empty_texts_pass_the_later_filters_unchanged(spark, sample_dir):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_contaminated_documents):
