@@ -5,6 +5,7 @@ The lexicon can be written by hand or learned from labelled documents, in any la
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -51,6 +52,7 @@ _LOOK_ALIKES = {
 _LATIN = {character: letter for letter, characters in _LOOK_ALIKES.items() for character in characters}
 # Signs that are typed for letters. They count as such between letters, and `$` also at the start of a word.
 _SIGNS = {"@": "a", "!": "i", "|": "i", "$": "s"}
+_ACCENTS = re.compile(r"[\u0300-\u036f]")
 
 _STEM_LENGTHS = (4, 6)
 # A document adds at most this many of its occurrences to the evidence for a term.
@@ -189,10 +191,11 @@ class Matcher:
 
 
 def _folded_character(character: str) -> str:
-    plain = unicodedata.normalize("NFKC", character)[0]
-    category, lower = unicodedata.category(plain), plain.lower()[0]
-    if category == "Cf" or "\u0300" <= plain <= "\u036f":
+    """A letter without its accents, whether they are part of it or follow it, and then its Latin look-alike."""
+    plain = unicodedata.normalize("NFC", _ACCENTS.sub("", unicodedata.normalize("NFKD", character)))[:1]
+    if not plain or (category := unicodedata.category(plain)) == "Cf":
         return ""
+    lower = plain.lower()[0]
     if category[0] not in "LNM":
         return plain if plain in _SIGNS else " "
     return _LATIN.get(character) or _LATIN.get(plain) or _LATIN.get(plain.upper()) or _LATIN.get(lower, lower)

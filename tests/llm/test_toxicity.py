@@ -84,3 +84,9 @@ def test_without_labels_or_documents_the_starting_lexicon_is_the_result(spark):
     empty = learn_lexicon(documents(spark, []), labels(spark, "toxic", []))
     assert score_toxicity(documents(spark, []), empty).collect() == []
     assert score_toxicity(docs, empty).first().toxicity < 0.5
+
+
+def test_accents_disguise_nothing_and_other_scripts_keep_their_letters():
+    # Disguised spellings, made up for the test.
+    texts = ["ídïôt", "i\u0301di\u0308o\u0302t", "ÍDÏÖT", "한국어 がっこう"]
+    assert Matcher(Lexicon({})).fold(pa.array(texts)) == [" idiot "] * 3 + [" 한국어 がっこう "]
