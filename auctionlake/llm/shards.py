@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ SHARD_BYTES = 4 << 20
 _ROW_BYTES = 64
 # One task of a census counts the keys of about this many shards.
 _SHARDS_PER_BUCKET = 4
+# A task of any pass gets about the share of this many shards at most.
+_SHARDS_PER_TASK = 32
 _MIXED = 0
 
 
@@ -65,12 +67,12 @@ class Shards:
             F.col(place).isNull().alias(place) if name.lower() == "text" else place
             for place, name in zip(places, docs.columns)
         ]
-        self._rows = (
-            whole.toDF("id", "text", *places)
-            .select("id", "text", F.struct(*carried).alias("row"))
-            .withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.count)))
-            .repartition("shard")
-        )
+        rows = whole.toDF("id", "text", *places).select("id", "text", F.struct(*carried).alias("row"))
+        self._rows = self._dealt(rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.count))), "shard")
+
+    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        """Rows that the shards gave, by `key`, in a number of tasks that grows with the corpus."""
+        return self._dealt(rows, key).groupBy(key)
 
     def map(self, work: Callable[[Shard, pa.Table], pa.Table], notes: DataFrame, schema: str) -> DataFrame:
         """Call `work` with each shard and the rows of `notes` that name it in their column `shard`."""
@@ -94,7 +96,7 @@ class Shards:
             sent = self._rows.groupBy("shard").applyInArrow(lambda rows: send(rows), schema)
         else:
             sent = self._with_notes(lambda rows, own_notes: send(rows, own_notes), notes, schema)
-        return sent.groupBy("bucket").applyInArrow(
+        return self.grouped(sent, "bucket").applyInArrow(
             lambda counts: _total_counts(counts, at_least, buckets),
             "shard bigint, bucket bigint, buckets bigint, tags array<int>, counts array<bigint>, mixed array<boolean>",
         )
@@ -112,6 +114,11 @@ class Shards:
         columns["text"] = F.when(~F.col("text"), columns["text"])
         return result.select("row.*", "new").toDF(*self._docs.columns, new).withColumns(columns).drop(new)
 
+    def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        # Where the session's partitions suffice, no number is given, which leaves Spark free to merge them.
+        tasks, usual = self.count // _SHARDS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, key) if tasks > usual else rows.repartition(key)
+
     def _with_notes(self, work: Callable, notes: DataFrame, schema: str | StructType) -> DataFrame:
         return self._rows.groupBy("shard").cogroup(notes.groupBy("shard")).applyInArrow(work, schema)
 

@@ -74,7 +74,7 @@ def remove_repeated_bytes(
         repeated,
         f"{EXCERPT}, offset bigint, anchor bigint, group bigint",
     )
-    spans = excerpts.groupBy("group").applyInArrow(lambda group: _repeats(group, min_bytes, width), SPANS)
+    spans = shards.grouped(excerpts, "group").applyInArrow(lambda group: _repeats(group, min_bytes, width), SPANS)
     return shards.rewrite(_remove, spans, f"text string, n_bytes bigint, {REMOVED}, kept binary")
 
 

@@ -81,7 +81,7 @@ def remove_repeated_passages(
         counts,
         f"{EXCERPT}, group bigint",
     )
-    spans = suffixes.groupBy("group").applyInArrow(lambda group: _repeats(group, min_words), SPANS)
+    spans = shards.grouped(suffixes, "group").applyInArrow(lambda group: _repeats(group, min_words), SPANS)
     return shards.rewrite(_remove, spans, f"text string, n_words bigint, {REMOVED}")
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -108,6 +109,16 @@ def test_all_passes_share_one_scan_and_shuffle_of_the_text(spark, sample_dir, op
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
+def test_the_tasks_of_every_pass_grow_with_the_corpus(spark, capsys, operator):
+    tasks = []
+    for count in (100, 400):
+        operator(documents(spark, enumerate(["word " * 200] * count)), shard_bytes=100).explain()
+        (partitions,) = set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out))
+        tasks.append(int(partitions))
+    assert tasks == [33, 133]
+
+
 def padded(strings):
     rows = np.array([list(string.ljust(12, b"?")) for string in strings], np.uint8)
     return rows, np.array([len(string) for string in strings])
