@@ -5,7 +5,8 @@
 3. Over all pages of the host, text that is constant in its slot is counted, and so is the text that varies.
 4. The slot that holds the most varying text is the article.
 
-Only outlines of pages are shuffled, and they meet in aggregates, so a host of any size is spread over tasks.
+Induction shuffles only outlines of pages, and they meet in aggregates, so a host of any size is spread over tasks.
+A page is then joined to the slots of its own tree alone, so no row grows with the number of layouts on its host.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -25,9 +27,6 @@ from auctionlake.operators.execution import skew_safe_join, with_computed
 from auctionlake.session import materialize_pass
 
 _MAX_BROADCAST_BYTES = 32 << 20
-# A wrapper describes the slots that at least one in this many of its host's pages have, which bounds its
-# size by that of so many pages. Any other slot is judged by the page at hand.
-_RAREST_SLOT = 20
 _ROWS_AT_ONCE = 256
 _LISTS = ("ul", "ol", "dl")
 _OUTLINE = pa.struct(
@@ -45,38 +44,35 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8) -> DataFram
     alone on its host, or whose `url` is null or has no host, is judged by its own markup and text. Null,
     empty and textless pages give the empty string.
     """
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    wrappers = _broadcast_if_light(induce_wrappers(pages, constant_share).toDF(host, wrapper))
-    wrapped = skew_safe_join(pages.withColumn(host, host_of(F.col("url"))), wrappers, [host], "left")
+    host, tree, parsed, wrapper = (unused_name(pages, name) for name in ("host", "tree", "parsed", "wrapper"))
+    _, trees, slots = _induce(pages, constant_share)
+    wrappers = _broadcast_if_light(_tree_wrappers(trees, slots).toDF(host, tree, wrapper))
+
+    parse = text_function("shape string, content string", lambda: _contents)
+    keys = {host: host_of(F.col("url")), tree: _tree_of(F.col(parsed)["shape"]), parsed: F.col(parsed)["content"]}
+    keyed = with_computed(pages, parsed, parse(text_of("html"))).withColumns(keys)
+    wrapped = skew_safe_join(keyed, wrappers, [host, tree], "left")
 
     @F.arrow_udf("string")
-    def main_texts(sources: pa.Array, described: pa.Array) -> pa.Array:
+    def main_texts(contents: pa.Array, described: pa.Array) -> pa.Array:
         texts = []
-        for matcher, rows in _few_at_a_time(sources, described):
-            known = {text: _Wrapper(text, matcher) for text in {text for _, text in rows}}
-            texts.append(pa.array([known[text].main_text(Page(source)) for source, text in rows], pa.string()))
+        for rows in _few_at_a_time(contents, described):
+            known = {text: _Wrapper(text) for text in {text for _, text in rows}}
+            texts.append(pa.array([known[text].main_text(_Content.read(page)) for page, text in rows], pa.string()))
         return pa.concat_arrays(texts)
 
-    return with_computed(wrapped, "text", main_texts(text_of("html"), wrapper)).drop(host, wrapper)
+    return with_computed(wrapped, "text", main_texts(parsed, wrapper)).drop(host, tree, parsed, wrapper)
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
-    """One row per `host` with its `wrapper` as JSON.
+    """One row per `host` with its whole `wrapper` as JSON, to see what is learned of it.
 
-    That holds the `template` tree, and per slot the mean length of its `varying` text and its `constants`.
+    That holds the `template` tree, and for every slot that two or more pages have, the mean length of its
+    `varying` text and its `constants`.
     """
-    outline = text_function("shape string, blocks array<struct<node: int, hash: bigint, size: int>>", lambda: _outlines)
-    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
-    outlines = materialize_pass(hosted.select("host", F.inline(F.array(outline(F.col("html"))))).distinct())
-
-    commonest = F.min_by("shape", F.struct(-F.col("count"), F.xxhash64("shape")))
-    shapes = outlines.groupBy("host", "shape").count().groupBy("host")
-    templates = _broadcast_if_light(shapes.agg(commonest.alias("template"), F.sum("count").alias("host_pages")))
-
-    slots = _describe_slots(_slot_texts(skew_safe_join(outlines, templates, ["host"])), constant_share)
-    described = slots.groupBy("host").agg(F.collect_list(F.struct("slot", "varying", "constants")).alias("slots"))
-    wrapper = F.to_json(F.struct("template", F.sort_array("slots").alias("slots")))
-    return described.join(templates, "host").select("host", wrapper.alias("wrapper"))
+    templates, _, slots = _induce(pages, constant_share)
+    wrapper = F.to_json(F.struct("template", "slots"))
+    return _listed(slots, "host").join(templates, "host").select("host", wrapper.alias("wrapper"))
 
 
 def host_of(url: Column) -> Column:
@@ -85,57 +81,109 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url.cast("string"), pattern, 1)), F.lit(""))
 
 
-def _slot_texts(outlines: DataFrame) -> DataFrame:
-    """Align each outline with its host's template, and count the `pages` that have each text in each slot.
+def _induce(pages: DataFrame, constant_share: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each host's template, its distinct trees aligned with that, and its described slots."""
+    outline = text_function("shape string, blocks array<struct<node: int, hash: bigint, size: int>>", lambda: _outlines)
+    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
+    outlines = materialize_pass(hosted.select("host", F.inline(F.array(outline(F.col("html"))))).distinct())
 
-    The row without a `hash` counts the pages that have any text in the slot.
-    """
+    commonest = F.min_by("shape", F.struct(-F.col("count"), F.xxhash64("shape")))
+    shapes = outlines.groupBy("host", "shape").count()
+    templates = _broadcast_if_light(shapes.groupBy("host").agg(commonest.alias("template")))
+    trees = materialize_pass(_aligned(skew_safe_join(shapes, templates, ["host"])))
+    return templates, trees, _describe_slots(_slot_texts(outlines, trees), constant_share)
+
+
+def _aligned(shapes: DataFrame) -> DataFrame:
+    """Each `tree` of a host with the slot of each of its `nodes`."""
 
     @F.arrow_udf("array<bigint>")
     def slots(shapes: pa.Array, templates: pa.Array) -> pa.Array:
         named = []
-        for matcher, rows in _few_at_a_time(shapes, templates):
-            known = {row: _slots(matcher, *map(_read_shape, row)) for row in set(rows)}
-            named.append(pa.array([known[row] for row in rows], pa.list_(pa.int64())))
+        for rows in _few_at_a_time(shapes, templates):
+            matcher = TreeMatcher()
+            named.append(pa.array([_slots(matcher, *map(_read_shape, row)) for row in rows], pa.list_(pa.int64())))
         return pa.concat_arrays(named)
 
+    return shapes.select("host", _tree_of(F.col("shape")).alias("tree"), slots("shape", "template").alias("nodes"))
+
+
+def _slot_texts(outlines: DataFrame, trees: DataFrame) -> DataFrame:
+    """Count the `pages` that have each text in each slot.
+
+    The row without a `hash` counts the pages that have any text in the slot.
+    """
+
     def entry(block: Column, text_hash: Column, size: Column) -> Column:
-        return F.struct(F.col("slots")[block["node"]].alias("slot"), text_hash.alias("hash"), size.alias("size"))
+        return F.struct(F.col("nodes")[block["node"]].alias("slot"), text_hash.alias("hash"), size.alias("size"))
 
-    aligned = with_computed(outlines, "slots", slots("shape", "template"))
+    aligned = skew_safe_join(outlines.withColumn("tree", _tree_of(F.col("shape"))), trees, ["host", "tree"])
     texts = F.transform("blocks", lambda block: entry(block, block["hash"], block["size"]))
     presences = F.transform("blocks", lambda block: entry(block, F.lit(None).cast("bigint"), F.lit(0)))
-    entries = aligned.select("host", "host_pages", F.inline(F.array_union(texts, presences)))
-    return entries.groupBy("host", "host_pages", "slot", "hash", "size").agg(F.count("*").alias("pages"))
+    entries = aligned.select("host", F.inline(F.array_union(texts, presences)))
+    return entries.groupBy("host", "slot", "hash", "size").agg(F.count("*").alias("pages"))
 
 
 def _describe_slots(texts: DataFrame, constant_share: float) -> DataFrame:
-    """Each common slot with its `constants`, and the mean length per page of its `varying` text."""
-    pages, fewest_pages = F.col("pages"), F.col("host_pages") / _RAREST_SLOT
-    may_be_constant = F.col("hash").isNotNull() & (pages >= 2) & (pages >= fewest_pages * constant_share)
-    slots = texts.groupBy("host", "host_pages", "slot").agg(
-        F.max(pages).alias("pages"),
-        F.sum(F.col("size") * pages).alias("size"),
-        F.collect_list(F.when(may_be_constant, F.struct("hash", "pages", "size"))).alias("texts"),
-    )
-    constants = F.sort_array(F.filter("texts", lambda text: text["pages"] >= pages * constant_share))
-    varying = F.aggregate(constants, F.col("size"), lambda rest, text: rest - text["size"] * text["pages"])
-    return slots.where(pages >= fewest_pages).withColumns({"varying": varying / pages, "constants": constants})
+    """Each slot with its `constants`, and the mean length per page of its `varying` text.
+
+    A slot that only one page has needs no row, since that page holds all that is known of it.
+    """
+    texts, pages, key = materialize_pass(texts), F.col("pages"), ["host", "slot"]
+    totals = texts.groupBy(*key).agg(F.max(pages).alias("slot_pages"), F.sum(F.col("size") * pages).alias("slot_size"))
+    # Texts are compared with their slot's pages before they are listed, since a slot may repeat millions of them.
+    repeated = skew_safe_join(texts.where(pages >= 2), totals, key)
+    is_constant = F.col("hash").isNotNull() & (pages >= F.col("slot_pages") * constant_share)
+    constants = F.sort_array(F.collect_list(F.when(is_constant, F.struct("hash", "pages", "size"))))
+    slots = repeated.groupBy(*key, "slot_pages", "slot_size").agg(constants.alias("constants"))
+    varying = F.aggregate("constants", F.col("slot_size"), lambda rest, text: rest - text["size"] * text["pages"])
+    return slots.select(*key, (varying / F.col("slot_pages")).alias("varying"), "constants")
+
+
+def _tree_wrappers(trees: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per `host` and `tree`, the part of the host's `wrapper` that pages with this tree need, as JSON."""
+    used = trees.select("host", "tree", F.explode(F.array_distinct("nodes")).alias("slot"))
+    described = _listed(skew_safe_join(used, slots, ["host", "slot"]), "host", "tree")
+    wrapper = F.to_json(F.struct("nodes", "slots"))
+    return described.join(trees, ["host", "tree"]).select("host", "tree", wrapper.alias("wrapper"))
+
+
+def _listed(slots: DataFrame, *key: str) -> DataFrame:
+    described = F.sort_array(F.collect_list(F.struct("slot", "varying", "constants")))
+    return slots.groupBy(*key).agg(described.alias("slots"))
+
+
+def _tree_of(shape: Column) -> Column:
+    return F.unhex(F.sha2(shape, 256))
+
+
+class _Content(NamedTuple):
+    """What extraction needs of a `Page`. It goes through the join as JSON, which saves parsing the markup again."""
+
+    tags: list[str]
+    labels: list[str]
+    parents: list[int]
+    marked: list[bool]
+    blocks: list[Block]
+
+    @classmethod
+    def read(cls, text: str) -> _Content:
+        *containers, blocks = json.loads(text)
+        return cls(*containers, [Block(*block) for block in blocks])
 
 
 class _Wrapper:
-    """Applies what is known of a host, which may be nothing, to its pages."""
+    """Applies what is known of a tree's slots, which may be nothing, to the pages that have this tree."""
 
-    def __init__(self, described: str | None, matcher: TreeMatcher) -> None:
+    def __init__(self, described: str | None) -> None:
         fields = json.loads(described or "{}")
-        self._matcher, self._template = matcher, _read_shape(fields["template"]) if fields else None
-        self._varying, self._constant_on = {}, {}
+        self._slots, self._varying, self._constant_on = fields.get("nodes"), {}, {}
         for slot in fields.get("slots", ()):
             self._varying[slot["slot"]] = slot["varying"]
             self._constant_on.update({(slot["slot"], text["hash"]): text["pages"] for text in slot["constants"]})
 
-    def main_text(self, page: Page) -> str:
-        slots = _slots(self._matcher, page.shape(), self._template)
+    def main_text(self, page: _Content) -> str:
+        slots = self._slots or [None] * len(page.tags)
         seen_on = [self._constant_on.get((slots[block.node], _digest(block.text)), 0) for block in page.blocks]
         varied = {block.node for block, count in zip(page.blocks, seen_on) if not count}
         blocks = [block for block, count in zip(page.blocks, seen_on) if block.node in varied and count < 3]
@@ -148,7 +196,7 @@ class _Wrapper:
         return "\n".join(block.text for block in _article(page, blocks, weights))
 
 
-def _article(page: Page, blocks: list[Block], weights: dict[int, float]) -> list[Block]:
+def _article(page: _Content, blocks: list[Block], weights: dict[int, float]) -> list[Block]:
     """The blocks in and around the container with the most varying text, without menus, and the title before them."""
     tags, labels, parents = page.tags, page.labels, page.parents
     titled = {block.node for block in blocks if block.is_title}
@@ -190,10 +238,22 @@ def _outlines(sources: pa.Array) -> pa.Array:
     outlines = []
     for page in map(Page, sources.to_pylist()):
         blocks = [(block.node, _digest(block.text), len(block.text) - block.linked) for block in page.blocks]
-        outlines.append((json.dumps(page.shape(), separators=(",", ":")), blocks))
+        outlines.append((_json(page.shape()), blocks))
     return pa.array(outlines, _OUTLINE)
 
 
+def _contents(sources: pa.Array) -> pa.Array:
+    contents = [
+        (_json(page.shape()), _json(_Content(page.tags, page.labels, page.parents, page.marked, page.blocks)))
+        for page in map(Page, sources.to_pylist())
+    ]
+    return pa.array(contents, pa.struct({"shape": pa.string(), "content": pa.string()}))
+
+
+def _json(value: tuple) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 def _read_shape(text: str) -> Shape:
     def as_tuples(label: str, children: list) -> Shape:
         return label, tuple(as_tuples(*child) for child in children)
@@ -209,10 +269,10 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _few_at_a_time(*columns: pa.Array) -> Iterator[tuple[TreeMatcher, list[tuple]]]:
-    """Rows as Python values, each lot with a new matcher, so that neither grows with the batch."""
+def _few_at_a_time(*columns: pa.Array) -> Iterator[list[tuple]]:
+    """Rows as Python values in small lots, so that what is kept for a lot does not grow with the batch."""
     for begin in range(0, len(columns[0]), _ROWS_AT_ONCE):
-        yield TreeMatcher(), list(zip(*(column[begin : begin + _ROWS_AT_ONCE].to_pylist() for column in columns)))
+        yield list(zip(*(column[begin : begin + _ROWS_AT_ONCE].to_pylist() for column in columns)))
 
 
 def _broadcast_if_light(rows: DataFrame) -> DataFrame:

@@ -126,3 +126,11 @@ def test_simple_tree_matching_keeps_order_and_levels():
     page = tree("r", "c", tree("a", "y", "z", "w"), "b")
     assert TreeMatcher().match(page, template) == (4, {1: 2})
     assert TreeMatcher().slots(page, template) == ["", "/c", "/2", "/2/0", "/2/1", "/2/w", "/b"]
+
+
+@pytest.mark.parametrize("layout", [unnamed, bare])
+def test_a_minority_layout_on_a_large_host_gives_its_articles(spark, layout):
+    layouts = [layout] * 20 + [semantic] * 400
+    rows = [(f"https://large.example/{n}", each(n, *article(n))) for n, each in enumerate(layouts)]
+    found = {row.url: row.text for row in extract_main_text(pages(spark, rows)).collect()}
+    assert found == {url: "\n".join(article(n)) for n, (url, _) in enumerate(rows)}
