@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+
 # A container's label and the shapes of the containers in it.
 Shape = tuple[str, tuple["Shape", ...]]
 
@@ -39,8 +43,8 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # Containers that lie deeper than this count as part of their ancestor.
 _MAX_DEPTH = 48
-# Rows of siblings are aligned in stretches of this many, so that the cost stays linear in their length.
-_STRETCH = 100
+# A larger table of alignments is held in bands of rows, which are computed again when they are needed.
+_CELLS_AT_ONCE = 1 << 20
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -195,13 +199,11 @@ class TreeMatcher:
         """The most nodes that can be matched, and which child of `other` goes with each matched child of `one`."""
         if one[0] != other[0]:
             return 0, {}
+        if not one[1] or not other[1]:
+            return 1, {}
         if (one, other) not in self._known:
-            total, partners = 1, {}
-            for begin in range(0, min(len(one[1]), len(other[1])), _STRETCH):
-                count, pairs = self._align(one[1][begin : begin + _STRETCH], other[1][begin : begin + _STRETCH])
-                total += count
-                partners.update((begin + own, begin + partner) for own, partner in pairs)
-            self._known[one, other] = total, partners
+            count, partners = self._align(one[1], other[1])
+            self._known[one, other] = count + 1, partners
         return self._known[one, other]
 
     def slots(self, shape: Shape, template: Shape | None, path: str = "") -> list[str]:
@@ -214,23 +216,55 @@ class TreeMatcher:
                 names += self.slots(child, None, f"{path}/{child[0]}")
         return names
 
-    def _align(self, ones: tuple[Shape, ...], others: tuple[Shape, ...]) -> tuple[int, list[tuple[int, int]]]:
-        best = [[0] * (len(others) + 1) for _ in range(len(ones) + 1)]
-        for row in reversed(range(len(ones))):
-            for column in reversed(range(len(others))):
-                paired = best[row + 1][column + 1] + self.match(ones[row], others[column])[0]
-                best[row][column] = max(paired, best[row + 1][column], best[row][column + 1])
-        pairs, row, column = [], 0, 0
-        while best[row][column]:
-            gain = self.match(ones[row], others[column])[0]
-            if gain and best[row][column] == best[row + 1][column + 1] + gain:
-                pairs.append((row, column))
-                row, column = row + 1, column + 1
-            elif best[row][column] == best[row + 1][column]:
-                row += 1
-            else:
+    def _align(self, ones: tuple[Shape, ...], others: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
+        # Equal leading siblings are partners in a best alignment, so they need no table.
+        shorter = min(len(ones), len(others))
+        equal = next((place for place in range(shorter) if ones[place] != others[place]), shorter)
+        total, partners = sum(map(_count_nodes, ones[:equal])), {place: place for place in range(equal)}
+        if equal == shorter:
+            return total, partners
+        column = 0
+        for row, (gains, best, below) in enumerate(self._table(ones[equal:], others[equal:]), equal):
+            while best[column]:
+                if gains[column] and best[column] == below[column + 1] + gains[column]:
+                    total, partners[row] = total + int(gains[column]), equal + column
+                    column += 1
+                    break
+                if best[column] == below[column]:
+                    break
                 column += 1
-        return best[0][0], pairs
+        return total, partners
+
+    def _table(self, ones: tuple[Shape, ...], others: tuple[Shape, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of `ones`: its gain with each of `others`, and the best totals from it on and from the next on."""
+        kinds: dict[Shape, int] = {}
+        columns = np.array([kinds.setdefault(other, len(kinds)) for other in others])
+        by_label: dict[str, list[tuple[Shape, int]]] = {}
+        for other, kind in kinds.items():
+            by_label.setdefault(other[0], []).append((other, kind))
+
+        def band(begin: int, below: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+            rows = []
+            for one in reversed(ones[begin : begin + height]):
+                gains, best = np.zeros(len(kinds), np.int32), np.zeros_like(below)
+                for other, kind in by_label.get(one[0], ()):
+                    gains[kind] = self.match(one, other)[0]
+                gains = gains[columns]
+                best[-2::-1] = np.maximum.accumulate(np.maximum(below[1:] + gains, below[:-1])[::-1])
+                rows.append((gains, best, below))
+                below = best
+            return rows[::-1]
+
+        height = max(math.isqrt(len(ones)), _CELLS_AT_ONCE // len(others))
+        begins, floors = range(0, len(ones), height), [np.zeros(len(others) + 1, np.int32)]
+        for begin in reversed(begins[1:]):
+            floors.append(band(begin, floors[-1])[0][1])
+        for begin in begins:
+            yield from band(begin, floors.pop())
+
+
+def _count_nodes(shape: Shape) -> int:
+    return 1 + sum(map(_count_nodes, shape[1]))
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:

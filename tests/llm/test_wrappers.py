@@ -1,6 +1,8 @@
 """Wrapper induction on made-up sites whose articles are known, and the reading and matching of trees."""
 
 import json
+import random
+from functools import cache
 
 import pytest
 
@@ -134,3 +136,41 @@ def test_a_minority_layout_on_a_large_host_gives_its_articles(spark, layout):
     rows = [(f"https://large.example/{n}", each(n, *article(n))) for n, each in enumerate(layouts)]
     found = {row.url: row.text for row in extract_main_text(pages(spark, rows)).collect()}
     assert found == {url: "\n".join(article(n)) for n, (url, _) in enumerate(rows)}
+
+
+@cache
+def match_by_full_table(one, other):
+    if one[0] != other[0]:
+        return 0
+    best = [0] * (len(other[1]) + 1)
+    for child in one[1]:
+        above, best = best, [0]
+        for place, partner in enumerate(other[1]):
+            best.append(max(best[-1], above[place + 1], above[place] + match_by_full_table(child, partner)))
+    return best[-1] + 1
+
+
+@pytest.mark.parametrize("widths, trials", [((5, 5), 300), ((250, 30), 3), ((30, 250), 3), ((1200, 1100), 1)])
+def test_sibling_lists_of_any_length_are_aligned_whole(widths, trials):
+    choose = random.Random(1)
+
+    def children(count, depth):
+        return tuple((choose.choice("abc"), children(choose.randint(0, depth), depth - 1)) for _ in range(count))
+
+    for _ in range(trials):
+        page, template = (("r", children(width, 2)) for width in widths)
+        total, partners = TreeMatcher().match(page, template)
+        assert total == match_by_full_table(page, template)
+        assert total == 1 + sum(match_by_full_table(page[1][own], template[1][to]) for own, to in partners.items())
+        assert [partners[own] for own in sorted(partners)] == sorted(set(partners.values()))
+
+
+def test_a_constant_box_after_a_long_article_is_template(spark):
+    articles = [[prose((number, n), 20) for n in range(3 if number else 150)] for number in range(6)]
+    box = "<div class=k9>Thank you for reading.</div>"
+    rows = [
+        (f"https://long.example/{number}", "<article>" + "".join(f"<div>{text}</div>" for text in texts) + box)
+        for number, texts in enumerate(articles)
+    ]
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert [row.text for row in sorted(found)] == ["\n".join(texts) for texts in articles]
