@@ -30,6 +30,7 @@ from auctionlake.llm.arrays import (
 )
 from auctionlake.llm.columns import text_of
 from auctionlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
+from auctionlake.operators.execution import broadcast_counted, skew_safe_join
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 from auctionlake.session import materialize_pass
 
@@ -60,7 +61,8 @@ def pack_by_mixture(
     in one further queue, whose weight is under the key `None`; without one, that queue gets its share of
     the corpus. By default the `max_queues` largest sources are named, with their shares of the corpus.
     When a queue runs dry the others divide its share, so every token is packed once, and every sequence
-    but the last is full. Within a queue, documents are shuffled by `seed`.
+    but the last is full. A source's documents are shuffled by `seed`. Sources that share a queue are
+    interleaved so that they advance at one pace, each to within one of its documents.
 
     Returns one row per piece: `doc_id`, `source`, `start` and `length` within the document's `doc_tokens`,
     `sequence_id` and `offset` there, and `ids` as little-endian unsigned 32-bit numbers. Every document
@@ -81,10 +83,13 @@ def pack_by_mixture(
 
     # Queue 0 is that of the other sources.
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    found = dict(sizes.groupBy(queue).agg(F.sum("tokens")).collect())
-    tokens = [found.get(number, 0) for number in range(len(sources) + 1)]
+    found = {number: counts for number, *counts in sizes.groupBy(queue).agg(F.sum("tokens"), F.count("*")).collect()}
+    tokens, members = map(list, zip(*(found.get(number, (0, 0)) for number in range(len(sources) + 1))))
     rounds = Rounds.plan(tokens, _queue_weights(weights, sources, tokens), sequence_length)
 
+    if members[0] > 1:
+        shared = _interleaved(encoded.where(queue == 0), sizes.where(queue == 0), members[0], tokens[0])
+        encoded = encoded.where(queue != 0).unionByName(shared)
     order = BlockOrder(["queue"], _block(max(tokens)), ["turn", "doc_id"])
     queued = with_total_before(encoded.withColumn("queue", queue), order, ahead=F.col("doc_tokens"))
     return queued.mapInArrow(lambda batches: _pieces(batches, rounds), _PIECES)
@@ -178,6 +183,19 @@ def _block(queue_tokens: int) -> Column:
     return F.shiftright("turn", 64 - max(10, (queue_tokens // _TOKENS_PER_BLOCK).bit_length()))
 
 
+def _interleaved(docs: DataFrame, sizes: DataFrame, sources: int, tokens: int) -> DataFrame:
+    """Make each document's `turn` the share of its source's tokens that precedes it, scaled to all 64 bits."""
+    key = F.xxhash64("source")
+    order = BlockOrder(["key"], _block(tokens), ["turn", "doc_id"])
+    placed = with_total_before(docs.withColumn("key", key), order, ahead=F.col("doc_tokens"))
+    sized = skew_safe_join(placed, broadcast_counted(sizes.select(key.alias("key"), "tokens"), sources), ["key"])
+    # A random point stands for the document. A fixed one would bunch all sources that have a single document.
+    point = F.pmod("turn", F.lit(1 << 32)) / (1 << 32)
+    share = (F.col("ahead") + point * F.col("doc_tokens")) / F.col("tokens")
+    turn = F.shiftleft(F.least(F.floor(share * (1 << 52)), F.lit((1 << 52) - 1)) - (1 << 51), 12)
+    return sized.withColumn("turn", turn).select(*docs.columns)
+
+
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

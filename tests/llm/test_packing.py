@@ -95,6 +95,25 @@ def test_by_default_each_sequence_mirrors_the_corpus_and_small_sources_share_a_q
     assert all(abs(sequence["hot"] - 128 * corpus["hot"] / corpus.total()) < 2 for sequence in sequences[:-1])
 
 
+def test_sources_that_share_a_queue_keep_their_proportions(spark, tokenizer):
+    counts = {f"large {n}": 41 for n in range(64)} | {f"small {n}": 40 for n in range(8)} | {None: 40}
+    counts |= {f"single {n}": 1 for n in range(100)}
+    text = prose("same", 8)
+    size = len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+    docs = documents(spark, [(n, text, "aa", source) for n, source in enumerate(Counter(counts).elements())])
+    pieces = pack_by_mixture(docs).collect()
+    sequences, served = mixtures(pieces), Counter()
+    for number, sequence in enumerate(sequences, 1):
+        served += sequence
+        small = [served[source] for source, count in counts.items() if count == 40]
+        single = sum(served[source] for source, count in counts.items() if count == 1)
+        assert max(small) - min(small) <= size
+        assert abs(single / (100 * size) - number / len(sequences)) < 0.2
+    assert served == {source: count * size for source, count in counts.items()}
+    assert all(sequence.total() == 2048 for sequence in sequences[:-1])
+    assert sorted(pack_by_mixture(docs.repartition(5)).collect()) == sorted(pieces)
+
+
 def test_assembled_sequences_are_padded(spark, tokenizer):
     pieces = pack_by_mixture(documents(spark, [(1, "one two three four five")]), 4)
     ids = tokenizer.encode("one two three four five").ids
