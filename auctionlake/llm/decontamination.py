@@ -8,6 +8,7 @@ items, and only the text around those hits is verified. No occurrence is missed,
 from __future__ import annotations
 
 import itertools
+import logging
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -25,6 +26,8 @@ from auctionlake.llm.words import CharacterMap, code_points, single_spaced
 from auctionlake.operators.execution import broadcast_counted, skew_safe_join, with_computed
 from auctionlake.session import materialize_pass
 
+log = logging.getLogger(__name__)
+
 Bits = TypeVar("Bits", int, np.ndarray)
 
 _LEAKS = "array<struct<item_id: bigint, distance: int>>"
@@ -45,8 +48,11 @@ def find_benchmark_leaks(
     Both sides are compared in lower case, with every run of other characters than letters and digits
     as one space. An item of `n` such characters leaks if some stretch of the document is at most
     `error_rate * n` insertions, deletions and substitutions from it. Each leak has the `item_id` and the
-    least `distance`, in order of the ids. An item that is null or under `min_chars` characters, such as
-    "yes", is no evidence and never leaks; repeated items count once. A null or empty document is clean.
+    least `distance`, in order of the ids. Repeated items count once. A null or empty document is clean.
+
+    An item under `min_chars` characters leaks only unchanged, and only if it says as much as that many
+    letters: an ideograph counts as three, a kana or Hangul syllable as two. Any other, such as "yes" or
+    null, is no evidence. A warning counts those items; with `min_chars=1` all that have text are searched.
 
     The items are sent to the tasks in blocks of about `block_chars`, with one pass over the documents each.
     A pass stores only the leaks that it found, so a large benchmark costs no copies of the corpus.
@@ -55,14 +61,19 @@ def find_benchmark_leaks(
         raise ValueError("error_rate must be at least 0 and under 0.5.")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
+    skipped: list[int] = []
 
     def search(block: int) -> Column:
         held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect()]
+        plain = _plain_items(held, CharacterMap(plain_character))
+        skipped.append(sum(not _is_telling(text, min_chars) for _, text in plain))
         return _leaks_of(held, error_rate, min_chars)
 
     found = search(0)
     if blocks > 1:
         docs, found = _with_stored_leaks(docs, map(search, range(1, blocks))), F.concat("leaks", found)
+    if sum(skipped):
+        log.warning("Benchmark items not searched, as too short for min_chars=%d: %d", min_chars, sum(skipped))
     docs = with_computed(docs, "leaks", F.sort_array(F.array_distinct(found)))
     return docs.withColumn("contaminated", F.size("leaks") > 0)
 
@@ -103,10 +114,11 @@ class ItemMatcher:
 
     def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int) -> None:
         self._characters = CharacterMap(plain_character)
-        text, offsets = single_spaced(*self._characters.apply(pa.array([text for _, text in items], pa.string())))
-        plain = {(item[0], text[start:end].strip()) for item, start, end in zip(items, offsets, offsets[1:])}
-        telling = [(item_id, text) for item_id, text in plain if len(text) >= max(min_chars, 1)]
-        self._items = [(item_id, text, int(len(text) * error_rate + 1e-9)) for item_id, text in telling]
+        self._items = [
+            (item_id, text, int(len(text) * error_rate + 1e-9) if len(text) >= min_chars else 0)
+            for item_id, text in set(_plain_items(items, self._characters))
+            if _is_telling(text, min_chars)
+        ]
 
         # Per piece: its item, its section, and how far its last character lies from the start of each.
         pieces: dict[str, list[tuple[int, int, int, int]]] = {}
@@ -167,6 +179,23 @@ class ItemMatcher:
         return candidates
 
 
+def _plain_items(items: Sequence[tuple[int | None, str]], characters: CharacterMap) -> list[tuple[int | None, str]]:
+    text, offsets = single_spaced(*characters.apply(pa.array([text for _, text in items], pa.string())))
+    return [(item[0], text[start:end].strip()) for item, start, end in zip(items, offsets, offsets[1:])]
+
+
+def _is_telling(text: str, min_chars: int) -> bool:
+    """Whether a plain text says as much as `min_chars` letters of an alphabet, so that a hit is hardly chance."""
+
+    def letters(character: str) -> int:
+        if unicodedata.east_asian_width(character) != "W":
+            return 1
+        return 3 if unicodedata.name(character, "").startswith("CJK") else 2
+
+    least = max(min_chars, 1)
+    return len(text) >= least or sum(map(letters, text)) >= least
+
+
 def _leaks_of(items: list[tuple[int | None, str]], error_rate: float, min_chars: int) -> Column:
     return text_function(_LEAKS, lambda: ItemMatcher(items, error_rate, min_chars).leaks)(text_of())
 
