@@ -15,7 +15,10 @@ from auctionlake.llm.decontamination import find_benchmark_leaks
 from auctionlake.llm.language import identify_language, train_language_model
 from auctionlake.llm.packing import pack_by_mixture
 from auctionlake.llm.quality import co_train_and_score
+from auctionlake.llm.resampling import draw_by_weight, fit_gains, weigh_documents
+from auctionlake.llm.secret_scan import RULES, find_secrets
 from auctionlake.llm.simhash import near_duplicate_groups
+from auctionlake.llm.spelling import count_words, group_spellings, words_of
 from auctionlake.llm.suffix_array import remove_repeated_bytes
 from auctionlake.llm.suffix_trees import remove_repeated_passages
 from auctionlake.llm.toxicity import learn_lexicon, score_toxicity
@@ -107,5 +110,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of seven letters or more that occurs twice, with the far commoner word that it may misspell."""
+    return group_spellings(count_words(words_of(read_table(spark, data_dir, "documents"))))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as `kind:start:end`, with counts and a digest of those of a known form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def spelled(secrets: Column) -> Column:
+        parts = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(parts, ",")
+
+    known = [rule.kind for rule in RULES]
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in known),
+        F.sha2(spelled(of_kinds(*known)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the rank of the tenth that is drawn by that."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = weigh_documents(docs, fit_gains(docs, read_table(spark, data_dir, "benchmark")))
+    return draw_by_weight(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _removed_length() -> Column:
     return F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])

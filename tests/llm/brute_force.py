@@ -80,3 +80,18 @@ def least_edit_distance(pattern, text):
             column.append(min(previous[place] + (wanted != character), previous[place + 1] + 1, column[-1] + 1))
         best = min(best, column[-1])
     return best
+
+
+def spelling_groups(counts, dominance=10):
+    """Every word against every string that one edit makes of it."""
+    letters, rows = set("".join(counts)), {}
+    for word, n in counts.items():
+        cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        edits = {head + put + tail[skip:] for head, tail in cuts for put in ("", *letters) for skip in (0, 1)}
+        near = sorted((edits - {word}) & counts.keys(), key=lambda other: (-counts[other], other))
+        form = near[0] if near and counts[near[0]] >= dominance * n else None
+        rows[word] = {"word": word, "form": form, "root": word, "n": n, "n_near": len(near), "form_n": counts.get(form)}
+    for row in rows.values():
+        while rows[row["root"]]["form"]:
+            row["root"] = rows[row["root"]]["form"]
+    return list(rows.values())
