@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
 from auctionlake.operators.execution import skew_safe_join
-from auctionlake.operators.pages import ADDRESS, PAGE, explode_numbered, is_complete, with_link_address
+from auctionlake.operators.pages import ADDRESS, PAGE, explode_numbered, is_complete, linked_details, with_link_address
 from auctionlake.operators.paging import MAX_LOT_PAGES, along_crawl, earlier_pages, up_to_last_page, visited_lot_pages
 from auctionlake.session import materialize
 
@@ -65,10 +65,11 @@ def collect_cards(pages: DataFrame) -> Collected:
     return Collected(ALBION, _account(read), _items(read).select(*SNAPSHOT, "row_no", "item.*"))
 
 
-def collect_details(pages: DataFrame, details: DataFrame) -> Collected:
-    """`web3` crawls. Every link gives a record, whose fields are empty if `details` lacks its address."""
+def collect_details(pages: DataFrame, detail_pages: DataFrame, fetch_count: int) -> Collected:
+    """`web3` crawls. Every link gives a record, whose fields are empty if none of the fetches is of its address."""
     read = _numbered(pages.where(is_feed(WEB3)).withColumns({"items": F.col("hrefs"), "dropped": F.lit(0)}))
     links = with_link_address(_items(read).withColumnRenamed("item", "href")).select(*SNAPSHOT, "row_no", "url")
+    details = linked_details(detail_pages, links, fetch_count)
     records = skew_safe_join(links, details, ADDRESS, "left").fillna("", WEB3.columns)
     return Collected(WEB3, _account(read), materialize(records.select(*SNAPSHOT, "row_no", *WEB3.columns)))
 

@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from auctionlake.feeds import ALBION, BANK_E, SNAPSHOT, WEB3, Feed, is_feed
 from auctionlake.functions import markup
 from auctionlake.functions.urls import resolve_url
-from auctionlake.operators.execution import broadcast_if_small, spread, with_computed
+from auctionlake.operators.bloom import keep_likely_matching
+from auctionlake.operators.execution import spread, with_computed
+from auctionlake.operators.listings import last_per
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -78,21 +80,17 @@ def parse_detail_pages(detail_pages: DataFrame, choose: Choice | None = None) ->
     return parsed.select(*ADDRESS, "fetched_at", "fetch_failed", "content.*")
 
 
-def latest_details(detail_pages: DataFrame) -> DataFrame:
-    """The labelled values of the last fetch of each address, even if that gave an error page.
+def linked_details(detail_pages: DataFrame, links: DataFrame, most_addresses: int) -> DataFrame:
+    """The labelled values of the last fetch of each address that `links` names, even if that gave an error page.
 
-    Earlier fetches are found by their keys alone and are never parsed. A digest keeps those keys short.
+    Those fetches are found by their keys alone and put into a Bloom filter, sized for `most_addresses`, which
+    drops nearly all other pages where they are scanned, unparsed. However many addresses there are, no HTML
+    is shuffled. The few earlier fetches that pass lose to the last one; the few unlinked ones stay.
     """
-    digest, address = F.unhex(F.sha2("url", 256)), ["zone_id", "snapshot_date", "digest"]
-    fetches = detail_pages.withColumn("digest", digest).groupBy(*address)
-    times = fetches.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-    refetched = broadcast_if_small(times.where(F.col("first") < F.col("last")).drop("first"))
-
-    def latest(pages: DataFrame) -> DataFrame:
-        timed = pages.withColumn("digest", digest).join(refetched, address, "left")
-        return timed.where(F.col("fetched_at") == F.coalesce("last", "fetched_at"))
-
-    return parse_detail_pages(detail_pages, latest).select(*ADDRESS, *WEB3.columns).distinct()
+    last_fetches = detail_pages.groupBy(*ADDRESS).agg(F.max("fetched_at").alias("fetched_at"))
+    wanted = last_fetches.join(links.select(*ADDRESS).distinct(), list(ADDRESS), "semi")
+    parsed = parse_detail_pages(detail_pages, lambda pages: keep_likely_matching(pages, wanted, most_addresses))
+    return last_per(parsed, ADDRESS, ["fetched_at"], WEB3.columns)
 
 
 def _chosen(pages: DataFrame, choose: Choice | None) -> DataFrame:

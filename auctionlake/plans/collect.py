@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auctionlake.feeds import ALBION, RECORD, WEB3, Feed
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
-from auctionlake.operators.pages import distinct_pages, latest_details
+from auctionlake.operators.pages import distinct_pages
 from auctionlake.operators.paging import MAX_LOT_PAGES, limited_lot_pages
 from auctionlake.reporting import warn_of_crawls
 from auctionlake.session import materialize, output_folder, side_by_side
@@ -86,9 +86,7 @@ def _cards(list_pages: DataFrame) -> Collected:
 
 
 def _details(list_pages: DataFrame, detail_pages: DataFrame) -> Collected:
-    pages, details = side_by_side(
-        list_pages.sparkSession,
-        lambda: materialize(distinct_pages(list_pages, [WEB3])),
-        lambda: latest_details(detail_pages),
+    pages, fetch_count = side_by_side(
+        list_pages.sparkSession, lambda: materialize(distinct_pages(list_pages, [WEB3])), detail_pages.count
     )
-    return collect_details(pages, details)
+    return collect_details(pages, detail_pages, fetch_count)

@@ -100,6 +100,17 @@ def detail_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(F.col("reason") != "ok").select(*ADDRESS, "reason", "link_count", "fetch_count")
 
 
+def unlinked_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched addresses that no captured list page of their crawl links to, with how often they were fetched.
+
+    Many of them in one crawl mean that list pages were lost, and their notices with them. No detail page is parsed.
+    """
+    tables = Tables(spark, data_dir)
+    links = page_links(parse_list_pages(tables.read("list_pages"), [WEB3])).select(*ADDRESS).distinct()
+    fetches = F.count_distinct("fetched_at").alias("fetch_count"), F.max("fetched_at").alias("last_fetched_at")
+    return tables.read("detail_pages").groupBy(*ADDRESS).agg(*fetches).join(links, list(ADDRESS), "anti")
+
+
 def _cut_pages(spark: SparkSession, data_dir: str, max_pages: int) -> DataFrame:
     """Each page with its cut-off and its number of `items`: cards, links, or table rows after the first."""
     items = F.greatest(F.array_size("cards"), F.array_size("hrefs"), F.array_size("grid") - 1, F.lit(0))
