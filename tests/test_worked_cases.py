@@ -356,3 +356,55 @@ def test_only_records_that_are_null_throughout_are_dropped(run):
         1, {}, {"auction_id": ""}, {"auction_id": "a"}, {"auction_id": ""}, {"auction_id": "a", "emd_amount": "NA"}
     )
     assert run(normalize.deduplicate_web3_snapshots, "row_no copies", web3_records=records) == [(2, 2), (3, 1), (5, 1)]
+
+
+UNIFIED_COLUMNS = "auction_id organisation location deadline reserve_price emd category source"
+
+
+def test_a_liquidation_notice_keeps_its_zeros_and_shows_dashes(run):
+    notices = [
+        {"cin_no": "007", "corporate_debtor": "Tor Mills", "last_date": "5-6-2025", "reserve_price": "1,20,000"},
+        {"cin_no": "NA", "corporate_debtor": "", "last_date": "31-06-2025"},
+    ]
+    assert run(normalize.normalize_ibbi, UNIFIED_COLUMNS, ibbi_records=snapshot(1, *notices)) == [
+        ("007", "Tor Mills", "-", at(5), "1,20,000", "-", "-", "IBBI"),
+        (None, None, "-", None, None, "-", "-", "IBBI"),
+    ]
+
+
+def test_a_card_takes_its_category_from_the_first_word_of_its_heading(run):
+    card = {"auction_id": "c", "bank_name": "Orvel", "property_location": "Tor, Vale", "reserve_price": "₹5"}
+    cards = [{**card, "heading": " Flat in Tor", "auction_date": "09/06/2025"}, {**card, "auction_date": "9-6-2025"}]
+    assert run(normalize.normalize_albion, UNIFIED_COLUMNS, albion_records=snapshot(1, *cards)) == [
+        ("c", "Orvel", "Tor, Vale", at(9), "₹5", "-", "Flat", "Albion"),
+        ("c", "Orvel", "Tor, Vale", None, "₹5", "-", None, "Albion"),
+    ]
+
+
+def test_a_bank_lot_takes_its_category_from_the_fourteenth_column(run):
+    fields = {"organisation": "Orvel", "city": "Tor", "reserve_price": "9", "emd": "n/a"}
+    lots = [lot("1", 9, **fields, unnamed_12="Immovable", unnamed_13="Land")] * 2
+    assert run(normalize.normalize_bank_e, UNIFIED_COLUMNS, bank_e_records=snapshot(1, *lots)) == [
+        ("1", "Orvel", "Tor", at(9), "9", None, "Land", BANK)
+    ] * 2
+
+
+def test_a_government_listing_finds_its_state_only_in_the_first_two_levels(run):
+    notices = [
+        {"organisation_chain": "Govt of Vale ||Forests||Tor", "submission_end_date": "9-Jun-2025 12:30 AM"},
+        {"organisation_chain": "Rail||North||Govt of Vale", "auction_id": "w", "starting_price": "7", "emd_amount": ""},
+    ]
+    assert run(normalize.normalize_web3, UNIFIED_COLUMNS, web3_records=snapshot(1, *notices)) == [
+        ("-", "Govt of Vale ||Forests", "Vale", at(9, 0, 30), "-", "-", "-", "link_of_website_web3"),
+        ("w", "Rail||North", "-", None, "7", "-", "-", "link_of_website_web3"),
+    ]
+
+
+def test_the_history_counts_days_from_each_record_s_own_snapshot(run):
+    tables = {**bank_days({1: [lot("a", 3)], 4: [lot("a", 3), lot("b")]}), "ibbi_records": snapshot(2, {"cin_no": "U"})}
+    assert run(normalize.listing_history, "source auction_id snapshot_date days_until_submission", **tables) == [
+        (BANK, "a", june(1), 2),
+        (BANK, "a", june(4), -1),
+        (BANK, "b", june(4), None),
+        ("IBBI", "U", june(2), None),
+    ]
