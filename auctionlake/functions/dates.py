@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, time
 from itertools import groupby
 from typing import NamedTuple
 
@@ -64,6 +64,16 @@ def day(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
+def moment(value: date) -> Column:
+    """A `timestamp_ntz` literal for a date and time, or for the start of a day."""
+    return F.expr(f"TIMESTAMP_NTZ '{_with_clock(value)}'")
+
+
+def utc_instant(value: date) -> Column:
+    """The zoned timestamp at which a clock in UTC shows that `moment`."""
+    return F.expr(f"TIMESTAMP_LTZ '{_with_clock(value)}Z'")
+
+
 def is_any_day(column: str, days: Iterable[date]) -> Column:
     """A condition on a date column that Spark can push into a scan."""
     literals = ", ".join(f"DATE '{value.isoformat()}'" for value in sorted(days))
@@ -94,5 +104,9 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (end - start).cast("interval minute").cast("bigint")
 
 
+def _with_clock(value: date) -> datetime:
+    return value if isinstance(value, datetime) else datetime.combine(value, time())
+
+
 def _is_wholly(text: Column, expression: str) -> Column:
     return text.rlike(rf"\A{expression}\z")

@@ -81,12 +81,19 @@ def with_matches(wanted: DataFrame, combined: DataFrame, zones: DataFrame) -> Da
     """
     per_day = (
         combined.where(F.col(DAYS_LEFT) >= 0)
-        .groupBy("zone_id", F.col(DAYS_LEFT).alias("from_day"))
+        .groupBy("zone_id", DAYS_LEFT)
         .agg(F.count("*").alias("closing"), F.min("deadline").alias("deadline"))
     )
+    return with_counted_matches(wanted, per_day, zones)
+
+
+def with_counted_matches(wanted: DataFrame, per_day: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same from how many rows are `closing` per zone and day left, and their first `deadline` if it is known."""
+    per_day = per_day.withColumnRenamed(DAYS_LEFT, "from_day")
+    zones = zones.select("zone_id", F.lit(0).alias("closing"), F.lit(None).cast("timestamp_ntz").alias("deadline"))
     # The step without a `from_day` sorts first and answers thresholds below the zone's first deadline.
     by_day = Window.partitionBy("zone_id").orderBy("from_day")
-    steps = per_day.unionByName(zones.select("zone_id", F.lit(0).alias("closing")), allowMissingColumns=True).select(
+    steps = per_day.unionByName(zones, allowMissingColumns=True).select(
         "zone_id",
         "from_day",
         F.lead("from_day").over(by_day).alias("until_day"),
@@ -109,7 +116,12 @@ def with_message(matched: DataFrame, as_of: date) -> DataFrame:
 
 def compose_digests(subscriptions: DataFrame, combined: DataFrame, zones: DataFrame, as_of: date) -> DataFrame:
     """One row per subscription: its message, or the `reason` why it gets none, which may be `no_data`."""
-    digests = with_message(with_matches(check_subscriptions(subscriptions), combined, zones), as_of)
+    return digests_of(with_matches(check_subscriptions(subscriptions), combined, zones), as_of)
+
+
+def digests_of(matched: DataFrame, as_of: date) -> DataFrame:
+    """The same for checked subscriptions that have their `match_count`."""
+    digests = with_message(matched, as_of)
     reason = F.coalesce("reason", F.when(F.col("match_count").isNull(), "no_data"))
     addressed = digests.withColumn("recipients", F.array_join("addresses", ","))
     return addressed.select(*OUTBOX, "days_threshold", reason.alias("reason"))

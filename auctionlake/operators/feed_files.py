@@ -74,29 +74,42 @@ def inspect_files(files: DataFrame, chosen: DataFrame | None = None, feeds: Sequ
     return judged.withColumns(steps["summarize"]).drop("file_text", "lines", "widths")
 
 
+def header_of(lines: Column) -> Column:
+    return by_separator(lambda separator: delimited.split_fields(F.get(lines, 0), separator))
+
+
+def field_counts(lines: Column) -> Column:
+    return by_separator(lambda separator: F.transform(lines, lambda line: delimited.field_count(line, separator)))
+
+
+def ends_in_quotes(lines: Column) -> Column:
+    last = F.get(lines, F.array_size(lines) - 1)
+    return by_separator(lambda separator: delimited.has_unclosed_quote(last, separator))
+
+
+def file_status(line_count: Column, unclosed: Column, widest: Column, feeds: Sequence[Feed]) -> Column:
+    """The first fault of a file with these measures and a `header` column, or `ok`."""
+    header = F.col("header")
+    least_position = by_feed(
+        lambda feed: F.least(F.lit(0), *(feed.position_in(header, name) for name in feed.required_columns)), feeds
+    )
+    return (
+        F.when(line_count == 0, "no_header")
+        .when(unclosed, "unclosed_quote")
+        .when(widest > F.array_size(header), "wide_record")
+        .when(least_position < 0, "missing_header")
+        .otherwise("ok")
+    )
+
+
 @cache
 def _inspection_steps(feeds: tuple[Feed, ...]) -> dict:
     lines, header, widths = F.col("lines"), F.col("header"), F.col("widths")
     sound, width, record_count = F.col("status") == "ok", F.array_size(header), F.array_size(lines) - 1
-    least_position = by_feed(
-        lambda feed: F.least(F.lit(0), *(feed.position_in(header, name) for name in feed.required_columns)), feeds
-    )
     return {
-        "split": {"lines": _by_separator(lambda separator: delimited.split_records(F.col("file_text"), separator))},
-        "measure": {
-            "header": _by_separator(lambda separator: delimited.split_fields(F.get(lines, 0), separator)),
-            "widths": _by_separator(
-                lambda separator: F.transform(lines, lambda line: delimited.field_count(line, separator))
-            ),
-        },
-        "status": F.when(record_count < 0, "no_header")
-        .when(
-            _by_separator(lambda separator: delimited.has_unclosed_quote(F.get(lines, record_count), separator)),
-            "unclosed_quote",
-        )
-        .when(F.array_max(widths) > width, "wide_record")
-        .when(least_position < 0, "missing_header")
-        .otherwise("ok"),
+        "split": {"lines": by_separator(lambda separator: delimited.split_records(F.col("file_text"), separator))},
+        "measure": {"header": header_of(lines), "widths": field_counts(lines)},
+        "status": file_status(F.array_size(lines), ends_in_quotes(lines), F.array_max(widths), feeds),
         "summarize": {
             "records": F.slice(lines, 2, F.greatest(record_count, F.lit(0))),
             "record_count": F.when(sound, record_count).cast("bigint"),
@@ -108,7 +121,7 @@ def _inspection_steps(feeds: tuple[Feed, ...]) -> dict:
 
 def file_headers(files: DataFrame) -> DataFrame:
     """The files that have a whole header, with its `names`. The rest of a file is not parsed."""
-    line = _by_separator(lambda separator: delimited.first_record(F.col("file_text"), separator))
+    line = by_separator(lambda separator: delimited.first_record(F.col("file_text"), separator))
     headed = with_computed(files, "line", line).where(F.col("line") != "")
     return headed.withColumn("names", _header_names(_fields_of("line"))).drop("file_text", "line")
 
@@ -158,16 +171,18 @@ def _field_positions(feeds: tuple[Feed, ...]) -> Column:
 
 
 def _one_row_per_record(inspected: DataFrame, *carried: str | Column) -> DataFrame:
+    # A file that was parsed in chunks has several rows, each of which says where its records begin.
+    first_row_no = F.col("first_row_no") if "first_row_no" in inspected.columns else F.lit(1)
+    per_file = inspected.select(*carried, "records", first_row_no.alias("row_no"))
     # The plain form of explode would add a size filter that makes Spark split each file again.
-    per_file = inspected.select(*carried, "records")
     records = per_file.select("*", F.posexplode_outer("records").alias("place", "record"))
-    numbered = records.where(F.col("place").isNotNull()).withColumn("row_no", F.col("place") + 1)
+    numbered = records.where(F.col("place").isNotNull()).withColumn("row_no", F.col("row_no") + F.col("place"))
     return with_computed(numbered, "fields", _fields_of("record")).drop("records", "place", "record")
 
 
 @cache
 def _fields_of(record: str) -> Column:
-    return _by_separator(lambda separator: delimited.split_fields(F.col(record), separator))
+    return by_separator(lambda separator: delimited.split_fields(F.col(record), separator))
 
 
 def _header_names(header: Column) -> Column:
@@ -176,7 +191,8 @@ def _header_names(header: Column) -> Column:
     )
 
 
-def _by_separator(value: Callable[[str], Column]) -> Column:
+def by_separator(value: Callable[[str], Column]) -> Column:
+    """Choose a value by the separator of the row's `feed`."""
     choice = F
     for separator in sorted({feed.separator for feed in FEEDS} - {","}):
         choice = choice.when(is_feed(*(feed for feed in FEEDS if feed.separator == separator)), value(separator))

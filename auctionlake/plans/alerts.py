@@ -30,8 +30,10 @@ from auctionlake.plans.combine import store_combined
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.attachments import write_attachments
 from auctionlake.sources.csv_export import EXPORT_HEADERS, export_date, newest_export, read_export_values, write_export
-from auctionlake.sources.parquet import run_date_path, write_run_date
+from auctionlake.sources.parquet import run_date_path
+from auctionlake.sources.refreshed_alerts import RefreshedAlerts
 from auctionlake.sources.tables import Tables
+from auctionlake.sources.takes import Take, current_path
 
 
 def upcoming_auctions(
@@ -48,7 +50,8 @@ def upcoming_auctions(
     """
     upcoming = materialize(filter_upcoming(Tables(spark, data_dir).combined(as_of), threshold).select(*COMBINED))
     ranked = materialize(rank_by_urgency(upcoming).select("position", *COMBINED))
-    write_export(ranked, f"{output_folder(spark, out_dir)}/upcoming_auctions", skip_empty=True)
+    with Take(spark, output_folder(spark, out_dir)) as take:
+        take.write("upcoming_auctions", lambda path: write_export(ranked, path, skip_empty=True))
     return ranked
 
 
@@ -76,30 +79,45 @@ def alert_outbox(
 
     `attachments_from_outbox` then writes all attachments, and `digest_matches` gives the rows of one.
     """
-    folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    combined = store_combined(tables.combined(as_of), folder, as_of)
-    digests = compose_digests(tables.read("subscriptions"), combined, tables.zones(as_of), as_of)
-    return store_outbox(digests, folder, as_of)
+    tables = Tables(spark, data_dir)
+    with Take(spark, output_folder(spark, out_dir)) as take:
+        combined = store_combined(tables.combined(as_of), take, as_of)
+        store_outbox(compose_digests(tables.read("subscriptions"), combined, tables.zones(as_of), as_of), take, as_of)
+    return take.table(run_date_path("outbox", as_of)).select(*OUTBOX)
 
 
-def store_outbox(digests: DataFrame, folder: str, as_of: date) -> DataFrame:
-    """Replace a run date's `outbox` and its `unserved_subscriptions`, and return the messages."""
+def store_outbox(digests: DataFrame, take: Take, as_of: date) -> None:
+    """Replace a run date's `outbox` and its `unserved_subscriptions`."""
     digests, served = materialize(digests), F.col("reason").isNull()
     unserved = digests.where(~served).select("subscription_id", "zone_id", "reason")
-    outbox, _ = side_by_side(
+    side_by_side(
         digests.sparkSession,
-        lambda: write_run_date(digests.where(served).drop("reason"), f"{folder}/outbox", as_of),
-        lambda: write_run_date(unserved, f"{folder}/unserved_subscriptions", as_of),
+        lambda: take.write_table(run_date_path("outbox", as_of), digests.where(served).drop("reason")),
+        lambda: take.write_table(run_date_path("unserved_subscriptions", as_of), unserved),
     )
-    return outbox.select(*OUTBOX)
+
+
+def stored_outbox(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
+    """The current outbox of a run date, for a mailer: from a batch job's folder, or from `alert_refresh/`.
+
+    It is whole even if a rerun was stopped, and it agrees with `stored_combined`.
+    """
+    refreshed = RefreshedAlerts.find(spark, out_dir, as_of)
+    return refreshed.outbox() if refreshed else _stored(spark, out_dir, "outbox", as_of)
+
+
+def stored_combined(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
+    """The current combined rows of a run date: from a batch job's folder, or from `alert_refresh/`."""
+    refreshed = RefreshedAlerts.find(spark, out_dir, as_of)
+    return refreshed.combined() if refreshed else _stored(spark, out_dir, "combined", as_of)
 
 
 def digest_matches(spark: SparkSession, out_dir: str, as_of: date, subscription_id: int) -> DataFrame:
     """The combined rows that one digest of a stored outbox counts, most urgent first."""
-    digest = _stored(spark, out_dir, "outbox", as_of).where(F.col("subscription_id") == subscription_id).first()
+    digest = stored_outbox(spark, out_dir, as_of).where(F.col("subscription_id") == subscription_id).first()
     if digest is None:
         raise LookupError(f"The outbox of {as_of} has no digest for subscription {subscription_id}")
-    combined = _stored(spark, out_dir, "combined", as_of)
+    combined = stored_combined(spark, out_dir, as_of)
     matches = filter_upcoming(combined.where(F.col("zone_id") == digest.zone_id), digest.days_threshold)
     return matches.orderBy(DAYS_LEFT, "source", "row_no")
 
@@ -120,13 +138,13 @@ def attachments_from_outbox(spark: SparkSession, out_dir: str, as_of: date) -> D
 
     A message gets exactly `match_count` rows, most urgent first. A rerun replaces all attachments of the date.
     """
-    outbox, combined = _stored(spark, out_dir, "outbox", as_of), _stored(spark, out_dir, "combined", as_of)
+    outbox, combined = stored_outbox(spark, out_dir, as_of), stored_combined(spark, out_dir, as_of)
     rows = _store_attachments(outbox, combined.where(F.col(DAYS_LEFT) >= 0).select(*COMBINED), out_dir, as_of)
     return rows.select("subscription_id", "position", *RECORD, *EXPORT_HEADERS)
 
 
 def _stored(spark: SparkSession, out_dir: str, table: str, as_of: date) -> DataFrame:
-    return spark.read.parquet(run_date_path(f"{out_dir}/{table}", as_of))
+    return spark.read.parquet(current_path(spark, out_dir, run_date_path(table, as_of)))
 
 
 def _store_attachments(counted: DataFrame, open_rows: DataFrame, folder: str, as_of: date) -> DataFrame:

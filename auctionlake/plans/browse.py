@@ -19,7 +19,7 @@ from auctionlake.operators.browsing import (
 )
 from auctionlake.session import materialize, output_folder
 from auctionlake.sources.csv_export import (
-    export_path,
+    export_name,
     export_text,
     newest_export,
     read_export_values,
@@ -27,6 +27,7 @@ from auctionlake.sources.csv_export import (
     write_rendered_export,
 )
 from auctionlake.sources.tables import Tables
+from auctionlake.sources.takes import Take
 
 FILTERED_EXPORT = "combined_auctions_filtered"
 
@@ -46,7 +47,8 @@ def browse_listings(
     """
     matching = filter_by_day_range(filter_by_source(Tables(spark, data_dir).combined(as_of), source), day_range)
     rows = materialize(matching.select(*COMBINED))
-    write_export(rows, export_path(output_folder(spark, out_dir), as_of, FILTERED_EXPORT))
+    with Take(spark, output_folder(spark, out_dir)) as take:
+        take.write(export_name(as_of, FILTERED_EXPORT), lambda path: write_export(rows, path))
     return rows
 
 
@@ -62,7 +64,8 @@ def browse_newest_export(
     counted = DAYS_LEFT in export.columns
     rows = materialize(filter_by_day_range(filter_by_source(export, source), day_range if counted else None))
     rendered = rows.withColumn(DAYS_LEFT, export_text(F.col(DAYS_LEFT))) if counted else rows
-    write_rendered_export(rendered, export_path(out_dir, export_day, FILTERED_EXPORT))
+    with Take(spark, out_dir) as take:
+        take.write(export_name(export_day, FILTERED_EXPORT), lambda folder: write_rendered_export(rendered, folder))
     return rows
 
 

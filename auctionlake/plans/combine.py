@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,10 @@ from auctionlake.operators.snapshots import combined_rows_by_day, serving_period
 from auctionlake.operators.unify import with_days_left
 from auctionlake.reporting import warn_of_failures, warn_of_unreadable_deadlines, warn_of_unusable_zones
 from auctionlake.session import materialize, output_folder, side_by_side
-from auctionlake.sources.csv_export import export_path, read_export, write_export
-from auctionlake.sources.parquet import write_run_date, write_run_dates
+from auctionlake.sources.csv_export import export_name, read_export, write_export
+from auctionlake.sources.parquet import run_date_path, write_run_dates
 from auctionlake.sources.tables import Tables
+from auctionlake.sources.takes import Take, supersede
 
 
 def combine_latest(
@@ -32,7 +33,9 @@ def combine_latest(
 
     Feeds may be of different ages, and repeated, expired and undated records stay.
     """
-    combined = store_combined(Tables(spark, data_dir).combined(as_of), output_folder(spark, out_dir), as_of)
+    with Take(spark, output_folder(spark, out_dir)) as take:
+        store_combined(Tables(spark, data_dir).combined(as_of), take, as_of)
+    combined = take.table(run_date_path("combined", as_of))
     warn_of_unreadable_deadlines(combined)
     return combined.withColumn("as_of", day(as_of))
 
@@ -45,19 +48,19 @@ def combine_landed_files(
     A broken file costs its zone that one feed, and no earlier file stands in. The `feed_status`
     table of the run date says which feeds and zones were left out.
     """
-    folder = output_folder(spark, out_dir)
     landed = Tables(spark, data_dir).landed()
     files = feed_files(landed)
     chosen = materialize(inspect_files(files, latest_by_arrival(files)).drop("broken_text"))
 
     def export() -> DataFrame:
         combined = materialize(with_days_left(unified_file_records(chosen), day(as_of)).select("file_id", *COMBINED))
-        write_export(combined, export_path(folder, as_of), skip_empty=True)
+        take.write(export_name(as_of), lambda path: write_export(combined, path, skip_empty=True))
         warn_of_unreadable_deadlines(combined)
         return combined
 
     statuses = feed_statuses(landed, chosen.select(*SNAPSHOT, "file_id", "status", "record_count"))
-    return side_by_side(spark, export, lambda: report_feed_statuses(statuses, folder, as_of))[0]
+    with Take(spark, output_folder(spark, out_dir)) as take:
+        return side_by_side(spark, export, lambda: report_feed_statuses(statuses, take, as_of))[0]
 
 
 def backfill_combined_snapshots(
@@ -74,27 +77,31 @@ def backfill_combined_snapshots(
     """
     if first > last:
         raise ValueError(f"The first run date, {first}, lies after the last, {last}")
-    tables = Tables(spark, data_dir)
+    folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
     rows = combined_rows_by_day(tables.aligned(), serving_periods(tables.read("feed_snapshots"), first, last))
-    return write_run_dates(rows.select("as_of", *COMBINED), f"{output_folder(spark, out_dir)}/combined", first, last)
+    stored = write_run_dates(rows.select("as_of", *COMBINED), f"{folder}/combined", first, last)
+    run_dates = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    supersede(spark, folder, (run_date_path("combined", as_of) for as_of in run_dates))
+    return stored
 
 
 def export_combined_csv(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Write the combined rows of a run date as the CSV export, and return them as read back from it."""
-    path = export_path(output_folder(spark, out_dir), as_of)
-    write_export(Tables(spark, data_dir).combined(as_of), path)
-    return read_export(spark, path)
+    folder, combined = output_folder(spark, out_dir), Tables(spark, data_dir).combined(as_of)
+    with Take(spark, folder) as take:
+        take.write(export_name(as_of), lambda path: write_export(combined, path))
+    return read_export(spark, f"{folder}/{export_name(as_of)}")
 
 
-def store_combined(combined: DataFrame, folder: str, as_of: date) -> DataFrame:
-    """Replace one run date of the `combined` table, and return its rows."""
-    return write_run_date(combined.select(*COMBINED), f"{folder}/combined", as_of)
+def store_combined(combined: DataFrame, take: Take, as_of: date) -> DataFrame:
+    """Replace one run date of the `combined` table, and return its rows for the rest of the take."""
+    return take.write_table(run_date_path("combined", as_of), combined.select(*COMBINED))
 
 
-def report_feed_statuses(statuses: DataFrame, folder: str, as_of: date) -> None:
+def report_feed_statuses(statuses: DataFrame, take: Take, as_of: date) -> None:
     """Store what each zone's feeds gave on a run date, and warn of those that gave nothing."""
-    stored = write_run_date(statuses, f"{folder}/feed_status", as_of)
+    stored = take.write_table(run_date_path("feed_status", as_of), statuses)
     warn_of_failures(stored, "zones")
     warn_of_unusable_zones(stored)

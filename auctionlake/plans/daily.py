@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from auctionlake.defaults import CAPTURED_RUN_DATE
 from auctionlake.feeds import SNAPSHOT
 from auctionlake.functions.dates import day
-from auctionlake.operators.alerting import compose_digests
+from auctionlake.operators.alerting import OUTBOX, compose_digests
 from auctionlake.operators.crawls import Collected
 from auctionlake.operators.execution import broadcast_if_small, keep_matching
 from auctionlake.operators.feed_files import (
@@ -30,9 +30,11 @@ from auctionlake.plans.collect import collect_feeds, collected_snapshots, store_
 from auctionlake.plans.combine import report_feed_statuses, store_combined
 from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
-from auctionlake.sources.csv_export import export_path, write_export
+from auctionlake.sources.csv_export import export_name, write_export
+from auctionlake.sources.parquet import run_date_path
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.tables import Tables
+from auctionlake.sources.takes import Take
 
 _OUTCOME = (*SNAPSHOT, "file_id", "status", "record_count")
 
@@ -49,7 +51,8 @@ def daily_run(
 
     Each zone's feed is served by its latest-dated crawl or file up to the run date; a crawl wins a
     tie. Broken files are quarantined, and a feed that fails is reported and stops no other. No step
-    doubles its output, so a run that was stopped is finished by running it again. Returns the outbox.
+    doubles its output, so a run that was stopped is finished by running it again. A rerun replaces the
+    combined table, the export and the outbox together, and only once it has all three. Returns the outbox.
 
     With `since`, only the crawls and deliveries from that day on are collected and checked. Older
     crawls serve from the snapshots that earlier runs stored in the same `out_dir`.
@@ -107,19 +110,21 @@ def _combine_and_alert(
     records = union_feeds(
         [keep_matching(crawled_records, chosen_crawls.select(*SNAPSHOT)), align(file_records(chosen_files))]
     )
-    combined = store_combined(with_days_left(unify(records), day(as_of)), folder, as_of)
-
     outcomes = chosen_crawls.select(*_OUTCOME).union(chosen_files.select(*_OUTCOME))
     zones_with_data = outcomes.where(F.col("status") == "ok").select("zone_id").distinct()
-    digests = compose_digests(tables.read("subscriptions"), combined, zones_with_data, as_of)
     statuses = feed_statuses(tables.landed().select("zone_id").union(crawls.select("zone_id")), outcomes)
-    return side_by_side(
-        tables.spark,
-        lambda: store_outbox(digests, folder, as_of),
-        lambda: write_export(combined, export_path(folder, as_of)),
-        lambda: report_feed_statuses(statuses, folder, as_of),
-        lambda: warn_of_unreadable_deadlines(combined),
-    )[0]
+
+    with Take(tables.spark, folder) as take:
+        combined = store_combined(with_days_left(unify(records), day(as_of)), take, as_of)
+        digests = compose_digests(tables.read("subscriptions"), combined, zones_with_data, as_of)
+        side_by_side(
+            tables.spark,
+            lambda: store_outbox(digests, take, as_of),
+            lambda: take.write(export_name(as_of), lambda path: write_export(combined, path)),
+            lambda: report_feed_statuses(statuses, take, as_of),
+            lambda: warn_of_unreadable_deadlines(combined),
+        )
+    return take.table(run_date_path("outbox", as_of)).select(*OUTBOX)
 
 
 def _choose(crawls: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:

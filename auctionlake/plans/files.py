@@ -2,19 +2,23 @@
 
 A later delivery always outranks an earlier one, so the jobs that add to a store can take `since`
 and look only at the files that arrived from that day on.
+
+One task parses a whole file, which is quickest for many small ones. With `chunk_lines`, files are cut into
+chunks of so many lines that any task can parse. The results are the same, and a real file may have any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import LANDED_RUN_DATE
-from auctionlake.feeds import FEEDS, IBBI, RECORD, SNAPSHOT, UNIFIED
+from auctionlake.feeds import FEEDS, IBBI, RECORD, SNAPSHOT, UNIFIED, Feed
 from auctionlake.functions.dates import days_left, hour_number
-from auctionlake.operators.execution import keep_matching
+from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.operators.feed_files import (
     ARRIVAL_ORDER,
     ZONE_FEED,
@@ -27,11 +31,15 @@ from auctionlake.operators.feed_files import (
     last_deliveries,
     latest_by_arrival,
     latest_by_date,
+    only_chosen,
+    unified_file_records,
 )
+from auctionlake.operators.file_chunks import CHUNK_LINES, Inspected, cut_into_chunks, inspect_chunks
 from auctionlake.operators.ordering import BlockOrder, with_previous
 from auctionlake.operators.unify import align, unify, union_feeds, with_missing_as_null
 from auctionlake.reporting import warn_of_failures
 from auctionlake.session import materialize, output_folder, side_by_side
+from auctionlake.sources.landing import read_landing_chunks
 from auctionlake.sources.parquet import write_table
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.snapshot_store import ParquetSnapshots
@@ -67,22 +75,38 @@ def latest_file_choice(spark: SparkSession, data_dir: str, *, as_of: date = LAND
     return by_date.join(by_arrival, list(ZONE_FEED), "right").withColumn("choices_differ", differ)
 
 
-def scan_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_feed(spark: SparkSession, data_dir: str, *, chunk_lines: int | None = None) -> DataFrame:
     """Every cell of every comma-separated feed file as text, under the file's own header."""
-    return _scan(spark, data_dir, ",")
+    return _scan(Tables(spark, data_dir), ",", chunk_lines)
 
 
-def scan_tsv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_tsv_feed(spark: SparkSession, data_dir: str, *, chunk_lines: int | None = None) -> DataFrame:
     """Every cell of every tab-separated feed file, including the columns that no snapshot keeps."""
-    return _scan(spark, data_dir, "\t")
+    return _scan(Tables(spark, data_dir), "\t", chunk_lines)
+
+
+def scan_large_files(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, chunk_lines: int = CHUNK_LINES
+) -> DataFrame:
+    """The unified records of every sound feed file, each parsed by as many tasks as it has chunks of lines."""
+    parts = _inspect_in_chunks(Tables(spark, data_dir), since, chunk_lines).parts
+    return unified_file_records(parts).select("file_id", *RECORD, *UNIFIED)
 
 
 def validate_landed_files(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Judge every feed file, count the records of the sound ones, and quarantine the broken ones."""
-    files = feed_files(Tables(spark, data_dir).landed(since))
-    judged = materialize(inspect_files(files).drop("header", "records"))
+    tables = Tables(spark, data_dir)
+    if chunk_lines:
+        judged = inspect_landed(tables, since, chunk_lines).files
+    else:
+        judged = materialize(inspect_files(feed_files(tables.landed(since))).drop("header", "records"))
     quarantine(judged, output_folder(spark, out_dir))
     return judged.select("file_id", *SNAPSHOT, "status", "record_count", "short_count")
 
@@ -131,7 +155,12 @@ def load_ibbi_exports(
 
 
 def upsert_feed_snapshots(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge the landed files into the store of raw snapshots, and return all that it then holds, unified.
 
@@ -141,17 +170,45 @@ def upsert_feed_snapshots(
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
     store = ParquetSnapshots(spark, f"{folder}/snapshot_store")
 
-    def choose_files() -> DataFrame:
-        judged = materialize(inspect_files(feed_files(tables.landed(since))))
+    def choose_files() -> Inspected:
+        judged, parts = inspect_landed(tables, since, chunk_lines)
         quarantine(judged, folder)
-        return keep_matching(judged, last_deliveries(judged.where(F.col("status") == "ok")).select("file_id"))
+        ids = broadcast_if_small(last_deliveries(judged.where(F.col("status") == "ok")).select("file_id"))
+        return Inspected(judged.join(ids, "file_id", "semi"), parts.join(ids, "file_id", "semi"))
 
     stored_records = union_feeds(tables.records(feed).drop("arrived_at") for feed in FEEDS)
     chosen, _ = side_by_side(spark, choose_files, lambda: store.add_absent(stored_records))
-    store.replace(chosen, file_records(chosen))
+    store.replace(chosen.files, file_records(chosen.parts))
     return unify(align(store.records())).select(*RECORD, *UNIFIED, "file_id")
 
 
-def _scan(spark: SparkSession, data_dir: str, separator: str) -> DataFrame:
+def inspect_landed(tables: Tables, since: date | None, chunk_lines: int | None) -> Inspected:
+    """Parse the feed files once, whole or in chunks, for several uses.
+
+    A broken file has its text for the quarantine, except a real file in chunks, which may not fit in one value.
+    """
+    files = feed_files(tables.landed(since))
+    if not chunk_lines:
+        whole = materialize(inspect_files(files))
+        return Inspected(whole, whole)
+    judged, parts = _inspect_in_chunks(tables, since, chunk_lines)
+    if tables.landing_folder():
+        return Inspected(judged.withColumn("broken_text", F.lit(None).cast("string")), parts)
+    broken = only_chosen(files, judged.where(F.col("status") != "ok"))
+    texts = broken.select("file_id", F.col("file_text").alias("broken_text"))
+    return Inspected(materialize(judged.join(texts.hint("merge"), "file_id", "left")), parts)
+
+
+def _inspect_in_chunks(
+    tables: Tables, since: date | None, chunk_lines: int, feeds: Sequence[Feed] = FEEDS
+) -> Inspected:
+    if landing := tables.landing_folder():
+        return inspect_chunks(feed_files(read_landing_chunks(tables.spark, landing, chunk_lines, since), feeds))
+    return inspect_chunks(cut_into_chunks(feed_files(tables.landed(since), feeds), chunk_lines))
+
+
+def _scan(tables: Tables, separator: str, chunk_lines: int | None) -> DataFrame:
     feeds = [feed for feed in FEEDS if feed.separator == separator]
-    return file_cells(inspect_files(feed_files(Tables(spark, data_dir).landed(), feeds)))
+    if chunk_lines:
+        return file_cells(_inspect_in_chunks(tables, None, chunk_lines, feeds).parts)
+    return file_cells(inspect_files(feed_files(tables.landed(), feeds)))

@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, LISTING_VALUES, SNAPSHOT, Feed, is_feed
-from auctionlake.operators.feed_files import feed_files, file_records, inspect_files
+from auctionlake.operators.changes import with_digests
+from auctionlake.operators.feed_files import file_records
 from auctionlake.operators.ordering import BlockOrder, with_position
 from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.unify import unify, union_feeds
 from auctionlake.plans.collect import collect_feeds, report_crawls
+from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_failures
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.quarantine import quarantine
-from auctionlake.sources.rewrites import DatedTable
+from auctionlake.sources.rewrites import DatedTable, LoggedTable
 from auctionlake.sources.tables import SCHEMAS, Tables
 
 # Where a snapshot can come from. A later origin displaces an earlier one.
 ORIGINS = ("stored", "file", "crawl")
 
-_CATALOG_SCHEMA = f"{SCHEMAS['feed_snapshots']}, origin string, file_id bigint"
+_CATALOG_SCHEMA = f"{SCHEMAS['feed_snapshots']}, origin string, file_id bigint, record_count bigint, digest string"
+# A take that agrees with the listed one in all of these is that one again.
+_IDENTITY = ("origin", "file_id", "arrived_at", "digest")
 _ID_BLOCKS = 4096
 
 
@@ -37,14 +41,23 @@ class _Offer(NamedTuple):
 
 
 def publish_snapshot_store(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Publish crawls and landed files as `feed_snapshots` and the four record tables, ready for every other job.
 
     The store starts from the tables of those names in `data_dir`, if it has any. Of the takes of one zone,
     feed and day, the crawl stands, or else the last sound file, or else the stored one; also across runs.
     Broken files are quarantined, failed crawls are reported, and neither changes anything. With `since`,
-    only the crawls and deliveries from that day on are read.
+    only the crawls and deliveries from that day on are read. With `chunk_lines`, several tasks parse each file.
+
+    A take whose digest and arrival are those already listed writes nothing. What the others add and withdraw
+    is also appended to `<feed>_changes`, which the record streams follow. `out_dir` may be `data_dir` if its
+    tables have a folder per date; a store of any other layout is refused before anything is written.
 
     Records are written before their snapshot is listed, so a stopped run is finished by running it again.
     Returns the store as unified records; an empty snapshot is one row without a `row_no`.
@@ -52,18 +65,28 @@ def publish_snapshot_store(
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
     published = Tables(spark, folder)
     catalog = DatedTable(spark, published.path("feed_snapshots"), _CATALOG_SCHEMA)
-    offers = side_by_side(spark, lambda: _files(tables, since, folder), lambda: _crawls(tables, since, folder))
-    if tables.has("feed_snapshots") and tables != published:
+    record_tables = {feed: _record_table(published, feed) for feed in FEEDS}
+    for table in (catalog, *record_tables.values()):
+        table.check_layout()
+
+    listed = catalog.read().fillna({"origin": "stored"})
+    offers = side_by_side(
+        spark, lambda: _files(tables, since, chunk_lines, folder), lambda: _crawls(tables, since, folder)
+    )
+    if tables.has("feed_snapshots") and not tables.is_same_folder(published):
         stored = union_feeds(tables.records(feed).drop("arrived_at") for feed in FEEDS)
-        offers.append(_Offer("stored", tables.read("feed_snapshots").select(*SNAPSHOT, "arrived_at"), stored))
+        offers.append(_Offer("stored", tables.read("feed_snapshots"), stored))
 
-    changes = materialize(_changes(offers, catalog.read()))
-    records = union_feeds(side_by_side(spark, *(partial(_records, offer, changes) for offer in offers)))
+    winners = materialize(_winners(offers, listed))
+    offered = union_feeds(side_by_side(spark, *(partial(_records, offer, winners) for offer in offers)))
+    is_listed_take = F.struct(*_IDENTITY).eqNullSafe(F.col("listed_take"))
+    changed = materialize(with_digests(winners, offered).where(~is_listed_take))
+    changes = materialize(_with_ids(changed, listed))
+    records = join_snapshots(offered, changes.select(*SNAPSHOT), "semi")
 
     def publish_records(feed: Feed) -> None:
-        name = f"{feed.name}_records"
         replaced = changes.where(is_feed(feed)).select("zone_id", "snapshot_date")
-        DatedTable(spark, published.path(name), SCHEMAS[name]).replace(replaced, records.where(is_feed(feed)))
+        record_tables[feed].replace(replaced, records.where(is_feed(feed)))
 
     side_by_side(spark, *(partial(publish_records, feed) for feed in FEEDS))
     catalog.replace(changes.select(*SNAPSHOT), changes)
@@ -74,11 +97,35 @@ def publish_snapshot_store(
     return store.select(*SNAPSHOT, "arrived_at", "row_no", "auction_id", *LISTING_VALUES)
 
 
-def _files(tables: Tables, since: date | None, folder: str) -> _Offer:
-    judged = materialize(inspect_files(feed_files(tables.landed(since))))
+def audit_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest the records of every snapshot, and say whether they are still those that were published.
+
+    `status` is `intact` or `altered` by the digest in `feed_snapshots`, `unsealed` if that has none, and
+    `unlisted` for records whose snapshot is not there, as after a publication that was stopped.
+    """
+    tables = Tables(spark, data_dir)
+    catalog = spark.read.schema(_CATALOG_SCHEMA).parquet(tables.path("feed_snapshots"))
+    listed = catalog.groupBy(*SNAPSHOT).agg(F.min("snapshot_id").alias("snapshot_id"), F.max("digest").alias("seal"))
+    status = (
+        F.when(F.col("snapshot_id").isNull(), "unlisted")
+        .when(F.col("seal").isNull(), "unsealed")
+        .when(F.col("seal") == F.col("digest"), "intact")
+        .otherwise("altered")
+    )
+    digested = with_digests(listed, union_feeds(map(tables.records, FEEDS)), "full")
+    return digested.select(*SNAPSHOT, "snapshot_id", "record_count", "digest", status.alias("status"))
+
+
+def _record_table(published: Tables, feed: Feed) -> LoggedTable:
+    name = f"{feed.name}_records"
+    return LoggedTable(published.spark, published.path(name), SCHEMAS[name], published.change_log(feed))
+
+
+def _files(tables: Tables, since: date | None, chunk_lines: int | None, folder: str) -> _Offer:
+    judged, parts = inspect_landed(tables, since, chunk_lines)
     side_by_side(tables.spark, lambda: quarantine(judged, folder), lambda: warn_of_failures(judged, "files"))
     sound = judged.where(F.col("status") == "ok")
-    return _Offer("file", sound.select(*SNAPSHOT, "arrived_at", "file_id"), sound.drop("arrived_at"))
+    return _Offer("file", sound.select(*SNAPSHOT, "arrived_at", "file_id"), parts.drop("arrived_at"))
 
 
 def _crawls(tables: Tables, since: date | None, folder: str) -> _Offer:
@@ -89,28 +136,42 @@ def _crawls(tables: Tables, since: date | None, folder: str) -> _Offer:
     return _Offer("crawl", snapshots, union_feeds(collected.records for collected in crawled))
 
 
-def _changes(offers: list[_Offer], listed: DataFrame) -> DataFrame:
-    """The offered takes that beat all others of their snapshot. A snapshot keeps its id; new ones get the next.
+def _winners(offers: list[_Offer], listed: DataFrame) -> DataFrame:
+    """The offered takes that beat all others of their snapshot, each with what is listed of that snapshot.
 
-    A crawl is taken again even if it is listed, for its detail pages may have come in since.
+    A crawl wins even against itself, for its detail pages may have come in since.
     """
-    origin, is_listed = F.col("origin"), F.col("snapshot_id").isNotNull()
-    takes = union_feeds([listed, *(offer.snapshots.withColumn("origin", F.lit(offer.origin)) for offer in offers)])
+    origin, is_listed = F.col("origin"), F.col("is_listed").isNotNull()
+    offered = (offer.snapshots.withColumn("origin", F.lit(offer.origin)) for offer in offers)
+    takes = union_feeds([listed.withColumn("is_listed", F.lit(True)), *offered])
     wins_tie = is_listed != (origin == "crawl")
     rank = F.struct(F.array_position(F.lit(list(ORIGINS)), origin), "arrived_at", "file_id", wins_tie)
-    best = F.max_by(F.struct("arrived_at", "origin", "file_id", is_listed.alias("is_listed")), rank)
-    winners = takes.groupBy(*SNAPSHOT).agg(F.max("snapshot_id").alias("snapshot_id"), best.alias("best"))
-    changed = materialize(winners.select(*SNAPSHOT, "snapshot_id", "best.*").where("NOT is_listed"))
-
-    last_id = listed.agg(F.max("snapshot_id")).first()[0] or 0
+    winners = takes.groupBy(*SNAPSHOT).agg(
+        F.max_by(F.struct("arrived_at", "origin", "file_id", "is_listed"), rank).alias("best"),
+        F.max(F.when(is_listed, F.struct(*_IDENTITY))).alias("listed_take"),
+        F.min(F.when(is_listed, F.col("snapshot_id"))).alias("listed_id"),
+        F.min(F.when(~is_listed, F.col("snapshot_id"))).alias("stored_id"),
+    )
+    return winners.select("*", "best.*").where(~is_listed).drop("best", "is_listed")
+
+
+def _with_ids(changes: DataFrame, listed: DataFrame) -> DataFrame:
+    """A snapshot keeps its listed id, or else its stored one unless another is listed under it. Others get the next."""
+    known, stored_id = F.col("snapshot_id").isNotNull(), F.col("stored_id")
+    in_use = listed.select(F.col("snapshot_id").alias("stored_id"), F.lit(True).alias("in_use"))
+    checked = changes.where(stored_id.isNotNull()).join(in_use, "stored_id", "left")
+    kept_id = F.coalesce("listed_id", F.when(F.col("in_use").isNull(), stored_id))
+    changes = materialize(union_feeds([checked, changes.where(stored_id.isNull())]).withColumn("snapshot_id", kept_id))
+
+    last_id = union_feeds([listed, changes]).agg(F.max("snapshot_id")).first()[0] or 0
     block = F.pmod(F.xxhash64(*SNAPSHOT), F.lit(_ID_BLOCKS))
-    new = with_position(changed.where(~is_listed), BlockOrder([], block, SNAPSHOT))
-    return union_feeds([changed.where(is_listed), new.withColumn("snapshot_id", F.col("position") + last_id)])
+    new = with_position(changes.where(~known), BlockOrder([], block, SNAPSHOT))
+    return union_feeds([changes.where(known), new.withColumn("snapshot_id", F.col("position") + last_id)])
 
 
-def _records(offer: _Offer, changes: DataFrame) -> DataFrame:
-    """The raw records of an offer's takes that are among the `changes`, with their snapshot's `arrived_at`."""
-    taken = changes.where(F.col("origin") == offer.origin)
+def _records(offer: _Offer, winners: DataFrame) -> DataFrame:
+    """The raw records of an offer's takes that are among the `winners`, with their snapshot's `arrived_at`."""
+    taken = winners.where(F.col("origin") == offer.origin)
     if offer.origin != "file":
         return join_snapshots(offer.content, taken.select(*SNAPSHOT, "arrived_at"))
     files = join_snapshots(offer.content, taken.select(*SNAPSHOT, "file_id", "arrived_at"), also_on=["file_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from auctionlake.session import side_by_side
 from auctionlake.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, EXPORT_HEADERS, with_export_headers
 from auctionlake.sources.parquet import run_date_path, write_table
+from auctionlake.sources.takes import Take, current_path
 
 _ROWS = "upcoming_auctions"
 
@@ -21,19 +22,23 @@ def write_attachments(rows: DataFrame, subscribers: DataFrame, out_dir: str, as_
 
     Within a part, each subscription's rows stand together in order of position.
     """
-    folder = run_date_path(f"{out_dir}/attachments", as_of)
+    spark = rows.sparkSession
     in_order = rows.sortWithinPartitions("part", "subscription_id", "position")
     writer = with_export_headers(in_order, ["subscription_id", "position", "part"]).write.partitionBy("part")
     writer = writer.mode("overwrite").options(partitionOverwriteMode="static", **CSV_WRITE_OPTIONS)
     index = subscribers.select("subscription_id", "part").distinct()
-    side_by_side(
-        rows.sparkSession, lambda: writer.csv(f"{folder}/{_ROWS}"), lambda: write_table(index, f"{folder}/index")
-    )
+
+    def write(folder: str) -> None:
+        side_by_side(spark, lambda: writer.csv(f"{folder}/{_ROWS}"), lambda: write_table(index, f"{folder}/index"))
+
+    with Take(spark, out_dir) as take:
+        take.write(run_date_path("attachments", as_of), write)
 
 
 def read_attachment(spark: SparkSession, out_dir: str, as_of: date, subscription_id: int) -> DataFrame:
     """One subscription's attachment under the export's headers, most urgent first."""
-    folder, wanted = run_date_path(f"{out_dir}/attachments", as_of), F.col("subscription_id") == subscription_id
+    folder = current_path(spark, out_dir, run_date_path("attachments", as_of))
+    wanted = F.col("subscription_id") == subscription_id
     parts = [entry.part for entry in spark.read.parquet(f"{folder}/index").where(wanted).collect()]
     headers = ", ".join(f"`{header}` string" for header in EXPORT_HEADERS.values())
     reader = spark.read.schema(f"{headers}, subscription_id bigint, position bigint, part int")

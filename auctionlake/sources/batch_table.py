@@ -87,6 +87,7 @@ class KeyedTable(BatchTable):
 
     Once a read would have to merge `compact_after` folders, the next batch is stored together with
     the rest of the table, and reads start there. Older folders can then be expired by the storage.
+    With None, no batch ever writes more than its own rows.
     """
 
     def __init__(
@@ -96,7 +97,7 @@ class KeyedTable(BatchTable):
         schema: str,
         key: Sequence[str],
         split_by: str | None = None,
-        compact_after: int = 16,
+        compact_after: int | None = 16,
     ):
         super().__init__(spark, path, schema, split_by)
         self.key, self.compact_after = list(key), compact_after
@@ -106,7 +107,7 @@ class KeyedTable(BatchTable):
         versions = self._scan(names, only)
         return self._newest_rows(versions) if len(names) > 1 else versions.drop("batch_no")
 
-    def read_touched(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def read_touched(self, keys: DataFrame, before: int | None = None, only: Iterable | None = None) -> DataFrame:
         """Like `read`, for the rows that agree with a row of `keys`, which has some or all of the key columns.
 
         The other rows are dropped where they are scanned, so a small batch shuffles little of a large table.
@@ -115,11 +116,11 @@ class KeyedTable(BatchTable):
         names, digest = self._live_folders(before), F.xxhash64(*keys.columns).alias("_digest")
         if not names:
             return self._scan(names).drop("batch_no")
-        return self._newest_rows(keep_matching(self._scan(names).select("*", digest), keys.select(digest).distinct()))
+        versions = self._scan(names, only).select("*", digest)
+        return self._newest_rows(keep_matching(versions, keys.select(digest).distinct()))
 
     def _store(self, rows: DataFrame, batch_no: int, kind: str = "batch") -> None:
-        names = self._live_folders()
-        if len(names) >= self.compact_after:
+        if self.compact_after and len(names := self._live_folders()) >= self.compact_after:
             versions = rows.withColumn("batch_no", F.lit(batch_no)).unionByName(self._scan(names))
             rows, kind = self._newest_rows(versions), "whole"
         super()._store(rows, batch_no, kind)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.text import PLACEHOLDER, present
 from auctionlake.sources import folders
+from auctionlake.sources.takes import current_path, unsettled_takes
 
 # The export's columns in order, with the header that its readers know each by.
 EXPORT_HEADERS = {
@@ -42,8 +43,8 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": True}
 
 
-def export_path(folder: str, as_of: date, name: str = "combined_auctions") -> str:
-    return f"{folder}/{name}_{as_of:%Y%m%d}"
+def export_name(as_of: date, kind: str = "combined_auctions") -> str:
+    return f"{kind}_{as_of:%Y%m%d}"
 
 
 def export_date(deadline: Column) -> Column:
@@ -103,13 +104,15 @@ def read_export(spark: SparkSession, path: str, needed: Iterable[str] = EXPORT_H
 
 def newest_export(spark: SparkSession, folder: str) -> tuple[str, date]:
     """The path and date of the latest-dated combined export: a finished folder, or a single `.csv` file."""
-    names = folders.finished_entries(spark, folder)
+    places = (folder, *unsettled_takes(spark, folder))
+    names = [name for place in places for name in folders.finished_entries(spark, place)]
     names += [name for name in folders.entries(spark, folder) if name.endswith(".csv")]
     exports = [name for name in names if re.fullmatch(r"combined_auctions_[0-9]{8}(\.csv)?", name)]
     if not exports:
         raise FileNotFoundError(f"There is no combined export in {folder}")
     newest = max(exports)
-    return f"{folder}/{newest}", datetime.strptime(newest.removesuffix(".csv"), "combined_auctions_%Y%m%d").date()
+    as_of = datetime.strptime(newest.removesuffix(".csv"), "combined_auctions_%Y%m%d").date()
+    return current_path(spark, folder, newest), as_of
 
 
 def stored_day_count(text: Column) -> Column:

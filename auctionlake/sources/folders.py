@@ -26,6 +26,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name one place, however they are spelled."""
+    (one_system, one_location), (other_system, other_location) = _locate(spark, one), _locate(spark, other)
+    return one_system.makeQualified(one_location).equals(other_system.makeQualified(other_location))
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -56,11 +67,21 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    mark(spark, f"{folder}/{_FINISHED}")
+
+
 class ScratchFolder:
     """A folder under a new random name, which only this run knows and which it may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._spark, self.path = spark, f"{parent}/auctionlake-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "auctionlake"):
+        self._spark, self.path = spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def publish_as(self, path: str) -> None:
+        """Give the folder its lasting name, which must be free."""
+        file_system, location = _locate(self._spark, self.path)
+        if exists(self._spark, path) or not file_system.rename(location, _locate(self._spark, path)[1]):
+            raise FileExistsError(f"Could not publish {path}. Is another job writing there?")
 
     def remove(self) -> None:
         # The marker goes first, so that a half-removed folder never passes for a finished one.

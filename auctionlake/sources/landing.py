@@ -1,30 +1,60 @@
 """Real files in a landing folder, in the shape of the `landed_files` table.
 
 Files lie in `zone_id=<n>/` sub-folders. Where there are no zones, they lie in the folder itself and
-count as zone 1. A file arrives at its modification time, in UTC. Spark opens files only if
-`file_text` is asked for, so choosing among them costs a listing. It does not list files of zero
-bytes, and a stream does not read a path twice: a file that was rewritten in place takes a batch run.
+count as zone 1. A file arrives at its modification time, in UTC, and its id stands for its path and that
+time. Spark opens files only if their text is asked for, so choosing among them costs a listing. It does
+not list files of zero bytes.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from auctionlake.functions.dates import utc_wall_clock
+from auctionlake.functions.dates import utc_instant, utc_wall_clock
 
 ONLY_ZONE = 1
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files as a batch or as a stream, according to the reader."""
-    files = reader.format("binaryFile").schema(_SCHEMA).option("recursiveFileLookup", True).load(folder)
+def read_landing_folder(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """One row per file, with its whole text. Files from before `since` are not opened."""
+    files = spark.read.format("binaryFile").schema(_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    files = _modified_since(files.withColumn("path", F.col("_metadata.file_path")), since)
+    return files.select(*_delivery(), F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"))
+
+
+def read_landing_chunks(spark: SparkSession, folder: str, chunk_lines: int, since: date | None = None) -> DataFrame:
+    """The files that may be feed files, as `chunk`s of up to so many lines in the order of `chunk_no`.
+
+    Each task reads a range of bytes, so a file may have any size. A last line without a line feed gets one.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*_auctions_*", lineSep="\n")
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    )
+    numbered = _modified_since(lines, since).withColumn("line_no", F.monotonically_increasing_id())
+    chunk_no = F.struct("range_start", F.expr(f"line_no DIV {chunk_lines}").alias("run")).alias("chunk_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    chunks = numbered.groupBy("path", "modificationTime", chunk_no).agg(in_order.alias("lines"))
+    return chunks.select(*_delivery(), "chunk_no", F.make_valid_utf8(F.array_join("lines.line", "")).alias("chunk"))
+
+
+def _modified_since(files: DataFrame, since: date | None) -> DataFrame:
+    return files.where(F.col("modificationTime") >= utc_instant(since)) if since else files
+
+
+def _delivery() -> list[Column]:
     zone = F.regexp_extract("path", r".*/zone_id=(-?\d+)/", 1).try_cast("bigint")
-    return files.select(
+    return [
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.coalesce(zone, F.lit(ONLY_ZONE)).alias("zone_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    ]

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auctionlake.functions.dates import is_any_day
+from auctionlake.operators.changes import added, net, undone
 from auctionlake.operators.execution import broadcast_counted
 from auctionlake.operators.unify import union_feeds
+from auctionlake.session import materialize
 from auctionlake.sources import folders
+from auctionlake.sources.append_log import AppendLog
 from auctionlake.sources.parquet import partition_writer, replace_partitions
 
 _APPLIED = "_APPLIED"
@@ -48,6 +51,15 @@ class DatedTable:
         self.spark, self.path, self.schema, self.dated_by = spark, path, StructType.fromDDL(schema), dated_by
         self._rewrite = StagedRewrite(spark, path, self._write)
 
+    def check_layout(self) -> None:
+        """Refuse a table with data outside its date folders: beside such folders, Spark would no longer read it."""
+        names = folders.entries(self.spark, self.path)
+        if stray := [name for name in names if not name.startswith((f"{self.dated_by}=", "_", "."))]:
+            raise ValueError(
+                f"{self.path} is not stored in folders by {self.dated_by}: it has {stray[0]}. "
+                "Write to a new folder, which can be updated in place from then on."
+            )
+
     def read(self) -> DataFrame:
         """The rows, once any stopped rewrite is finished; none if the table has never been written."""
         if not folders.exists(self.spark, self.path):
@@ -60,16 +72,46 @@ class DatedTable:
 
         Only the folders of those dates are read and rewritten. `keys` is read more than once.
         """
+        self.check_layout()
         rows = rows.select(*self.schema.names)
         if not folders.exists(self.spark, self.path):
             partition_writer(rows, self.dated_by).parquet(self.path)
-        elif per_date := dict(keys.groupBy(self.dated_by).count().collect()):
-            replaced = broadcast_counted(keys, sum(per_date.values()))
-            neighbours = self.read().where(is_any_day(self.dated_by, per_date)).join(replaced, keys.columns, "anti")
+        elif on_their_dates := self._joiner(keys):
             # A date that ends up without rows has to be rewritten too.
             dates = keys.select(self.dated_by, F.lit(True).alias("date_only")).distinct()
-            self._rewrite.apply(union_feeds([rows, neighbours, dates]))
+            self._rewrite.apply(union_feeds([rows, on_their_dates(self.read(), "anti"), dates]))
+
+    def _joiner(self, keys: DataFrame) -> Callable[[DataFrame, str], DataFrame] | None:
+        """A function that joins the keys to those of some rows that have their dates; none if there is no key."""
+        if not (per_date := dict(keys.groupBy(self.dated_by).count().collect())):
+            return None
+        counted = broadcast_counted(keys, sum(per_date.values()))
+        return lambda rows, how: rows.where(is_any_day(self.dated_by, per_date)).join(counted, keys.columns, how)
 
     def _write(self, staged: DataFrame) -> None:
         dates = [date for (date,) in staged.where("date_only").select(self.dated_by).collect()]
         replace_partitions(staged.where("date_only IS NULL").drop("date_only"), self.path, self.dated_by, dates)
+
+
+class LoggedTable(DatedTable):
+    """A dated table whose changes are also appended to a log as signed rows, which always add up to the table.
+
+    A rewritten folder has new files, which a stream over the table would take for new rows. It follows the log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, log: AppendLog):
+        super().__init__(spark, path, schema)
+        self.log = log
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """The log gets what it lacks to equal the table, so a repeated call adds nothing. It starts with all rows."""
+        self.check_layout()
+        self.log.create()
+        super().replace(keys, rows)
+        if not self.log.last_batch():
+            self.log.append(added(self.read()))
+        elif on_their_dates := self._joiner(keys):
+            held, logged = (on_their_dates(each.read(), "semi") for each in (self, self.log))
+            entries = materialize(net(added(held), undone(logged)))
+            if not entries.isEmpty():
+                self.log.append(entries.hint("rebalance", self.dated_by))

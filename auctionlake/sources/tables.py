@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, Feed, field_schema
-from auctionlake.functions.dates import day
+from auctionlake.functions.dates import day, moment
+from auctionlake.operators.changes import SIGN, added
 from auctionlake.operators.snapshots import combined_rows, latest_snapshots
 from auctionlake.operators.unify import align, union_feeds
 from auctionlake.sources import folders
+from auctionlake.sources.append_log import AppendLog, file_stream
 from auctionlake.sources.landing import read_landing_folder
 
 RECORD_SCHEMA = "zone_id bigint, snapshot_date date, row_no int"
@@ -51,13 +53,14 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        if landing := self._landing_folder(name):
-            return read_landing_folder(self.spark.read, landing)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def has(self, name: str) -> bool:
         return folders.exists(self.spark, self.path(name))
 
+    def is_same_folder(self, other: Tables) -> bool:
+        return folders.is_same(self.spark, str(self.data_dir), str(other.data_dir))
+
     def dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows whose `snapshot_date` lies between the ends that are given."""
         rows = self.read(name)
@@ -66,31 +69,41 @@ class Tables:
         return rows.where(F.col("snapshot_date") <= day(last)) if last else rows
 
     def landed(self, since: date | None = None) -> DataFrame:
-        """The delivered files, or only those that arrived on or after a day."""
+        """The delivered files, or only those that arrived from a day or moment on."""
+        if landing := self.landing_folder():
+            return read_landing_folder(self.spark, landing, since)
         landed = self.read("landed_files")
-        return landed.where(F.col("arrived_at") >= day(since).cast("timestamp_ntz")) if since else landed
+        return landed.where(F.col("arrived_at") >= moment(since)) if since else landed
+
+    def landing_folder(self) -> str | None:
+        """Real files under `landing/` stand in for a `landed_files` table that does not exist."""
+        landing = f"{self.data_dir}/landing"
+        return landing if not self.has("landed_files") and folders.exists(self.spark, landing) else None
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file stream skips files that are a week older than the newest that it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if landing := self._landing_folder(name):
-            return read_landing_folder(reader, landing)
         path = self.path(name)
         if folders.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.data_dir}/{{{name}}}.parquet"
-        return reader.schema(SCHEMAS[name]).parquet(path)
+        return file_stream(self.spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
     def records(self, feed: Feed) -> DataFrame:
         """A feed's stored records as published, with a `feed` column."""
         return self.read(f"{feed.name}_records").withColumn("feed", F.lit(feed.name))
 
+    def change_log(self, feed: Feed) -> AppendLog:
+        """The signed records that publishing has added to a feed's table and withdrawn from it, if it has."""
+        schema = f"{SCHEMAS[f'{feed.name}_records']}, {SIGN} int"
+        return AppendLog(self.spark, self.path(f"{feed.name}_changes"), schema, "snapshot_date")
+
     def record_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        return self.stream(f"{feed.name}_records", files_per_batch).withColumn("feed", F.lit(feed.name))
+        """A feed's records with a `sign`: its change log, or else its table, to which files must only be added."""
+        if (log := self.change_log(feed)).exists():
+            records = log.stream(files_per_batch)
+        else:
+            records = added(self.stream(f"{feed.name}_records", files_per_batch))
+        return records.withColumn("feed", F.lit(feed.name))
 
     def aligned(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The stored records of several feeds under the common column names, ready for `unify`."""
@@ -106,10 +119,3 @@ class Tables:
     def combined(self, as_of: date) -> DataFrame:
         """The combined rows of a run date."""
         return combined_rows(self.aligned(), self.latest_snapshots(as_of), as_of)
-
-    def _landing_folder(self, name: str) -> str | None:
-        """Real files under `landing/` stand in for a `landed_files` table that does not exist."""
-        if name != "landed_files" or self.has(name):
-            return None
-        landing = f"{self.data_dir}/landing"
-        return landing if folders.exists(self.spark, landing) else None

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from auctionlake.sources import folders
+
 
 class IncrementalJob(ABC):
     """A stream whose batches go into batch tables in the job's own folder, next to its checkpoint.
@@ -20,6 +22,12 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def bind_to(self, source: str) -> None:
+        """Refuse to resume on another kind of source than the job began with, all of whose rows would seem new."""
+        if others := set(folders.entries(self.spark, f"{self.folder}/source")) - {source}:
+            raise ValueError(f"{self.folder} has followed a {others.pop()}. A {source} needs a new folder.")
+        folders.mark(self.spark, f"{self.folder}/source/{source}")
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at an interval such as `5 minutes`; without one, stop after the input at hand."""
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)

@@ -6,33 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from auctionlake.defaults import LANDED_RUN_DATE
 from auctionlake.feeds import DAYS_LEFT
 from auctionlake.functions.dates import day
-from auctionlake.operators.alerting import OUTBOX, compose_digests
+from auctionlake.operators.alerting import OUTBOX, digests_of, valid_subscriptions, with_counted_matches
+from auctionlake.operators.changes import net, undone
 from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.feed_files import ZONE_FEED, feed_files, inspect_files, latest_by_date, unified_file_records
 from auctionlake.operators.unify import union_feeds, with_days_left
 from auctionlake.session import materialize, output_folder, side_by_side
-from auctionlake.sources import folders
-from auctionlake.sources.batch_table import BatchTable, KeyedTable
-from auctionlake.sources.parquet import replace_partitions, run_date_path, write_table
+from auctionlake.sources.batch_table import BatchTable
+from auctionlake.sources.manifest import DeliveryManifest
 from auctionlake.sources.quarantine import quarantine
+from auctionlake.sources.refreshed_alerts import RefreshedAlerts
 from auctionlake.sources.tables import RECORD_SCHEMA, UNIFIED_SCHEMA, Tables
 from auctionlake.streaming.base import IncrementalJob
 
 _FILE_RECORDS = f"file_id bigint, {RECORD_SCHEMA}, {UNIFIED_SCHEMA}, {DAYS_LEFT} int"
-_COMBINED = f"{_FILE_RECORDS}, bucket int"
-_SERVING = (
-    "zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz, file_id bigint, status string, "
-    "stored_in bigint, bucket int"
-)
-_OUTBOX = (
-    "subscription_id bigint, zone_id bigint, sender string, recipients string, match_count bigint, "
-    "subject string, body string, has_attachment boolean, days_threshold int, bucket int"
-)
 BUCKETS = 16
 
 
@@ -59,79 +50,72 @@ class AlertRefresh(IncrementalJob):
     """Keeps the combined rows and the outbox of one run date in step with the files that land.
 
     A file is parsed only if it beats the one that serves its zone's feed so far, by the date in its
-    name and then by arrival. `alert_refresh/combined` and `alert_refresh/outbox` hold only current rows,
-    in the layout of the batch jobs, with a folder for each of `buckets` sets of zones. A batch reads
-    and rewrites only the buckets in which a file won. Keep `buckets` the same for a run date.
+    name and then by arrival. Its records are counted per day left, and the counts of the file that it
+    displaces are subtracted. Messages follow from the counts, so no stored record is read again, and they
+    are written only for zones whose counts have moved. A batch thus writes nothing for any other zone.
+
+    `buckets` only prunes what a batch reads of the counts and serving files. Keep it the same for a run date.
     """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, subscriptions: DataFrame, as_of: date, buckets: int = BUCKETS
     ):
-        super().__init__(spark, run_date_path(f"{out_dir}/alert_refresh/state", as_of))
         self.subscriptions, self.as_of, self.published = subscriptions, as_of, f"{out_dir}/alert_refresh"
-        self.serving = KeyedTable(spark, f"{self.folder}/serving_files", _SERVING, ZONE_FEED, "bucket")
-        self.records = BatchTable(spark, f"{self.folder}/file_records", _COMBINED, "bucket")
+        self.tables = RefreshedAlerts(spark, self.published, as_of)
+        super().__init__(spark, self.tables.path)
         self._bucket = F.pmod("zone_id", F.lit(buckets)).cast("int")
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return feed_files(landed).withColumn("bucket", self._bucket)
+        return feed_files(landed)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        slim = materialize(batch.drop("file_text"))
-        contenders = union_feeds([slim, self.serving.read(before=batch_no, only=_distinct(slim, "bucket"))])
-        winners = materialize(inspect_files(batch, latest_by_date(contenders, self.as_of)).drop("broken_text"))
-        if buckets := _distinct(winners, "bucket"):
-            records = with_days_left(unified_file_records(winners), day(self.as_of)).withColumn("bucket", self._bucket)
-            side_by_side(
-                self.spark,
-                lambda: self.records.commit(records, batch_no),
-                lambda: self.serving.commit(winners.withColumn("stored_in", F.lit(batch_no)), batch_no),
-            )
-            self._publish(buckets)
+        def commit(table: BatchTable, rows: DataFrame) -> None:
+            table.commit(rows.withColumns({"bucket": self._bucket, "stored_in": F.lit(batch_no)}), batch_no)
+
+        tables, slim = self.tables, materialize(batch.drop("file_text"))
+        serving = tables.serving.read_touched(slim.select(*ZONE_FEED), batch_no, self._buckets_of(slim))
+        chosen = latest_by_date(union_feeds([slim, serving]), self.as_of)
+        winners = materialize(inspect_files(batch, chosen).drop("broken_text"))
+        if not (buckets := self._buckets_of(winners)):
+            return
+        zones = winners.select("zone_id").distinct()
+        held, *_ = side_by_side(
+            self.spark,
+            lambda: materialize(keep_matching(tables.deltas.read(batch_no, buckets), zones).drop("bucket")),
+            lambda: commit(tables.records, with_days_left(unified_file_records(winners), day(self.as_of))),
+            lambda: commit(tables.serving, winners),
+        )
+        deltas = materialize(_deltas(winners, tables.records.read_batches({batch_no}), held))
+        commit(tables.deltas, deltas)
+        commit(tables.messages, self._messages(held, deltas))
 
     def combined(self) -> DataFrame:
         """The combined rows as they stand."""
-        return self._read_published("combined", _COMBINED).drop("bucket")
+        return self.tables.combined()
 
     def read(self) -> DataFrame:
         """The outbox. A digest is withdrawn when the last sound file of its zone gives way to a broken one."""
-        return self._read_published("outbox", _OUTBOX).select(*OUTBOX)
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Both tables can be read from the start, before any file has landed."""
-        for name, schema in (("combined", _COMBINED), ("outbox", _OUTBOX)):
-            if not folders.exists(self.spark, self._path(name)):
-                nothing = self.spark.createDataFrame([], schema).limit(0)
-                write_table(nothing.drop("bucket"), f"{self._path(name)}/bucket=0")
-        return super().start(*streams, every=every)
-
-    def _publish(self, buckets: set[int]) -> None:
-        """Both tables follow from the state alone, so the replay of a stopped batch mends a half-written one."""
-        sound = materialize(self.serving.read(only=buckets).where(F.col("status") == "ok"))
-        stored = self.records.read_batches(_distinct(sound, "stored_in"), only=buckets)
-        combined = keep_matching(stored, sound.select("file_id"))
-        subscriptions = self.subscriptions.where(self._bucket.isin(buckets))
-        digests = compose_digests(subscriptions, combined, sound.select("zone_id").distinct(), self.as_of)
-        outbox = digests.where(F.col("reason").isNull()).drop("reason").withColumn("bucket", self._bucket)
-        side_by_side(
-            self.spark,
-            lambda: replace_partitions(combined, self._path("combined"), "bucket", buckets),
-            lambda: replace_partitions(materialize(outbox), self._path("outbox"), "bucket", buckets),
-        )
+        return self.tables.outbox().select(*OUTBOX)
 
-    def _path(self, table: str) -> str:
-        return run_date_path(f"{self.published}/{table}", self.as_of)
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
 
-    def _read_published(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+    def _messages(self, held: DataFrame, deltas: DataFrame) -> DataFrame:
+        counts = net(held.drop("feed"), deltas.drop("feed"), amount="closing")
+        is_day = F.col(DAYS_LEFT).isNotNull()
+        affected = valid_subscriptions(keep_matching(self.subscriptions, deltas.select("zone_id").distinct()))
+        return digests_of(with_counted_matches(affected, counts.where(is_day), counts.where(~is_day)), self.as_of)
 
 
 def stream_ingest_snapshots(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Unify each newly landed file once, however late it is, and append its records to the history."""
+    """Unify each newly landed file once, however late it is, and append its records to the history.
+
+    A real file that was rewritten in place since the last run is a new delivery with an id of its own.
+    """
     job = SnapshotIngest(spark, output_folder(spark, out_dir))
-    return job.catch_up(Tables(spark, data_dir).stream("landed_files", files_per_batch))
+    return job.catch_up(_deliveries(Tables(spark, data_dir), job.folder, files_per_batch))
 
 
 def stream_refresh_alerts(
@@ -144,10 +128,48 @@ def stream_refresh_alerts(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the combined rows and the outbox as files land. A late, old file never displaces a newer one."""
-    tables = Tables(spark, data_dir)
-    job = AlertRefresh(spark, output_folder(spark, out_dir), tables.read("subscriptions"), as_of, buckets)
-    return job.catch_up(tables.stream("landed_files", files_per_batch))
+    return _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, out_dir).read()
+
 
+def stream_closing_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = LANDED_RUN_DATE,
+    buckets: int = BUCKETS,
+    files_per_batch: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep count of how many notices close in each zone on each day from the run date on, as files land.
 
-def _distinct(rows: DataFrame, column: str) -> set[int]:
-    return {value for (value,) in rows.select(column).distinct().collect()}
+    These are the counts behind the messages of `stream_refresh_alerts`, with which it can share an `out_dir`.
+    """
+    counts = _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, out_dir).tables.closing_counts()
+    closing_date = F.date_add(day(as_of), DAYS_LEFT).alias("closing_date")
+    return counts.select("zone_id", closing_date, DAYS_LEFT, F.col("closing").alias("closing_count"))
+
+
+def _refreshed(
+    tables: Tables, as_of: date, buckets: int, files_per_batch: int | None, out_dir: str | None
+) -> AlertRefresh:
+    job = AlertRefresh(tables.spark, output_folder(tables.spark, out_dir), tables.read("subscriptions"), as_of, buckets)
+    job.start(_deliveries(tables, job.published, files_per_batch)).awaitTermination()
+    return job
+
+
+def _deliveries(tables: Tables, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A table of deliveries only grows and is followed as it is. Real files go through a manifest in `folder`."""
+    if not tables.landing_folder():
+        return tables.stream("landed_files", files_per_batch)
+    manifest = DeliveryManifest(tables, folder)
+    manifest.take_in()
+    return manifest.log.stream(files_per_batch)
+
+
+def _deltas(winners: DataFrame, records: DataFrame, held: DataFrame) -> DataFrame:
+    """The counts of the files that have won, less those `held` of their feeds. A file like the last gives none."""
+    open_records = records.where(F.col(DAYS_LEFT) >= 0).select(*ZONE_FEED, DAYS_LEFT)
+    sound_files = winners.where(F.col("status") == "ok").select(*ZONE_FEED)
+    counted = union_feeds([open_records, sound_files]).withColumn("closing", F.lit(1).cast("bigint"))
+    displaced = held.join(winners.select(*ZONE_FEED), list(ZONE_FEED), "semi")
+    return net(counted, undone(displaced, "closing"), amount="closing")

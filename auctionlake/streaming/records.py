@@ -2,19 +2,27 @@
 
 Each is an aggregate whose result does not depend on the order of its input. Spark combines the
 records of a key before the shuffle and emits only the keys that a batch touched.
+
+Over a published store they follow its change log, in which a correction withdraws records. A count
+subtracts those. A first or last record cannot be subtracted, so the aggregate notes when the one that it
+picked is withdrawn, and only those listings are worked out again from the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auctionlake.feeds import BANK_E, LISTING_VALUES, WEB3
-from auctionlake.functions.dates import days_left
+from auctionlake.feeds import BANK_E, LISTING_VALUES, SNAPSHOT, WEB3, Feed
+from auctionlake.functions.dates import day, days_left
 from auctionlake.functions.text import folded
+from auctionlake.operators.changes import SIGN, net
+from auctionlake.operators.execution import keep_matching
 from auctionlake.operators.listings import LISTING, RECORD_ORDER, first_per, listed
-from auctionlake.operators.unify import align, dated, unify
+from auctionlake.operators.unify import align, dated, unify, union_feeds
+from auctionlake.plans.deliveries import delivery_changes, snapshot_change_log
 from auctionlake.session import materialize, output_folder, side_by_side
+from auctionlake.sources.append_log import AppendLog
 from auctionlake.sources.batch_table import KeyedTable
 from auctionlake.sources.tables import LISTING_VALUES_SCHEMA, Tables
 from auctionlake.streaming.base import IncrementalJob
@@ -25,6 +33,8 @@ _TRACKED_LISTINGS = (
     "auction_id string, first_deadline timestamp_ntz, current_deadline timestamp_ntz, last_seen date, "
     "deadline_count bigint, shift_days int"
 )
+_BY_ARRIVAL = ("arrived_at", *RECORD_ORDER)
+_REGISTERED = ("arrived_at", "zone_id", "snapshot_date", *LISTING_VALUES)
 
 
 class RunningAggregate(IncrementalJob):
@@ -51,7 +61,10 @@ class RunningAggregate(IncrementalJob):
 
 
 class ListingRegister(RunningAggregate):
-    """Each bank lot as it first arrived. A record that is read later but arrived earlier corrects it."""
+    """Each bank lot as it first arrived. A record that is read later but arrived earlier corrects it.
+
+    A lot whose records have all been withdrawn from the `log` leaves the register.
+    """
 
     name = "listing_register"
     schema = (
@@ -60,10 +73,27 @@ class ListingRegister(RunningAggregate):
     )
     key = ("auction_id",)
 
+    def __init__(self, spark: SparkSession, out_dir: str, log: AppendLog):
+        super().__init__(spark, out_dir)
+        self.log = log
+
     def transform(self, records: DataFrame) -> DataFrame:
-        kept = ["arrived_at", "zone_id", "snapshot_date", *LISTING_VALUES]
-        earliest = first_per(listed(align(records, [BANK_E])), LISTING, ["arrived_at", *RECORD_ORDER], kept)
-        return unify(earliest).withColumnRenamed("arrived_at", "first_arrived_at")
+        # A withdrawal sorts just before the record that it withdraws.
+        earliest = F.min_by(F.struct(*_REGISTERED, _is_withdrawal()), F.struct(*_BY_ARRIVAL, SIGN))
+        lots = listed(align(records, [BANK_E])).groupBy(*LISTING)
+        picked = lots.agg(earliest.alias("picked"), F.min("snapshot_date").alias("since"))
+        return picked.select(*LISTING, "picked.*", "since")
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        lots = materialize(batch)
+        doubtful = lots.where("withdrawn").select(*LISTING, "since")
+        if (standing := _standing_records(self.log, BANK_E, doubtful)) is not None:
+            redone = doubtful.join(first_per(standing, LISTING, _BY_ARRIVAL, _REGISTERED), list(LISTING), "left")
+            lots = union_feeds([lots.where("NOT withdrawn"), redone])
+        self.table.commit(unify(lots).withColumnRenamed("arrived_at", "first_arrived_at"), batch_no)
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("zone_id").isNotNull())
 
 
 class DeadlineTracker(IncrementalJob):
@@ -71,32 +101,35 @@ class DeadlineTracker(IncrementalJob):
 
     The state has one small row per listing and deadline: the first and the last record that stated it.
     So no row grows, however often a listing moves. A batch sums up only the listings that it touched.
+    A deadline that no record in the `log` states any more has neither, and does not count.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, log: AppendLog):
         super().__init__(spark, f"{out_dir}/deadline_tracker")
+        self.log = log
         self.deadlines = KeyedTable(spark, f"{self.folder}/deadlines", _DEADLINES, ["auction_id", "deadline"])
         self.listings = KeyedTable(spark, f"{self.folder}/rows", _TRACKED_LISTINGS, ["auction_id"])
 
     def transform(self, records: DataFrame) -> DataFrame:
-        order = F.struct(*RECORD_ORDER)
-        stated = dated(unify(listed(align(records, [WEB3])))).groupBy("auction_id", "deadline")
-        return stated.agg(F.min(order).alias("first_record"), F.max(order).alias("last_record"))
+        return self._stated(listed(align(records, [WEB3])))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        changed = materialize(batch)
+        changed, key = materialize(batch), self.deadlines.key
+        doubtful = changed.where("withdrawn").select(*key, F.col("first_record.snapshot_date").alias("since"))
+        if (standing := _standing_records(self.log, WEB3, doubtful)) is not None:
+            redone = doubtful.drop("since").join(self._stated(standing), key, "left")
+            changed = materialize(changed.where("NOT withdrawn").unionByName(redone))
         known = self.deadlines.read_touched(changed.select("auction_id"), batch_no)
-        unchanged = known.join(changed, self.deadlines.key, "anti")
         listings = (
-            changed.unionByName(unchanged)
+            union_feeds([changed, known.join(changed, key, "anti")])
             .groupBy("auction_id")
             .agg(
                 F.min_by("deadline", "first_record").alias("first_deadline"),
                 F.max_by("deadline", "last_record").alias("current_deadline"),
                 F.max("last_record.snapshot_date").alias("last_seen"),
-                F.count("*").alias("deadline_count"),
+                F.count("first_record").alias("deadline_count"),
             )
             .withColumn("shift_days", days_left(F.col("current_deadline"), F.col("first_deadline")))
         )
@@ -107,7 +140,15 @@ class DeadlineTracker(IncrementalJob):
         )
 
     def read(self) -> DataFrame:
-        return self.listings.read()
+        return self.listings.read().where(F.col("deadline_count") > 0)
+
+    def _stated(self, records: DataFrame) -> DataFrame:
+        """Per listing and deadline: its first and last record, and whether either has been `withdrawn`."""
+        place = F.struct(*RECORD_ORDER)
+        gone = F.when(_is_withdrawal(), place)
+        withdrawn = F.min(gone).eqNullSafe(F.min(place)) | F.max(gone).eqNullSafe(F.max(place))
+        ends = F.min(place).alias("first_record"), F.max(place).alias("last_record")
+        return dated(unify(records)).groupBy(*self.deadlines.key).agg(*ends, withdrawn.alias("withdrawn"))
 
 
 class ArrivalMonitor(RunningAggregate):
@@ -123,32 +164,56 @@ class ArrivalMonitor(RunningAggregate):
     def transform(self, records: DataFrame) -> DataFrame:
         arrivals = unify(align(records, [BANK_E])).select(
             "arrived_at",
+            SIGN,
             folded(F.col("organisation")).alias("organisation"),
             (F.col("arrived_at").cast("date") > F.col("snapshot_date")).alias("late"),
             F.col("deadline").isNull().alias("undated"),
         )
         counts = arrivals.groupBy(F.window("arrived_at", "24 hours", "6 hours"), "organisation").agg(
-            F.count("*").alias("record_count"),
-            F.count_if("late").alias("late_count"),
-            F.count_if("undated").alias("undated_count"),
+            F.sum(SIGN).alias("record_count"),
+            F.sum(F.when(F.col("late"), F.col(SIGN)).otherwise(0)).alias("late_count"),
+            F.sum(F.when(F.col("undated"), F.col(SIGN)).otherwise(0)).alias("undated_count"),
         )
         return counts.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
 
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("record_count") > 0)
+
+
+class CorrectionMonitor(RunningAggregate):
+    """How many records the deliveries have added to each snapshot and withdrawn from it, and when they last did."""
+
+    name = "correction_monitor"
+    schema = (
+        "zone_id bigint, feed string, snapshot_date date, added_count bigint, withdrawn_count bigint, "
+        "last_changed_at timestamp_ntz"
+    )
+    key = SNAPSHOT
+
+    def transform(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.key).agg(
+            F.count_if(~_is_withdrawal()).alias("added_count"),
+            F.count_if(_is_withdrawal()).alias("withdrawn_count"),
+            F.max("arrived_at").alias("last_changed_at"),
+        )
+
 
 def stream_new_listings(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a register of when each bank lot first became known, from records that repeat it every day."""
-    job = ListingRegister(spark, output_folder(spark, out_dir))
-    return job.catch_up(Tables(spark, data_dir).record_stream(BANK_E, files_per_batch))
+    tables = Tables(spark, data_dir)
+    job = ListingRegister(spark, output_folder(spark, out_dir), tables.change_log(BANK_E))
+    return _catch_up(job, tables, BANK_E, files_per_batch)
 
 
 def stream_deadline_tracker(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Follow each government listing's deadline. A late, older record never displaces the current one."""
-    job = DeadlineTracker(spark, output_folder(spark, out_dir))
-    return job.catch_up(Tables(spark, data_dir).record_stream(WEB3, files_per_batch))
+    tables = Tables(spark, data_dir)
+    job = DeadlineTracker(spark, output_folder(spark, out_dir), tables.change_log(WEB3))
+    return _catch_up(job, tables, WEB3, files_per_batch)
 
 
 def stream_arrival_counts(
@@ -156,4 +221,36 @@ def stream_arrival_counts(
 ) -> DataFrame:
     """Count incoming bank records per bank in sliding windows, with the late ones and the undated ones."""
     job = ArrivalMonitor(spark, output_folder(spark, out_dir))
-    return job.catch_up(Tables(spark, data_dir).record_stream(BANK_E, files_per_batch))
+    return _catch_up(job, Tables(spark, data_dir), BANK_E, files_per_batch)
+
+
+def stream_snapshot_corrections(
+    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Bring `snapshot_change_log` up to date, and follow it to count what each snapshot has gained and lost."""
+    folder = output_folder(spark, out_dir)
+    snapshot_change_log(spark, data_dir, out_dir=folder)
+    return CorrectionMonitor(spark, folder).catch_up(delivery_changes(spark, folder).stream(files_per_batch))
+
+
+def _catch_up(job: IncrementalJob, tables: Tables, feed: Feed, files_per_batch: int | None) -> DataFrame:
+    job.bind_to("change_log" if tables.change_log(feed).exists() else "record_table")
+    return job.catch_up(tables.record_stream(feed, files_per_batch))
+
+
+def _is_withdrawal() -> Column:
+    return (F.col(SIGN) < 0).alias("withdrawn")
+
+
+def _standing_records(log: AppendLog, feed: Feed, listings: DataFrame) -> DataFrame | None:
+    """The aligned records of these listings that the log has not withdrawn; nothing if there is no listing.
+
+    The log is read from the earliest date, `since`, on which any of them had an entry. It may be ahead of the
+    stream, which does no harm: the stream has yet to read those entries and will come back to the listing.
+    """
+    if not log.exists() or (since := listings.agg(F.min("since")).first()[0]) is None:
+        return None
+    short_id = F.xxhash64("auction_id").alias("short_id")
+    entries = log.read().where(F.col("snapshot_date") >= day(since)).withColumn("feed", F.lit(feed.name))
+    theirs = keep_matching(align(entries, [feed]).select("*", short_id), listings.select(short_id).distinct())
+    return net(theirs.drop("short_id"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from auctionlake import statements
-from auctionlake.feeds import DAYS_LEFT
+from auctionlake.feeds import DAYS_LEFT, Feed
 from auctionlake.sources.tables import SCHEMAS
 
 ALBION_HEADER = "Auction ID,Heading,Location,Bank Name,Reserve Price,Auction Date\n"
@@ -79,6 +79,13 @@ def card_file(file_id: int, day: int, *deadlines: str, zone_id: int = 1) -> dict
     return landed(file_id, f"albion_auctions_202506{day}.csv", ALBION_HEADER + cards, zone_id)
 
 
+def feed_file(file_id: int, feed: Feed, day: int, *records: dict, zone_id: int = 1) -> dict:
+    """A sound file of a day in June, for records whose fields need no quotes."""
+    lines = ([record.get(name, "") for name in feed.columns] for record in records)
+    text = "\n".join(map(feed.separator.join, [[field.header for field in feed.fields], *lines]))
+    return landed(file_id, f"{feed.name}_auctions_202506{day}.{feed.extension}", text, zone_id)
+
+
 def captured(feed: str, *pages: str | None, zone_id: int = 1, day: int = 24) -> list[dict]:
     """The list pages of one crawl."""
     crawl = {"zone_id": zone_id, "feed": feed, "snapshot_date": june(day), "fetched_at": at(day, 6)}
@@ -121,6 +128,16 @@ def csv_parts(folder) -> list[list[list[str]]]:
     return parts
 
 
+def data_files(folder, pattern: str = "*") -> dict[Path, int]:
+    """The part files under the entries of a folder that match, with their modification times."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).glob(f"{pattern}/**/part-*")}
+
+
+def stop(*_):
+    """Stands in for a step at which the application dies."""
+    raise InterruptedError("stopped by the test")
+
+
 def in_position_order(rows):
     """The rows by position, after checking that positions count from 1 and the days never fall."""
     ordered = sorted(rows, key=lambda row: row["position"])

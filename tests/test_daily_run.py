@@ -17,6 +17,7 @@ from tests.support import (
     june,
     read_rows,
     rows_of,
+    stop,
     subscription,
     write_tables,
 )
@@ -75,9 +76,6 @@ def test_each_file_is_parsed_once(spark, messy_dir, monkeypatch):
 
 
 def test_a_stopped_run_is_finished_by_running_it_again(spark, messy_dir, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "write_export", stop)
         daily.daily_run(spark, messy_dir, out_dir=tmp_path / "restarted")

@@ -7,14 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from auctionlake.feeds import FEEDS, SNAPSHOT, UNIFIED
+from auctionlake import statements
+from auctionlake.feeds import BANK_E, FEEDS, SNAPSHOT, UNIFIED, WEB3
 from auctionlake.plans.alerts import upcoming_auctions
 from auctionlake.plans.archive import import_stored_exports
 from auctionlake.plans.combine import combine_latest
 from auctionlake.plans.history import snapshot_diff
-from auctionlake.plans.publish import publish_snapshot_store
+from auctionlake.plans.publish import audit_snapshot_store, publish_snapshot_store
 from auctionlake.sources import rewrites
+from auctionlake.sources.append_log import AppendLog
 from auctionlake.sources.csv_export import EXPORT_HEADERS
+from auctionlake.sources.tables import SCHEMAS, Tables
+from auctionlake.streaming import records as streams
 from tests import brute_force
 from tests.brute_force import grouped, pick, present
 from tests.support import (
@@ -23,11 +27,15 @@ from tests.support import (
     captured,
     card_file,
     catalogued,
+    data_files,
+    feed_file,
     june,
     landed,
     read_rows,
     rows_of,
+    run_sql,
     snapshot,
+    stop,
     write_tables,
 )
 
@@ -64,13 +72,76 @@ def expected_store(data_dir):
 
 
 def listed(spark, out_dir):
-    rows = rows_of(spark.read.parquet(f"{out_dir}/feed_snapshots.parquet"))
+    reader = spark.read.schema(f"{SCHEMAS['feed_snapshots']}, origin string")
+    rows = rows_of(reader.parquet(f"{out_dir}/feed_snapshots.parquet"))
     assert len({row["snapshot_id"] for row in rows}) == len({key(row) for row in rows}) == len(rows)
     return {key(row): (row["snapshot_id"], row["origin"]) for row in rows}
 
 
-def test_the_published_store(spark, data_dir):
-    assert_same_rows(publish_snapshot_store(spark, data_dir), expected_store(data_dir))
+def test_the_published_store(spark, data_dir, out_dir):
+    assert_same_rows(publish_snapshot_store(spark, data_dir, out_dir=out_dir), expected_store(data_dir))
+    ids = listed(spark, out_dir)
+    for rows in grouped(read_rows(data_dir, "feed_snapshots"), *SNAPSHOT):
+        assert ids[key(rows[0])][0] == min(row["snapshot_id"] for row in rows)
+    assert audit_snapshot_store(spark, out_dir).where("status != 'intact'").isEmpty()
+
+
+def test_a_store_without_date_folders_is_refused_before_any_write(spark, tmp_path):
+    stored = {"feed_snapshots": catalogued((1, "albion", 19)), "albion_records": snapshot(19, {"auction_id": "a"})}
+    data_dir = write_tables(tmp_path, **stored, landed_files=[card_file(1, 20, "1/7/2025")])
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="not stored in folders by snapshot_date"):
+        publish_snapshot_store(spark, data_dir, out_dir=f"file:{data_dir}/")
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_streams_see_a_correction_once_and_a_rerun_never(spark, tmp_path, out_dir, monkeypatch):
+    def lot(auction_id, bank="Orvel"):
+        return {"auction_id": auction_id, "organisation": bank, "last_date": "26 Jun 2025"}
+
+    def notice(auction_id, due):
+        return {"auction_id": auction_id, "submission_end_date": f"{due}-Jun-2025 09:30 AM"}
+
+    def assert_streams_equal_the_tables():
+        held = {name: rows_of(Tables(spark, store).read(name)) for name in ("bank_e_records", "web3_records")}
+        copy = write_tables(tmp_path / f"copy of {len(data_files(store))}", **held)
+        for job in (streams.stream_arrival_counts, streams.stream_new_listings, streams.stream_deadline_tracker):
+            assert_same_rows(job(spark, store, out_dir=out_dir), run_sql(copy, statements.statement(job.__name__)))
+
+    store = str(tmp_path / "store")
+    data_dir = write_tables(
+        tmp_path / "in",
+        feed_snapshots=catalogued(*((1, feed, day) for feed in ("bank_e", "web3") for day in (18, 19))),
+        bank_e_records=snapshot(18, lot("moves"), lot("goes", "Gone Bank")) + snapshot(19, lot("moves"), lot("stays")),
+        web3_records=snapshot(18, notice("a", 25)) + snapshot(19, notice("a", 27), notice("goes", 25), notice("a", 25)),
+        list_pages=captured("bank_e", LOT_PAGE.format("crawled")),
+        landed_files=[feed_file(1, BANK_E, 20, lot("stays"))],
+    )
+    publish_snapshot_store(spark, data_dir, out_dir=store)
+    assert_streams_equal_the_tables()
+    written = data_files(store, "*.parquet")
+    publish_snapshot_store(spark, data_dir, out_dir=store)
+    assert data_files(store, "*.parquet") == written
+
+    # Two stored snapshots are replaced, and a late zone joins a stored date. The store is updated in place.
+    corrections = [
+        feed_file(2, BANK_E, 18, lot("new")),
+        feed_file(3, WEB3, 19, notice("a", 28)),
+        feed_file(4, BANK_E, 19, lot("late"), zone_id=2),
+    ]
+    for name in ("landed_files", "list_pages", "detail_pages"):
+        later = write_tables(tmp_path / name, landed_files=corrections)
+        shutil.copytree(f"{later}/{name}.parquet", f"{store}/{name}.parquet")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendLog, "append", stop)
+        publish_snapshot_store(spark, store, out_dir=store)
+    unsound = audit_snapshot_store(spark, store).where("status != 'intact'").select("zone_id", "feed", "status")
+    assert sorted(unsound.collect()) == [(1, "bank_e", "altered"), (1, "web3", "altered"), (2, "bank_e", "unlisted")]
+
+    publish_snapshot_store(spark, store, chunk_lines=1, out_dir=store)
+    assert_streams_equal_the_tables()
+    logged = spark.read.parquet(f"{store}/bank_e_changes.parquet").where("batch > 1").select("sign", "auction_id")
+    assert sorted(logged.collect()) == [(-1, "goes"), (-1, "moves"), (1, "late"), (1, "new")]
 
 
 def test_pages_and_files_alone_lead_to_alerts_and_history(spark, tmp_path, out_dir):
