@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from auctionlake.llm import logistic
 from auctionlake.llm.arrays import numbered, structs, text_slices
 from auctionlake.llm.columns import text_function, text_of, with_fields, with_label
-from auctionlake.llm.words import SPACE, CharacterMap, single_spaced
+from auctionlake.llm.words import SPACE, UNSPACED, CharacterMap, single_spaced
 from auctionlake.session import materialize_pass
 
 # Cyrillic and Greek letters that look like Latin ones, and the digits that are typed for letters.
@@ -53,6 +53,7 @@ _LATIN = {character: letter for letter, characters in _LOOK_ALIKES.items() for c
 # Signs that are typed for letters. They count as such between letters, and `$` also at the start of a word.
 _SIGNS = {"@": "a", "!": "i", "|": "i", "$": "s"}
 _ACCENTS = re.compile(r"[\u0300-\u036f]")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 _STEM_LENGTHS = (4, 6)
 # A document adds at most this many of its occurrences to the evidence for a term.
@@ -66,8 +67,9 @@ _MEASURES = "weight double, n_words bigint, matches array<struct<term: string, b
 class Lexicon:
     """Weighted `terms`, and `exceptions`: phrases within which a term does not count.
 
-    Both match whole words, and with a closing `*` any ending of their last word. `curve` holds the
-    intercept of the score's logit and its slopes for the log of the density and of the total weight.
+    Both match whole words, and with a closing `*` any ending of their last word. In a script that is written
+    without spaces they match anywhere. `curve` holds the intercept of the score's logit and its slopes for the
+    log of the density and of the total weight.
     """
 
     terms: Mapping[str, float]
@@ -103,18 +105,19 @@ def learn_lexicon(
     *,
     start: Lexicon | None = None,
     min_evidence: float = 12.0,
-    lexicon_size: int = 50_000,
+    sample_rows: int = 1_000_000,
 ) -> Lexicon:
-    """Learn terms, exceptions and the score's curve from all documents that `labels.toxic` marks with 0 or 1.
+    """Learn terms, exceptions and the score's curve from the documents that `labels.toxic` marks with 0 or 1.
 
     A word or stem becomes a term if most documents that hold it are toxic, and the log likelihood ratio of
     that against chance reaches `min_evidence`. Its weight is the share of toxic documents among those
     that no stronger term explains, which silences words that only keep bad company. A term with its
     neighbouring word becomes an exception if that phrase occurs in several documents, nearly all clean.
-    The model holds the `lexicon_size` best of each. The entries of `start` are kept as they are, and
-    without labels they are the whole result.
+    Every term and exception that passes is kept, and so are the entries of `start`, which without labels are
+    the whole result. Of more than `sample_rows` labelled documents, about that many are used, by a hash of the id.
     """
-    start = start or Lexicon({})
+    start, labels = start or Lexicon({}), labels.where(F.col("toxic").isNotNull())
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1))) < sample_rows)
     labelled = with_label(docs.select("doc_id", text_of().alias("text")), labels, "toxic").select("label", "text")
     counts = labelled.mapInArrow(_count_terms, "term string, label int, docs bigint, uses bigint")
     counts = counts.groupBy("term").agg(*_by_label("docs"), *_by_label("uses"))
@@ -127,12 +130,12 @@ def learn_lexicon(
 
     evidence = _evidence(totals.toxic_uses / (totals.toxic_uses + totals.clean_uses))
     precision = F.col("toxic_docs") / (F.col("toxic_docs") + F.col("clean_docs"))
-    strongest = counts.where(evidence >= min_evidence).dropna().orderBy(evidence.desc(), "term").limit(lexicon_size)
+    strongest = counts.where(evidence >= min_evidence).dropna().orderBy(evidence.desc(), "term")
     candidates = strongest.select("term", evidence.alias("evidence"), precision.alias("precision")).collect()
 
     lexicon = replace(start, terms={**start.terms, **{row.term: row.evidence for row in candidates}})
     matched = materialize_pass(_measured(labelled, lexicon).where(F.size("matches") > 0))
-    lexicon = replace(lexicon, exceptions=(*start.exceptions, *_exceptions(matched, lexicon_size)))
+    lexicon = replace(lexicon, exceptions=(*start.exceptions, *_exceptions(matched)))
     shares = _explained_shares(_measured(matched, lexicon), {row.term: row.precision for row in candidates})
     lexicon = replace(lexicon, terms={**shares, **start.terms})
     return replace(lexicon, curve=_fit_curve(_measured(matched, lexicon), totals.clean_docs, totals.toxic_docs, start))
@@ -149,8 +152,9 @@ class Matcher:
         entries += [(entry, None) for entry in lexicon.exceptions]
         for (entry, weight), folded in zip(entries, self.fold(pa.array([entry for entry, _ in entries], pa.string()))):
             if folded.strip():
-                pattern = folded[:-1] if entry.endswith("*") else folded
-                self._automaton.add_word(pattern, (len(pattern), entry, weight))
+                open_start, open_end = (bool(_UNSPACED.match(folded[edge])) for edge in (1, -2))
+                pattern = folded[:-1] if open_end or entry.endswith("*") else folded
+                self._automaton.add_word(pattern[open_start:], (len(pattern), open_end, entry, weight))
         self._automaton.make_automaton()
 
     def fold(self, texts: pa.Array) -> list[str]:
@@ -176,10 +180,10 @@ class Matcher:
         return weights, words, matches
 
     def _matches(self, text: str) -> list[tuple[int, int, str, float]]:
-        """The spaces around each match, its term and its weight."""
+        """The places just before and after each match, its term and its weight."""
         hits = [
-            (last - length + 1, text.index(" ", last), entry, weight)
-            for last, (length, entry, weight) in (self._automaton.iter(text) if len(self._automaton) else ())
+            (last - length + 1, last + 1 if open_end else text.index(" ", last), entry, weight)
+            for last, (length, open_end, entry, weight) in (self._automaton.iter(text) if len(self._automaton) else ())
         ]
         matches, excepted_until = [], -1
         for start, end, entry, weight in sorted(hits, key=lambda hit: (hit[0], hit[3] is not None, -(hit[3] or 0))):
@@ -273,12 +277,12 @@ def _evidence(toxic_share: float) -> Column:
     return F.when(toxic > 0, toxic + clean).otherwise(0.0)
 
 
-def _exceptions(matched: DataFrame, size: int) -> list[str]:
+def _exceptions(matched: DataFrame) -> list[str]:
     phrases = F.array_compact(F.array_union("matches.before", "matches.after"))
     counts = matched.select("label", F.lit(1).alias("docs"), F.explode(phrases).alias("phrase"))
     counts = counts.groupBy("phrase").agg(*_by_label("docs"))
     harmless = counts.where((F.col("clean_docs") >= 3) & (F.col("clean_docs") >= 4 * F.col("toxic_docs")))
-    return [row.phrase for row in harmless.orderBy(F.desc("clean_docs"), "phrase").limit(size).collect()]
+    return sorted(row.phrase for row in harmless.collect())
 
 
 def _explained_shares(measured: DataFrame, precisions: dict[str, float]) -> dict[str, float]:

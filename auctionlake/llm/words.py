@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from auctionlake.llm.arrays import flat_bytes, mix, offsets_of, ranges
 
 SPACE = ord(" ")
+# Thai, Lao, kana and Han, which are written without spaces, as ranges of a regular expression.
+UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 

@@ -1,6 +1,8 @@
 """Lexicon matching on worked cases, and learning judged on held-out documents. All insults are made up for the test."""
 
+import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -90,3 +92,23 @@ def test_accents_disguise_nothing_and_other_scripts_keep_their_letters():
     # Disguised spellings, made up for the test.
     texts = ["ídïôt", "i\u0301di\u0308o\u0302t", "ÍDÏÖT", "한국어 がっこう"]
     assert Matcher(Lexicon({})).fold(pa.array(texts)) == [" idiot "] * 3 + [" 한국어 がっこう "]
+
+
+def test_terms_and_exceptions_match_inside_scripts_without_spaces():
+    lexicon = Lexicon({"笨蛋": 1.0}, ["小笨蛋糕"])
+    assert [weight(text, lexicon) for text in ("笨蛋", "你这个笨蛋笨蛋啊", "我买了小笨蛋糕和笨蛋")] == [1, 2, 1]
+
+
+def test_scores_equal_a_plain_folding_and_count(spark):
+    def plain_score(text):
+        letters = text.lower().translate(str.maketrans("l1іí0оé357", "iiiiooeest"))
+        signs = re.sub(r"(?<=[a-z])!(?=[a-z])|\$(?=[a-z])", lambda sign: {"!": "i", "$": "s"}[sign[0]], letters)
+        words = re.findall("[a-z]+", signs)
+        counted = [word for before, word in zip(["", *words], words) if (before, word) != ("the", "idiot")]
+        total = sum({"idiot": 1, "ioser": 0.5}.get(word, 0.25 * word.startswith("stupid")) for word in counted)
+        return 1 / (1 + math.exp(4 - 1.5 * math.log1p(1000 * total / (len(words) + 20)) - math.log1p(total)))
+
+    pieces, choose = "1d10t іdíоt ID!OT L0$3R lo5ér $7upid the ly ! $ ,".split() + [" "] * 9, random.Random(3)
+    texts = ["".join(choose.choices(pieces, k=number % 30)) for number in range(600)]
+    for row in score_toxicity(documents(spark, enumerate(texts)), LEXICON).collect():
+        assert row.toxicity == pytest.approx(plain_score(row.text)), row.text
