@@ -8,7 +8,6 @@ items, and only the text around those hits is verified. No occurrence is missed,
 from __future__ import annotations
 
 import itertools
-import logging
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -26,11 +25,10 @@ from auctionlake.llm.words import CharacterMap, code_points, single_spaced
 from auctionlake.operators.execution import broadcast_counted, skew_safe_join, with_computed
 from auctionlake.session import materialize_pass
 
-log = logging.getLogger(__name__)
-
 Bits = TypeVar("Bits", int, np.ndarray)
 
-_LEAKS = "array<struct<item_id: bigint, distance: int>>"
+_LEAKS = "array<struct<item_id: bigint, distance: int, length: int>>"
+_LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "length": pa.int32()})
 _PIECES_PER_SECTION = 3
 _SECTION_BITS = 63
 # Sections compare characters by this many classes. Confusing two characters can only lower a distance.
@@ -41,18 +39,17 @@ _MAX_BROADCAST_LEAKS = 300_000
 
 
 def find_benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, *, min_chars: int = 20, block_chars: int = 1 << 20
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, *, min_length: int = 10, block_chars: int = 1 << 20
 ) -> DataFrame:
     """Add `leaks`, the items of `benchmark` (`item_id`, `text`) that a document holds, and `contaminated`.
 
     Both sides are compared in lower case, with every run of other characters than letters and digits
     as one space. An item of `n` such characters leaks if some stretch of the document is at most
-    `error_rate * n` insertions, deletions and substitutions from it. Each leak has the `item_id` and the
-    least `distance`, in order of the ids. Repeated items count once. A null or empty document is clean.
+    `error_rate * n` insertions, deletions and substitutions from it. Each leak has the `item_id`, the least
+    `distance` and that `length`, in order of the ids. Repeated items count once. A null or empty document is clean.
 
-    An item under `min_chars` characters leaks only unchanged, and only if it says as much as that many
-    letters: an ideograph counts as three, a kana or Hangul syllable as two. Any other, such as "yes" or
-    null, is no evidence. A warning counts those items; with `min_chars=1` all that have text are searched.
+    Every item that has a letter or digit is searched and reported. Only afterwards does `min_length` say which
+    leaks make a document `contaminated`, since an item such as "yes" is in many documents by chance.
 
     The items are sent to the tasks in blocks of about `block_chars`, with one pass over the documents each.
     A pass stores only the leaks that it found, so a large benchmark costs no copies of the corpus.
@@ -61,21 +58,16 @@ def find_benchmark_leaks(
         raise ValueError("error_rate must be at least 0 and under 0.5.")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
-    skipped: list[int] = []
 
     def search(block: int) -> Column:
         held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect()]
-        plain = _plain_items(held, CharacterMap(plain_character))
-        skipped.append(sum(not _is_telling(text, min_chars) for _, text in plain))
-        return _leaks_of(held, error_rate, min_chars)
+        return text_function(_LEAKS, lambda: ItemMatcher(held, error_rate).leaks)(text_of())
 
     found = search(0)
     if blocks > 1:
         docs, found = _with_stored_leaks(docs, map(search, range(1, blocks))), F.concat("leaks", found)
-    if sum(skipped):
-        log.warning("Benchmark items not searched, as too short for min_chars=%d: %d", min_chars, sum(skipped))
     docs = with_computed(docs, "leaks", F.sort_array(F.array_distinct(found)))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+    return docs.withColumn("contaminated", F.exists("leaks", lambda leak: leak["length"] >= min_length))
 
 
 def edit_distances(columns: Iterable[Bits], length: Bits) -> Iterator[Bits]:
@@ -112,12 +104,12 @@ class ItemMatcher:
     section fits a machine word, which lets thousands of hits be tested at once before whole items are.
     """
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int) -> None:
+    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float) -> None:
         self._characters = CharacterMap(plain_character)
         self._items = [
-            (item_id, text, int(len(text) * error_rate + 1e-9) if len(text) >= min_chars else 0)
+            (item_id, text, int(len(text) * error_rate + 1e-9))
             for item_id, text in set(_plain_items(items, self._characters))
-            if _is_telling(text, min_chars)
+            if text
         ]
 
         # Per piece: its item, its section, and how far its last character lies from the start of each.
@@ -154,8 +146,8 @@ class ItemMatcher:
             starts = [start - int(offsets[doc]) for _, _, start in hits]
             distance = _least_distance(pattern, budget, text[offsets[doc] : offsets[doc + 1] - 1], starts)
             if distance <= budget:
-                found[doc].append({"item_id": item_id, "distance": distance})
-        return pa.array(found, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()})))
+                found[doc].append({"item_id": item_id, "distance": distance, "length": len(pattern)})
+        return pa.array(found, pa.list_(_LEAK))
 
     def _candidates(self, text: str, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, the item and its supposed start, for every piece hit whose section is within budget."""
@@ -184,22 +176,6 @@ def _plain_items(items: Sequence[tuple[int | None, str]], characters: CharacterM
     return [(item[0], text[start:end].strip()) for item, start, end in zip(items, offsets, offsets[1:])]
 
 
-def _is_telling(text: str, min_chars: int) -> bool:
-    """Whether a plain text says as much as `min_chars` letters of an alphabet, so that a hit is hardly chance."""
-
-    def letters(character: str) -> int:
-        if unicodedata.east_asian_width(character) != "W":
-            return 1
-        return 3 if unicodedata.name(character, "").startswith("CJK") else 2
-
-    least = max(min_chars, 1)
-    return len(text) >= least or sum(map(letters, text)) >= least
-
-
-def _leaks_of(items: list[tuple[int | None, str]], error_rate: float, min_chars: int) -> Column:
-    return text_function(_LEAKS, lambda: ItemMatcher(items, error_rate, min_chars).leaks)(text_of())
-
-
 def _with_stored_leaks(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
     """Run the searches one after another, and join all their `leaks` to the documents by a digest of the text."""
     digest, key, stored = F.unhex(F.sha2(text_of(), 256)), unused_name(docs, "key"), unused_name(docs, "stored")
