@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.llm.columns import text_of
+from auctionlake.llm.words import UNSPACED
 
-# Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# In a script without spaces, each character counts as a word.
+_WORD = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
 _HASH_BITS = 48
 
 
@@ -33,17 +33,16 @@ def fingerprint_documents(docs: DataFrame, k: int = 5, s: int = 2) -> DataFrame:
 def closed_syncmers(text: Column, k: int = 5, s: int = 2) -> Column:
     """The closed syncmers of `k` words in a text, in order, as structs of a word `position` and a 48-bit `hash`.
 
-    An s-mer that ties with the least counts as least. A text with too few words to be sure of an anchor
-    is read as the characters of its words instead, and if those are too few as well, they are one anchor.
-    A null or blank text has none.
+    An s-mer that ties with the least counts as least. Every text is read behind `k - 1` blanks, at
+    negative positions, so that each word ends a k-mer. An s-mer of blanks is the least of all, so even
+    one word has an anchor. A null or blank text has none.
     """
     if not 0 < s < k:
         raise ValueError("The inner length s must be positive and less than k.")
-    enough = 2 * k - s - 1
 
-    def anchor(position: Column, *parts: Column) -> Column:
+    def anchor(start: Column, *parts: Column) -> Column:
         value = F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS)
-        return F.struct(position.alias("position"), value.alias("hash"))
+        return F.struct((start - (k - 1)).alias("position"), value.alias("hash"))
 
     def from_inner(inner: Column) -> Column:
         def is_closed(start: Column) -> Column:
@@ -58,13 +57,10 @@ def closed_syncmers(text: Column, k: int = 5, s: int = 2) -> Column:
     def from_symbols(symbols: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(symbols) - s)
         inner = F.transform(starts, lambda start: F.xxhash64(*(symbols[start + step] for step in range(s))))
-        return F.when(F.size(symbols) >= enough, _let(inner, from_inner)).otherwise(F.array(anchor(F.lit(0), symbols)))
+        behind_blanks = F.concat(F.array_repeat(F.lit(-(2**63)), k - s), inner)
+        return F.when(F.size(symbols) >= s, _let(behind_blanks, from_inner)).otherwise(F.array())
 
-    def from_words(words: Column) -> Column:
-        symbols = F.when(F.size(words) >= enough, words).otherwise(F.split(F.array_join(words, " "), ""))
-        return F.when(F.size(words) > 0, _let(symbols, from_symbols)).otherwise(F.array())
-
-    return _let(F.regexp_extract_all(text, F.lit(_WORD), 0), from_words)
+    return _let(F.concat(F.array_repeat(F.lit(""), s - 1), F.regexp_extract_all(text, F.lit(_WORD), 0)), from_symbols)
 
 
 def spell(anchors: Column) -> Column:

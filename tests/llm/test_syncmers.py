@@ -18,7 +18,8 @@ def chained_hash(words):
 
 def positions_by_definition(words, k, s):
     for start in range(len(words) - k + 1):
-        inner = [chained_hash(words[place : place + s]) for place in range(start, start + k - s + 1)]
+        s_mers = [words[place : place + s] for place in range(start, start + k - s + 1)]
+        inner = [chained_hash(s_mer) if any(s_mer) else -(2**63) for s_mer in s_mers]
         if min(inner) in (inner[0], inner[-1]):
             yield start
 
@@ -26,11 +27,12 @@ def positions_by_definition(words, k, s):
 @pytest.mark.parametrize("k, s", [(5, 2), (9, 3), (3, 2)])
 def test_anchors_are_the_k_mers_whose_least_s_mer_is_at_an_edge(spark, k, s):
     rows = [(1, prose(1, 400)), (2, prose(2, 90, "cc").replace(" ", "\n ")), (3, "la " * 30 + "li la " * 20)]
+    rows += [(4, prose(4, length)) for length in range(1, 9)]
     for row in fingerprint_documents(documents(spark, rows), k, s).collect():
-        words, positions = row.text.split(), [anchor.position for anchor in row.anchors]
+        words, positions = [""] * (k - 1) + row.text.split(), [anchor.position + k - 1 for anchor in row.anchors]
         assert positions == list(positions_by_definition(words, k, s))
         assert all(later - earlier <= k - s for earlier, later in zip(positions, positions[1:]))
-        named = {(tuple(words[anchor.position : anchor.position + k]), anchor.hash) for anchor in row.anchors}
+        named = {(tuple(words[place : place + k]), anchor.hash) for place, anchor in zip(positions, row.anchors)}
         assert len(named) == len({words for words, _ in named}) == len({value for _, value in named})
         assert row.fingerprint == " ".join(f"{anchor.hash:x}" for anchor in row.anchors)
 
@@ -50,9 +52,8 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
 
 def test_likeness_of_short_unspaced_and_empty_texts(spark):
     unspaced = "".join(chr(0x4E00 + number * 37 % 5000) for number in range(90))
-    pairs = [
-        ("", " "), ("", "a"), ("ab", "ab"), ("a short heading", "a short heading!"), (unspaced, unspaced[:60] + " x")
-    ]
+    pairs = [("", " "), ("", "a"), ("ab", "ab"), (unspaced, unspaced[:60] + " x")]
+    pairs += [(prose(seed, length), prose(seed, length + 1)) for seed in range(5) for length in range(2, 12)]
     hashes = [closed_syncmers(F.col(name))["hash"] for name in "ab"]
     found = [row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(likeness(*hashes)).collect()]
     assert found[:3] == [1.0, 0.0, 1.0]
