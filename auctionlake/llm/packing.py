@@ -1,17 +1,14 @@
 """Packing documents into training sequences whose mixture of sources is set by deficit round-robin.
 
 Every source has a queue of tokens. In each round, which fills one sequence, a queue is credited with
-its quantum, its share of the sequence, and is served whole tokens. What it is owed beyond them is its
-deficit and carries into the next round. Quanta change only when a queue runs dry, so the state of any
-round has a closed form. A task starts from the exact deficits that all earlier rounds left, whichever
-partitions held their documents.
+its share of the sequence and is served whole tokens. What it is owed beyond them is its deficit and
+carries into the next round. `mixture` gives the state of any round in closed form, so a task starts from
+the exact deficits that all earlier rounds left, whichever partitions held their documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from fractions import Fraction
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +26,11 @@ from auctionlake.llm.arrays import (
     text_slices,
 )
 from auctionlake.llm.columns import text_of
+from auctionlake.llm.mixture import Schedule
 from auctionlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
-from auctionlake.operators.execution import broadcast_counted, skew_safe_join
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 from auctionlake.session import materialize_pass
 
-# Credits are whole numbers of this fraction of a token, so every task computes the same ones.
-UNIT = 1 << 16
 _TOKENS_PER_BLOCK = 1 << 24
 # Encoding holds several times its text in memory.
 _BYTES_AT_ONCE = 12 << 20
@@ -52,17 +47,16 @@ def pack_by_mixture(
     *,
     tokenizer_path: str | None = None,
     end_id: int = 1,
-    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences with the target share of tokens from each `source`.
 
-    `weights` gives the sources' relative shares. All sources that it does not name, null included, wait
-    in one further queue, whose weight is under the key `None`; without one, that queue gets its share of
-    the corpus. By default the `max_queues` largest sources are named, with their shares of the corpus.
-    When a queue runs dry the others divide its share, so every token is packed once, and every sequence
-    but the last is full. A source's documents are shuffled by `seed`. Sources that share a queue are
-    interleaved so that they advance at one pace, each to within one of its documents.
+    `weights` gives the sources' relative shares; by default they are their shares of the corpus. The sources
+    that it does not name, null included, divide the weight under the key `None` by their sizes; without one,
+    they keep their share of the corpus. When a queue runs dry the others divide its share, so every token is
+    packed once, and every sequence but the last is full. Of two equal deficits the lighter side's is served
+    first, and a hash of the source orders equal weights. A source's documents are shuffled by `seed`. The
+    schedule takes about 200 bytes per source, and every task holds it.
 
     Returns one row per piece: `doc_id`, `source`, `start` and `length` within the document's `doc_tokens`,
     `sequence_id` and `offset` there, and `ids` as little-endian unsigned 32-bit numbers. Every document
@@ -71,28 +65,19 @@ def pack_by_mixture(
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("Weights must be positive; filter out a source that should not be packed.")
-    if sequence_length <= len(set(weights or ()) - {None}):
-        raise ValueError("A sequence needs room for a token of every queue.")
     encoded = materialize_pass(_encoded(docs, read_vocabulary(tokenizer_path), end_id, seed))
-    sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    if weights is None:
-        largest = sizes.dropna().orderBy(F.desc("tokens"), "source").limit(min(max_queues, sequence_length - 1))
-        sources = sorted(row.source for row in largest.collect())
-    else:
-        sources = sorted(set(weights) - {None})
-
-    # Queue 0 is that of the other sources.
-    queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    found = {number: counts for number, *counts in sizes.groupBy(queue).agg(F.sum("tokens"), F.count("*")).collect()}
-    tokens, members = map(list, zip(*(found.get(number, (0, 0)) for number in range(len(sources) + 1))))
-    rounds = Rounds.plan(tokens, _queue_weights(weights, sources, tokens), sequence_length)
-
-    if members[0] > 1:
-        shared = _interleaved(encoded.where(queue == 0), sizes.where(queue == 0), members[0], tokens[0])
-        encoded = encoded.where(queue != 0).unionByName(shared)
+    # A queue is known by a hash of its source, which keeps the table of queues narrow.
+    encoded, source = encoded.withColumn("queue", F.xxhash64("source")), F.col("source")
+    named = F.max(F.when(source.isin([name for name in weights or () if name is not None]), source))
+    queues = encoded.groupBy("queue").agg(F.sum("doc_tokens").alias("tokens"), named.alias("name"))
+    keys, tokens, names = queues.toArrow().sort_by("queue").to_pydict().values()
+    if not keys:
+        return docs.sparkSession.createDataFrame([], _PIECES).limit(0)
+    schedule, keys = Schedule.plan(tokens, _queue_weights(weights, names, tokens)), np.array(keys)
+
     order = BlockOrder(["queue"], _block(max(tokens)), ["turn", "doc_id"])
-    queued = with_total_before(encoded.withColumn("queue", queue), order, ahead=F.col("doc_tokens"))
-    return queued.mapInArrow(lambda batches: _pieces(batches, rounds), _PIECES)
+    queued = with_total_before(encoded, order, ahead=F.col("doc_tokens"))
+    return queued.mapInArrow(lambda batches: _pieces(batches, keys, schedule, sequence_length), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -114,68 +99,16 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     )
 
 
-class Rounds(NamedTuple):
-    """Stretches of rounds with constant quanta: the `first` round of each, and per queue the `credit` until then."""
-
-    sequence_length: int
-    first: np.ndarray
-    credit: np.ndarray
-    quanta: np.ndarray
-
-    @classmethod
-    def plan(cls, tokens: Sequence[int], weights: Sequence[float], sequence_length: int) -> Rounds:
-        """The rounds that empty queues of these sizes, in at most two stretches per queue."""
-        total, credit, now, stretches = np.array(tokens, np.int64) * UNIT, np.zeros(len(tokens), np.int64), 0, []
-        while (left := total - credit).any():
-            quanta = np.array(_quanta(left.tolist(), weights, sequence_length * UNIT))
-            stretches.append((now, credit, quanta))
-            count = int((left[left > 0] // quanta[left > 0]).min())
-            now, credit = now + count, credit + count * quanta
-        stretches.append((now, credit, np.zeros_like(credit)))
-        return cls(sequence_length, *map(np.array, zip(*stretches)))
-
-    def served(self, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that each queue has been served before each of the rounds.
-
-        A queue gets the whole tokens of its credit. The places that this leaves open in a sequence go to
-        the largest deficits, as an advance, so no queue is ever a whole token from its credit.
-        """
-        stretch = np.searchsorted(self.first, rounds, "right") - 1
-        credit = self.credit[stretch] + (rounds - self.first[stretch])[:, None] * self.quanta[stretch]
-        whole, deficits = credit // UNIT, credit & UNIT - 1
-        claims = deficits * deficits.shape[1] + np.arange(deficits.shape[1])
-        open_places = deficits.sum(axis=1, keepdims=True) // UNIT
-        return whole + (claims > np.take_along_axis(np.sort(claims), -1 - open_places, axis=1))
-
-    def credited_in(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The round in which each queue's credit grows beyond so many tokens, which it must hold more than."""
-        stretch = (self.credit.T[queues] <= tokens[:, None] * UNIT).sum(axis=1) - 1
-        return self.first[stretch] + (tokens * UNIT - self.credit[stretch, queues]) // self.quanta[stretch, queues]
-
-
-def _quanta(left: list[int], weights: Sequence[float], room: int) -> list[int]:
-    """Divide a round by weight. A queue gets at least one token, and at most what it has `left`."""
-    quanta = [0] * len(left)
-    waiting = {queue: Fraction(weights[queue]) for queue, credit in enumerate(left) if credit}
-    while waiting:
-        scale = room / sum(waiting.values())
-        shares = {queue: weight * scale for queue, weight in waiting.items()}
-        allowed = {queue: min(max(share, UNIT), left[queue]) for queue, share in shares.items()}
-        excess = sum(allowed.values()) - room
-        # The limits that outweigh the others still bind once the rest has been divided anew.
-        bound = [queue for queue in waiting if (allowed[queue] - shares[queue]) * (excess or 1) > 0]
-        for queue in bound or list(waiting)[:1]:
-            quanta[queue] = round(allowed[queue])
-            room -= quanta[queue]
-            del waiting[queue]
-    return quanta
-
-
-def _queue_weights(weights: Mapping[str | None, float] | None, sources: list[str], tokens: list[int]) -> list[float]:
-    if weights is None or not any(tokens[1:]):
+def _queue_weights(
+    weights: Mapping[str | None, float] | None, names: list[str | None], tokens: list[int]
+) -> list[float]:
+    named = {name: count for name, count in zip(names, tokens) if name is not None}
+    if not named:
         return tokens
-    named = [weights[source] * bool(count) for source, count in zip(sources, tokens[1:])]
-    return [weights.get(None, sum(named) * tokens[0] / sum(tokens[1:])), *named]
+    others, per_token = sum(tokens) - sum(named.values()), sum(map(weights.get, named)) / sum(named.values())
+    if None in weights and others:
+        per_token = weights[None] / others
+    return [count * per_token if name is None else weights[name] for name, count in zip(names, tokens)]
 
 
 def _block(queue_tokens: int) -> Column:
@@ -183,19 +116,6 @@ def _block(queue_tokens: int) -> Column:
     return F.shiftright("turn", 64 - max(10, (queue_tokens // _TOKENS_PER_BLOCK).bit_length()))
 
 
-def _interleaved(docs: DataFrame, sizes: DataFrame, sources: int, tokens: int) -> DataFrame:
-    """Make each document's `turn` the share of its source's tokens that precedes it, scaled to all 64 bits."""
-    key = F.xxhash64("source")
-    order = BlockOrder(["key"], _block(tokens), ["turn", "doc_id"])
-    placed = with_total_before(docs.withColumn("key", key), order, ahead=F.col("doc_tokens"))
-    sized = skew_safe_join(placed, broadcast_counted(sizes.select(key.alias("key"), "tokens"), sources), ["key"])
-    # A random point stands for the document. A fixed one would bunch all sources that have a single document.
-    point = F.pmod("turn", F.lit(1 << 32)) / (1 << 32)
-    share = (F.col("ahead") + point * F.col("doc_tokens")) / F.col("tokens")
-    turn = F.shiftleft(F.least(F.floor(share * (1 << 52)), F.lit((1 << 52) - 1)) - (1 << 51), 12)
-    return sized.withColumn("turn", turn).select(*docs.columns)
-
-
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -210,19 +130,34 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) ->
     return shuffled.mapInArrow(encode, "doc_id bigint, source string, turn bigint, doc_tokens bigint, ids binary")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], rounds: Rounds) -> Iterator[pa.RecordBatch]:
+def _turns(
+    schedule: Schedule, sequence_length: int, queues: np.ndarray, ahead: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each document with each sequence that may hold some of it.
+
+    A document of a very small source may span far more sequences than it has tokens, so each token is then asked.
+    """
+    first, last = (schedule.place_of(queues, token) // sequence_length for token in (ahead, ahead + sizes - 1))
+    counts = np.minimum(last - first + 1, sizes)
+    doc, step = owners_of(counts), ranges(np.zeros_like(counts), counts)
+    sequence, sparse = first[doc] + step, (counts == sizes)[doc]
+    sequence[sparse] = schedule.place_of(queues[doc[sparse]], (ahead[doc] + step)[sparse]) // sequence_length
+    new = (step == 0) | (np.diff(sequence, prepend=0) > 0)
+    return doc[new], sequence[new]
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, schedule: Schedule, sequence_length: int
+) -> Iterator[pa.RecordBatch]:
     """Cut documents, each with the tokens `ahead` of it in its queue, where that queue's turns end."""
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["ids"], 1 << 19)):
-        queues, ahead, sizes = (docs[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
-        # A token is served in the round that begins to pay for it, or in the next.
-        first = rounds.credited_in(queues, ahead)
-        turns = rounds.credited_in(queues, ahead + sizes - 1) - first + 2
-        doc, sequence = owners_of(turns), ranges(first, turns)
-        distinct, place = np.unique(sequence, return_inverse=True)
-        before, after = rounds.served(distinct), rounds.served(distinct + 1)
-        turn_ends, own = np.cumsum(after - before, axis=1), (place, queues[doc])
-        begin, end = np.maximum(before[own], ahead[doc]), np.minimum(after[own], (ahead + sizes)[doc])
-        offset, filled = turn_ends[own] - (after[own] - begin), end > begin
+        hashes, ahead, sizes = (docs[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+        queues = np.searchsorted(keys, hashes)
+        doc, sequence = _turns(schedule, sequence_length, queues, ahead, sizes)
+        before, others_before = schedule.served(queues[doc], sequence * sequence_length)
+        after, others_after = schedule.served(queues[doc], (sequence + 1) * sequence_length)
+        begin, end = np.maximum(before, ahead[doc]), np.minimum(after, (ahead + sizes)[doc])
+        offset, filled = others_after - others_before + begin - before, end > begin
 
         doc, lengths, data = doc[filled], (end - begin)[filled], flat_bytes(docs["ids"])[0]
         ids = data.view(f"<u{len(data) // sizes.sum()}").astype("<u4")

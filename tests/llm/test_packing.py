@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from auctionlake.llm.packing import Rounds, assemble_sequences, pack_by_mixture
+from auctionlake.llm.mixture import Schedule
+from auctionlake.llm.packing import assemble_sequences, pack_by_mixture
 from auctionlake.llm.tokens import DEFAULT_VOCABULARY, Encoder, read_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -88,14 +90,14 @@ def test_deficits_carry_so_that_the_mixture_never_drifts(spark):
     assert sorted(pack_by_mixture(docs.repartition(5), 100, weights).collect()) == sorted(pieces)
 
 
-def test_by_default_each_sequence_mirrors_the_corpus_and_small_sources_share_a_queue(spark):
-    sequences = mixtures(pack_by_mixture(documents(spark, mixed_rows()), 128, max_queues=1).collect())
+def test_by_default_each_sequence_mirrors_the_corpus(spark):
+    sequences = mixtures(pack_by_mixture(documents(spark, mixed_rows()), 128).collect())
     corpus = sum(sequences, Counter())
     assert set(corpus) == {"hot", "news", "code"}
     assert all(abs(sequence["hot"] - 128 * corpus["hot"] / corpus.total()) < 2 for sequence in sequences[:-1])
 
 
-def test_sources_that_share_a_queue_keep_their_proportions(spark, tokenizer):
+def test_small_sources_keep_their_proportions(spark, tokenizer):
     counts = {f"large {n}": 41 for n in range(64)} | {f"small {n}": 40 for n in range(8)} | {None: 40}
     counts |= {f"single {n}": 1 for n in range(100)}
     text = prose("same", 8)
@@ -109,6 +111,8 @@ def test_sources_that_share_a_queue_keep_their_proportions(spark, tokenizer):
         single = sum(served[source] for source, count in counts.items() if count == 1)
         assert max(small) - min(small) <= size
         assert abs(single / (100 * size) - number / len(sequences)) < 0.2
+        credit = served.total() / sum(counts.values())
+        assert all(abs(served[source] - count * credit) < 1 for source, count in counts.items())
     assert served == {source: count * size for source, count in counts.items()}
     assert all(sequence.total() == 2048 for sequence in sequences[:-1])
     assert sorted(pack_by_mixture(docs.repartition(5)).collect()) == sorted(pieces)
@@ -126,12 +130,52 @@ def test_an_empty_table_has_no_pieces(spark):
     assert pack_by_mixture(documents(spark, [])).collect() == []
 
 
+def served_by_all(schedule, queues, totals):
+    """A row for each total, with what each queue has served of it."""
+    served, _ = schedule.served(np.tile(np.arange(queues), len(totals)), np.repeat(totals, queues))
+    return served.reshape(-1, queues)
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(0, 400), st.floats(0.001, 100)), min_size=1, max_size=8), st.integers(8, 50))
+@given(st.lists(st.tuples(st.integers(1, 400), st.floats(0.001, 100)), min_size=1, max_size=8), st.integers(1, 50))
 def test_rounds_fill_every_sequence_and_empty_every_queue(queues, length):
     tokens, weights = zip(*queues)
-    count = -(-sum(tokens) // length)
-    served = Rounds.plan(tokens, weights, length).served(np.arange(count + 2))
+    count, schedule = -(-sum(tokens) // length), Schedule.plan(tokens, weights)
+    served = served_by_all(schedule, len(tokens), np.arange(count + 2) * length)
     assert (np.diff(served, axis=0) >= 0).all()
     assert served.sum(axis=1).tolist() == [min(number * length, sum(tokens)) for number in range(count + 2)]
     assert served[-1].tolist() == list(tokens)
+
+    owners, numbers = np.array([(queue, number) for queue, size in enumerate(tokens) for number in range(size)]).T
+    places = schedule.place_of(owners, numbers)
+    assert sorted(places) == list(range(sum(tokens)))
+    assert (schedule.served(owners, places)[0] == numbers).all()
+    assert (schedule.served(owners, places + 1)[0] == numbers + 1).all()
+
+
+@settings(deadline=None, max_examples=50)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
+def test_the_closed_form_equals_a_loop_that_carries_the_deficits(tokens):
+    schedule, sizes, sides = Schedule.plan(tokens, tokens), Counter(dict(enumerate(tokens))), defaultdict(list)
+    for node, parent in enumerate(schedule.parents[:-1].tolist()):
+        sizes[parent] += sizes[node]
+        sides[parent].insert(int(schedule.is_second[node]), node)
+    deficits, served = Counter(), [[0] * len(tokens)]
+    for _ in range(sum(tokens)):
+        node = len(schedule.parents) - 1
+        while sides[node]:
+            for side in sides[node]:
+                deficits[side] += Fraction(sizes[side], sizes[node])
+            node = max(sides[node], key=deficits.get)
+            deficits[node] -= 1
+        served.append([count + (queue == node) for queue, count in enumerate(served[-1])])
+    assert served_by_all(schedule, len(tokens), np.arange(sum(tokens) + 1)).tolist() == served
+
+
+@pytest.mark.parametrize("largest", [10**6, 10**13])
+def test_hundreds_of_sources_with_quanta_under_a_token_stay_within_one_of_their_credit(largest):
+    tokens = [largest // rank**2 for rank in range(1, 201)]
+    totals = np.arange(0, 400 * 2048, 2048) + sum(tokens) // 2
+    served = served_by_all(Schedule.plan(tokens, tokens), 200, totals)
+    assert (served.sum(axis=1) == totals).all() and (np.diff(served, axis=0) >= 0).all()
+    assert np.abs(served - totals[:, None] * (np.array(tokens) / sum(tokens))).max() < 1
