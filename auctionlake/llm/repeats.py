@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from auctionlake.llm.arrays import (
     byte_strings,
@@ -16,17 +20,19 @@ from auctionlake.llm.arrays import (
     numbered,
     offsets_of,
     owners_of,
-    ranges,
     run_offsets,
     run_sums,
     structs,
     window_hashes,
 )
+from auctionlake.llm.shards import Shards
 
-# An excerpt stands for all its copies in one shard. `starts` are their positions there, earliest first, and
-# the first `leading` of them are as early as the earliest. The others are repeats whatever the corpus holds.
-EXCERPT = "content binary, id bigint, shard bigint, starts array<int>, leading bigint"
-SPANS = "shard bigint, starts array<int>, ends array<int>"
+# An excerpt of `length` symbols, at the `starts` in one shard that tie for the earliest. It goes to `group`, and a
+# hot one from there to its `last_group`. A row without content has spans to remove, from `starts` up to `ends`.
+EXCERPT = (
+    "content binary, id bigint, shard bigint, starts array<int>, ends array<int>, length bigint, "
+    "group bigint, last_group bigint"
+)
 REMOVED = "removed array<struct<start: bigint, end: bigint>>"
 
 # Windows are anchored, and excerpts copied, this many at a time.
@@ -69,39 +75,82 @@ def find_anchors(symbols: np.ndarray, offsets: np.ndarray, window: int, width: i
     return Anchors(*map(np.concatenate, zip(*parts)))
 
 
-def distinct_excerpts(
-    shard: int, contents: pa.Array, starts: np.ndarray, ids: np.ndarray, ranks: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
-    """Merge equal excerpts, given in ascending order of `ranks`. Also returns which one stands for each row."""
-    numbers, firsts = numbered(contents)
-    columns = {
-        "content": contents.take(firsts),
-        "id": ids[firsts],
-        "shard": np.full(len(firsts), shard),
-        "starts": lists(starts[np.argsort(numbers, kind="stable")].astype(np.int32), offsets_of(np.bincount(numbers))),
-        "leading": np.bincount(numbers[ranks == ranks[firsts][numbers]]),
-    }
-    return pa.table(columns), firsts
+def excerpt_rows(shard: int, starts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """One row per occurrence in a shard, with its `content`, `id`, `length`, `group` and any further columns."""
+    count = len(starts)
+    places = lists(starts.astype(np.int32), np.arange(count + 1))
+    unset = {"ends": pa.nulls(count, places.type), "last_group": pa.nulls(count, pa.int64())}
+    return pa.table({**columns, "shard": np.full(count, shard), "starts": places, **unset})
+
+
+def with_columns(rows: pa.Table, **changed: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names}, schema=rows.schema)
+
+
+def merge_copies(excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The earliest of equal excerpts, by `id` and then by any `offset`, and the spans of all the others.
+
+    Those are repeats whatever else the corpus holds, so they need not travel on with the earliest.
+    """
+    ranks = [excerpts[name].to_numpy() for name in ("offset", "id") if name in excerpts.column_names]
+    order, shards = np.lexsort(ranks), excerpts["shard"].to_numpy()
+    contents, _ = numbered(excerpts["content"].combine_chunks())
+    earliest = order[np.unique(contents[order], return_index=True)[1]][contents]
+    starts, copies = flat_values(excerpts["starts"])
+    rows = owners_of(copies)
+    later = np.any([rank != rank[earliest] for rank in ranks], axis=0)[rows]
+    ends = starts[later] + excerpts["length"].to_numpy()[rows[later]]
+    settled = _span_rows(excerpts.schema, shards[rows[later]], starts[later], ends)
+
+    rows, starts = rows[~later], starts[~later]
+    ties, firsts = numbered(contents[rows] << 32 | shards[rows])
+    tied_starts = lists(starts[np.argsort(ties, kind="stable")], offsets_of(np.bincount(ties)))
+    return with_columns(excerpts.take(rows[firsts]), starts=tied_starts), settled
+
 
+def by_way_of_lanes(excerpts: pa.Table, hot: np.ndarray, groups: int) -> pa.Table:
+    """Send the `hot` excerpts to a group for their run of shards first, where their copies are merged once more.
 
-def repeated_spans(excerpts: pa.Table, lengths: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
+    Of a passage that is in every shard, either group then gets only about the square root of their number.
+    """
+    group, lane = excerpts["group"].to_numpy(), excerpts["shard"].to_numpy() // math.isqrt(groups)
+    return with_columns(excerpts, group=(group + hot * lane) % groups, last_group=pa.array(group, mask=~hot))
+
+
+def find_spans(shards: Shards, excerpts: DataFrame, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The spans to remove from each shard. `search` finds those of a group's excerpts, by `repeated_spans`."""
+
+    def work(rows: pa.Table) -> pa.Table:
+        is_span, is_hot = pc.field("content").is_null(), pc.field("last_group").is_valid()
+        results, hot, arrived = [rows.filter(is_span)], rows.filter(is_hot), rows.filter(~is_span & ~is_hot)
+        if len(hot):
+            results += merge_copies(with_columns(hot, group=hot["last_group"], last_group=pa.nulls(len(hot))))
+        if len(arrived):
+            results.append(search(arrived))
+        return pa.concat_tables(results)
+
+    passed_on = shards.grouped(excerpts, "group").applyInArrow(lambda rows: work(rows), excerpts.schema)
+    spans = shards.grouped(passed_on, "group").applyInArrow(lambda rows: work(rows), excerpts.schema)
+    return spans.select("shard", "starts", "ends")
+
+
+def repeated_spans(excerpts: pa.Table, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
     """The spans to remove from each shard, given the part of each excerpt that also occurs earlier."""
     starts, copies = flat_values(excerpts["starts"])
-    row = owners_of(copies)
-    later = ranges(np.zeros(len(copies), np.int64), copies) >= excerpts["leading"].to_numpy()[row]
+    rows = owners_of(copies)
+    return _span_rows(excerpts.schema, excerpts["shard"].to_numpy()[rows], starts + begins[rows], starts + ends[rows])
+
+
+def _span_rows(schema: pa.Schema, shards: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     # The shard is the high half of each position, so one merge serves all shards.
-    starts = excerpts["shard"].to_numpy()[row] << 32 | starts
-    starts, ends = starts + np.where(later, 0, begins[row]), starts + np.where(later, lengths[row], ends[row])
+    filled, origins = starts < ends, shards << 32
     # Spans that only touch stay apart, for they may lie in different texts.
-    starts, lasts = merge_spans(starts[starts < ends], ends[starts < ends] - 1)
+    starts, lasts = merge_spans((origins + starts)[filled], (origins + ends)[filled] - 1)
     offsets = run_offsets(starts >> 32)
-    return pa.table(
-        {
-            "shard": starts[offsets[:-1]] >> 32,
-            "starts": lists(starts.astype(np.int32), offsets),
-            "ends": lists(lasts.astype(np.int32) + 1, offsets),
-        }
-    )
+    shards = starts[offsets[:-1]] >> 32
+    blank = pa.table([pa.nulls(len(shards), field.type) for field in schema], schema=schema)
+    starts, ends = lists(starts.astype(np.int32), offsets), lists(lasts.astype(np.int32) + 1, offsets)
+    return with_columns(blank, shard=shards, group=shards, starts=starts, ends=ends)
 
 
 class Removal:

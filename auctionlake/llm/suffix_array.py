@@ -37,12 +37,15 @@ from auctionlake.llm.arrays import (
 from auctionlake.llm.repeats import (
     EXCERPT,
     REMOVED,
-    SPANS,
     STEP,
     Removal,
-    distinct_excerpts,
+    by_way_of_lanes,
+    excerpt_rows,
     find_anchors,
+    find_spans,
+    merge_copies,
     repeated_spans,
+    with_columns,
 )
 from auctionlake.llm.shards import SHARD_BYTES, Keys, Shard, Shards, look_up
 
@@ -72,9 +75,9 @@ def remove_repeated_bytes(
     excerpts = shards.map(
         lambda shard, census: pa.concat_tables(_excerpts(shard, census, min_bytes, width, groups, group_suffixes)),
         repeated,
-        f"{EXCERPT}, offset bigint, anchor bigint, group bigint",
+        f"{EXCERPT}, offset bigint, anchor bigint",
     )
-    spans = shards.grouped(excerpts, "group").applyInArrow(lambda group: _repeats(group, min_bytes, width), SPANS)
+    spans = find_spans(shards, excerpts, lambda group: _repeats(group, min_bytes, width))
     return shards.rewrite(_remove, spans, f"text string, n_bytes bigint, {REMOVED}, kept binary")
 
 
@@ -163,22 +166,25 @@ def _excerpts(shard: Shard, census: pa.Table, window: int, width: int, groups: i
     counts, _ = look_up(census, anchors.hash)
     repeated = np.flatnonzero(counts)
     for runs in np.array_split(repeated, len(repeated) // STEP + 1):
-        texts = np.searchsorted(offsets, anchors.first[runs], "right") - 1
-        order, ranks = _earliest_first(shard.ids[texts], anchors.first[runs] - offsets[texts])
-        runs, texts = runs[order], texts[order]
-        starts = anchors.first[runs]
-        contents = substrings(data, starts, anchors.end[runs] + window - 1)
-        excerpts, firsts = distinct_excerpts(shard.number, contents, starts, shard.ids[texts], ranks)
-        runs = runs[firsts]
-        excerpts = (
-            excerpts.append_column("offset", [(starts - offsets[texts])[firsts]])
-            .append_column("anchor", [anchors.position[runs] - anchors.first[runs]])
-            .append_column("group", [(mix(anchors.hash[runs]) % groups).view(np.int64)])
+        starts, ends = anchors.first[runs], anchors.end[runs] + window - 1
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        excerpts = excerpt_rows(
+            shard.number,
+            starts,
+            content=substrings(data, starts, ends),
+            id=shard.ids[texts],
+            length=ends - starts,
+            group=(mix(anchors.hash[runs]) % groups).view(np.int64),
+            offset=starts - offsets[texts],
+            anchor=anchors.position[runs] - starts,
+            parts=(counts[runs] - 1) // limit + 1,
         )
-        hot = counts[runs] > limit
-        yield excerpts.filter(~hot)
-        if hot.any():
-            yield _split_hot(excerpts.filter(hot), counts[runs][hot] // limit + 1, window, groups)
+        excerpts, settled = merge_copies(excerpts)
+        parts, excerpts = excerpts["parts"].to_numpy(), excerpts.drop_columns("parts")
+        yield from (excerpts.filter(parts == 1), settled.drop_columns("parts"))
+        if (hot := parts > 1).any():
+            split = _split_hot(excerpts.filter(hot), parts[hot], window, groups)
+            yield from merge_copies(by_way_of_lanes(split, np.ones(len(split), bool), groups))
 
 
 def _split_hot(excerpts: pa.Table, parts: np.ndarray, window: int, groups: int) -> pa.Table:
@@ -193,14 +199,15 @@ def _split_hot(excerpts: pa.Table, parts: np.ndarray, window: int, groups: int)
 
     split, skipped = excerpts.take(rows[firsts]), places[firsts] - offsets[rows[firsts]]
     starts, copies = flat_values(split["starts"])
-    changed = {
-        "content": substrings(data, places[firsts], lasts + window),
-        "starts": lists(starts + np.repeat(skipped, copies).astype(np.int32), offsets_of(copies)),
-        "offset": split["offset"].to_numpy() + skipped,
-        "anchor": split["anchor"].to_numpy() - skipped,
-        "group": (split["group"].to_numpy() + part[firsts]) % groups,
-    }
-    return pa.table({name: changed.get(name, split[name]) for name in split.column_names})
+    return with_columns(
+        split,
+        content=substrings(data, places[firsts], lasts + window),
+        length=lasts + window - places[firsts],
+        starts=lists(starts + np.repeat(skipped, copies).astype(np.int32), offsets_of(copies)),
+        offset=split["offset"].to_numpy() + skipped,
+        anchor=split["anchor"].to_numpy() - skipped,
+        group=(split["group"].to_numpy() + part[firsts]) % groups,
+    )
 
 
 def _earliest_first(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,7 +242,7 @@ def _repeats(excerpts: pa.Table, window: int, width: int) -> pa.Table:
         repeats = having[ranks[having] > ranks[having[firsts]][numbers]]
         begins[repeats] = before[repeats] - lead
         ends[repeats] = np.maximum(ends[repeats], begins[repeats] + window)
-    return repeated_spans(excerpts, lengths, begins, ends)
+    return repeated_spans(excerpts, begins, ends)
 
 
 def _remove(shard: Shard, spans: pa.Table) -> pa.Array:

@@ -35,11 +35,13 @@ from auctionlake.llm.arrays import (
 from auctionlake.llm.repeats import (
     EXCERPT,
     REMOVED,
-    SPANS,
     STEP,
     Removal,
-    distinct_excerpts,
+    by_way_of_lanes,
+    excerpt_rows,
     find_anchors,
+    find_spans,
+    merge_copies,
     repeated_spans,
     window_starts,
 )
@@ -76,12 +78,8 @@ def remove_repeated_passages(
     counts = shared_windows.selectExpr("*", "true AS of_windows").unionByName(
         crowded_prefixes.selectExpr("*", "false AS of_windows")
     )
-    suffixes = shards.map(
-        lambda shard, census: pa.concat_tables(search.grouped_suffixes(shard, census)),
-        counts,
-        f"{EXCERPT}, group bigint",
-    )
-    spans = shards.grouped(suffixes, "group").applyInArrow(lambda group: _repeats(group, min_words), SPANS)
+    suffixes = shards.map(lambda shard, own: pa.concat_tables(search.grouped_suffixes(shard, own)), counts, EXCERPT)
+    spans = find_spans(shards, suffixes, lambda group: _repeats(group, min_words))
     return shards.rewrite(_remove, spans, f"text string, n_words bigint, {REMOVED}")
 
 
@@ -159,15 +157,17 @@ class _Search(NamedTuple):
     def grouped_suffixes(self, shard: Shard, counts: pa.Table) -> Iterator[pa.Table]:
         words, of_windows = Words(shard.texts), counts["of_windows"].to_numpy()
         starts, ends, prefixes = self._suffixes(words, counts.filter(of_windows))
-        chosen = prefixes.pop()
+        chosen = whole_windows = prefixes.pop()
         for shorter in reversed(prefixes):
             chosen = np.where(look_up(counts.filter(~of_windows), shorter)[0] > 0, chosen, shorter)
         groups = (mix(chosen) % self.groups).view(np.int64)
         ids = shard.ids[np.searchsorted(words.offsets, starts, "right") - 1]
         for some in np.array_split(np.arange(len(starts)), len(starts) // STEP + 1):
-            contents = substrings(words.data, words.starts[starts[some]], words.ends[ends[some] - 1])
-            suffixes, firsts = distinct_excerpts(shard.number, contents, starts[some], ids[some], ids[some])
-            yield suffixes.append_column("group", [groups[some][firsts]])
+            first, end = starts[some], ends[some]
+            content = substrings(words.data, words.starts[first], words.ends[end - 1])
+            columns = {"content": content, "id": ids[some], "length": end - first, "group": groups[some]}
+            rows = excerpt_rows(shard.number, first, **columns)
+            yield from merge_copies(by_way_of_lanes(rows, chosen[some] == whole_windows[some], self.groups))
 
     def _suffixes(self, words: Words, shared_windows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Where the suffixes start and are cut off, and the hashes of their prefixes, up to a whole window.
@@ -193,7 +193,7 @@ def _repeats(suffixes: pa.Table, window: int) -> pa.Table:
     words, ids = Words(suffixes["content"].combine_chunks()), suffixes["id"].to_numpy()
     symbols, _ = numbered(byte_strings(*words.spaced()))
     matched = SuffixTree.build(symbols, words.offsets, ids).earlier_match(ids)
-    return repeated_spans(suffixes, np.diff(words.offsets), np.zeros_like(matched), matched * (matched >= window))
+    return repeated_spans(suffixes, np.zeros_like(matched), matched * (matched >= window))
 
 
 def _remove(shard: Shard, spans: pa.Table) -> pa.Array:

@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import sys
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -119,6 +121,23 @@ def test_the_tasks_of_every_pass_grow_with_the_corpus(spark, capsys, operator):
     assert tasks == [33, 133]
 
 
+@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
+def test_the_copies_of_a_passage_in_every_document_never_meet_in_one_search(spark, monkeypatch, operator):
+    module, passage = sys.modules[operator.__module__], prose("footer", 24)
+    search = module._repeats
+
+    def bounded(excerpts, *sizes):
+        if len(pc.list_flatten(excerpts["starts"])) > 1000:
+            raise MemoryError("A group is larger than it may be")
+        return search(excerpts, *sizes)
+
+    monkeypatch.setattr(module, "_repeats", bounded)
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat('{passage} ', id % 3) AS text")
+    cleaned = operator(docs, shard_bytes=1 << 20, group_suffixes=1000)
+    kept = {row.doc_id: row.text.strip() for row in cleaned.where("text != ''").collect()}
+    assert kept == {0: f"{passage} 0", 1: "1", 2: "2"}
+
+
 def padded(strings):
     rows = np.array([list(string.ljust(12, b"?")) for string in strings], np.uint8)
     return rows, np.array([len(string) for string in strings])
