@@ -5,22 +5,21 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# A container's label and the shapes of the containers in it.
-Shape = tuple[str, tuple["Shape", ...]]
+# The labels of a tree's nodes in document order, and the number of each one's parent. Node 0 is the root.
+Shape = tuple[Sequence[str], Sequence[int]]
 
 # HTML elements by their part in a page. All others are inline and only pass their text on.
-_CONTAINERS = set("div section article main table td ul ol dl center details fieldset".split())
+REGIONS = set("nav header footer aside menu dialog".split())
+_CONTAINERS = REGIONS | set("div section article main table td ul ol dl center details fieldset form".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PROSE = {*_HEADINGS, *"p li dt dd tr th pre blockquote figure figcaption caption address summary hgroup".split()}
-_REGIONS = set("nav header footer aside menu dialog".split())
-_FURNITURE = _REGIONS | set("select button label noscript template svg object video audio".split())
-_BLOCKS = _CONTAINERS | _PROSE | _REGIONS | {"form"}
+_NO_TEXT = set("select button label noscript template svg object video audio".split())
+_BLOCKS = _CONTAINERS | _PROSE
 _BREAKS = {"br", "hr"}
 _VOID = set("area base col embed img input link meta param source track wbr html head body".split())
 # The open elements that a start tag ends, and the ones beyond which it does not look for them.
@@ -33,7 +32,7 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
-# Words in a class, id or role that name page furniture.
+# Words in a class, id or role that name page furniture, and words that only say where or in what it stands.
 _FURNITURE_WORDS = set(
     """ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
@@ -41,8 +40,10 @@ _FURNITURE_WORDS = set(
     toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-# Containers that lie deeper than this count as part of their ancestor.
-_MAX_DEPTH = 48
+_PLACE_WORDS = _ARTICLE_WORDS | set(
+    """area articles bar block bottom box buttons container left links list page posts primary reader right section
+    site slot top unit user wrap wrapper""".split()
+)
 # A larger table of alignments is held in bands of rows, which are computed again when they are needed.
 _CELLS_AT_ONCE = 1 << 20
 
@@ -61,30 +62,29 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A run of text in container `node`, of which `linked` characters are in links."""
+    """A run of text in container `node`, of which `linked` characters are in links. A `heading` has its level."""
 
     node: int
     text: str
     linked: int
-    is_title: bool
+    heading: int
 
 
 class Page:
-    """The containers of a page in document order, 0 being the page, and its `blocks` outside furniture.
+    """The containers of a page in document order, 0 being the page, and all `blocks` of text that a reader sees.
 
-    Furniture is what the markup itself declares to be no content: menus, forms, hidden elements and the
-    like. `marked` containers are declared to hold the article. Broken markup is read as a browser
-    would: an element ends with its parent, and a stray end tag is skipped.
+    `furniture` says which containers the markup itself calls a menu, advert, form or the like, and `marked`
+    which lie in one that it calls an article. Both are only hints: no text is dropped for them here. Broken markup
+    is read as a browser would: an element ends with its parent, and a stray end tag is skipped.
     """
 
     def __init__(self, source: str) -> None:
-        self.tags, self.labels, self.parents, self.marked = ["page"], ["page"], [-1], [False]
-        self._depths, self._blocks, self._parts, self._linked = [0], [], [], 0
-        # Each open element has its tag, its container and its innermost furniture, 0 for none.
-        self._open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.tags, self.labels, self.parents, self.marked, self.furniture = ["page"], ["page"], [-1], [False], [False]
+        self.blocks: list[Block] = []
+        self._parts: list[tuple[int, str, bool, int]] = []
+        # Each open element has its tag, its container, whether its text is shown, and its level of heading.
+        self._open: list[tuple[str, int, bool, int]] = [("", 0, True, 0)]
         self._places: dict[str, list[int]] = {}
-        # Each piece of furniture has the one around it, and whether only its name says that it is furniture.
-        self._furniture: list[tuple[int, bool]] = [(0, False)]
 
         pieces = _MARKUP.split(source.removeprefix("\ufeff"))
         self._add_text(pieces[0])
@@ -96,13 +96,9 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
-        self.blocks = self._outside_furniture()
 
     def shape(self) -> Shape:
-        children: list[list[Shape]] = [[] for _ in self.labels]
-        for node in range(len(self.labels) - 1, 0, -1):
-            children[self.parents[node]].append((self.labels[node], tuple(reversed(children[node]))))
-        return self.labels[0], tuple(reversed(children[0]))
+        return self.labels, self.parents
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS:
@@ -113,36 +109,40 @@ class Page:
             ended, limits = _IMPLIED_ENDS[tag]
             if (place := self._innermost(*ended)) > self._innermost(*limits):
                 self._close_from(place)
-        is_container = tag in _CONTAINERS or tag in _FURNITURE or tag == "form"
         if tag in _BLOCKS:
             self._end_block()
             if (place := self._innermost("p")) and self._open[place][1] == self._open[-1][1]:
                 self._close_from(place)
 
-        _, node, furniture = self._open[-1]
-        name, words, hidden = _describe(attributes) if attributes else ("", set(), False)
-        if self.marked[node] or words & _ARTICLE_WORDS:
-            words.discard("header")
-        declared = hidden or tag in _FURNITURE and not (tag == "header" and self.marked[node])
-        if declared or tag == "form" or words & _FURNITURE_WORDS:
-            self._furniture.append((furniture, not declared))
-            furniture = len(self._furniture) - 1
-        if is_container and self._depths[node] < _MAX_DEPTH:
-            self.tags.append(tag)
-            self.labels.append(f"{tag}.{name}" if name else tag)
-            self.parents.append(node)
-            self.marked.append(tag in ("article", "main") or self.marked[node] or bool(words & _ARTICLE_WORDS))
-            self._depths.append(self._depths[node] + 1)
-            node = len(self.tags) - 1
+        _, node, shown, heading = self._open[-1]
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        if tag in _CONTAINERS:
+            node = self._add_container(tag, values, node)
         self._places.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, node, furniture))
+        shown = shown and tag not in _NO_TEXT and not (values and _is_hidden(values))
+        self._open.append((tag, node, shown, int(tag[1]) if tag in _HEADINGS else heading))
+
+    def _add_container(self, tag: str, values: dict[str, str], parent: int) -> int:
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+        worded = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+        marked = tag in ("article", "main") or self.marked[parent] or any(words & _ARTICLE_WORDS for words in worded)
+        # A name counts only if it says nothing else: `ad-slot` does, `share-price` does not. An article has a header.
+        kinds = [words - _PLACE_WORDS for words in worded if words - _PLACE_WORDS <= _FURNITURE_WORDS]
+        said = set().union(*kinds, [tag] if tag in REGIONS or tag == "form" else []) - {"header" if marked else ""}
+        own_names = _SERIAL_NUMBER.sub("", values.get("class") or values.get("id", "")).split()
+        self.tags.append(tag)
+        self.labels.append(".".join([tag, *own_names[:1]]))
+        self.parents.append(parent)
+        self.marked.append(marked)
+        self.furniture.append(bool(said))
+        return len(self.tags) - 1
 
     def _end(self, tag: str) -> None:
         place = self._innermost(*_HEADINGS) if tag in _HEADINGS else self._innermost(tag)
         if tag in _BLOCKS and (place or tag == "p"):
             self._end_block()
         # An inline end tag does not reach out of the container that it stands in.
-        if place and (tag in _BLOCKS or tag in _FURNITURE or tag == "a" or self._open[place][1] == self._open[-1][1]):
+        if place and (tag in _BLOCKS or tag in _NO_TEXT or tag == "a" or self._open[place][1] == self._open[-1][1]):
             self._close_from(place)
 
     def _innermost(self, *tags: str) -> int:
@@ -153,75 +153,99 @@ class Page:
             self._places[self._open.pop()[0]].pop()
 
     def _add_text(self, text: str) -> None:
-        _, node, furniture = self._open[-1]
-        in_link, in_title = bool(self._places.get("a")), bool(self._places.get("h1"))
-        self._parts.append((node, furniture, html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), in_link, in_title))
+        _, node, shown, heading = self._open[-1]
+        if shown:
+            decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+            self._parts.append((node, decoded, bool(self._places.get("a")), heading))
 
     def _end_block(self) -> None:
-        """Furniture in the middle of a block is set apart, and the text around it stays one block."""
-        runs: dict[tuple[int, int], list] = {}
-        for node, furniture, *rest in self._parts:
-            runs.setdefault((node, furniture), []).append(rest)
-        for (node, furniture), parts in runs.items():
+        runs: dict[int, list] = {}
+        for node, *rest in self._parts:
+            runs.setdefault(node, []).append(rest)
+        for node, parts in runs.items():
             if text := " ".join("".join(text for text, _, _ in parts).split()):
                 linked = min(len(text), sum(len(text.strip()) for text, in_link, _ in parts if in_link))
-                self._blocks.append((furniture, Block(node, text, linked, any(in_title for _, _, in_title in parts))))
+                self.blocks.append(Block(node, text, linked, max(heading for _, _, heading in parts)))
         self._parts = []
 
-    def _outside_furniture(self) -> list[Block]:
-        """A form or a name like `with-sidebar` is no furniture if it holds the title and most of the text."""
-        sizes, titled = Counter(), set()
-        for furniture, block in self._blocks:
-            sizes[furniture] += len(block.text) - block.linked
-            if block.is_title:
-                titled.add(furniture)
-        for inner in range(len(self._furniture) - 1, 0, -1):
-            sizes[self._furniture[inner][0]] += sizes[inner]
-            if inner in titled:
-                titled.add(self._furniture[inner][0])
-        shown = [True]
-        for inner, (outer, by_name) in enumerate(self._furniture[1:], 1):
-            shown.append(shown[outer] and by_name and inner in titled and 2 * sizes[inner] > sizes[0])
-        return [block for furniture, block in self._blocks if shown[furniture]]
-
 
 class TreeMatcher:
     """Simple tree matching (Yang, "Identifying syntactic differences between two programs", 1991).
 
     Two nodes can be matched if their labels are equal and their parents are matched, and siblings keep
-    their order. Results are remembered, because the pages of a site share most of their subtrees.
+    their order. Equal subtrees get one number, their kind, and results are remembered by kinds, because the
+    pages of a site share most of their subtrees. Nothing recurses, so a tree may have any depth.
     """
 
     def __init__(self) -> None:
-        self._known: dict[tuple[Shape, Shape], tuple[int, dict[int, int]]] = {}
+        self._kinds: dict[tuple[str, tuple[int, ...]], int] = {}
+        self._labels: list[str] = []
+        self._children: list[tuple[int, ...]] = []
+        self._sizes: list[int] = []
+        self._known: dict[tuple[int, int], tuple[int, dict[int, int]]] = {}
 
     def match(self, one: Shape, other: Shape) -> tuple[int, dict[int, int]]:
         """The most nodes that can be matched, and which child of `other` goes with each matched child of `one`."""
-        if one[0] != other[0]:
+        return self._match(self._kinds_of(one)[0], self._kinds_of(other)[0])
+
+    def steps(self, shape: Shape, template: Shape) -> list[int | str]:
+        """For every node, its partner's place among its siblings in the template, or else its own label."""
+        (labels, parents), kinds = shape, self._kinds_of(shape)
+        steps, partners, seen = [labels[0]], [self._kinds_of(template)[0]], [0] * len(labels)
+        for node, parent in enumerate(parents[1:], 1):
+            above = partners[parent]
+            place = None if above is None else self._match(kinds[parent], above)[1].get(seen[parent])
+            seen[parent] += 1
+            steps.append(labels[node] if place is None else place)
+            partners.append(None if place is None else self._children[above][place])
+        return steps
+
+    def _kinds_of(self, shape: Shape) -> list[int]:
+        labels, parents = shape
+        kinds, below = [], [[] for _ in labels]
+        for node in reversed(range(len(labels))):
+            children = tuple(reversed(below[node]))
+            kind = self._kinds.setdefault((labels[node], children), len(self._kinds))
+            if kind == len(self._labels):
+                self._labels.append(labels[node])
+                self._children.append(children)
+                self._sizes.append(1 + sum(self._sizes[child] for child in children))
+            below[parents[node]].append(kind)
+            kinds.append(kind)
+        return kinds[::-1]
+
+    def _match(self, one: int, other: int) -> tuple[int, dict[int, int]]:
+        """A pair waits on a stack until all pairs of its children that need an alignment have one."""
+        if self._labels[one] != self._labels[other]:
             return 0, {}
-        if not one[1] or not other[1]:
-            return 1, {}
-        if (one, other) not in self._known:
-            count, partners = self._align(one[1], other[1])
-            self._known[one, other] = count + 1, partners
+        waiting = [(one, other, False)]
+        while waiting:
+            first, second, ready = waiting.pop()
+            if (first, second) in self._known:
+                continue
+            ones, others = self._children[first], self._children[second]
+            # Equal leading siblings are partners in a best alignment, so they need no table.
+            shorter = min(len(ones), len(others))
+            equal = next((place for place in range(shorter) if ones[place] != others[place]), shorter)
+            if ready:
+                count, partners = self._align(ones, others, equal)
+                self._known[first, second] = count + 1, partners
+            else:
+                rivals = self._by_label(kind for kind in set(others[equal:]) if self._children[kind])
+                inner = (kind for kind in set(ones[equal:]) if self._children[kind])
+                waiting.append((first, second, True))
+                waiting += [(kind, rival, False) for kind in inner for rival in rivals.get(self._labels[kind], ())]
         return self._known[one, other]
 
-    def slots(self, shape: Shape, template: Shape | None, path: str = "") -> list[str]:
-        """Name every node, in document order, by its partner's place in the template, or else by its own label."""
-        partners, names = self.match(shape, template)[1] if template else {}, [path]
-        for place, child in enumerate(shape[1]):
-            if place in partners:
-                names += self.slots(child, template[1][partners[place]], f"{path}/{partners[place]}")
-            else:
-                names += self.slots(child, None, f"{path}/{child[0]}")
-        return names
-
-    def _align(self, ones: tuple[Shape, ...], others: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
-        # Equal leading siblings are partners in a best alignment, so they need no table.
-        shorter = min(len(ones), len(others))
-        equal = next((place for place in range(shorter) if ones[place] != others[place]), shorter)
-        total, partners = sum(map(_count_nodes, ones[:equal])), {place: place for place in range(equal)}
-        if equal == shorter:
+    def _by_label(self, kinds: Iterable[int]) -> dict[str, list[int]]:
+        by_label: dict[str, list[int]] = {}
+        for kind in kinds:
+            by_label.setdefault(self._labels[kind], []).append(kind)
+        return by_label
+
+    def _align(self, ones: tuple[int, ...], others: tuple[int, ...], equal: int) -> tuple[int, dict[int, int]]:
+        total, partners = sum(self._sizes[kind] for kind in ones[:equal]), {place: place for place in range(equal)}
+        if equal == min(len(ones), len(others)):
             return total, partners
         column = 0
         for row, (gains, best, below) in enumerate(self._table(ones[equal:], others[equal:]), equal):
@@ -235,20 +259,19 @@ class TreeMatcher:
                 column += 1
         return total, partners
 
-    def _table(self, ones: tuple[Shape, ...], others: tuple[Shape, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    def _table(self, ones: tuple[int, ...], others: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:
         """For each of `ones`: its gain with each of `others`, and the best totals from it on and from the next on."""
-        kinds: dict[Shape, int] = {}
+        kinds: dict[int, int] = {}
         columns = np.array([kinds.setdefault(other, len(kinds)) for other in others])
-        by_label: dict[str, list[tuple[Shape, int]]] = {}
-        for other, kind in kinds.items():
-            by_label.setdefault(other[0], []).append((other, kind))
+        by_label = self._by_label(kinds)
 
         def band(begin: int, below: np.ndarray) -> list[tuple[np.ndarray, ...]]:
             rows = []
             for one in reversed(ones[begin : begin + height]):
                 gains, best = np.zeros(len(kinds), np.int32), np.zeros_like(below)
-                for other, kind in by_label.get(one[0], ()):
-                    gains[kind] = self.match(one, other)[0]
+                for other in by_label.get(self._labels[one], ()):
+                    has_leaf = not (self._children[one] and self._children[other])
+                    gains[kinds[other]] = 1 if has_leaf else self._known[one, other][0]
                 gains = gains[columns]
                 best[-2::-1] = np.maximum.accumulate(np.maximum(below[1:] + gains, below[:-1])[::-1])
                 rows.append((gains, best, below))
@@ -263,14 +286,6 @@ class TreeMatcher:
             yield from band(begin, floors.pop())
 
 
-def _count_nodes(shape: Shape) -> int:
-    return 1 + sum(map(_count_nodes, shape[1]))
-
-
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's class or id without serial numbers, the words that name it, and whether it is hidden."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    name = " ".join(_SERIAL_NUMBER.sub("", values.get("class") or values.get("id", "")).split()[:1])
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return name, {word.lower() for word in _NAME_WORD.findall(naming)}, bool(hidden)
+def _is_hidden(values: dict[str, str]) -> bool:
+    by_style = _HIDING_STYLE.search(values.get("style", ""))
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(by_style)

@@ -3,7 +3,8 @@
 1. A host's commonest tree of containers is its template.
 2. Every page is aligned with the template by simple tree matching, which puts its text into slots.
 3. Over all pages of the host, text that is constant in its slot is counted, and so is the text that varies.
-4. The slot that holds the most varying text is the article.
+4. The slot that holds the most varying text is the article. A host with few pages also learns that from the
+   other hosts that have the same template.
 
 Induction shuffles only outlines of pages, and they meet in aggregates, so a host of any size is spread over tasks.
 A page is then joined to the slots of its own tree alone, so no row grows with the number of layouts on its host.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,12 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.llm.columns import text_function, text_of, unused_name
-from auctionlake.llm.dom import Block, Page, Shape, TreeMatcher
+from auctionlake.llm.dom import REGIONS, Block, Page, Shape, TreeMatcher
 from auctionlake.operators.execution import skew_safe_join, with_computed
 from auctionlake.session import materialize_pass
 
 _MAX_BROADCAST_BYTES = 32 << 20
 _ROWS_AT_ONCE = 256
+# All hosts with one template weigh as much as this many pages of a host's own.
+_BORROWED_PAGES = 3
+# Among slots that vary, one that the markup calls furniture needs this many times the text to be the article.
+_FURNITURE_ODDS = 8
 _LISTS = ("ul", "ol", "dl")
 _OUTLINE = pa.struct(
     {"shape": pa.string(), "blocks": pa.list_(pa.struct({"node": pa.int32(), "hash": pa.int64(), "size": pa.int32()}))}
@@ -40,9 +45,12 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8) -> DataFram
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by line breaks in page order. Text is template if it stands in the same slot on `constant_share` of the
     pages that have that slot, and on two at least; three, if it shares its container with varying text.
-    Copies of a page count once, so repeated rows do not turn an article into template. A page that is
-    alone on its host, or whose `url` is null or has no host, is judged by its own markup and text. Null,
-    empty and textless pages give the empty string.
+    Constant headings and lines amid the article stay, and so does all else that varies in its slot, except in
+    containers that the markup calls furniture. Of slots that tie, the one with the title wins, then the one
+    with more text on the page, then the first.
+
+    Copies of a page count once, so repeated rows do not turn an article into template. Rows whose `url` is
+    null or has no host count as one host. Null, empty and textless pages give the empty string.
     """
     host, tree, parsed, wrapper = (unused_name(pages, name) for name in ("host", "tree", "parsed", "wrapper"))
     _, trees, slots = _induce(pages, constant_share)
@@ -67,8 +75,7 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.8) -> DataFram
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
     """One row per `host` with its whole `wrapper` as JSON, to see what is learned of it.
 
-    That holds the `template` tree, and for every slot that two or more pages have, the mean length of its
-    `varying` text and its `constants`.
+    That holds the `template` tree, and for every slot the expected length of its `varying` text and its `constants`.
     """
     templates, _, slots = _induce(pages, constant_share)
     wrapper = F.to_json(F.struct("template", "slots"))
@@ -76,36 +83,38 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
 
 
 def host_of(url: Column) -> Column:
-    """The host of an address in lower case, without user and port; null if it has none."""
+    """The host of an address in lower case, without user and port; empty if it has none."""
     pattern = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
-    return F.nullif(F.lower(F.regexp_extract(url.cast("string"), pattern, 1)), F.lit(""))
+    return F.coalesce(F.lower(F.regexp_extract(url.cast("string"), pattern, 1)), F.lit(""))
 
 
 def _induce(pages: DataFrame, constant_share: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each host's template, its distinct trees aligned with that, and its described slots."""
     outline = text_function("shape string, blocks array<struct<node: int, hash: bigint, size: int>>", lambda: _outlines)
-    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
+    hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html"))
     outlines = materialize_pass(hosted.select("host", F.inline(F.array(outline(F.col("html"))))).distinct())
 
     commonest = F.min_by("shape", F.struct(-F.col("count"), F.xxhash64("shape")))
     shapes = outlines.groupBy("host", "shape").count()
     templates = _broadcast_if_light(shapes.groupBy("host").agg(commonest.alias("template")))
     trees = materialize_pass(_aligned(skew_safe_join(shapes, templates, ["host"])))
-    return templates, trees, _describe_slots(_slot_texts(outlines, trees), constant_share)
+    slots = _describe_slots(_slot_texts(outlines, trees), constant_share)
+    return templates, trees, _with_expected_length(slots)
 
 
 def _aligned(shapes: DataFrame) -> DataFrame:
-    """Each `tree` of a host with the slot of each of its `nodes`."""
+    """Each `tree` of a host with the slot of each of its `nodes`, and the `layout` that is its host's template."""
 
     @F.arrow_udf("array<bigint>")
     def slots(shapes: pa.Array, templates: pa.Array) -> pa.Array:
         named = []
         for rows in _few_at_a_time(shapes, templates):
             matcher = TreeMatcher()
-            named.append(pa.array([_slots(matcher, *map(_read_shape, row)) for row in rows], pa.list_(pa.int64())))
+            named.append(pa.array([_slots(matcher, *map(json.loads, row)) for row in rows], pa.list_(pa.int64())))
         return pa.concat_arrays(named)
 
-    return shapes.select("host", _tree_of(F.col("shape")).alias("tree"), slots("shape", "template").alias("nodes"))
+    tree, layout = _tree_of(F.col("shape")).alias("tree"), F.xxhash64("template").alias("layout")
+    return shapes.select("host", tree, layout, slots("shape", "template").alias("nodes"))
 
 
 def _slot_texts(outlines: DataFrame, trees: DataFrame) -> DataFrame:
@@ -120,24 +129,28 @@ def _slot_texts(outlines: DataFrame, trees: DataFrame) -> DataFrame:
     aligned = skew_safe_join(outlines.withColumn("tree", _tree_of(F.col("shape"))), trees, ["host", "tree"])
     texts = F.transform("blocks", lambda block: entry(block, block["hash"], block["size"]))
     presences = F.transform("blocks", lambda block: entry(block, F.lit(None).cast("bigint"), F.lit(0)))
-    entries = aligned.select("host", F.inline(F.array_union(texts, presences)))
-    return entries.groupBy("host", "slot", "hash", "size").agg(F.count("*").alias("pages"))
+    entries = aligned.select("host", "layout", F.inline(F.array_union(texts, presences)))
+    return entries.groupBy("host", "layout", "slot", "hash", "size").agg(F.count("*").alias("pages"))
 
 
 def _describe_slots(texts: DataFrame, constant_share: float) -> DataFrame:
-    """Each slot with its `constants`, and the mean length per page of its `varying` text.
-
-    A slot that only one page has needs no row, since that page holds all that is known of it.
-    """
-    texts, pages, key = materialize_pass(texts), F.col("pages"), ["host", "slot"]
+    """Each slot with its `constants`, its `slot_pages`, and the length of all `varying` text that they have in it."""
+    texts, pages, key = materialize_pass(texts), F.col("pages"), ["host", "layout", "slot"]
     totals = texts.groupBy(*key).agg(F.max(pages).alias("slot_pages"), F.sum(F.col("size") * pages).alias("slot_size"))
     # Texts are compared with their slot's pages before they are listed, since a slot may repeat millions of them.
-    repeated = skew_safe_join(texts.where(pages >= 2), totals, key)
+    repeated = skew_safe_join(texts.where((pages >= 2) | F.col("hash").isNull()), totals, key)
     is_constant = F.col("hash").isNotNull() & (pages >= F.col("slot_pages") * constant_share)
     constants = F.sort_array(F.collect_list(F.when(is_constant, F.struct("hash", "pages", "size"))))
     slots = repeated.groupBy(*key, "slot_pages", "slot_size").agg(constants.alias("constants"))
     varying = F.aggregate("constants", F.col("slot_size"), lambda rest, text: rest - text["size"] * text["pages"])
-    return slots.select(*key, (varying / F.col("slot_pages")).alias("varying"), "constants")
+    return materialize_pass(slots.select(*key, "slot_pages", varying.alias("varying"), "constants"))
+
+
+def _with_expected_length(slots: DataFrame) -> DataFrame:
+    """Make `varying` a length per page, which leans on the slot's mean over its layout while the host has few."""
+    usual = slots.groupBy("layout", "slot").agg((F.sum("varying") / F.sum("slot_pages")).alias("usual"))
+    expected = (F.col("varying") + _BORROWED_PAGES * F.col("usual")) / (F.col("slot_pages") + _BORROWED_PAGES)
+    return skew_safe_join(slots, usual, ["layout", "slot"]).withColumn("varying", expected)
 
 
 def _tree_wrappers(trees: DataFrame, slots: DataFrame) -> DataFrame:
@@ -163,7 +176,7 @@ class _Content(NamedTuple):
     tags: list[str]
     labels: list[str]
     parents: list[int]
-    marked: list[bool]
+    furniture: list[bool]
     blocks: list[Block]
 
     @classmethod
@@ -186,52 +199,75 @@ class _Wrapper:
         slots = self._slots or [None] * len(page.tags)
         seen_on = [self._constant_on.get((slots[block.node], _digest(block.text)), 0) for block in page.blocks]
         varied = {block.node for block, count in zip(page.blocks, seen_on) if not count}
-        blocks = [block for block, count in zip(page.blocks, seen_on) if block.node in varied and count < 3]
-        if not blocks:
-            return ""
+        varying = [block.node in varied and count < 3 for block, count in zip(page.blocks, seen_on)]
         sizes: Counter[int] = Counter()
-        for block in blocks:
-            sizes[block.node] += len(block.text) - block.linked
-        weights = {node: self._varying.get(slots[node], size) for node, size in sizes.items()}
-        return "\n".join(block.text for block in _article(page, blocks, weights))
-
-
-def _article(page: _Content, blocks: list[Block], weights: dict[int, float]) -> list[Block]:
-    """The blocks in and around the container with the most varying text, without menus, and the title before them."""
+        for block, varies in zip(page.blocks, varying):
+            sizes[block.node] += varies * (len(block.text) - block.linked)
+        weights = [self._varying.get(slot, sizes[node]) for node, slot in enumerate(slots)]
+        titled = {block.node for block, varies in zip(page.blocks, varying) if varies and block.heading == 1}
+
+        doubts = _inherited(page, page.furniture)
+        odds = [weight * _FURNITURE_ODDS**-doubt for weight, doubt in zip(weights, doubts)]
+        main = max(range(len(odds)), key=lambda node: (odds[node], node in titled, sizes[node]))
+        chosen = _article(page, _article_nodes(page, main, weights, titled), varying)
+        if chosen and not any(page.blocks[place].heading == 1 for place in chosen):
+            titles = (place for place in range(chosen[0]) if varying[place] and page.blocks[place].heading == 1)
+            chosen[:0] = [place for place in titles if doubts[page.blocks[place].node] <= doubts[main]][-1:]
+        return "\n".join(page.blocks[place].text for place in chosen)
+
+
+def _article_nodes(page: _Content, main: int, weights: list[float], titled: set[int]) -> set[int]:
+    """The containers of the article whose heaviest slot is `main`; none if that lies in a region such as a menu."""
     tags, labels, parents = page.tags, page.labels, page.parents
-    titled = {block.node for block in blocks if block.is_title}
-    articles, totals, sizes, links = [0], Counter(weights), Counter(), Counter()
-    for node in range(1, len(tags)):
-        articles.append(node if tags[node] == "article" else articles[parents[node]])
-    for block in blocks:
-        sizes[block.node] += len(block.text)
-        links[block.node] += block.linked
-    for node in range(len(tags) - 1, 0, -1):
-        for sums in (totals, sizes, links):
-            sums[parents[node]] += sums[node]
-
-    def promise(node: int) -> float:
-        signs = bool(articles[node]) + page.marked[node] + (node in titled or parents[node] in titled - {0})
-        return (weights[node] + 1) * 4**signs
-
-    main = max(weights, key=promise)
-    main = articles[main] or main
+    above = main
+    while above and tags[above] != "article":
+        above = parents[above]
+    if not above and _inherited(page, [tag in REGIONS for tag in tags])[main]:
+        return set()
+    main = above or main
     while tags[main] in _LISTS and parents[main]:
         main = parents[main]
-    # Siblings of one kind are sections or paragraphs of one article, unless they are bare and far lighter.
-    is_part = labels[main] != tags[main] or tags[main] == "section" or sum(block.node == main for block in blocks) == 1
+
+    # Siblings of one kind are sections or paragraphs of one article, unless they are bare and far lighter, or menus.
+    kinds = [tag if tag == "section" else label for tag, label in zip(tags, labels)]
+    totals = _summed(page, enumerate(weights))
+    unlinked = _summed(page, ((block.node, len(block.text) - 2 * block.linked) for block in page.blocks))
+    is_part = kinds[main] != tags[main] or tags[main] == "section" or sum(b.node == main for b in page.blocks) == 1
     inside = {main}
     for node in range(1, len(tags)):
-        is_peer = (parents[node], labels[node]) == (parents[main], labels[main]) and main not in titled
-        belongs = parents[node] in inside or is_peer and (is_part and parents[main] or 3 * totals[node] >= totals[main])
-        if belongs and 2 * links[node] <= sizes[node]:
+        is_peer = (parents[node], kinds[node]) == (parents[main], kinds[main]) and main not in titled
+        is_sizable = is_part and parents[main] or 3 * totals[node] >= totals[main]
+        if not page.furniture[node] and (parents[node] in inside or is_peer and is_sizable and unlinked[node] >= 0):
             inside.add(node)
+    return inside | {parents[main]} if parents[main] > 0 and not above and main not in titled else inside
 
-    around = parents[main] if parents[main] > 0 and not articles[main] and main not in titled else None
-    chosen = [place for place, block in enumerate(blocks) if block.node in inside or block.node == around]
-    if chosen and not any(blocks[place].is_title for place in chosen):
-        chosen = [place for place in range(chosen[0]) if blocks[place].is_title][-1:] + chosen
-    return [blocks[place] for place in chosen]
+
+def _article(page: _Content, nodes: set[int], varying: list[bool]) -> list[int]:
+    """The places of the article's blocks. If nothing in it varies, other pages of its host merely show it too."""
+    places = [place for place, block in enumerate(page.blocks) if block.node in nodes]
+    if not (own := [place for place in places if varying[place]]):
+        return places
+    varies_within = _summed(page, ((page.blocks[place].node, 1) for place in own))
+    amid = (place for place in places if place <= own[-1] and (place >= own[0] or page.blocks[place].heading > 1))
+    return [place for place in amid if varies_within[page.blocks[place].node]]
+
+
+def _inherited(page: _Content, marks: list[bool]) -> list[int]:
+    """For each container, how many of it and those around it have the mark."""
+    counts = list(map(int, marks))
+    for node in range(1, len(counts)):
+        counts[node] += counts[page.parents[node]]
+    return counts
+
+
+def _summed(page: _Content, amounts: Iterable[tuple[int, float]]) -> list[float]:
+    """For each container, the amounts of it and of all containers in it."""
+    sums = [0.0] * len(page.parents)
+    for node, amount in amounts:
+        sums[node] += amount
+    for node in range(len(sums) - 1, 0, -1):
+        sums[page.parents[node]] += sums[node]
+    return sums
 
 
 def _outlines(sources: pa.Array) -> pa.Array:
@@ -244,7 +280,7 @@ def _outlines(sources: pa.Array) -> pa.Array:
 
 def _contents(sources: pa.Array) -> pa.Array:
     contents = [
-        (_json(page.shape()), _json(_Content(page.tags, page.labels, page.parents, page.marked, page.blocks)))
+        (_json(page.shape()), _json(_Content(page.tags, page.labels, page.parents, page.furniture, page.blocks)))
         for page in map(Page, sources.to_pylist())
     ]
     return pa.array(contents, pa.struct({"shape": pa.string(), "content": pa.string()}))
@@ -254,15 +290,12 @@ def _json(value: tuple) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def _read_shape(text: str) -> Shape:
-    def as_tuples(label: str, children: list) -> Shape:
-        return label, tuple(as_tuples(*child) for child in children)
-
-    return as_tuples(*json.loads(text))
-
-
-def _slots(matcher: TreeMatcher, shape: Shape, template: Shape | None) -> list[int]:
-    return [_digest(name) for name in matcher.slots(shape, template)]
+def _slots(matcher: TreeMatcher, shape: Shape, template: Shape) -> list[int]:
+    """A slot is known by a digest of the steps that lead to it."""
+    slots = [0]
+    for parent, step in zip(shape[1][1:], matcher.steps(shape, template)[1:]):
+        slots.append(_digest(f"{slots[parent]}/{step}"))
+    return slots
 
 
 def _digest(text: str) -> int:

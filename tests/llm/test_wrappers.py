@@ -2,13 +2,16 @@
 
 import json
 import random
+import re
 from functools import cache
 
 import pytest
 
+from auctionlake.llm import wrappers
 from auctionlake.llm.dom import Page, TreeMatcher
 from auctionlake.llm.wrappers import extract_main_text, induce_wrappers
 from tests.llm.corpus import assert_keeps_columns, prose, with_clashing_columns
+from tests.support import read_rows
 
 
 def article(number):
@@ -40,7 +43,7 @@ def unnamed(number, title, *paragraphs):
     )
     return f"""{notice}<div class=k2><ul>{links(number)}</ul></div><div class=k3>{prose((number, "ad"), 15)}</div>
         <div class=k4><div class="k5 e-{number}"><h2>{title}</h2>{"".join(f"<p>{p}</p>" for p in paragraphs)}
-        <ul>{links(-number, 2)}</ul><p>Thank you for reading.</p></div><div class=k6>{comments}</div></div>"""
+        <ul>{links("more", 2)}</ul><p>Thank you for reading.</p></div><div class=k6>{comments}</div></div>"""
 
 
 def bare(number, title, *paragraphs):
@@ -109,25 +112,36 @@ def test_an_empty_table_stays_empty(spark):
     [
         ("<P>a &amp;lt; b&nbsp;&#233;\n\t<b>bo</b>ld<br>next<p>last", ["a &lt; b é bold", "next", "last"]),
         ("<p><b>open<br><p>1 < 2 <!-- <p>no --> <a title='a>b'>x</a>", ["open", "1 < 2 x"]),
-        ("<p>one <span class=ad>buy</span> line<span hidden>?</span></p>tail", ["one line", "tail"]),
-        ("one<aside>note</aside>two <button>Go</button>&#" + "9" * 5000, ["one", "two \N{REPLACEMENT CHARACTER}"]),
-        ("<ul><li class=share>like<li>item</ul><div style='display: none'>x</div>", ["item"]),
-        ("<div class=with-sidebar><h1>Title</h1>text<div class=sidebar>more</div></div>", ["Title", "text"]),
+        ("<p>one <span class=ad>buy</span> line<span hidden>?</span></p>tail", ["one buy line", "tail"]),
+        ("one<aside>note</aside>two <button>Go</button>&#" + "9" * 5000, ["one", "note", "two \N{REPLACEMENT CHARACTER}"]),
+        ("<ul><li class=share>like<li>item</ul><div style='display: none'>x</div>", ["like", "item"]),
+        ("<div class=with-sidebar><h1>Title</h1>text<div class=sidebar>more</div></div>", ["Title", "text", "more"]),
     ],
-    ids=["text", "unclosed", "inline furniture", "regions", "lists", "wrapper"],
+    ids=["text", "unclosed", "inline", "regions", "lists", "wrapper"],
 )
 def test_blocks_of_broken_markup(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+def flat(tree):
+    """A nested tree of labels and children as a shape."""
+    labels, parents, waiting = [], [], [(tree, -1)]
+    while waiting:
+        (label, children), parent = waiting.pop()
+        waiting += [(child, len(labels)) for child in reversed(children)]
+        labels.append(label)
+        parents.append(parent)
+    return labels, parents
+
+
 def test_simple_tree_matching_keeps_order_and_levels():
     def tree(label, *children):
         return label, tuple(child if isinstance(child, tuple) else (child, ()) for child in children)
 
     template = tree("r", tree("a", "x"), "b", tree("a", "y", "z"))
     page = tree("r", "c", tree("a", "y", "z", "w"), "b")
-    assert TreeMatcher().match(page, template) == (4, {1: 2})
-    assert TreeMatcher().slots(page, template) == ["", "/c", "/2", "/2/0", "/2/1", "/2/w", "/b"]
+    assert TreeMatcher().match(flat(page), flat(template)) == (4, {1: 2})
+    assert TreeMatcher().steps(flat(page), flat(template)) == ["r", "c", 2, 0, 1, "w", "b"]
 
 
 @pytest.mark.parametrize("layout", [unnamed, bare])
@@ -159,7 +173,7 @@ def test_sibling_lists_of_any_length_are_aligned_whole(widths, trials):
 
     for _ in range(trials):
         page, template = (("r", children(width, 2)) for width in widths)
-        total, partners = TreeMatcher().match(page, template)
+        total, partners = TreeMatcher().match(flat(page), flat(template))
         assert total == match_by_full_table(page, template)
         assert total == 1 + sum(match_by_full_table(page[1][own], template[1][to]) for own, to in partners.items())
         assert [partners[own] for own in sorted(partners)] == sorted(set(partners.values()))
@@ -174,3 +188,49 @@ def test_a_constant_box_after_a_long_article_is_template(spark):
     ]
     found = extract_main_text(pages(spark, rows)).collect()
     assert [row.text for row in sorted(found)] == ["\n".join(texts) for texts in articles]
+
+
+ORDINARY_MARKUP = [
+    ('<article class="post tag-social"><h2>{0}</h2><p>{1}<p>{2}</article>', "{0}|{1}|{2}"),
+    ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div>', "{0}|{1}|{2}"),
+    ('<div class=widget><div class=k1><h3>{0}</h3><p>{1}<p>{2}</div></div>', "{0}|{1}|{2}"),
+    ('<article><p>{1}<p>Price is <span class="share-price">{0}</span> today</article>', "{1}|Price is {0} today"),
+    ('<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>', "{0}|{1}|{2}"),
+    ('<div class=k1><p>{1}<p>{2}<ul><li><a href="/">{0}</a></ul></div>', "{1}|{2}|{0}"),
+    ("<article><h1>{0}</h1><p>{1}<h2>Ingredients</h2><p>{2}<p>Bye</article>", "{0}|{1}|Ingredients|{2}"),
+    ('<article><h1>{0}</h1><p>{1}<div class="ad-slot">{2}</div></article>', "{0}|{1}"),
+    *(
+        ("<div>" * depth + "<div class=k1><h1>{0}</h1><p>{1}<p>{2}</div><div class=k2>Next: {0}", "{0}|{1}|{2}")
+        for depth in (10, 60, 2000)
+    ),
+    ("<div class=k1>{1}</div><div class=k2>{3}</div>", "{1}"),
+]
+
+
+def test_ordinary_markup_at_any_depth_keeps_its_text_and_a_tie_goes_to_the_first(spark):
+    rows = []
+    for host, (markup, expected) in enumerate(ORDINARY_MARKUP):
+        for number in range(12):
+            texts = [prose((number, part), size) for part, size in enumerate((4, 60, 40))]
+            html = f"<nav>{links(0)}</nav>{markup.format(*texts, texts[1][::-1])}<footer>The Site</footer>"
+            rows.append((f"https://{host}.example/{number}", html, expected.format(*texts).replace("|", "\n")))
+    for row in extract_main_text(spark.createDataFrame(rows, "url string, html string, expected string")).collect():
+        assert row.text == row.expected, row.url
+
+
+def test_the_sample_needs_its_wrappers_once_its_names_say_nothing(spark, sample_dir, monkeypatch):
+    def texts(rows):
+        return sorted(extract_main_text(pages(spark, rows)).select("url", "text").collect())
+
+    def anonymous(html):
+        """No tag or name tells the article apart any more, and a constant notice is longer than many articles."""
+        html = html.replace("<body>", f"<div>{prose('notice', 150)}</div>")
+        html = re.sub(r'(class|id)="(\w+)"', r'\1="zq\2"', html)
+        return re.sub("<(/?)(article|nav|footer)>", r"<\1div class=zq\2>", html)
+
+    named = [(page["url"], page["html"]) for page in read_rows(sample_dir, "pages")]
+    scrambled = [(url, anonymous(html)) for url, html in named]
+    articles, tree_wrappers = texts(named), wrappers._tree_wrappers
+    assert texts(scrambled) == articles
+    monkeypatch.setattr(wrappers, "_tree_wrappers", lambda trees, slots: tree_wrappers(trees, slots).limit(0))
+    assert texts(scrambled) != articles
