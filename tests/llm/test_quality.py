@@ -5,8 +5,9 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from auctionlake.llm import logistic
+from auctionlake.llm import logistic, quality
 from auctionlake.llm.quality import co_train, co_train_and_score, score_quality
 from tests.llm.corpus import assert_keeps_columns, documents, labels, odd_rows, prose, with_clashing_columns
 
@@ -41,6 +42,31 @@ def test_views_teach_each_other_what_the_labels_do_not_show(spark):
     assert all(row.keep == (row.doc_id < 1000) for row in score_quality(docs, taught).collect())
 
 
+def test_an_exchange_equals_one_in_memory(spark):
+    rows = [(n, prose(n, 40 + n % 50), "aa", "press") for n in range(600)]
+    rows += [(n, looped(n) if n % 2 else shouted(n), "aa", "farm") for n in range(1000, 1400)]
+    truth = {n: int(n < 1000) for n, *_ in rows if n % 2 == 0}
+    docs = documents(spark, rows)
+    before, after = (co_train(docs, labels(spark, "quality", truth.items()), rounds=rounds) for rounds in (0, 1))
+
+    table = docs.select("doc_id", "text", quality._metadata(before), F.pmod(F.xxhash64("doc_id"), F.lit(5))).toArrow()
+    values = quality._content_measures(table["text"].combine_chunks()), table[2].combine_chunks()
+    for view in (0, 1):
+        examples, opinions = [], before.logits(1 - view, values[1 - view])
+        for row, (doc_id, fold) in enumerate(zip(table["doc_id"].to_pylist(), table[3].to_pylist())):
+            if doc_id in truth and fold:
+                examples.append((row, truth[doc_id], 1.0))
+            elif doc_id not in truth and logistic.sigmoid(abs(opinions[row])) >= 0.95:
+                examples.append((row, int(opinions[row] > 0), 0.25))
+        chosen, answers, weights = map(np.array, zip(*examples))
+        assert after.exchanged[0][1 - view] == (weights < 1).sum() > 0
+
+        features = before.features(view, values[view])
+        fitted = logistic.fit((features[chosen], answers, weights), np.zeros(features.shape[1]), 0.1)
+        chances = logistic.sigmoid(features @ fitted), logistic.sigmoid(features @ after.coefficients[view])
+        assert np.allclose(*chances, atol=0.02)
+
+
 def test_odd_rows_and_odd_labels(spark):
     rows = [(n, shouted(n) if n % 4 == 0 else prose(n, 20 + n)) for n in range(120)]
     known = [*((n, int(n % 4 > 0)) for n in range(80)), (None, 0), (1, 1), (2, 0), (2, 1), (100, None), (10_000, 0)]
