@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import TypeVar
 
 import ahocorasick
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auctionlake.llm.arrays import offsets_of, ranges
-from auctionlake.llm.columns import text_function, text_of, unused_name
+from auctionlake.llm.arrays import offsets_of, ranges, text_slices
+from auctionlake.llm.columns import text_of, unused_name
 from auctionlake.llm.words import CharacterMap, code_points, single_spaced
 from auctionlake.operators.execution import broadcast_counted, skew_safe_join, with_computed
 from auctionlake.session import materialize_pass
@@ -34,12 +34,20 @@ _SECTION_BITS = 63
 # Sections compare characters by this many classes. Confusing two characters can only lower a distance.
 _CLASSES = 64
 _HITS_AT_ONCE = 8192
+# A task that must change between blocks holds this much text, so that it seldom has to prepare each of them.
+_HELD_BYTES = 64 << 20
 # Leaks with the digests of their texts: a hash table of about 64 MB. Beyond that, the texts are shuffled once.
 _MAX_BROADCAST_LEAKS = 300_000
 
 
 def find_benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, *, min_length: int = 10, block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    *,
+    min_length: int = 10,
+    block_chars: int = 1 << 20,
+    blocks_per_pass: int = 64,
 ) -> DataFrame:
     """Add `leaks`, the items of `benchmark` (`item_id`, `text`) that a document holds, and `contaminated`.
 
@@ -51,21 +59,24 @@ def find_benchmark_leaks(
     Every item that has a letter or digit is searched and reported. Only afterwards does `min_length` say which
     leaks make a document `contaminated`, since an item such as "yes" is in many documents by chance.
 
-    The items are sent to the tasks in blocks of about `block_chars`, with one pass over the documents each.
-    A pass stores only the leaks that it found, so a large benchmark costs no copies of the corpus.
+    A task searches the texts that it holds for one block of about `block_chars` of items after another, so one
+    pass over the documents serves `blocks_per_pass` blocks, which bounds what is sent to the tasks. A still larger
+    benchmark takes further passes, which store only the leaks that they found.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5.")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
 
-    def search(block: int) -> Column:
-        held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect()]
-        return text_function(_LEAKS, lambda: ItemMatcher(held, error_rate).leaks)(text_of())
+    def search(first: int) -> Column:
+        count = min(blocks_per_pass, blocks - first)
+        in_pass = F.pmod(F.xxhash64("*"), F.lit(blocks)).between(first, first + count - 1)
+        held = [tuple(row) for row in items.where(in_pass).collect()]
+        return _leaks_of([held[block::count] for block in range(count)], error_rate)
 
     found = search(0)
-    if blocks > 1:
-        docs, found = _with_stored_leaks(docs, map(search, range(1, blocks))), F.concat("leaks", found)
+    if further := range(blocks_per_pass, blocks, blocks_per_pass):
+        docs, found = _with_stored_leaks(docs, map(search, further)), F.concat("leaks", found)
     docs = with_computed(docs, "leaks", F.sort_array(F.array_distinct(found)))
     return docs.withColumn("contaminated", F.exists("leaks", lambda leak: leak["length"] >= min_length))
 
@@ -137,7 +148,7 @@ class ItemMatcher:
         for columns, (text, _) in zip(self._section_columns, sections):
             np.bitwise_or.at(columns, code_points(text) % _CLASSES, 1 << np.arange(len(text), dtype=np.uint64))
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, a list of the items that it holds and their distances."""
         text, offsets = single_spaced(*self._characters.apply(texts))
         found: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -147,7 +158,7 @@ class ItemMatcher:
             distance = _least_distance(pattern, budget, text[offsets[doc] : offsets[doc + 1] - 1], starts)
             if distance <= budget:
                 found[doc].append({"item_id": item_id, "distance": distance, "length": len(pattern)})
-        return pa.array(found, pa.list_(_LEAK))
+        return found
 
     def _candidates(self, text: str, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, the item and its supposed start, for every piece hit whose section is within budget."""
@@ -176,6 +187,31 @@ def _plain_items(items: Sequence[tuple[int | None, str]], characters: CharacterM
     return [(item[0], text[start:end].strip()) for item, start, end in zip(items, offsets, offsets[1:])]
 
 
+def _leaks_of(blocks: list[list[tuple[int | None, str]]], error_rate: float) -> Column:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher_of = lru_cache(1)(lambda block: ItemMatcher(blocks[block], error_rate))
+        for held in _lots(batches, _HELD_BYTES if len(blocks) > 1 else 0):
+            found: list[list[dict]] = [[] for texts in held for _ in range(len(texts))]
+            for block in range(len(blocks)):
+                for leaks, more in zip(found, itertools.chain.from_iterable(map(matcher_of(block).leaks, held))):
+                    leaks += more
+            yield pa.array(found, pa.list_(_LEAK))
+
+    return F.arrow_udf(search, _LEAKS)(text_of())
+
+
+def _lots(batches: Iterator[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """The slices of as many batches of texts at a time as it takes to exceed `size` bytes."""
+    held: list[pa.Array] = []
+    for texts in batches:
+        held += [texts[rows] for rows in text_slices(texts)]
+        if sum(some.nbytes for some in held) > size:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 def _with_stored_leaks(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
     """Run the searches one after another, and join all their `leaks` to the documents by a digest of the text."""
     digest, key, stored = F.unhex(F.sha2(text_of(), 256)), unused_name(docs, "key"), unused_name(docs, "stored")

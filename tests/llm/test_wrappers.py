@@ -113,7 +113,7 @@ def test_an_empty_table_stays_empty(spark):
         ("<P>a &amp;lt; b&nbsp;&#233;\n\t<b>bo</b>ld<br>next<p>last", ["a &lt; b é bold", "next", "last"]),
         ("<p><b>open<br><p>1 < 2 <!-- <p>no --> <a title='a>b'>x</a>", ["open", "1 < 2 x"]),
         ("<p>one <span class=ad>buy</span> line<span hidden>?</span></p>tail", ["one buy line", "tail"]),
-        ("one<aside>note</aside>two <button>Go</button>&#" + "9" * 5000, ["one", "note", "two \N{REPLACEMENT CHARACTER}"]),
+        ("one<aside>note</aside>two <button>Go</button>&#" + "9" * 5000, ["one", "note", "two \ufffd"]),
         ("<ul><li class=share>like<li>item</ul><div style='display: none'>x</div>", ["like", "item"]),
         ("<div class=with-sidebar><h1>Title</h1>text<div class=sidebar>more</div></div>", ["Title", "text", "more"]),
     ],
