@@ -87,8 +87,10 @@ def linked_details(detail_pages: DataFrame, links: DataFrame, most_addresses: in
     drops nearly all other pages where they are scanned, unparsed. However many addresses there are, no HTML
     is shuffled. The few earlier fetches that pass lose to the last one; the few unlinked ones stay.
     """
-    last_fetches = detail_pages.groupBy(*ADDRESS).agg(F.max("fetched_at").alias("fetched_at"))
-    wanted = last_fetches.join(links.select(*ADDRESS).distinct(), list(ADDRESS), "semi")
+    # Among the keys, a link is a row without a time.
+    keys = detail_pages.select(*ADDRESS, "fetched_at").unionByName(links.select(*ADDRESS), allowMissingColumns=True)
+    last, linked = F.max("fetched_at").alias("fetched_at"), F.max(F.isnull("fetched_at")).alias("linked")
+    wanted = keys.groupBy(*ADDRESS).agg(last, linked).where("linked AND fetched_at IS NOT NULL").drop("linked")
     parsed = parse_detail_pages(detail_pages, lambda pages: keep_likely_matching(pages, wanted, most_addresses))
     return last_per(parsed, ADDRESS, ["fetched_at"], WEB3.columns)
 
