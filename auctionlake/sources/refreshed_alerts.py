@@ -23,9 +23,8 @@ from auctionlake.sources.tables import RECORD_SCHEMA, UNIFIED_SCHEMA
 
 _PLACE = "stored_in bigint, bucket int"
 _RECORDS = f"file_id bigint, feed string, {RECORD_SCHEMA}, {UNIFIED_SCHEMA}, {DAYS_LEFT} int, {_PLACE}"
-_SERVING = (
-    f"zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz, file_id bigint, status string, {_PLACE}"
-)
+_FILE = "zone_id bigint, feed string, snapshot_date date, arrived_at timestamp_ntz, file_id bigint"
+_SERVING = f"{_FILE}, status string, {_PLACE}"
 _DELTAS = f"zone_id bigint, feed string, {DAYS_LEFT} int, closing bigint, bucket int"
 _MESSAGES = (
     "subscription_id bigint, zone_id bigint, sender string, recipients string, match_count bigint, "
