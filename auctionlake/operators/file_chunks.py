@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from auctionlake.feeds import FEEDS, Feed
 from auctionlake.functions import delimited
 from auctionlake.operators.execution import broadcast_if_small, with_computed
-from auctionlake.operators.feed_files import by_separator, ends_in_quotes, field_counts, file_status, header_of
+from auctionlake.operators.feed_files import (
+    by_separator,
+    ends_in_quotes,
+    field_counts,
+    file_status,
+    header_of,
+    inspect_files,
+    only_chosen,
+)
 from auctionlake.operators.ordering import number_block
 from auctionlake.session import materialize, materialize_pass
 
@@ -33,6 +41,21 @@ class Inspected(NamedTuple):
     parts: DataFrame
 
 
+def inspect_once(files: DataFrame, chosen: DataFrame | None = None, chunk_lines: int | None = None) -> Inspected:
+    """Parse feed files, or only the `chosen` ones, for several uses: whole, or in chunks of so many lines.
+
+    A broken file keeps its whole text in `broken_text`.
+    """
+    if not chunk_lines:
+        whole = materialize(inspect_files(files, chosen))
+        return Inspected(whole, whole)
+    wanted = files if chosen is None else only_chosen(files, chosen)
+    judged, parts = inspect_chunks(cut_into_chunks(wanted, chunk_lines))
+    broken = only_chosen(files, judged.where(F.col("status") != "ok"))
+    texts = broken.select("file_id", F.col("file_text").alias("broken_text"))
+    return Inspected(materialize(judged.join(texts.hint("merge"), "file_id", "left")), parts)
+
+
 def cut_into_chunks(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Replace `file_text` by `chunk`s of up to so many lines, in the order of `chunk_no`, dealt out to all tasks."""
     runs = F.regexp_extract_all("file_text", F.lit(rf"(?:\A\x{{FEFF}})?+((?:[^\n]*+\n?+){{1,{chunk_lines}}}+)"), 1)

@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from auctionlake.defaults import BACKFILL_FIRST, BACKFILL_LAST, LANDED_RUN_DATE, RUN_DATE
 from auctionlake.feeds import COMBINED, SNAPSHOT
 from auctionlake.functions.dates import day
-from auctionlake.operators.feed_files import (
-    feed_files,
-    feed_statuses,
-    inspect_files,
-    latest_by_arrival,
-    unified_file_records,
-)
+from auctionlake.operators.feed_files import feed_files, feed_statuses, latest_by_arrival, unified_file_records
 from auctionlake.operators.snapshots import combined_rows_by_day, serving_periods
 from auctionlake.operators.unify import with_days_left
+from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_failures, warn_of_unreadable_deadlines, warn_of_unusable_zones
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.csv_export import export_name, read_export, write_export
@@ -41,19 +36,24 @@ def combine_latest(
 
 
 def combine_landed_files(
-    spark: SparkSession, data_dir: str, *, as_of: date = LANDED_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = LANDED_RUN_DATE,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Build the combined CSV export of a run date from the file of each feed that arrived last.
 
     A broken file costs its zone that one feed, and no earlier file stands in. The `feed_status`
-    table of the run date says which feeds and zones were left out.
+    table of the run date says which feeds and zones were left out. With `chunk_lines`, several tasks parse each file.
     """
-    landed = Tables(spark, data_dir).landed()
-    files = feed_files(landed)
-    chosen = materialize(inspect_files(files, latest_by_arrival(files)).drop("broken_text"))
+    tables = Tables(spark, data_dir)
+    landed = tables.landed()
+    chosen, parts = inspect_landed(tables, None, chunk_lines, latest_by_arrival(feed_files(landed)))
 
     def export() -> DataFrame:
-        combined = materialize(with_days_left(unified_file_records(chosen), day(as_of)).select("file_id", *COMBINED))
+        combined = materialize(with_days_left(unified_file_records(parts), day(as_of)).select("file_id", *COMBINED))
         take.write(export_name(as_of), lambda path: write_export(combined, path, skip_empty=True))
         warn_of_unreadable_deadlines(combined)
         return combined

@@ -11,10 +11,11 @@ from auctionlake.feeds import RECORD, SNAPSHOT, UNIFIED
 from auctionlake.functions.dates import hour_number
 from auctionlake.operators.changes import SIGN, added, net, undone
 from auctionlake.operators.execution import skew_safe_join
-from auctionlake.operators.feed_files import ARRIVAL_ORDER, feed_files, inspect_files, unified_file_records
+from auctionlake.operators.feed_files import ARRIVAL_ORDER, feed_files, unified_file_records
 from auctionlake.operators.ordering import BlockOrder, with_position, with_previous
 from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.unify import unify, union_feeds
+from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_failures
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.append_log import AppendLog
@@ -29,7 +30,12 @@ _RECORD = (*RECORD, *UNIFIED, "feed")
 
 
 def snapshot_change_log(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Log the unified records that each delivery adds to the snapshot store (`sign` 1) or withdraws from it (-1).
 
@@ -39,17 +45,18 @@ def snapshot_change_log(
 
     A run parses only the files that no earlier run into `out_dir` has seen, and appends their entries and
     their receipts in one step, so a rerun or a restart neither loses nor repeats any. A file that turns up after
-    a later delivery of its snapshot was logged is outdated and logs nothing. Returns the whole log.
+    a later delivery of its snapshot was logged is outdated and logs nothing. With `chunk_lines`, several
+    tasks parse each file. Returns the whole log.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
     log, files = delivery_changes(spark, folder), feed_files(tables.landed(since))
     seen = log.receipts(_RECEIPT)
-    judged = materialize(inspect_files(files, files.join(seen.select("file_id"), "file_id", "anti")))
+    judged, parts = inspect_landed(tables, since, chunk_lines, files.join(seen.select("file_id"), "file_id", "anti"))
     if not judged.isEmpty():
         receipts = materialize(judged.select(*ARRIVAL_ORDER, *SNAPSHOT, "status"))
         entries, *_ = side_by_side(
             spark,
-            lambda: _entries(_due(receipts, seen), judged, tables, log),
+            lambda: _entries(_due(receipts, seen), parts, tables, log),
             lambda: quarantine(judged, folder),
             lambda: warn_of_failures(receipts, "files"),
         )
@@ -99,7 +106,7 @@ def _due(receipts: DataFrame, seen: DataFrame) -> DataFrame:
     return materialize(with_previous(due, _by_arrival(*SNAPSHOT)))
 
 
-def _entries(due: DataFrame, judged: DataFrame, tables: Tables, log: AppendLog) -> DataFrame:
+def _entries(due: DataFrame, parts: DataFrame, tables: Tables, log: AppendLog) -> DataFrame:
     """Each file adds its own records and withdraws all that were held. Equal ones cancel in a single aggregate.
 
     What the first new file of a snapshot finds there is the starting records plus their logged changes.
@@ -107,7 +114,7 @@ def _entries(due: DataFrame, judged: DataFrame, tables: Tables, log: AppendLog)
     delivery, is_first = (*SNAPSHOT, *ARRIVAL_ORDER), F.col("previous").isNull()
     own = added(due.select(*delivery, F.col("file_id").alias("holder")))
     displaced = undone(added(due.where(~is_first).select(*delivery, F.col("previous.file_id").alias("holder"))))
-    records = unified_file_records(judged).select(*_RECORD, F.col("file_id").alias("holder"))
+    records = unified_file_records(parts).select(*_RECORD, F.col("file_id").alias("holder"))
     firsts = due.where(is_first).select(*delivery)
     from_files, starting, logged = side_by_side(
         tables.spark,

@@ -34,7 +34,7 @@ from auctionlake.operators.feed_files import (
     only_chosen,
     unified_file_records,
 )
-from auctionlake.operators.file_chunks import CHUNK_LINES, Inspected, cut_into_chunks, inspect_chunks
+from auctionlake.operators.file_chunks import CHUNK_LINES, Inspected, cut_into_chunks, inspect_chunks, inspect_once
 from auctionlake.operators.ordering import BlockOrder, with_previous
 from auctionlake.operators.unify import align, unify, union_feeds, with_missing_as_null
 from auctionlake.reporting import warn_of_failures
@@ -111,11 +111,13 @@ def validate_landed_files(
     return judged.select("file_id", *SNAPSHOT, "status", "record_count", "short_count")
 
 
-def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_status(spark: SparkSession, data_dir: str, *, chunk_lines: int | None = None) -> DataFrame:
     """For each zone and feed, whether the file that arrived last is usable, broken, or there is none."""
-    landed = Tables(spark, data_dir).landed()
-    files = feed_files(landed)
-    statuses = feed_statuses(landed, inspect_files(files, latest_by_arrival(files)))
+    tables = Tables(spark, data_dir)
+    files = feed_files(landed := tables.landed())
+    latest = latest_by_arrival(files)
+    judged = inspect_landed(tables, None, chunk_lines, latest).files if chunk_lines else inspect_files(files, latest)
+    statuses = feed_statuses(landed, judged)
     return statuses.select(*ZONE_FEED, "status", "file_id", "snapshot_date", "record_count", "zone_usable")
 
 
@@ -134,16 +136,21 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ibbi_exports(
-    spark: SparkSession, data_dir: str, *, since: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the liquidation exports, which are tab-separated text despite their name, as dated snapshots.
 
     The last delivery of a day decides. If it is broken, it is quarantined and the day has no records.
     """
-    folder = output_folder(spark, out_dir)
-    files = feed_files(Tables(spark, data_dir).landed(since), [IBBI])
-    chosen = materialize(inspect_files(files, last_deliveries(files)))
-    records = with_missing_as_null(file_records(chosen, [IBBI]), IBBI.columns)
+    folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
+    files = feed_files(tables.landed(since), [IBBI])
+    chosen, parts = inspect_landed(tables, since, chunk_lines, last_deliveries(files))
+    records = with_missing_as_null(file_records(parts, [IBBI]), IBBI.columns)
     store = ParquetSnapshots(spark, f"{folder}/ibbi_snapshots", [IBBI])
     side_by_side(
         spark,
@@ -182,21 +189,18 @@ def upsert_feed_snapshots(
     return unify(align(store.records())).select(*RECORD, *UNIFIED, "file_id")
 
 
-def inspect_landed(tables: Tables, since: date | None, chunk_lines: int | None) -> Inspected:
-    """Parse the feed files once, whole or in chunks, for several uses.
+def inspect_landed(
+    tables: Tables, since: date | None, chunk_lines: int | None, chosen: DataFrame | None = None
+) -> Inspected:
+    """Parse the feed files, or only the `chosen` ones, once for several uses, whole or in chunks.
 
     A broken file has its text for the quarantine, except a real file in chunks, which may not fit in one value.
     """
-    files = feed_files(tables.landed(since))
-    if not chunk_lines:
-        whole = materialize(inspect_files(files))
-        return Inspected(whole, whole)
-    judged, parts = _inspect_in_chunks(tables, since, chunk_lines)
-    if tables.landing_folder():
-        return Inspected(judged.withColumn("broken_text", F.lit(None).cast("string")), parts)
-    broken = only_chosen(files, judged.where(F.col("status") != "ok"))
-    texts = broken.select("file_id", F.col("file_text").alias("broken_text"))
-    return Inspected(materialize(judged.join(texts.hint("merge"), "file_id", "left")), parts)
+    if not (chunk_lines and (landing := tables.landing_folder())):
+        return inspect_once(feed_files(tables.landed(since)), chosen, chunk_lines)
+    chunks = feed_files(read_landing_chunks(tables.spark, landing, chunk_lines, since))
+    judged, parts = inspect_chunks(chunks if chosen is None else only_chosen(chunks, chosen))
+    return Inspected(judged.withColumn("broken_text", F.lit(None).cast("string")), parts)
 
 
 def _inspect_in_chunks(

@@ -1,4 +1,7 @@
-"""Jobs that act on feed files as they land."""
+"""Jobs that act on feed files as they land.
+
+With `chunk_lines`, several tasks parse each file. That changes no result, so it may differ between runs.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,8 @@ from auctionlake.functions.dates import day
 from auctionlake.operators.alerting import OUTBOX, digests_of, valid_subscriptions, with_counted_matches
 from auctionlake.operators.changes import net, undone
 from auctionlake.operators.execution import keep_matching
-from auctionlake.operators.feed_files import ZONE_FEED, feed_files, inspect_files, latest_by_date, unified_file_records
+from auctionlake.operators.feed_files import ZONE_FEED, feed_files, latest_by_date, unified_file_records
+from auctionlake.operators.file_chunks import inspect_once
 from auctionlake.operators.unify import union_feeds, with_days_left
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.batch_table import BatchTable
@@ -30,16 +34,17 @@ BUCKETS = 16
 class SnapshotIngest(IncrementalJob):
     """Appends the unified records of every sound file to a history, and quarantines the broken files."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, chunk_lines: int | None = None):
         super().__init__(spark, f"{out_dir}/snapshot_ingest")
+        self.chunk_lines = chunk_lines
         self.history = BatchTable(spark, f"{self.folder}/history", _FILE_RECORDS)
 
     def transform(self, landed: DataFrame) -> DataFrame:
         return feed_files(landed)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        files = materialize(inspect_files(batch))
-        records = with_days_left(unified_file_records(files), F.col("snapshot_date"))
+        files, parts = inspect_once(batch, chunk_lines=self.chunk_lines)
+        records = with_days_left(unified_file_records(parts), F.col("snapshot_date"))
         side_by_side(self.spark, lambda: self.history.commit(records, batch_no), lambda: quarantine(files, self.folder))
 
     def read(self) -> DataFrame:
@@ -58,10 +63,16 @@ class AlertRefresh(IncrementalJob):
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, subscriptions: DataFrame, as_of: date, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        subscriptions: DataFrame,
+        as_of: date,
+        buckets: int = BUCKETS,
+        chunk_lines: int | None = None,
     ):
         self.subscriptions, self.as_of, self.published = subscriptions, as_of, f"{out_dir}/alert_refresh"
-        self.tables = RefreshedAlerts(spark, self.published, as_of)
+        self.tables, self.chunk_lines = RefreshedAlerts(spark, self.published, as_of), chunk_lines
         super().__init__(spark, self.tables.path)
         self._bucket = F.pmod("zone_id", F.lit(buckets)).cast("int")
 
@@ -75,14 +86,14 @@ class AlertRefresh(IncrementalJob):
         tables, slim = self.tables, materialize(batch.drop("file_text"))
         serving = tables.serving.read_touched(slim.select(*ZONE_FEED), batch_no, self._buckets_of(slim))
         chosen = latest_by_date(union_feeds([slim, serving]), self.as_of)
-        winners = materialize(inspect_files(batch, chosen).drop("broken_text"))
+        winners, parts = inspect_once(batch, chosen, self.chunk_lines)
         if not (buckets := self._buckets_of(winners)):
             return
         zones = winners.select("zone_id").distinct()
         held, *_ = side_by_side(
             self.spark,
             lambda: materialize(keep_matching(tables.deltas.read(batch_no, buckets), zones).drop("bucket")),
-            lambda: commit(tables.records, with_days_left(unified_file_records(winners), day(self.as_of))),
+            lambda: commit(tables.records, with_days_left(unified_file_records(parts), day(self.as_of))),
             lambda: commit(tables.serving, winners),
         )
         deltas = materialize(_deltas(winners, tables.records.read_batches({batch_no}), held))
@@ -108,13 +119,18 @@ class AlertRefresh(IncrementalJob):
 
 
 def stream_ingest_snapshots(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    chunk_lines: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Unify each newly landed file once, however late it is, and append its records to the history.
 
     A real file that was rewritten in place since the last run is a new delivery with an id of its own.
     """
-    job = SnapshotIngest(spark, output_folder(spark, out_dir))
+    job = SnapshotIngest(spark, output_folder(spark, out_dir), chunk_lines)
     return job.catch_up(_deliveries(Tables(spark, data_dir), job.folder, files_per_batch))
 
 
@@ -125,10 +141,11 @@ def stream_refresh_alerts(
     as_of: date = LANDED_RUN_DATE,
     buckets: int = BUCKETS,
     files_per_batch: int | None = None,
+    chunk_lines: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the combined rows and the outbox as files land. A late, old file never displaces a newer one."""
-    return _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, out_dir).read()
+    return _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, chunk_lines, out_dir).read()
 
 
 def stream_closing_counts(
@@ -138,21 +155,24 @@ def stream_closing_counts(
     as_of: date = LANDED_RUN_DATE,
     buckets: int = BUCKETS,
     files_per_batch: int | None = None,
+    chunk_lines: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep count of how many notices close in each zone on each day from the run date on, as files land.
 
     These are the counts behind the messages of `stream_refresh_alerts`, with which it can share an `out_dir`.
     """
-    counts = _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, out_dir).tables.closing_counts()
+    job = _refreshed(Tables(spark, data_dir), as_of, buckets, files_per_batch, chunk_lines, out_dir)
+    counts = job.tables.closing_counts()
     closing_date = F.date_add(day(as_of), DAYS_LEFT).alias("closing_date")
     return counts.select("zone_id", closing_date, DAYS_LEFT, F.col("closing").alias("closing_count"))
 
 
 def _refreshed(
-    tables: Tables, as_of: date, buckets: int, files_per_batch: int | None, out_dir: str | None
+    tables: Tables, as_of: date, buckets: int, files_per_batch: int | None, chunk_lines: int | None, out_dir: str | None
 ) -> AlertRefresh:
-    job = AlertRefresh(tables.spark, output_folder(tables.spark, out_dir), tables.read("subscriptions"), as_of, buckets)
+    folder = output_folder(tables.spark, out_dir)
+    job = AlertRefresh(tables.spark, folder, tables.read("subscriptions"), as_of, buckets, chunk_lines)
     job.start(_deliveries(tables, job.published, files_per_batch)).awaitTermination()
     return job
 
