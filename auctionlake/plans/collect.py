@@ -7,11 +7,13 @@ crawl of the latest run.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auctionlake.feeds import ALBION, RECORD, WEB3, Feed
+from auctionlake.functions.dates import is_any_day
 from auctionlake.operators.crawls import Collected, collect_cards, collect_details, collect_lots
 from auctionlake.operators.pages import distinct_pages
 from auctionlake.operators.paging import MAX_LOT_PAGES, limited_lot_pages
@@ -51,9 +53,15 @@ def collect_web3_snapshots(
     return store_collected(collected, output_folder(spark, out_dir))
 
 
-def collect_feeds(tables: Tables, first: date | None, last: date | None = None) -> list[Collected]:
-    """What the crawls of all three sites gave between the dates that are given."""
+def collect_feeds(
+    tables: Tables, first: date | None, last: date | None = None, days: Collection[date] | None = None
+) -> list[Collected]:
+    """What the crawls of all three sites gave between the dates that are given, and only on `days` if given."""
+    if days is not None and not days:
+        return []
     pages, fetches = tables.dated("list_pages", first, last), tables.dated("detail_pages", first, last)
+    if days:
+        pages, fetches = (rows.where(is_any_day("snapshot_date", days)) for rows in (pages, fetches))
     return side_by_side(tables.spark, lambda: _cards(pages), lambda: _lots(pages), lambda: _details(pages, fetches))
 
 

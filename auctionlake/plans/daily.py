@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.defaults import CAPTURED_RUN_DATE
-from auctionlake.feeds import SNAPSHOT
-from auctionlake.functions.dates import day
+from auctionlake.feeds import SNAPSHOT, is_feed
+from auctionlake.functions.dates import day, is_any_day
 from auctionlake.operators.alerting import OUTBOX, compose_digests
 from auctionlake.operators.crawls import Collected
 from auctionlake.operators.execution import broadcast_if_small, keep_matching
@@ -22,21 +23,27 @@ from auctionlake.operators.feed_files import (
     inspect_files,
     latest_by_date,
 )
+from auctionlake.operators.file_chunks import Inspected
 from auctionlake.operators.listings import last_per
 from auctionlake.operators.pages import CRAWLED_FEEDS
+from auctionlake.operators.snapshots import join_snapshots
 from auctionlake.operators.unify import align, unify, union_feeds, with_days_left
 from auctionlake.plans.alerts import attachments_from_outbox, store_outbox
 from auctionlake.plans.collect import collect_feeds, collected_snapshots, store_collected
 from auctionlake.plans.combine import report_feed_statuses, store_combined
+from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.csv_export import export_name, write_export
-from auctionlake.sources.parquet import run_date_path
+from auctionlake.sources.ledger import backlog
+from auctionlake.sources.parquet import partition_dates, replace_partitions, run_date_path
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.tables import Tables
 from auctionlake.sources.takes import Take
 
 _OUTCOME = (*SNAPSHOT, "file_id", "status", "record_count")
+_CRAWL_OUTCOMES = "crawl_outcomes"
+_CRAWL_SCHEMA = "zone_id bigint, feed string, status string, record_count bigint, snapshot_date date"
 
 
 def daily_run(
@@ -45,6 +52,7 @@ def daily_run(
     *,
     as_of: date = CAPTURED_RUN_DATE,
     since: date | None = None,
+    chunk_lines: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """From captured pages and landed files to snapshots, the combined table, its export and the outbox.
@@ -54,16 +62,27 @@ def daily_run(
     doubles its output, so a run that was stopped is finished by running it again. A rerun replaces the
     combined table, the export and the outbox together, and only once it has all three. Returns the outbox.
 
-    With `since`, only the crawls and deliveries from that day on are collected and checked. Older
-    crawls serve from the snapshots that earlier runs stored in the same `out_dir`.
+    Only the days whose pages or deliveries have changed since the last finished run into `out_dir` are collected
+    and checked, and the other crawls serve from its snapshots. The result is that of a run from scratch. With
+    `since`, all days from then on are read instead, and no earlier one. With `chunk_lines`, several tasks parse
+    each file.
     """
     folder, tables = output_folder(spark, out_dir), Tables(spark, data_dir)
-    crawled, files = side_by_side(
-        spark, lambda: collect_feeds(tables, since, as_of), lambda: _check_deliveries(tables, since, as_of, folder)
-    )
-    earlier = _stored_up_to(spark, folder, min(since - timedelta(days=1), as_of)) if since else []
-    storing = (partial(store_collected, collected, folder) for collected in crawled)
-    return side_by_side(spark, lambda: _combine_and_alert(tables, crawled + earlier, files, folder, as_of), *storing)[0]
+    with backlog(tables, out_dir, "daily_run", since, as_of) as due:
+        crawled, files = side_by_side(
+            spark,
+            lambda: collect_feeds(tables, since, as_of, due.crawl_days),
+            lambda: _check_deliveries(tables, due.deliveries_since, chunk_lines, as_of, folder),
+        )
+        if since:
+            earlier = _stored_up_to(spark, folder, min(since - timedelta(days=1), as_of))
+        else:
+            earlier = _settled(spark, folder, due.settled_days)
+        storing = [partial(store_collected, collected, folder) for collected in crawled]
+        if out_dir and crawled:
+            storing.append(partial(_keep_outcomes, crawled, folder, since, as_of, due.settled_days))
+        alerting = partial(_combine_and_alert, tables, crawled + earlier, files, folder, as_of)
+        return side_by_side(spark, alerting, *storing)[0]
 
 
 def daily_run_attachments(
@@ -72,23 +91,47 @@ def daily_run_attachments(
     *,
     as_of: date = CAPTURED_RUN_DATE,
     since: date | None = None,
+    chunk_lines: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The daily run, and then every message's CSV attachment from the tables that it stored: all a mailer needs."""
     folder = output_folder(spark, out_dir)
-    daily_run(spark, data_dir, as_of=as_of, since=since, out_dir=folder)
+    daily_run(spark, data_dir, as_of=as_of, since=since, chunk_lines=chunk_lines, out_dir=folder)
     return attachments_from_outbox(spark, folder, as_of)
 
 
-def _check_deliveries(tables: Tables, since: date | None, as_of: date, folder: str) -> DataFrame:
+def _check_deliveries(
+    tables: Tables, since: date | None, chunk_lines: int | None, as_of: date, folder: str
+) -> Inspected:
     """Quarantine the broken deliveries, and return each feed's latest-dated file, inspected. None is parsed twice."""
-    files = feed_files(tables.landed())
-    latest = materialize(inspect_files(files, latest_by_date(files, as_of)))
-    others = feed_files(tables.landed(since)).join(broadcast_if_small(latest.select("file_id")), "file_id", "anti")
-    quarantine(latest.unionByName(inspect_files(others)), folder)
+    latest = inspect_landed(tables, None, chunk_lines, latest_by_date(feed_files(tables.landed()), as_of))
+    latest_ids = broadcast_if_small(latest.files.select("file_id"))
+    others = feed_files(tables.landed(since)).join(latest_ids, "file_id", "anti")
+    judged = inspect_landed(tables, since, chunk_lines, others).files if chunk_lines else inspect_files(others)
+    quarantine(latest.files.unionByName(judged), folder)
     return latest
 
 
+def _keep_outcomes(
+    crawled: list[Collected], folder: str, first: date | None, last: date, settled: Collection[date]
+) -> None:
+    """Store how each crawl ended, in place of all outcomes between the two dates but those of the `settled` days."""
+    crawls, table = union_feeds(collected.crawls for collected in crawled), f"{folder}/{_CRAWL_OUTCOMES}"
+    stored = partition_dates(crawls.sparkSession, table, "snapshot_date")
+    redone = (value for value in stored if (first or value) <= value <= last and value not in settled)
+    replace_partitions(crawls, table, "snapshot_date", redone)
+
+
+def _settled(spark: SparkSession, folder: str, days: Collection[date]) -> list[Collected]:
+    """What finished runs collected on these days, failed crawls included. This run writes only other dates."""
+    if not days:
+        return []
+    on_those_days = is_any_day("snapshot_date", days)
+    crawls = spark.read.schema(_CRAWL_SCHEMA).parquet(f"{folder}/{_CRAWL_OUTCOMES}").where(on_those_days)
+    records = {feed: collected_snapshots(spark, folder, feed).records() for feed in CRAWLED_FEEDS}
+    return [Collected(feed, crawls.where(is_feed(feed)), rows.where(on_those_days)) for feed, rows in records.items()]
+
+
 def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collected]:
     """What earlier runs collected. This run writes only later dates, so these folders stay as they are."""
     found, old = [], F.col("snapshot_date") <= day(last)
@@ -101,17 +144,22 @@ def _stored_up_to(spark: SparkSession, folder: str, last: date) -> list[Collecte
 
 
 def _combine_and_alert(
-    tables: Tables, crawled: list[Collected], files: DataFrame, folder: str, as_of: date
+    tables: Tables, crawled: list[Collected], files: Inspected, folder: str, as_of: date
 ) -> DataFrame:
     crawls = union_feeds(collected.crawls for collected in crawled)
-    chosen_crawls, chosen_files = _choose(crawls, files)
+    chosen_crawls, chosen_files = _choose(crawls, files.files)
 
     crawled_records = union_feeds(align(collected.records, [collected.feed]) for collected in crawled)
-    records = union_feeds(
-        [keep_matching(crawled_records, chosen_crawls.select(*SNAPSHOT)), align(file_records(chosen_files))]
+    # A crawl that a late page has made fail may still have its earlier records in the store.
+    sound = F.col("status") == "ok"
+    from_crawls, parts = side_by_side(
+        tables.spark,
+        lambda: join_snapshots(crawled_records, chosen_crawls.where(sound).select(*SNAPSHOT), "semi"),
+        lambda: keep_matching(files.parts, chosen_files.select("file_id")),
     )
+    records = union_feeds([from_crawls, align(file_records(parts))])
     outcomes = chosen_crawls.select(*_OUTCOME).union(chosen_files.select(*_OUTCOME))
-    zones_with_data = outcomes.where(F.col("status") == "ok").select("zone_id").distinct()
+    zones_with_data = outcomes.where(sound).select("zone_id").distinct()
     statuses = feed_statuses(tables.landed().select("zone_id").union(crawls.select("zone_id")), outcomes)
 
     with Take(tables.spark, folder) as take:
@@ -128,7 +176,7 @@ def _combine_and_alert(
 
 
 def _choose(crawls: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The crawls and the inspected files that serve a zone's feed.
+    """The outcomes of the crawls and of the files that serve a zone's feed.
 
     A failed crawl ranks below everything else, so it is chosen only to be reported where there is nothing.
     """
@@ -140,4 +188,4 @@ def _choose(crawls: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     kept = ["snapshot_date", "crawled", "file_id", "status", "record_count"]
     chosen = materialize(last_per(candidates, ZONE_FEED, ["stored", "snapshot_date", "crawled"], kept))
-    return chosen.where("crawled"), keep_matching(files, chosen.where("NOT crawled").select("file_id"))
+    return chosen.where("crawled"), chosen.where("NOT crawled")

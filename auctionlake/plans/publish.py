@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, LISTING_VALUES, SNAPSHOT, Feed, is_feed
+from auctionlake.functions.dates import is_any_day
 from auctionlake.operators.changes import with_digests
 from auctionlake.operators.feed_files import file_records
 from auctionlake.operators.ordering import BlockOrder, with_position
@@ -19,6 +21,7 @@ from auctionlake.plans.collect import collect_feeds, report_crawls
 from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_failures
 from auctionlake.session import materialize, output_folder, side_by_side
+from auctionlake.sources.ledger import backlog
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.rewrites import DatedTable, LoggedTable
 from auctionlake.sources.tables import SCHEMAS, Tables
@@ -52,8 +55,10 @@ def publish_snapshot_store(
 
     The store starts from the tables of those names in `data_dir`, if it has any. Of the takes of one zone,
     feed and day, the crawl stands, or else the last sound file, or else the stored one; also across runs.
-    Broken files are quarantined, failed crawls are reported, and neither changes anything. With `since`,
-    only the crawls and deliveries from that day on are read. With `chunk_lines`, several tasks parse each file.
+    Broken files are quarantined, failed crawls are reported, and neither changes anything.
+
+    A run parses only the days whose input has changed since the last finished run into `out_dir`. With `since`,
+    it parses all crawls and deliveries from that day on instead. With `chunk_lines`, several tasks parse each file.
 
     A take whose digest and arrival are those already listed writes nothing. What the others add and withdraw
     is also appended to `<feed>_changes`, which the record streams follow. `out_dir` may be `data_dir` if its
@@ -69,27 +74,17 @@ def publish_snapshot_store(
     for table in (catalog, *record_tables.values()):
         table.check_layout()
 
-    listed = catalog.read().fillna({"origin": "stored"})
-    offers = side_by_side(
-        spark, lambda: _files(tables, since, chunk_lines, folder), lambda: _crawls(tables, since, folder)
-    )
-    if tables.has("feed_snapshots") and not tables.is_same_folder(published):
-        stored = union_feeds(tables.records(feed).drop("arrived_at") for feed in FEEDS)
-        offers.append(_Offer("stored", tables.read("feed_snapshots"), stored))
-
-    winners = materialize(_winners(offers, listed))
-    offered = union_feeds(side_by_side(spark, *(partial(_records, offer, winners) for offer in offers)))
-    is_listed_take = F.struct(*_IDENTITY).eqNullSafe(F.col("listed_take"))
-    changed = materialize(with_digests(winners, offered).where(~is_listed_take))
-    changes = materialize(_with_ids(changed, listed))
-    records = join_snapshots(offered, changes.select(*SNAPSHOT), "semi")
-
-    def publish_records(feed: Feed) -> None:
-        replaced = changes.where(is_feed(feed)).select("zone_id", "snapshot_date")
-        record_tables[feed].replace(replaced, records.where(is_feed(feed)))
-
-    side_by_side(spark, *(partial(publish_records, feed) for feed in FEEDS))
-    catalog.replace(changes.select(*SNAPSHOT), changes)
+    with backlog(tables, out_dir, "publish", since) as due:
+        files, crawls = side_by_side(
+            spark,
+            lambda: _files(tables, due.deliveries_since, chunk_lines, folder),
+            lambda: _crawls(tables, since, due.crawl_days, folder),
+        )
+        offers = [files, crawls] if crawls else [files]
+        if tables.has("feed_snapshots") and not tables.is_same_folder(published):
+            stored = union_feeds(tables.records(feed).drop("arrived_at") for feed in FEEDS)
+            offers.append(_Offer("stored", tables.read("feed_snapshots"), stored))
+        _publish(offers, catalog, record_tables)
 
     listed, aligned = catalog.read().select(*SNAPSHOT, "arrived_at"), published.aligned().drop("arrived_at")
     empty = listed.join(aligned.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "anti")
@@ -116,6 +111,24 @@ def audit_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return digested.select(*SNAPSHOT, "snapshot_id", "record_count", "digest", status.alias("status"))
 
 
+def _publish(offers: list[_Offer], catalog: DatedTable, record_tables: dict[Feed, LoggedTable]) -> None:
+    """Write the records of the winning takes that differ from the listed ones, and then list them."""
+    spark, listed = catalog.spark, catalog.read().fillna({"origin": "stored"})
+    winners = materialize(_winners(offers, listed))
+    offered = union_feeds(side_by_side(spark, *(partial(_records, offer, winners) for offer in offers)))
+    is_listed_take = F.struct(*_IDENTITY).eqNullSafe(F.col("listed_take"))
+    changed = materialize(with_digests(winners, offered).where(~is_listed_take))
+    changes = materialize(_with_ids(changed, listed))
+    records = join_snapshots(offered, changes.select(*SNAPSHOT), "semi")
+
+    def publish_records(feed: Feed) -> None:
+        replaced = changes.where(is_feed(feed)).select("zone_id", "snapshot_date")
+        record_tables[feed].replace(replaced, records.where(is_feed(feed)))
+
+    side_by_side(spark, *(partial(publish_records, feed) for feed in FEEDS))
+    catalog.replace(changes.select(*SNAPSHOT), changes)
+
+
 def _record_table(published: Tables, feed: Feed) -> LoggedTable:
     name = f"{feed.name}_records"
     return LoggedTable(published.spark, published.path(name), SCHEMAS[name], published.change_log(feed))
@@ -128,10 +141,14 @@ def _files(tables: Tables, since: date | None, chunk_lines: int | None, folder:
     return _Offer("file", sound.select(*SNAPSHOT, "arrived_at", "file_id"), parts.drop("arrived_at"))
 
 
-def _crawls(tables: Tables, since: date | None, folder: str) -> _Offer:
-    crawled = collect_feeds(tables, since)
+def _crawls(tables: Tables, since: date | None, days: Collection[date] | None, folder: str) -> _Offer | None:
+    if not (crawled := collect_feeds(tables, since, days=days)):
+        return None
     side_by_side(tables.spark, *(partial(report_crawls, collected, folder) for collected in crawled))
-    fetched = tables.dated("list_pages", since).groupBy(*SNAPSHOT).agg(F.max("fetched_at").alias("arrived_at"))
+    pages = tables.dated("list_pages", since)
+    if days:
+        pages = pages.where(is_any_day("snapshot_date", days))
+    fetched = pages.groupBy(*SNAPSHOT).agg(F.max("fetched_at").alias("arrived_at"))
     snapshots = fetched.join(union_feeds(collected.snapshots for collected in crawled), list(SNAPSHOT), "semi")
     return _Offer("crawl", snapshots, union_feeds(collected.records for collected in crawled))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.functions.dates import day
@@ -42,6 +42,12 @@ def write_partitioned_table(rows: DataFrame, path: str, *columns: str) -> DataFr
     return _read_back(rows, path)
 
 
+def partition_dates(spark: SparkSession, table: str, column: str) -> list[date]:
+    """The dates that have a folder in the table; none if it has never been written."""
+    names = (name.partition("=") for name in folders.entries(spark, table))
+    return [date.fromisoformat(value) for key, _, value in names if key == column]
+
+
 def replace_partitions(rows: DataFrame, table: str, column: str, values: Iterable[date | int]) -> None:
     """Make `rows` the content of the partitions with these `values`, even of those in which it has no row."""
     stored = set(folders.entries(rows.sparkSession, table))

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from auctionlake.feeds import ALBION, BANK_E, WEB3
+from auctionlake.operators import file_chunks
 from auctionlake.plans import daily
 from auctionlake.sources.attachments import read_attachment
 from auctionlake.sources.csv_export import read_export
@@ -70,7 +71,8 @@ def test_each_file_is_parsed_once(spark, messy_dir, monkeypatch):
         parsed.extend(row.file_id for row in inspected.select("file_id").collect())
         return inspected
 
-    monkeypatch.setattr(daily, "inspect_files", recording)
+    for module in (daily, file_chunks):
+        monkeypatch.setattr(module, "inspect_files", recording)
     daily.daily_run(spark, messy_dir)
     assert sorted(parsed) == sorted(file["file_id"] for file in brute_force.feed_files(messy_dir))
 

@@ -1,5 +1,6 @@
 """Files parsed in chunks give what a character-by-character reading of the whole file gives."""
 
+import os
 import random
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from auctionlake.operators.feed_files import feed_files
 from auctionlake.operators.file_chunks import chunk_states, cut_into_chunks
-from auctionlake.plans import files
+from auctionlake.plans import combine, daily, deliveries, files
 from auctionlake.sources.landing import read_landing_chunks
 from auctionlake.sources.tables import Tables
+from auctionlake.streaming import landing
 from tests import brute_force
-from tests.support import ALBION_HEADER, assert_same_rows, landed, settings, write_tables
+from tests.support import ALBION_HEADER, assert_same_rows, landed, rows_of, settings, write_tables
 from tests.test_files import expected_cells, expected_statuses
 
 NAME = "albion_auctions_20250620.csv"
@@ -43,8 +45,8 @@ def test_arbitrary_mixes_of_quotes_and_line_ends(spark, tmp_path, out_dir, chunk
     chance, starts = random.Random(chunk_lines), ["", "a,b,c\td\te\n", ALBION_HEADER]
     texts = [chance.choice(starts) + "".join(chance.choices(pieces, k=number % 24)) for number in range(3000)]
     names = [NAME, "ibbi_auctions_20250620.xls"]
-    deliveries = [landed(file_id, chance.choice(names), text) for file_id, text in enumerate(texts)]
-    data_dir = write_tables(tmp_path, landed_files=deliveries)
+    delivered = [landed(file_id, chance.choice(names), text) for file_id, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, landed_files=delivered)
 
     statuses = expected_statuses(data_dir)
     assert_same_rows(files.validate_landed_files(spark, data_dir, chunk_lines=chunk_lines, out_dir=out_dir), statuses)
@@ -80,3 +82,32 @@ def test_a_merge_in_chunks_keeps_the_last_sound_file(spark, tmp_path):
     data_dir = write_tables(tmp_path, landed_files=[landed(number, NAME, text) for number, text in enumerate(texts)])
     store = files.upsert_feed_snapshots(spark, data_dir, chunk_lines=1)
     assert sorted(store.select("file_id", "row_no", "auction_id").collect()) == [(1, 1, "a"), (1, 2, "b")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        files.feed_status,
+        files.load_ibbi_exports,
+        combine.combine_landed_files,
+        deliveries.snapshot_change_log,
+        daily.daily_run,
+        landing.stream_ingest_snapshots,
+        landing.stream_refresh_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_gives_the_same_rows_in_chunks(spark, messy_dir, job):
+    whole = rows_of(job(spark, messy_dir))
+    assert whole
+    assert_same_rows(job(spark, messy_dir, chunk_lines=2), whole)
+
+
+def test_combining_real_files_in_chunks_takes_only_the_last_of_a_feed(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    texts = {"albion_auctions_20250621.csv": "old", NAME: 'a,"x\ny"\nb', "web3_auctions_20250620.csv": "broken"}
+    for second, (name, text) in enumerate(texts.items()):
+        (tmp_path / "landing" / name).write_text(ALBION_HEADER + text)
+        os.utime(tmp_path / "landing" / name, (second, second))
+    combined = combine.combine_landed_files(spark, str(tmp_path), chunk_lines=1)
+    assert sorted(row.auction_id for row in combined.collect()) == ["a", "b"]
