@@ -4,6 +4,10 @@ The two substring operators look at every position of every text. A row per posi
 times the corpus, so they work on shards: a few megabytes of whole documents that a task holds as
 arrays. A shard's documents and their order depend on their content alone, so a position in a shard
 means the same in every pass, and in a task that runs again after an executor was lost.
+
+Keys travel in arrays, one row per receiver. Shards and buckets both grow with the corpus, so a shard does not
+address every bucket: its keys pass through as many levels of relays as it takes for no sender to have more
+than `_FAN_OUT` receivers. Each relay adds up equal keys, and the totals return the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auctionlake.llm.arrays import flat_values, lists, mix, run_offsets
+from auctionlake.llm.arrays import flat_values, lists, mix, owners_of, run_offsets
 from auctionlake.llm.columns import ordered_id, text_of, unused_name
 
 SHARD_BYTES = 4 << 20
@@ -28,7 +32,13 @@ _ROW_BYTES = 64
 _SHARDS_PER_BUCKET = 4
 # A task of any pass gets about the share of this many shards at most.
 _SHARDS_PER_TASK = 32
+# With this many receivers a sender, 100 TB take two levels of relays.
+_FAN_OUT = 256
 _MIXED = 0
+# A key is a bucket and a tag. Where a row's keys are of several buckets, `shifts` lead from its own to theirs.
+_KEYS = "shard bigint, bucket bigint, tags array<int>, shifts array<int>"
+_QUESTIONS = _KEYS + ", counts array<{}>, marks array<bigint>"
+_ANSWERS = _KEYS + ", buckets bigint, counts array<bigint>, mixed array<boolean>"
 
 
 class Shard(NamedTuple):
@@ -51,6 +61,14 @@ class Keys(NamedTuple):
     marks: np.ndarray | None = None
 
 
+class _Tally(NamedTuple):
+    """Distinct shortened keys in ascending order. `marks` is empty in a census without marks."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    marks: np.ndarray
+
+
 class Shards:
     """The documents, dealt evenly into shards of about `shard_bytes`. Copies of a text spread like any rows."""
 
@@ -85,21 +103,20 @@ class Shards:
         however hot. Keys are shortened to a bucket and 32 bits, so a few get the counts and marks of
         another as well as their own; none ever gets too low a count, and all shards get the same answer.
         """
-        buckets = self._buckets
+        buckets, span = self._buckets, 1
+        while span * _FAN_OUT < buckets:
+            span *= _FAN_OUT
 
         def send(rows: pa.Table, *own_notes: pa.Table) -> pa.Table:
             shard = _shard(_in_order(rows))
-            return _shard_counts(shard.number, keys_of(shard, *own_notes), buckets)
+            return _questions(shard.number, _tally_of(keys_of(shard, *own_notes), buckets), span)
 
-        schema = "bucket bigint, shard bigint, tags array<int>, counts array<int>, marks array<bigint>"
+        schema = _QUESTIONS.format("int")
         if notes is None:
             sent = self._rows.groupBy("shard").applyInArrow(lambda rows: send(rows), schema)
         else:
             sent = self._with_notes(lambda rows, own_notes: send(rows, own_notes), notes, schema)
-        return self.grouped(sent, "bucket").applyInArrow(
-            lambda counts: _total_counts(counts, at_least, buckets),
-            "shard bigint, bucket bigint, buckets bigint, tags array<int>, counts array<bigint>, mixed array<boolean>",
-        )
+        return self._answered(sent, span, at_least)
 
     def rewrite(self, work: Callable[[Shard, pa.Table], pa.Array], notes: DataFrame, fields: str) -> DataFrame:
         """The documents with the `fields` of the struct that `work` gives for each. A null `text` stays null."""
@@ -114,6 +131,27 @@ class Shards:
         columns["text"] = F.when(~F.col("text"), columns["text"])
         return result.select("row.*", "new").toDF(*self._docs.columns, new).withColumns(columns).drop(new)
 
+    def _answered(self, sent: DataFrame, span: int, at_least: int) -> DataFrame:
+        """The answers to rows whose keys are of up to `span` buckets. To the next level a relay is a `shard`."""
+        buckets, narrower, received = self._buckets, span // _FAN_OUT, self.grouped(sent, "bucket")
+
+        def count(asked: pa.Table) -> pa.Table:
+            tally, places = _added_up(asked)
+            mixed = tally.marks == _MIXED if len(tally.marks) else np.zeros(len(tally.keys), bool)
+            return _answers(asked, (tally.counts * (tally.counts >= at_least))[places], mixed[places], buckets)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return _questions(asked["bucket"][0].as_py(), _added_up(asked)[0], narrower)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _answers(asked, *_found(answers, _keys_in(asked)), buckets)
+
+        if span == 1:
+            return received.applyInArrow(lambda asked: count(asked), _ANSWERS)
+        relayed = received.applyInArrow(lambda asked: pass_on(asked), _QUESTIONS.format("bigint"))
+        returned = self._answered(relayed, narrower, at_least).groupBy("shard")
+        return received.cogroup(returned).applyInArrow(lambda asked, answers: pass_back(asked, answers), _ANSWERS)
+
     def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
         # Where the session's partitions suffice, no number is given, which leaves Spark free to merge them.
         tasks, usual = self.count // _SHARDS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -125,11 +163,13 @@ class Shards:
 
 def look_up(census: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's count in the corpus, 0 if it is under the census's threshold, and whether its marks differ."""
+    return _found(census, _shortened(hashes, census["buckets"][0].as_py()) if len(census) else hashes)
+
+
+def _found(census: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(census):
-        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-    tags, lengths = flat_values(census["tags"])
-    known = np.repeat(census["bucket"].to_numpy(), lengths) << 32 | tags.view(np.uint32)
-    places = pc.index_in(_shortened(hashes, census["buckets"][0].as_py()), pa.array(known)).fill_null(-1).to_numpy()
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    places = pc.index_in(keys, pa.array(_keys_in(census))).fill_null(-1).to_numpy()
     counts, mixed = np.append(flat_values(census["counts"])[0], 0), np.append(flat_values(census["mixed"])[0], False)
     return counts[places], mixed[places]
 
@@ -152,7 +192,7 @@ def _common_marks(marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(least == np.maximum.reduceat(marks, starts), least, _MIXED)
 
 
-def _shard_counts(shard: int, keys: Keys, buckets: int) -> pa.Table:
+def _tally_of(keys: Keys, buckets: int) -> _Tally:
     short = _shortened(keys.hashes, buckets)
     order = np.argsort(short, kind="stable")
     starts = run_offsets(short[order])[:-1]
@@ -160,43 +200,62 @@ def _shard_counts(shard: int, keys: Keys, buckets: int) -> pa.Table:
     if keys.owners is not None:
         counted[1:] = np.diff(keys.owners[order]) != 0
         counted[starts] = 1
-    distinct = short[order[starts]]
-    offsets = run_offsets(distinct >> 32)
-    if keys.marks is None:
-        marks = lists(np.empty(0, np.int64), np.zeros_like(offsets))
-    else:
-        marks = lists(_common_marks(keys.marks.view(np.int64)[order] | 1, starts), offsets)
+    marks = np.empty(0, np.int64) if keys.marks is None else _common_marks(keys.marks.view(np.int64)[order] | 1, starts)
+    return _Tally(short[order[starts]], np.add.reduceat(counted, starts, dtype=np.int32), marks)
+
+
+def _added_up(asked: pa.Table) -> tuple[_Tally, np.ndarray]:
+    """One tally of what several senders ask, and the place in it of each key that they sent."""
+    keys = _keys_in(asked)
+    order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+    runs = run_offsets(keys[order])
+    places[order], starts = owners_of(np.diff(runs)), runs[:-1]
+    counts = np.add.reduceat(flat_values(asked["counts"])[0][order], starts, dtype=np.int64)
+    if len(marks := flat_values(asked["marks"])[0]):
+        marks = _common_marks(marks[order], starts)
+    return _Tally(keys[order[starts]], counts, marks), places
+
+
+def _questions(sender: int, tally: _Tally, span: int) -> pa.Table:
+    """A row for each run of `span` buckets. The run has as many receivers, which share its senders among them."""
+    shifts = (tally.keys >> 32) % span - sender % span
+    receivers = (tally.keys >> 32) - shifts
+    offsets = run_offsets(receivers)
     return pa.table(
         {
-            "bucket": distinct[offsets[:-1]] >> 32,
-            "shard": np.full(len(marks), shard),
-            "tags": lists(distinct.astype(np.int32), offsets),
-            "counts": lists(np.add.reduceat(counted, starts, dtype=np.int32), offsets),
-            "marks": marks,
+            "shard": np.full(len(offsets) - 1, sender),
+            "bucket": receivers[offsets[:-1]],
+            "tags": lists(tally.keys.astype(np.int32), offsets),
+            "shifts": lists(shifts.astype(np.int32), offsets * shifts.any()),
+            "counts": lists(tally.counts, offsets),
+            "marks": lists(tally.marks, offsets * bool(len(tally.marks))),
         }
     )
 
 
-def _total_counts(sent: pa.Table, at_least: int, buckets: int) -> pa.Table:
-    tags, lengths = flat_values(sent["tags"])
-    order = np.argsort(tags)
-    runs = run_offsets(tags[order])
-    counts, mixed = np.empty(len(tags), np.int64), np.zeros(len(tags), bool)
-    totals = np.add.reduceat(flat_values(sent["counts"])[0][order], runs[:-1], dtype=np.int64)
-    counts[order] = np.repeat(totals, np.diff(runs))
-    if len(marks := flat_values(sent["marks"])[0]):
-        mixed[order] = np.repeat(_common_marks(marks[order], runs[:-1]) == _MIXED, np.diff(runs))
-
-    wanted = counts >= at_least
-    shards = np.repeat(sent["shard"].to_numpy(), lengths)[wanted]
-    offsets = run_offsets(shards)
+def _answers(asked: pa.Table, counts: np.ndarray, mixed: np.ndarray, buckets: int) -> pa.Table:
+    """A row for each sender, with those of its keys that have a count."""
+    wanted, bucket = counts > 0, asked["bucket"][0].as_py()
+    keys = _keys_in(asked)[wanted]
+    senders = np.repeat(asked["shard"].to_numpy(), np.asarray(pc.list_value_length(asked["tags"])))[wanted]
+    shifts, offsets = (keys >> 32) - bucket, run_offsets(senders)
     return pa.table(
         {
-            "shard": shards[offsets[:-1]],
-            "bucket": np.full(len(offsets) - 1, sent["bucket"][0].as_py()),
+            "shard": senders[offsets[:-1]],
+            "bucket": np.full(len(offsets) - 1, bucket),
+            "tags": lists(keys.astype(np.int32), offsets),
+            "shifts": lists(shifts.astype(np.int32), offsets * shifts.any()),
             "buckets": np.full(len(offsets) - 1, buckets),
-            "tags": lists(tags[wanted], offsets),
             "counts": lists(counts[wanted], offsets),
             "mixed": lists(mixed[wanted], offsets),
         }
     )
+
+
+def _keys_in(rows: pa.Table) -> np.ndarray:
+    tags, lengths = flat_values(rows["tags"])
+    buckets = np.repeat(rows["bucket"].to_numpy(), lengths)
+    shifts, shifted = flat_values(rows["shifts"])
+    if len(shifts):
+        buckets[np.repeat(shifted > 0, lengths)] += shifts
+    return buckets << 32 | tags.view(np.uint32)
