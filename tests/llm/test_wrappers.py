@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
@@ -86,6 +87,45 @@ def test_a_wrapper_holds_the_constant_texts_of_its_host(spark):
     assert constants[-2:] == [(len("Thank you for reading."), 20), (len(prose("notice", 300)), 10)]
 
 
+def plain_slots(sources, template):
+    """By the steps that lead to a slot: its pages, the length of its varying text, and its constants."""
+    texts, slots = defaultdict(list), {}
+    for page in map(Page, sources):
+        shape, paths, own = page.shape(), [()], defaultdict(set)
+        for parent, step in zip(shape[1][1:], TreeMatcher().steps(shape, template)[1:]):
+            paths.append((*paths[parent], step))
+        for block in page.blocks:
+            own[paths[block.node]].add((block.text, len(block.text) - block.linked))
+        for path, found in own.items():
+            texts[path].append(found)
+    for path, per_page in texts.items():
+        counted = [(size, count) for (_, size), count in Counter(text for own in per_page for text in own).items()]
+        least = max(2, 0.8 * len(per_page))
+        varying = sum(size * count for size, count in counted if count < least)
+        slots[path] = len(per_page), varying, sorted((size, count) for size, count in counted if count >= least)
+    return slots
+
+
+def test_induction_equals_counting_in_memory(spark):
+    layouts = {"a": [semantic] * 9 + [bare] * 4, "b": [unnamed] * 11, "c": [tabular] * 12, "d": [tabular] * 7}
+    sites = {host: [each(n, *article(n)) for n, each in enumerate(own)] for host, own in layouts.items()}
+    rows = [(f"https://{host}/", html) for host, sources in sites.items() for html in [*sources, sources[0]]]
+    learned = {host: json.loads(wrapper) for host, wrapper in induce_wrappers(pages(spark, rows)).collect()}
+    plain = {host: plain_slots(sites[host], json.loads(learned[host]["template"])) for host in sites}
+
+    for host, wrapper in learned.items():
+        shapes = Counter(json.dumps(Page(html).shape(), separators=(",", ":")) for html in sites[host])
+        assert shapes[wrapper["template"]] == max(shapes.values())
+        alike, expected = [plain[other] for other in sites if learned[other]["template"] == wrapper["template"]], []
+        for path, (count, varying, constants) in plain[host].items():
+            counts, lengths, _ = zip(*(slots[path] for slots in alike if path in slots))
+            expected.append((constants, round((varying + 3 * (sum(lengths) / sum(counts))) / (count + 3), 6)))
+        assert sorted(expected) == sorted(
+            (sorted((text["size"], text["pages"]) for text in slot["constants"]), round(slot["varying"], 6))
+            for slot in wrapper["slots"]
+        )
+
+
 def test_odd_pages(spark):
     long = [prose(number, 30) for number in range(3000)]
     cases = [
