@@ -1,8 +1,18 @@
 """What the corpus jobs return, in plain DuckDB SQL, where SQL can state it. The statements ignore cost."""
 
+import re
 from importlib.resources import files
 
 
 def statement(job: str) -> str:
-    """The statement for a job of `auctionlake.llm.jobs`, over a view `documents` whose ids are distinct."""
-    return (files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+    """The statement for a job of `auctionlake.llm.jobs`, over views of its tables. Document ids must be distinct."""
+    return with_checksums(_read(job))
+
+
+def with_checksums(query: str) -> str:
+    """Spell out each `crc32(column)`, a function that DuckDB lacks."""
+    return re.sub(r"crc32\((\w+)\)", lambda call: _read("crc32").format(text=call[1]), query)
+
+
+def _read(name: str) -> str:
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

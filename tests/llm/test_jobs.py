@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 
 from auctionlake.llm import jobs
-from auctionlake.llm.statements import statement
+from auctionlake.llm.statements import statement, with_checksums
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 
 
@@ -25,6 +25,18 @@ def test_job_equals_its_statement(spark, sample_dir, job):
     assert_same_rows(job(spark, smallest), expected)
 
 
+@pytest.mark.parametrize(("job", "column"), [(jobs.spelling_groups, "n_near"), (jobs.importance_sample, "rank")])
+def test_word_job_equals_its_statement(spark, sample_dir, job, column):
+    expected = run_sql(sample_dir, statement(job.__name__), ["documents", "benchmark"])
+    assert any(row[column] for row in expected)
+    assert_same_rows(job(spark, sample_dir), expected)
+
+
+def test_the_checksum_of_the_statements_is_that_of_zlib():
+    query = with_checksums("SELECT text, crc32(text) AS found FROM unnest(['', 'a', 'Ünï 🙂']) AS texts(text)")
+    assert all(row["found"] == zlib.crc32(row["text"].encode()) for row in run_sql("", query, []))
+
+
 def test_toxicity_of_held_out_documents(spark, sample_dir):
     toxic, rows = by_id(sample_dir, "labels", "toxic"), rows_of(jobs.toxicity_scores(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
