@@ -1,4 +1,4 @@
-"""The whole daily run in one job."""
+"""The whole daily run in one job, and what is waiting for its next run."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ from auctionlake.plans.files import inspect_landed
 from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.csv_export import export_name, write_export
-from auctionlake.sources.ledger import backlog
+from auctionlake.sources.ledger import backlog, day_states
 from auctionlake.sources.parquet import partition_dates, replace_partitions, run_date_path
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.tables import Tables
@@ -100,6 +100,19 @@ def daily_run_attachments(
     return attachments_from_outbox(spark, folder, as_of)
 
 
+def input_backlog(
+    spark: SparkSession, data_dir: str, *, of_job: str = "daily_run", out_dir: str | None = None
+) -> DataFrame:
+    """Show which days the next `daily_run` or `publish_snapshot_store` into `out_dir` has to parse, and why.
+
+    One row per day of the `crawls` and of the `deliveries`, with its number of pages or files. Its `state` is `new`,
+    `changed` since the last run, `unfinished` because a rerun was stopped, or `settled`. Nothing is written.
+    """
+    if of_job not in ("daily_run", "publish_snapshot_store"):
+        raise ValueError(f"{of_job} keeps no ledger of its input.")
+    return day_states(Tables(spark, data_dir), output_folder(spark, out_dir), of_job)
+
+
 def _check_deliveries(
     tables: Tables, since: date | None, chunk_lines: int | None, as_of: date, folder: str
 ) -> Inspected:

@@ -74,7 +74,7 @@ def publish_snapshot_store(
     for table in (catalog, *record_tables.values()):
         table.check_layout()
 
-    with backlog(tables, out_dir, "publish", since) as due:
+    with backlog(tables, out_dir, "publish_snapshot_store", since) as due:
         files, crawls = side_by_side(
             spark,
             lambda: _files(tables, due.deliveries_since, chunk_lines, folder),

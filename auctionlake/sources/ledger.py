@@ -21,6 +21,7 @@ from auctionlake.sources.append_log import AppendLog
 from auctionlake.sources.tables import Tables
 
 _CRAWLS, _DELIVERIES = "crawls", "deliveries"
+_DAY = ("input", "day")
 _ENTRY = "entry_no bigint, input string, day date, stamp bigint"
 
 Stamps = dict[tuple[str, date], int | None]
@@ -50,8 +51,8 @@ def backlog(
     if not out_dir:
         yield Backlog(None, frozenset(), since)
         return
-    log = AppendLog(tables.spark, f"{out_dir}/_ledgers/{job}", _ENTRY)
-    finished, found = _latest_entries(log), _stamps(tables, since, last)
+    log = _ledger(tables, out_dir, job)
+    finished, found = _collected(_latest_entries(log)), _collected(_stamps(tables, since, last))
     due = {key: stamp for key, stamp in found.items() if since or finished.get(key) != stamp}
     _enter(log, {key: None for key in due if finished.get(key) is not None})
 
@@ -62,9 +63,25 @@ def backlog(
     _enter(log, due)
 
 
-def _stamps(tables: Tables, since: date | None, last: date | None) -> Stamps:
+def day_states(tables: Tables, out_dir: str, job: str) -> DataFrame:
+    """Every `day` of each `input` with its `row_count`, and its `state` in the ledger of `job`."""
+    entered = _latest_entries(_ledger(tables, out_dir, job)).select(*_DAY, F.struct("stamp").alias("entry"))
+    state = (
+        F.when(F.col("entry").isNull(), "new")
+        .when(F.col("entry.stamp").isNull(), "unfinished")
+        .when(F.col("entry.stamp") == F.col("stamp"), "settled")
+        .otherwise("changed")
+    )
+    return _stamps(tables).join(entered, list(_DAY), "left").select(*_DAY, "row_count", state.alias("state"))
+
+
+def _ledger(tables: Tables, out_dir: str, job: str) -> AppendLog:
+    return AppendLog(tables.spark, f"{out_dir}/ledgers/{job}", _ENTRY)
+
+
+def _stamps(tables: Tables, since: date | None = None, last: date | None = None) -> DataFrame:
     def versions(rows: DataFrame, name: str, dated_by: str, version: Column) -> DataFrame:
-        return rows.select(F.lit(name), F.col(dated_by).cast("date"), version).toDF("input", "day", "version")
+        return rows.select(F.lit(name), F.col(dated_by).cast("date"), version).toDF(*_DAY, "version")
 
     part_file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     # The id of a real file already stands for its path and time.
@@ -76,15 +93,16 @@ def _stamps(tables: Tables, since: date | None, last: date | None) -> Stamps:
             versions(tables.landed(since), _DELIVERIES, "arrived_at", delivery),
         ]
     )
-    return _per_day(held.dropna().distinct(), F.bit_xor("version"))
+    per_file = held.dropna().groupBy(*_DAY, "version").count()
+    return per_file.groupBy(*_DAY).agg(F.bit_xor("version").alias("stamp"), F.sum("count").alias("row_count"))
 
 
-def _latest_entries(log: AppendLog) -> Stamps:
-    return _per_day(log.read(), F.max_by("stamp", "entry_no")) if log.last_batch() else {}
+def _latest_entries(log: AppendLog) -> DataFrame:
+    return log.read().groupBy(*_DAY).agg(F.max_by("stamp", "entry_no").alias("stamp"))
 
 
-def _per_day(rows: DataFrame, stamp: Column) -> Stamps:
-    return {(name, day): value for name, day, value in rows.groupBy("input", "day").agg(stamp).collect()}
+def _collected(stamps: DataFrame) -> Stamps:
+    return {(name, day): stamp for name, day, stamp in stamps.select(*_DAY, "stamp").collect()}
 
 
 def _enter(log: AppendLog, stamps: Stamps) -> None:

@@ -68,6 +68,26 @@ def test_new_late_and_unfinished_days_are_due(spark, tmp_path, out_dir):
     assert settle(spark, data_dir, out_dir) == Backlog(days(24), days(22, 23), june(21))
 
 
+def test_the_backlog_tells_the_four_states_apart(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in")
+    for day in (21, 22, 23):
+        write_tables(data_dir, list_pages=captured("web3", None, day=day))
+    with backlog(Tables(spark, data_dir), out_dir, "daily_run", None):
+        pass
+    with pytest.raises(InterruptedError), backlog(Tables(spark, data_dir), out_dir, "daily_run", june(23)):
+        stop()
+    write_tables(data_dir, list_pages=captured("albion", None, day=22), landed_files=[card_file(1, 20)])
+
+    assert sorted(daily.input_backlog(spark, data_dir, out_dir=out_dir).collect()) == [
+        ("crawls", june(21), 1, "settled"),
+        ("crawls", june(22), 2, "changed"),
+        ("crawls", june(23), 1, "unfinished"),
+        ("deliveries", june(22), 1, "new"),
+    ]
+    with pytest.raises(ValueError, match="no ledger"):
+        daily.input_backlog(spark, data_dir, of_job="combine_latest")
+
+
 def test_without_rows_or_an_output_folder_nothing_is_skipped(spark, messy_dir, empty_dir, out_dir):
     assert settle(spark, messy_dir, None) == settle(spark, empty_dir, out_dir) == Backlog(None, days(), None)
     assert not Path(out_dir).exists()
