@@ -36,7 +36,7 @@ from auctionlake.reporting import warn_of_unreadable_deadlines
 from auctionlake.session import materialize, output_folder, side_by_side
 from auctionlake.sources.csv_export import export_name, write_export
 from auctionlake.sources.ledger import backlog, day_states
-from auctionlake.sources.parquet import partition_dates, replace_partitions, run_date_path
+from auctionlake.sources.parquet import replace_partitions, run_date_path
 from auctionlake.sources.quarantine import quarantine
 from auctionlake.sources.tables import Tables
 from auctionlake.sources.takes import Take
@@ -79,8 +79,8 @@ def daily_run(
         else:
             earlier = _settled(spark, folder, due.settled_days)
         storing = [partial(store_collected, collected, folder) for collected in crawled]
-        if out_dir and crawled:
-            storing.append(partial(_keep_outcomes, crawled, folder, since, as_of, due.settled_days))
+        if due.open_days:
+            storing.append(partial(_keep_outcomes, crawled, folder, due.open_days))
         alerting = partial(_combine_and_alert, tables, crawled + earlier, files, folder, as_of)
         return side_by_side(spark, alerting, *storing)[0]
 
@@ -125,14 +125,10 @@ def _check_deliveries(
     return latest
 
 
-def _keep_outcomes(
-    crawled: list[Collected], folder: str, first: date | None, last: date, settled: Collection[date]
-) -> None:
-    """Store how each crawl ended, in place of all outcomes between the two dates but those of the `settled` days."""
-    crawls, table = union_feeds(collected.crawls for collected in crawled), f"{folder}/{_CRAWL_OUTCOMES}"
-    stored = partition_dates(crawls.sparkSession, table, "snapshot_date")
-    redone = (value for value in stored if (first or value) <= value <= last and value not in settled)
-    replace_partitions(crawls, table, "snapshot_date", redone)
+def _keep_outcomes(crawled: list[Collected], folder: str, days: Collection[date]) -> None:
+    """Store how each crawl of these days ended, so that later runs can choose among them without their records."""
+    crawls = union_feeds(collected.crawls for collected in crawled)
+    replace_partitions(crawls, f"{folder}/{_CRAWL_OUTCOMES}", "snapshot_date", days)
 
 
 def _settled(spark: SparkSession, folder: str, days: Collection[date]) -> list[Collected]:

@@ -28,15 +28,20 @@ Stamps = dict[tuple[str, date], int | None]
 
 
 class Backlog(NamedTuple):
-    """What a run has to read: the crawls of `crawl_days` and the deliveries from `deliveries_since` on.
+    """What a run has to read: the crawls of `open_days`, and the deliveries from `deliveries_since` on, or all.
 
-    Either is None where nothing can be skipped. The crawls of `settled_days` are as a finished run found them.
+    The crawls of `settled_days` are as a finished run found them.
     """
 
-    crawl_days: frozenset[date] | None
+    open_days: frozenset[date]
     settled_days: frozenset[date]
     deliveries_since: date | None
 
+    @property
+    def crawl_days(self) -> frozenset[date] | None:
+        """The days to limit a scan of the pages to; None where no day can be skipped."""
+        return self.open_days if self.settled_days else None
+
 
 @contextmanager
 def backlog(
@@ -49,17 +54,17 @@ def backlog(
     later run could follow, and nothing is stamped.
     """
     if not out_dir:
-        yield Backlog(None, frozenset(), since)
+        yield Backlog(frozenset(), frozenset(), since)
         return
     log = _ledger(tables, out_dir, job)
     finished, found = _collected(_latest_entries(log)), _collected(_stamps(tables, since, last))
     due = {key: stamp for key, stamp in found.items() if since or finished.get(key) != stamp}
     _enter(log, {key: None for key in due if finished.get(key) is not None})
 
-    settled = _days_of(found, _CRAWLS) - _days_of(due, _CRAWLS)
+    open_days = _days_of(due, _CRAWLS)
     after_all = max((day + timedelta(days=1) for day in _days_of(found, _DELIVERIES)), default=None)
     first_delivery = since or min(_days_of(due, _DELIVERIES), default=after_all)
-    yield Backlog(_days_of(due, _CRAWLS) if settled else None, settled, first_delivery)
+    yield Backlog(open_days, _days_of(found, _CRAWLS) - open_days, first_delivery)
     _enter(log, due)
 
 

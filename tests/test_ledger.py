@@ -54,7 +54,7 @@ def test_new_late_and_unfinished_days_are_due(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "in", landed_files=[{**card_file(1, 20), "arrived_at": at(20, 23, 59)}])
     for day in (22, 23, 24):
         write_tables(data_dir, list_pages=captured("web3", None, day=day))
-    assert settle(spark, data_dir, out_dir, last=june(23)) == Backlog(None, days(), june(20))
+    assert settle(spark, data_dir, out_dir, last=june(23)) == Backlog(days(22, 23), days(), june(20))
     assert settle(spark, data_dir, out_dir) == Backlog(days(24), days(22, 23), june(21))
     assert settle(spark, data_dir, out_dir) == Backlog(days(), days(22, 23, 24), june(21))
 
@@ -64,7 +64,7 @@ def test_new_late_and_unfinished_days_are_due(spark, tmp_path, out_dir):
 
     with pytest.raises(InterruptedError), backlog(Tables(spark, data_dir), out_dir, "job", june(24)) as forced:
         stop()
-    assert forced == Backlog(None, days(), june(24))
+    assert forced == Backlog(days(24), days(), june(24))
     assert settle(spark, data_dir, out_dir) == Backlog(days(24), days(22, 23), june(21))
 
 
@@ -89,7 +89,7 @@ def test_the_backlog_tells_the_four_states_apart(spark, tmp_path, out_dir):
 
 
 def test_without_rows_or_an_output_folder_nothing_is_skipped(spark, messy_dir, empty_dir, out_dir):
-    assert settle(spark, messy_dir, None) == settle(spark, empty_dir, out_dir) == Backlog(None, days(), None)
+    assert settle(spark, messy_dir, None) == settle(spark, empty_dir, out_dir) == Backlog(days(), days(), None)
     assert not Path(out_dir).exists()
 
 
@@ -130,6 +130,12 @@ def test_daily_runs_parse_only_changed_days_and_equal_runs_from_scratch(spark, t
     assert spark.read.parquet(f"{out_dir}/quarantine").count() == 1
 
 
+def test_days_that_were_absent_for_a_run_serve_again(spark, messy_dir, empty_dir, out_dir, parsed_days):
+    for data_dir in (messy_dir, empty_dir, messy_dir):
+        assert_same_rows(daily.daily_run(spark, data_dir, out_dir=out_dir), expected_outbox(data_dir))
+    assert len(parsed_days) == 2
+
+
 def test_publishing_parses_only_changed_days(spark, tmp_path, out_dir, parsed_days):
     data_dir = write_tables(tmp_path / "in", list_pages=captured("bank_e", LOT_PAGE.format(7) + NEXT, day=22))
     write_tables(data_dir, list_pages=captured("bank_e", LOT_PAGE.format(8), day=23))

@@ -49,6 +49,10 @@ def key(row):
     return tuple(pick(row, *SNAPSHOT).values())
 
 
+def stop_at_change_logs(log, rows, append=AppendLog.append):
+    (stop if log.path.endswith("_changes.parquet") else append)(log, rows)
+
+
 def expected_store(data_dir):
     stored = [{**row, "feed": feed.name} for feed in FEEDS for row in read_rows(data_dir, f"{feed.name}_records")]
     records = {key(rows[0]): rows for rows in grouped(stored, *SNAPSHOT)}
@@ -133,7 +137,7 @@ def test_streams_see_a_correction_once_and_a_rerun_never(spark, tmp_path, out_di
         later = write_tables(tmp_path / name, landed_files=corrections)
         shutil.copytree(f"{later}/{name}.parquet", f"{store}/{name}.parquet")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(AppendLog, "append", stop)
+        patch.setattr(AppendLog, "append", stop_at_change_logs)
         publish_snapshot_store(spark, store, out_dir=store)
     unsound = audit_snapshot_store(spark, store).where("status != 'intact'").select("zone_id", "feed", "status")
     assert sorted(unsound.collect()) == [(1, "bank_e", "altered"), (1, "web3", "altered"), (2, "bank_e", "unlisted")]
