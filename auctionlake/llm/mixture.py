@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from auctionlake.llm.arrays import offsets_of, owners_of
+from auctionlake.llm.arrays import offsets_of, owners_of, ranges
 
 
 class Schedule(NamedTuple):
@@ -85,6 +85,55 @@ class Schedule(NamedTuple):
         return self.stretches[np.searchsorted(keys, self.origins[nodes] + tokens, "right") - 1].T
 
 
+class Rounds:
+    """A schedule laid out in sequences, when a queue is served in turns of `turn_tokens`.
+
+    Deficits are counted in turns, so a small queue waits until it is owed a long one. A queue's last turn may
+    be short. The turns after it move up, which leaves the unused tokens at the end of that sequence.
+    """
+
+    def __init__(self, tokens: Sequence[int], weights: Sequence[float], sequence_length: int, turn_tokens: int):
+        self._tokens, self._length, self._turn = np.array(tokens), sequence_length, turn_tokens
+        turns, unused = -(-self._tokens // turn_tokens), -self._tokens % turn_tokens
+        self._schedule = Schedule.plan(turns.tolist(), weights)
+
+        short = np.flatnonzero(unused)
+        sequences = self._sequence_of(short, turns[short] - 1)
+        before, after, offsets = self._before_moving_up(short, sequences)
+        ends = sequences * sequence_length + offsets + after - before
+        self._gap_ends, self._unused_before = np.sort(ends), offsets_of(unused[short][np.argsort(ends)])
+
+    def spanned(self, queues: np.ndarray, ahead: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document, given by the tokens `ahead` of it in its queue, with each sequence that may hold some of it.
+
+        A document of a very small source may span far more sequences than it has turns, so each turn is then asked.
+        """
+        first_turn, last_turn = ahead // self._turn, (ahead + sizes - 1) // self._turn
+        first, last = self._sequence_of(queues, first_turn), self._sequence_of(queues, last_turn)
+        counts = np.minimum(last - first, last_turn - first_turn) + 1
+        doc, step = owners_of(counts), ranges(np.zeros_like(counts), counts)
+        sequences, sparse = first[doc] + step, (counts > last_turn - first_turn)[doc]
+        sequences[sparse] = self._sequence_of(queues[doc[sparse]], (first_turn[doc] + step)[sparse])
+        new = (step == 0) | (np.diff(sequences, prepend=0) > 0)
+        return doc[new], sequences[new]
+
+    def share(self, queues: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens that each queue has served before a sequence and after it, and where its share begins there."""
+        before, after, offsets = self._before_moving_up(queues, sequences)
+        starts, sizes = sequences * self._length, self._tokens[queues]
+        earlier, so_far = self._unused_before[np.searchsorted(self._gap_ends, [starts, starts + offsets], "right")]
+        return np.minimum(before, sizes), np.minimum(after, sizes), offsets - (so_far - earlier)
+
+    def _before_moving_up(self, queues: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        turns = self._length // self._turn
+        before, others_before = self._schedule.served(queues, sequences * turns)
+        after, others_after = self._schedule.served(queues, (sequences + 1) * turns)
+        return before * self._turn, after * self._turn, (others_after - others_before) * self._turn
+
+    def _sequence_of(self, queues: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        return self._schedule.place_of(queues, turns) // (self._length // self._turn)
+
+
 def _stretches(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
     """The stretches of both sides of a pair, from the tokens that each has served whenever a queue runs dry."""
     pair, sizes = first + second, np.diff(first + second)

@@ -16,17 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auctionlake.llm.arrays import (
-    byte_strings,
-    flat_bytes,
-    lists,
-    offsets_of,
-    owners_of,
-    ranges,
-    text_slices,
-)
+from auctionlake.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, text_slices
 from auctionlake.llm.columns import text_of
-from auctionlake.llm.mixture import Schedule
+from auctionlake.llm.mixture import Rounds
 from auctionlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 from auctionlake.session import materialize_pass
@@ -45,6 +37,7 @@ def pack_by_mixture(
     sequence_length: int = 2048,
     weights: Mapping[str | None, float] | None = None,
     *,
+    turn_tokens: int = 1,
     tokenizer_path: str | None = None,
     end_id: int = 1,
     seed: int = 0,
@@ -58,6 +51,10 @@ def pack_by_mixture(
     first, and a hash of the source orders equal weights. A source's documents are shuffled by `seed`. The
     schedule takes about 200 bytes per source, and every task holds it.
 
+    Many sources make short pieces. With `turn_tokens`, a divisor of `sequence_length`, a source is served that
+    many tokens at a time or none, so only a document's first and last piece can be shorter. Its deficit pays
+    for this: it stays within about one turn of its share. Each source may then cause up to a turn of padding.
+
     Returns one row per piece: `doc_id`, `source`, `start` and `length` within the document's `doc_tokens`,
     `sequence_id` and `offset` there, and `ids` as little-endian unsigned 32-bit numbers. Every document
     ends with `end_id`, which is all that a null or empty text has. Repeated rows are each packed, a null
@@ -65,6 +62,8 @@ def pack_by_mixture(
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("Weights must be positive; filter out a source that should not be packed.")
+    if turn_tokens < 1 or sequence_length % turn_tokens:
+        raise ValueError("turn_tokens must be a positive divisor of sequence_length.")
     encoded = materialize_pass(_encoded(docs, read_vocabulary(tokenizer_path), end_id, seed))
     # A queue is known by a hash of its source, which keeps the table of queues narrow.
     encoded, source = encoded.withColumn("queue", F.xxhash64("source")), F.col("source")
@@ -73,11 +72,11 @@ def pack_by_mixture(
     keys, tokens, names = queues.toArrow().sort_by("queue").to_pydict().values()
     if not keys:
         return docs.sparkSession.createDataFrame([], _PIECES).limit(0)
-    schedule, keys = Schedule.plan(tokens, _queue_weights(weights, names, tokens)), np.array(keys)
+    rounds, keys = Rounds(tokens, _queue_weights(weights, names, tokens), sequence_length, turn_tokens), np.array(keys)
 
     order = BlockOrder(["queue"], _block(max(tokens)), ["turn", "doc_id"])
     queued = with_total_before(encoded, order, ahead=F.col("doc_tokens"))
-    return queued.mapInArrow(lambda batches: _pieces(batches, keys, schedule, sequence_length), _PIECES)
+    return queued.mapInArrow(lambda batches: _pieces(batches, keys, rounds), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -130,34 +129,15 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) ->
     return shuffled.mapInArrow(encode, "doc_id bigint, source string, turn bigint, doc_tokens bigint, ids binary")
 
 
-def _turns(
-    schedule: Schedule, sequence_length: int, queues: np.ndarray, ahead: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each document with each sequence that may hold some of it.
-
-    A document of a very small source may span far more sequences than it has tokens, so each token is then asked.
-    """
-    first, last = (schedule.place_of(queues, token) // sequence_length for token in (ahead, ahead + sizes - 1))
-    counts = np.minimum(last - first + 1, sizes)
-    doc, step = owners_of(counts), ranges(np.zeros_like(counts), counts)
-    sequence, sparse = first[doc] + step, (counts == sizes)[doc]
-    sequence[sparse] = schedule.place_of(queues[doc[sparse]], (ahead[doc] + step)[sparse]) // sequence_length
-    new = (step == 0) | (np.diff(sequence, prepend=0) > 0)
-    return doc[new], sequence[new]
-
-
-def _pieces(
-    batches: Iterator[pa.RecordBatch], keys: np.ndarray, schedule: Schedule, sequence_length: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut documents, each with the tokens `ahead` of it in its queue, where that queue's turns end."""
+def _pieces(batches: Iterator[pa.RecordBatch], keys: np.ndarray, rounds: Rounds) -> Iterator[pa.RecordBatch]:
+    """Cut documents, each with the tokens `ahead` of it in its queue, where that queue's share of a sequence ends."""
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["ids"], 1 << 19)):
         hashes, ahead, sizes = (docs[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
         queues = np.searchsorted(keys, hashes)
-        doc, sequence = _turns(schedule, sequence_length, queues, ahead, sizes)
-        before, others_before = schedule.served(queues[doc], sequence * sequence_length)
-        after, others_after = schedule.served(queues[doc], (sequence + 1) * sequence_length)
+        doc, sequence = rounds.spanned(queues, ahead, sizes)
+        before, after, share_offset = rounds.share(queues[doc], sequence)
         begin, end = np.maximum(before, ahead[doc]), np.minimum(after, (ahead + sizes)[doc])
-        offset, filled = others_after - others_before + begin - before, end > begin
+        offset, filled = share_offset + begin - before, end > begin
 
         doc, lengths, data = doc[filled], (end - begin)[filled], flat_bytes(docs["ids"])[0]
         ids = data.view(f"<u{len(data) // sizes.sum()}").astype("<u4")

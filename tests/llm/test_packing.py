@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from auctionlake.llm.mixture import Schedule
+from auctionlake.llm.mixture import Rounds, Schedule
 from auctionlake.llm.packing import assemble_sequences, pack_by_mixture
 from auctionlake.llm.tokens import DEFAULT_VOCABULARY, Encoder, read_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -118,6 +118,50 @@ def test_small_sources_keep_their_proportions(spark, tokenizer):
     assert sorted(pack_by_mixture(docs.repartition(5)).collect()) == sorted(pieces)
 
 
+@pytest.mark.parametrize("turn", [32, 256])
+def test_long_turns_give_long_pieces_and_lose_no_token(spark, tokenizer, turn):
+    rows = [*((n, prose(n, 20 + 7 * n), "aa", f"source {n % 20}") for n in range(60)), *odd_rows()]
+    pieces = pack_by_mixture(documents(spark, rows), 256, turn_tokens=turn).collect()
+
+    packed = Counter((p.doc_id, p.start + n, token) for p in pieces for n, token in enumerate(ids_of(p)))
+    encoded = [(row[0], [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 1]) for row in rows]
+    assert packed == Counter((doc_id, *token) for doc_id, ids in encoded for token in enumerate(ids))
+    assert min(p.length for p in pieces if 0 < p.start < p.doc_tokens - p.length) >= turn
+
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] <= 256 - piece.length
+        filled[piece.sequence_id] += piece.length
+    assert sum(256 - filled[number] for number in range(max(filled))) < turn * len({p.source for p in pieces})
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 200), st.integers(1, 9)), min_size=1, max_size=7), st.sampled_from([1, 4, 24]))
+def test_rounds_equal_serving_turn_by_turn(queues, turn):
+    tokens, weights = zip(*queues)
+    turns = [-(-size // turn) for size in tokens]
+    order = np.diff(served_by_all(Schedule.plan(turns, weights), len(turns), np.arange(sum(turns) + 1)), axis=0)
+    expected, left = defaultdict(Counter), list(tokens)
+    for number, queue in enumerate(order.argmax(axis=1).tolist()):
+        expected[number * turn // 24][queue] += min(turn, left[queue])
+        left[queue] -= turn
+
+    rounds, everyone = Rounds(tokens, weights, 24, turn), np.arange(len(tokens))
+    spanned = set(zip(*rounds.spanned(everyone, np.zeros_like(everyone), np.array(tokens))))
+    for sequence, shares in expected.items():
+        before, after, offsets = rounds.share(everyone, np.full_like(everyone, sequence))
+        assert Counter(dict(enumerate(after - before))) == shares
+        in_order = sorted(shares, key=lambda queue: offsets[queue])
+        assert offsets[in_order].tolist() == [sum(map(shares.get, in_order[:n])) for n in range(len(shares))]
+        assert {(queue, sequence) for queue in shares} <= spanned
+
+
+@pytest.mark.parametrize("turn", [0, 100])
+def test_a_turn_must_divide_the_sequence(spark, turn):
+    with pytest.raises(ValueError, match="divisor"):
+        pack_by_mixture(documents(spark, []), 256, turn_tokens=turn)
+
+
 def test_assembled_sequences_are_padded(spark, tokenizer):
     pieces = pack_by_mixture(documents(spark, [(1, "one two three four five")]), 4)
     ids = tokenizer.encode("one two three four five").ids
