@@ -9,6 +9,8 @@ from __future__ import annotations
 from importlib.resources import files
 
 _TERMS = "terms"
+# Further definitions, which a statement takes in by naming them in braces. Each may name those after it.
+_INCLUDED = ("delivery_terms", "unifying_terms")
 
 # Regular expressions that the statements name in braces: an amount, and Unicode white space.
 _PATTERNS = {
@@ -19,22 +21,28 @@ _PATTERNS = {
 
 
 def names() -> list[str]:
-    return sorted(set(_files()) - {_TERMS})
+    return sorted(set(_files()) - {_TERMS, *_INCLUDED})
 
 
 def statement(name: str) -> str:
     """One statement over the input tables, which must be views under their own names."""
-    return with_terms(_files()[name].read_text(encoding="utf-8"))
+    return with_terms(_read(name))
 
 
 def with_terms(query: str) -> str:
     """Put the shared definitions, such as `unified` and `combined`, in front of a query."""
-    text = f"{_files()[_TERMS].read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+    text = f"{_read(_TERMS)}SELECT * FROM (\n{query}\n)"
+    for name in _INCLUDED:
+        text = text.replace(f"{{{name}}}", _read(name).rstrip())
     for name, pattern in _PATTERNS.items():
         text = text.replace(name, pattern)
     return text
 
 
+def _read(name: str) -> str:
+    return _files()[name].read_text(encoding="utf-8")
+
+
 def _files() -> dict:
     folders = (files("auctionlake") / package / "sql" for package in ("plans", "streaming"))
     return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
