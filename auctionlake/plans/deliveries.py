@@ -54,13 +54,14 @@ def snapshot_change_log(
     judged, parts = inspect_landed(tables, since, chunk_lines, files.join(seen.select("file_id"), "file_id", "anti"))
     if not judged.isEmpty():
         receipts = materialize(judged.select(*ARRIVAL_ORDER, *SNAPSHOT, "status"))
+        settled = _with_outdated(receipts, seen)
         entries, *_ = side_by_side(
             spark,
-            lambda: _entries(_due(receipts, seen), parts, tables, log),
+            lambda: _entries(_due(settled), parts, tables, log),
             lambda: quarantine(judged, folder),
             lambda: warn_of_failures(receipts, "files"),
         )
-        log.append(entries.hint("rebalance", "snapshot_date"), receipts.hint("rebalance"))
+        log.append(entries.hint("rebalance", "snapshot_date"), settled.hint("rebalance"))
     return log.read().drop("feed")
 
 
@@ -69,6 +70,11 @@ def delivery_changes(spark: SparkSession, folder: str) -> AppendLog:
     return AppendLog(spark, f"{folder}/snapshot_changes", _ENTRY, "snapshot_date")
 
 
+def applied_deliveries(log: AppendLog) -> DataFrame:
+    """The files that such a log has applied, with their snapshots. Those that changed nothing are among them."""
+    return log.receipts(_RECEIPT).where(F.col("status") == "ok").drop("status")
+
+
 def delivery_manifest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep every take of every landed file, also of one that is rewritten in place, and list them.
 
@@ -97,12 +103,17 @@ def _by_arrival(*group: str) -> BlockOrder:
     return BlockOrder(group, hour_number(F.col("arrived_at")), ARRIVAL_ORDER)
 
 
-def _due(receipts: DataFrame, seen: DataFrame) -> DataFrame:
-    """The sound files that come after all logged ones of their snapshot, each with the `previous` one among them."""
+def _with_outdated(receipts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Give the status `outdated` to the sound files that arrived before a logged one of their snapshot."""
     sound, arrival = F.col("status") == "ok", F.struct(*ARRIVAL_ORDER)
     logged = seen.where(sound).groupBy(*SNAPSHOT).agg(F.max(arrival).alias("logged"))
-    compared = skew_safe_join(receipts.where(sound), logged, SNAPSHOT, "left")
-    due = compared.where(F.col("logged").isNull() | (arrival > F.col("logged"))).select(*SNAPSHOT, *ARRIVAL_ORDER)
+    status = F.when(sound & (arrival < F.col("logged")), "outdated").otherwise(F.col("status"))
+    return materialize(skew_safe_join(receipts, logged, SNAPSHOT, "left").withColumn("status", status).drop("logged"))
+
+
+def _due(receipts: DataFrame) -> DataFrame:
+    """The files to apply, each with the `previous` one of its snapshot among them."""
+    due = receipts.where(F.col("status") == "ok").select(*SNAPSHOT, *ARRIVAL_ORDER)
     return materialize(with_previous(due, _by_arrival(*SNAPSHOT)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.feeds import FEEDS, LISTING_VALUES, SNAPSHOT, Feed, is_feed
 from auctionlake.functions.dates import is_any_day
-from auctionlake.operators.changes import with_digests
+from auctionlake.operators.changes import SIGN, net, with_digests
 from auctionlake.operators.feed_files import file_records
 from auctionlake.operators.ordering import BlockOrder, with_position
 from auctionlake.operators.snapshots import join_snapshots
@@ -111,6 +111,36 @@ def audit_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return digested.select(*SNAPSHOT, "snapshot_id", "record_count", "digest", status.alias("status"))
 
 
+def repair_snapshot_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Put back, from the change logs, the records of published snapshots that were lost or edited since.
+
+    Returns each snapshot that `audit_snapshot_store` finds altered. It is `restored` if its logged changes add
+    up to the published digest. Otherwise it is `unrestorable` and stays as it is: its log is damaged too, or a
+    stopped publication has yet to be run again. Only the dates of restored snapshots are rewritten, and the
+    logs gain nothing, so streams do not notice. A part file that cannot be read must be set aside first.
+    """
+    store = Tables(spark, out_dir)
+    audited = audit_snapshot_store(spark, out_dir).where(F.col("status") == "altered").select(*SNAPSHOT, "snapshot_id")
+    seals = spark.read.schema(_CATALOG_SCHEMA).parquet(store.path("feed_snapshots")).select("snapshot_id", "digest")
+    altered = materialize(audited.join(seals.withColumnRenamed("digest", "seal"), "snapshot_id"))
+
+    logs = union_feeds(store.change_log(feed).read().withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col(SIGN)))
+    logged = materialize(net(join_snapshots(logs, altered.select(*SNAPSHOT), "semi")).withColumn(SIGN, copies))
+    status = F.when(F.col("digest") == F.col("seal"), "restored").otherwise("unrestorable")
+    judged = materialize(with_digests(altered, logged).select(*SNAPSHOT, "snapshot_id", status.alias("status")))
+
+    def restore(feed: Feed) -> None:
+        restored = judged.where(is_feed(feed) & (F.col("status") == "restored")).select(*SNAPSHOT)
+        if not restored.isEmpty():
+            name = f"{feed.name}_records"
+            unlogged = DatedTable(spark, store.path(name), SCHEMAS[name])
+            unlogged.replace(restored.drop("feed"), join_snapshots(logged, restored, "semi"))
+
+    side_by_side(spark, *(partial(restore, feed) for feed in FEEDS))
+    return judged
+
+
 def _publish(offers: list[_Offer], catalog: DatedTable, record_tables: dict[Feed, LoggedTable]) -> None:
     """Write the records of the winning takes that differ from the listed ones, and then list them."""
     spark, listed = catalog.spark, catalog.read().fillna({"origin": "stored"})
