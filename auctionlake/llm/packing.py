@@ -8,6 +8,8 @@ the exact deficits that all earlier rounds left, whichever partitions held their
 
 from __future__ import annotations
 
+import itertools
+import tempfile
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -19,12 +21,12 @@ from pyspark.sql import functions as F
 from auctionlake.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, text_slices
 from auctionlake.llm.columns import text_of
 from auctionlake.llm.mixture import Rounds
-from auctionlake.llm.tokens import Encoder, Vocabulary, read_vocabulary
+from auctionlake.llm.tokens import Vocabulary, encoder_per_worker, read_vocabulary
 from auctionlake.operators.ordering import BlockOrder, with_total_before
 from auctionlake.session import materialize_pass
 
 _TOKENS_PER_BLOCK = 1 << 24
-# Encoding holds several times its text in memory.
+# The ids of this much text are held until they are passed on.
 _BYTES_AT_ONCE = 12 << 20
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
@@ -76,7 +78,7 @@ def pack_by_mixture(
 
     order = BlockOrder(["queue"], _block(max(tokens)), ["turn", "doc_id"])
     queued = with_total_before(encoded, order, ahead=F.col("doc_tokens"))
-    return queued.mapInArrow(lambda batches: _pieces(batches, keys, rounds), _PIECES)
+    return queued.mapInArrow(lambda batches: _pieces(_spooled(batches), keys, rounds), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -116,17 +118,35 @@ def _block(queue_tokens: int) -> Column:
 
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, seed: int) -> DataFrame:
+    worker_encoder = encoder_per_worker(docs.sparkSession, vocabulary, end_id)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = worker_encoder()
         for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"], _BYTES_AT_ONCE)):
-            encoder = encoder or Encoder(vocabulary, end_id)
             for rows, ids in zip(text_slices(batch["text"]), encoder.encode(batch["text"])):
                 counts = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
                 yield batch[rows].drop_columns("text").append_column("doc_tokens", counts).append_column("ids", ids)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), text_of())
     shuffled = texts.toDF("doc_id", "source", "text").withColumn("turn", F.xxhash64(F.lit(seed), "*"))
-    return shuffled.mapInArrow(encode, "doc_id bigint, source string, turn bigint, doc_tokens bigint, ids binary")
+    schema = "doc_id bigint, source string, turn bigint, doc_tokens bigint, ids binary"
+    return shuffled.mapInArrow(lambda batches: _spooled(encode(batches)), schema)
+
+
+def _spooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, but none before the last has come. They wait in an unnamed file on the executor's disk.
+
+    A Python worker reads and writes through one socket. If it writes megabytes of ids while more input is
+    waiting, both directions fill up, and the task can stall for good.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    with tempfile.TemporaryFile() as spool:
+        with pa.ipc.new_stream(spool, first.schema) as writer:
+            for batch in itertools.chain([first], batches):
+                writer.write_batch(batch)
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], keys: np.ndarray, rounds: Rounds) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,18 +12,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark.sql import SparkSession
 
-from auctionlake.llm.arrays import byte_strings, flat_bytes, text_slices
+from auctionlake.llm.arrays import byte_strings, flat_bytes, offsets_of, ranges, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How a byte-level tokenizer splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its look-ahead doubles the cost of a word, and matters only where two white space characters meet.
+_QUICK_SPLIT = _SPLIT.replace(r"|\s+(?!\S)", "")
+_TWO_SPACES = r"[\t-\r\x85\p{Z}]{2}"
 # Its files spell these bytes as their own characters, and the others, in order, as those from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Ends each word while many are encoded at once. No word holds it, because a text is cut before its space.
 _WORD_END = "! ?"
 _WORDS_PER_CALL = 20_000
+# A word of up to this many bytes is its own key, so a remembered word is never taken for another.
+_KEY_BYTES = 16
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(0xFF)).view(np.uint64)
+_KEY_FACTORS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+_IDS_PER_SLOT = 8
 
 
 class Vocabulary(NamedTuple):
@@ -51,47 +61,111 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Encoder:
-    """Gives the ids that `tokenizers` gives, but runs the merges only once for each distinct word of a batch.
+    """Gives the ids that `tokenizers` gives, but runs the merges only for the words that it does not remember.
 
     A byte-level tokenizer never joins white space to the character before it, unless that is white
     space too. A text can therefore be cut at those places and encoded word by word.
+
+    Words are remembered in `2 ** slot_bits` slots, of which each holds the last one that hashed to it.
+    By default that takes about 50 MB, however much text goes through.
     """
 
-    def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
+    def __init__(self, vocabulary: Vocabulary, end_id: int, slot_bits: int = 20) -> None:
         greatest = max(*vocabulary.ranks.values(), *vocabulary.added.values(), end_id)
         self.dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
         self._end_id, self._word_end_id = end_id, greatest + 1
-        self._merges = tiktoken.Encoding(
-            "words",
-            pat_str=_SPLIT,
-            mergeable_ranks=vocabulary.ranks,
-            special_tokens={**vocabulary.added, _WORD_END: self._word_end_id},
+        special = {**vocabulary.added, _WORD_END: self._word_end_id}
+        self._merges, self._quick_merges = (
+            tiktoken.Encoding("words", pat_str=split, mergeable_ranks=vocabulary.ranks, special_tokens=special)
+            for split in (_SPLIT, _QUICK_SPLIT)
         )
+        # A slot has the two halves of a word's key, and the start and the number of its ids in `_ids`.
+        self._slots, self._slot_bits = np.zeros((1 << slot_bits, 4), np.uint64), slot_bits
+        self._ids, self._ids_used = np.empty(_IDS_PER_SLOT << slot_bits, self.dtype), 0
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """Each text's ids and then the end id, as bytes of `dtype`, in the slices of `text_slices`."""
-        words, text_offsets = zip(*(_cut_into_words(texts[rows]) for rows in text_slices(texts)))
-        numbers = pc.dictionary_encode(pa.chunked_array(words))
-        encoded = self._encode_words(numbers.chunk(0).dictionary)
         slices = []
-        for some, offsets in zip(numbers.chunks, text_offsets):
-            data, word_offsets = flat_bytes(encoded.take(some.indices))
-            offsets = word_offsets[offsets] // self.dtype.itemsize
-            ids = np.insert(data.view(self.dtype), offsets[1:], self._end_id)
+        for rows in text_slices(texts):
+            words, first_words = _cut_into_words(texts[rows])
+            starts, counts = self._locate(words)
+            offsets = offsets_of(counts)[first_words]
+            ids = np.insert(self._ids.take(ranges(starts, counts)), offsets[1:], self._end_id)
             slices.append(byte_strings(ids.view(np.uint8), (offsets + np.arange(len(offsets))) * self.dtype.itemsize))
         return slices
 
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the number of each word's ids in `_ids`, to which those of unknown words are added."""
+        data, offsets = flat_bytes(words)
+        # No word has more ids than bytes.
+        if self._ids_used + len(data) > len(self._ids):
+            self._slots[:], self._ids_used = 0, 0
+            self._ids = np.empty(max(len(data), _IDS_PER_SLOT << self._slot_bits), self.dtype)
+
+        keys, whole = _keys_of(data, offsets)
+        hashes = (keys[:, 0] ^ (keys[:, 0] >> 29)) * _KEY_FACTORS[0] + keys[:, 1] * _KEY_FACTORS[1]
+        slots = (hashes >> (64 - self._slot_bits)).view(np.int64)
+        found = self._slots.take(slots, axis=0)
+        unknown = np.flatnonzero((found[:, 0] != keys[:, 0]) | (found[:, 1] != keys[:, 1]) | ~whole)
+        if len(unknown):
+            learned, kept = np.hstack([keys.take(unknown, axis=0), self._add(words.take(unknown))]), whole[unknown]
+            found[unknown], self._slots[slots[unknown[kept]]] = learned, learned[kept]
+        return found[:, 2].astype(np.int64), found[:, 3].astype(np.int64)
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Append the ids of the distinct words to `_ids`. Returns a row per word: their start and their number."""
+        numbers = pc.dictionary_encode(words)
+        data, offsets = flat_bytes(self._encode_words(numbers.dictionary))
+        edges = self._ids_used + offsets // self.dtype.itemsize
+        self._ids[edges[0] : edges[-1]], self._ids_used = data.view(self.dtype), edges[-1]
+        return np.column_stack([edges[:-1], np.diff(edges)]).astype(np.uint64).take(numbers.indices.to_numpy(), axis=0)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded, spaced = words, pc.match_substring_regex(words.view(pa.string()), _TWO_SPACES)
+        for merges, chosen in ((self._merges, spaced), (self._quick_merges, pc.invert(spaced))):
+            if chosen.true_count:
+                encoded = pc.replace_with_mask(encoded, chosen, self._merged(merges, words.filter(chosen)))
+        return encoded
+
+    def _merged(self, merges: tiktoken.Encoding, words: pa.Array) -> pa.Array:
         parts = []
         for begin in range(0, len(words), _WORDS_PER_CALL):
             ended, _ = flat_bytes(words[begin : begin + _WORDS_PER_CALL], _WORD_END.encode())
-            ids = self._merges.encode_to_numpy(ended.tobytes().decode(), allowed_special="all")
+            ids = merges.encode_to_numpy(ended.tobytes().decode(), allowed_special="all")
             ends = np.flatnonzero(ids == self._word_end_id)
             offsets = np.append(0, ends - np.arange(len(ends))) * self.dtype.itemsize
             parts.append(byte_strings(np.delete(ids, ends).astype(self.dtype).view(np.uint8), offsets))
         return pa.concat_arrays(parts)
 
 
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker, which knows the words of earlier tasks.
+
+    The encoder is kept in the worker's own copy of a broadcast, so it goes when the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(Vocabulary(*own["vocabulary"]), end_id)
+        return own["encoder"]
+
+    return encoder
+
+
+def _keys_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first bytes, inverted and padded with zeros, as two numbers; and whether those are all its bytes.
+
+    UTF-8 has no byte FF, so padding is never taken for text, and an unused slot stands for the empty word.
+    """
+    lengths, inverted = np.diff(offsets), np.append(~data, np.zeros(_KEY_BYTES, np.uint8))
+    windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", inverted, strides=(1,))
+    keys = windows[offsets[:-1]].view(np.uint64).reshape(-1, 2)
+    keys &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+    return keys, lengths <= _KEY_BYTES
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words with their leading white space, then an empty one, and the first word of each text."""
     data, offsets = flat_bytes(texts)

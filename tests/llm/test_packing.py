@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from auctionlake.llm.mixture import Rounds, Schedule
 from auctionlake.llm.packing import assemble_sequences, pack_by_mixture
-from auctionlake.llm.tokens import DEFAULT_VOCABULARY, Encoder, read_vocabulary
+from auctionlake.llm.tokens import DEFAULT_VOCABULARY, Encoder, encoder_per_worker, read_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -61,6 +61,50 @@ def test_encoding_word_by_word_equals_the_tokenizer(tokenizer, encoder, texts):
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def encoded_by(encoder, texts):
+    parts = encoder.encode(pa.array(texts))
+    return [np.frombuffer(ids, encoder.dtype).tolist() for part in parts for ids in part.to_pylist()]
+
+
+def test_the_words_of_an_earlier_batch_are_not_merged_again(tokenizer, monkeypatch):
+    encoder, merged = Encoder(read_vocabulary(), 1), []
+    encoded_by(encoder, ["the quick brown fox"])
+    merge = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: merged.extend(words.to_pylist()) or merge(words))
+    text = "the brown hare quick fox hare"
+    assert encoded_by(encoder, [text]) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+    assert merged == [b" hare"]
+
+
+@pytest.mark.parametrize("slot_bits, end_id", [(1, 1), (7, 1), (7, 1 << 20), (20, 1)])
+def test_shared_slots_like_words_and_a_full_memory_change_no_id(tokenizer, slot_bits, end_id):
+    encoder, choose = Encoder(read_vocabulary(), end_id, slot_bits), random.Random(slot_bits)
+    words = [letter * length + last for letter in "a\0é" for length in range(19) for last in ("", "\0", "b")]
+    for _ in range(300):
+        texts = [" ".join(choose.choices(words, k=choose.randint(0, 8))) for _ in range(4)]
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts]
+        assert encoded_by(encoder, texts) == expected
+
+
+def test_every_pair_of_white_space_characters_is_split_as_the_tokenizer_does(tokenizer, encoder):
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    texts = [f"a{one}{other}{after}" for one in spaces for other in spaces for after in ("", "b", "<|endoftext|>")]
+    assert encoded_by(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
+def test_a_worker_builds_one_encoder_for_all_its_tasks(spark):
+    worker_encoder = encoder_per_worker(spark, read_vocabulary(), 1)
+
+    def use(_):
+        encoder = worker_encoder()
+        encoder.tasks = getattr(encoder, "tasks", 0) + 1
+        return os.getpid(), encoder.tasks
+
+    tasks = 6 * spark.sparkContext.defaultParallelism
+    uses = spark.sparkContext.parallelize(range(tasks), tasks).map(use).collect()
+    assert len(set(uses)) == tasks and max(count for _, count in uses) > 1
+
+
 def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
     rows = [*mixed_rows(), *odd_rows()]
     pieces = pack_by_mixture(with_clashing_columns(documents(spark, rows)), 256).collect()
@@ -76,6 +120,24 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
         position += piece.length
 
 
+def test_no_task_returns_ids_while_it_has_input_to_read(spark, monkeypatch):
+    docs = documents(spark, mixed_rows()).coalesce(1)
+    expected, map_in_arrow = sorted(pack_by_mixture(docs, 256).collect()), type(docs).mapInArrow
+
+    def watched(rows, step, schema):
+        def run(batches):
+            unread = iter([batch[row : row + 1] for batch in batches for row in range(len(batch))])
+            for result in step(unread):
+                if next(unread, None) is not None:
+                    raise RuntimeError("A result came before the end of the input.")
+                yield result
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert sorted(pack_by_mixture(docs, 256).collect()) == expected
+
+
 def test_deficits_carry_so_that_the_mixture_never_drifts(spark):
     docs, weights = documents(spark, mixed_rows()), {"hot": 1, "news": 1, "code": 1}
     pieces = pack_by_mixture(docs, 100, weights).collect()
