@@ -38,7 +38,7 @@ class Secret(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """A known form. The secret is the pattern's last group, or else all it matches, if that has `min_length`."""
+    """A known form. A match counts if its value, the pattern's last group or else all of it, has `min_length`."""
 
     kind: str
     pattern: str
@@ -98,9 +98,9 @@ class Policy:
 def find_secrets(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add `secrets`: structs of `kind`, `start`, `end` and `entropy`, by start and then in the policy's order.
 
-    Each rule gives its leftmost matches that do not overlap. Each class adds the stretches that windows of
-    high entropy cover, except those that lie within an earlier class's. Spans of different kinds may overlap.
-    A null or empty text has none, and repeated rows have the same.
+    Each rule gives its leftmost matches that do not overlap, whole: an assignment starts at its label. Each class
+    adds the stretches that windows of high entropy cover, except those that lie within an earlier class's. Spans
+    of different kinds may overlap. A null or empty text has none, and repeated rows have the same.
     """
 
     def prepare():
@@ -111,7 +111,10 @@ def find_secrets(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, policy: Policy = Policy(), mask: str = "<SECRET>") -> DataFrame:
-    """Put `mask` in `text` for each stretch that `find_secrets` covers. A null text becomes empty."""
+    """Put `mask` in `text` for each stretch that `find_secrets` covers. A null text becomes empty.
+
+    Of a rule's match only the value is masked, so an assignment keeps its label.
+    """
 
     def masked(text: str, secrets: list[Secret]) -> str:
         if not secrets:
@@ -120,7 +123,7 @@ def redact_secrets(docs: DataFrame, policy: Policy = Policy(), mask: str = "<SEC
         return mask.join(text[begin:stop] for begin, stop in zip([0, *ends], [*starts, len(text)]))
 
     def prepare():
-        scanner = Scanner(policy)
+        scanner = Scanner(policy, values_only=True)
 
         def redact(texts: pa.Array) -> pa.Array:
             plain = texts.to_pylist()
@@ -156,10 +159,10 @@ def window_entropies(symbols: np.ndarray, window: int) -> np.ndarray:
 
 
 class Scanner:
-    """A policy with its patterns compiled."""
+    """A policy with its patterns compiled. With `values_only`, a rule's span is its value and not its whole match."""
 
-    def __init__(self, policy: Policy) -> None:
-        self._policy = policy
+    def __init__(self, policy: Policy, values_only: bool = False) -> None:
+        self._policy, self._values_only = policy, values_only
         self._rules = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in policy.rules]
         self._runs = [(kind, re.compile(f"{kind.characters}{{{kind.window},}}")) for kind in policy.classes]
         self._patterns = [re.compile(pattern, re.ASCII) for pattern in policy.allowed.patterns]
@@ -180,8 +183,8 @@ class Scanner:
 
     def _known_forms(self, text: str) -> Iterator[Secret]:
         for rule, pattern in self._rules:
-            spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from (Secret(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length)
+            matches = (match for match in pattern.finditer(text) if len(match[pattern.groups] or "") >= rule.min_length)
+            yield from (Secret(rule.kind, *match.span(pattern.groups if self._values_only else 0)) for match in matches)
 
     def _random_stretches(
         self, texts: list[str], kind: CharacterClass, runs: re.Pattern

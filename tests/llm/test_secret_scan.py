@@ -43,7 +43,7 @@ def entropy(window):
 
 def known_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KNOWN_FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -113,7 +113,7 @@ def test_the_allow_list_suppresses_what_entropy_alone_would_flag(harmless):
 
 def test_an_allowed_value_is_still_a_secret_where_a_rule_finds_it():
     policy = Policy(allowed=AllowList(frozenset([KEY])))
-    assert (found_in(KEY, policy), found_in(f"secret: {KEY}", policy)) == ([], [("assign", KEY)])
+    assert (found_in(KEY, policy), found_in(f"secret: {KEY}", policy)) == ([], [("assign", f"secret: {KEY}")])
 
 
 def test_odd_rows_redaction_and_an_empty_table(spark):
@@ -122,13 +122,29 @@ def test_odd_rows_redaction_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), leaking, leaking])).selectExpr("*", "1 AS secrets")
     rows = assert_keeps_columns(docs, find_secrets(docs), "secrets")
     spans = [[(secret.kind, secret.start - len(before)) for secret in row.secrets] for row in rows if row.secrets]
-    assert spans == [[("assign", 9), ("assign", 35), ("entropy_base64", 35)]] * 2
+    assert spans == [[("assign", 1), ("assign", 29), ("entropy_base64", 35)]] * 2
 
     texts = Counter(row.text for row in assert_keeps_columns(docs, redact_secrets(docs, mask="#")))
     assert texts == Counter([*(row[1] or "" for row in odd_rows()), *[f"{before} passwd='#' and token=#"] * 2])
     assert find_secrets(docs.limit(0)).isEmpty()
 
 
+def test_an_assignment_is_reported_from_its_label_and_judged_by_its_value(spark, tmp_path):
+    cases = [
+        ("🙂 Password : 'abcdefgh'", (1, 0, 0), "assign:2:22"),
+        ("password = abcdefg", (0, 0, 0), ""),
+        (f'my_token = "{"a" * 32}"', (1, 0, 1), "assign:3:44,hex:12:44"),
+        (f"apikey=AKIA{'Z' * 12}", (1, 1, 0), "assign:0:23,access:7:23"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, jobs.secret_spans(spark, str(tmp_path)).collect())) == [
+        (number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for number, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     expected = []
     for row in read_rows(sample_dir, "documents"):
