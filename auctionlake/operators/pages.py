@@ -1,15 +1,17 @@
 """Captured pages to tables of grid rows, cards, links and labelled values.
 
-A page is parsed in the task that scans it, and equal pages in one Arrow batch only once. Pages that
-were stored twice are merged after that, so the shuffle carries what was extracted and not the HTML.
+A page is parsed in the task that scans it, in slices of bounded size, and equal pages in one slice only once.
+Pages that were stored twice are merged after that, so the shuffle carries what was extracted and not the HTML.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ _LIST_PAGE = pa.struct(
     }
 )
 _DETAIL_PAGE = pa.struct(dict.fromkeys(WEB3.columns, pa.string()))
+# As Python objects, pages and what they hold take many times the bytes of their HTML.
+_HTML_BYTES_AT_ONCE = 1 << 19
 
 
 def parse_list_pages(
@@ -51,13 +55,8 @@ def parse_list_pages(
 
     `fingerprint` is a digest of the grid alone, taken from JSON to keep the boundaries of rows and cells.
     """
-    readers, page_type = _READERS, _LIST_PAGE
-
-    def read(names: pa.Array, pages: pa.Array) -> pa.Array:
-        read_once = cache(lambda name, html: readers[name](html))
-        return pa.array(list(map(read_once, names.to_pylist(), pages.to_pylist())), page_type)
-
-    content = F.arrow_udf(read, from_arrow_type(page_type))("feed", "html")
+    readers = _READERS
+    content = _parsed(lambda name, html: readers[name](html), _LIST_PAGE, "feed", "html")
     pages = _chosen(list_pages, choose).where(is_feed(*feeds))
     parsed = pages.withColumn("content", content).select(*PAGE, "url", "fetched_at", "content.*")
     return parsed.withColumn("fingerprint", F.md5(F.to_json("grid")))
@@ -95,6 +94,23 @@ def linked_details(detail_pages: DataFrame, links: DataFrame, most_addresses: in
     return last_per(parsed, ADDRESS, ["fetched_at"], WEB3.columns)
 
 
+def _parsed(read_page: Callable[..., dict], page_type: pa.StructType, *columns: str) -> Column:
+    """What `read_page` makes of each row's `columns`, of which one is `html`.
+
+    An Arrow batch is cut into slices of whole pages, and each slice is handed back before the next is read.
+    """
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            sizes = pc.binary_length(pages.field("html")).fill_null(0).to_numpy()
+            _, firsts = np.unique((np.cumsum(sizes) - sizes) // _HTML_BYTES_AT_ONCE, return_index=True)
+            for first, end in zip(firsts, [*firsts[1:], len(pages)]):
+                values = (column.to_pylist() for column in pages[first:end].flatten())
+                yield pa.array(list(map(cache(read_page), *values)), page_type)
+
+    return F.arrow_udf(read, from_arrow_type(page_type))(F.struct(*columns))
+
+
 def _chosen(pages: DataFrame, choose: Choice | None) -> DataFrame:
     # `spread` must see the bare scan: counting the partitions of a join would run its shuffles.
     return choose(spread(pages)) if choose else spread(pages)

@@ -1,12 +1,15 @@
 """Properties of the plans that small inputs cannot show by their results."""
 
 import re
+import weakref
 
 import pytest
 from pyspark.sql import functions as F
 
 from auctionlake.catalog import jobs
 from auctionlake.feeds import BANK_E
+from auctionlake.functions import markup
+from auctionlake.operators import pages
 from auctionlake.operators.alerting import filter_upcoming
 from auctionlake.operators.browsing import filter_by_source
 from auctionlake.operators.execution import broadcast_if_small, skew_safe_join, spread, tiled_join
@@ -124,3 +127,40 @@ def test_a_page_is_parsed_once(spark, sample_dir, plan, name, tables):
 @pytest.mark.parametrize("name", ["preview_listings", "top_lots_per_organisation", "crawl_page_cutoff"])
 def test_a_limit_per_group_is_applied_before_the_shuffle(spark, sample_dir, plan, name):
     assert re.search("WindowGroupLimit.*Partial", plan(jobs()[name](spark, sample_dir)))
+
+
+def long_pages(spark):
+    """For each core, 300 different made-up pages of 20 kB, and some fetches without a page."""
+    cores = spark.sparkContext.defaultParallelism
+    return spark.range(0, 330 * cores, 1, cores).selectExpr(
+        "1L AS zone_id",
+        "'web3' AS feed",
+        "DATE'2025-06-01' AS snapshot_date",
+        "int(id) AS page_no",
+        "IF(id % 11 = 0, '', string(id)) AS url",
+        "TIMESTAMP_NTZ'2025-06-01 08:00:00' AS fetched_at",
+        "IF(id % 11 = 0, NULL, rpad(string(id), 20000, ' ')) AS html",
+    )
+
+
+def counting_reader(fields):
+    """A page reader whose results are the `fields` of a page's text and of the number of results still in memory."""
+    held = []
+
+    class Result(dict):
+        pass
+
+    def read(html):
+        result = Result(fields((html or "").strip(), str(len(held))))
+        held.append(weakref.finalize(result, held.pop))
+        return result
+
+    return read
+
+
+def test_a_worker_holds_few_parsed_list_pages_at_a_time(spark, monkeypatch):
+    monkeypatch.setitem(pages._READERS, "web3", counting_reader(lambda text, held: {"hrefs": [text, held]}))
+    captured = long_pages(spark)
+    parsed = pages.parse_list_pages(captured).collect()
+    assert len(parsed) == captured.count() and all(page.hrefs[0] == page.url for page in parsed)
+    assert max(int(page.hrefs[1]) for page in parsed) < 50
