@@ -69,12 +69,7 @@ def distinct_pages(list_pages: DataFrame, feeds: Sequence[Feed] = CRAWLED_FEEDS)
 
 def parse_detail_pages(detail_pages: DataFrame, choose: Choice | None = None) -> DataFrame:
     """Replace `html` by the eight labelled values, and by `fetch_failed` if there was no HTML at all."""
-    read_page, page_type = markup.read_detail_page, _DETAIL_PAGE
-
-    def read(pages: pa.Array) -> pa.Array:
-        return pa.array(list(map(cache(read_page), pages.to_pylist())), page_type)
-
-    content = F.arrow_udf(read, from_arrow_type(page_type))("html")
+    content = _parsed(markup.read_detail_page, _DETAIL_PAGE, "html")
     parsed = _chosen(detail_pages, choose).withColumns({"content": content, "fetch_failed": F.col("html").isNull()})
     return parsed.select(*ADDRESS, "fetched_at", "fetch_failed", "content.*")
 

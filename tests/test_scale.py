@@ -164,3 +164,12 @@ def test_a_worker_holds_few_parsed_list_pages_at_a_time(spark, monkeypatch):
     parsed = pages.parse_list_pages(captured).collect()
     assert len(parsed) == captured.count() and all(page.hrefs[0] == page.url for page in parsed)
     assert max(int(page.hrefs[1]) for page in parsed) < 50
+
+
+def test_a_worker_holds_few_parsed_detail_pages_at_a_time(spark, monkeypatch):
+    reader = counting_reader(lambda text, held: {"auction_id": text, "emd_amount": held})
+    monkeypatch.setattr(markup, "read_detail_page", reader)
+    captured = long_pages(spark)
+    parsed = pages.parse_detail_pages(captured).collect()
+    assert len(parsed) == captured.count() and all(page.auction_id == page.url for page in parsed)
+    assert max(int(page.emd_amount) for page in parsed) < 50
