@@ -84,11 +84,12 @@ def publish_snapshot_store(
         if tables.has("feed_snapshots") and not tables.is_same_folder(published):
             stored = union_feeds(tables.records(feed).drop("arrived_at") for feed in FEEDS)
             offers.append(_Offer("stored", tables.read("feed_snapshots"), stored))
+        earlier_days = [day for (day,) in catalog.read().select("snapshot_date").distinct().collect()]
         _publish(offers, catalog, record_tables)
 
-    listed, aligned = catalog.read().select(*SNAPSHOT, "arrived_at"), published.aligned().drop("arrived_at")
-    empty = listed.join(aligned.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "anti")
-    store = union_feeds([unify(join_snapshots(aligned, listed)), empty])
+    listed, aligned = catalog.read(), published.aligned().drop("arrived_at")
+    records = unify(join_snapshots(aligned, listed.select(*SNAPSHOT, "arrived_at")))
+    store = union_feeds([records, _empty_snapshots(listed, aligned, earlier_days)])
     return store.select(*SNAPSHOT, "arrived_at", "row_no", "auction_id", *LISTING_VALUES)
 
 
@@ -145,18 +146,32 @@ def _publish(offers: list[_Offer], catalog: DatedTable, record_tables: dict[Feed
     """Write the records of the winning takes that differ from the listed ones, and then list them."""
     spark, listed = catalog.spark, catalog.read().fillna({"origin": "stored"})
     winners = materialize(_winners(offers, listed))
-    offered = union_feeds(side_by_side(spark, *(partial(_records, offer, winners) for offer in offers)))
+    offered = side_by_side(spark, *(partial(_records, offer, winners) for offer in offers))
     is_listed_take = F.struct(*_IDENTITY).eqNullSafe(F.col("listed_take"))
-    changed = materialize(with_digests(winners, offered).where(~is_listed_take))
-    changes = materialize(_with_ids(changed, listed))
-    records = join_snapshots(offered, changes.select(*SNAPSHOT), "semi")
+    changes = materialize(with_digests(winners, union_feeds(offered)).where(~is_listed_take))
+    numbered = _with_ids(changes, listed)
+    # Only a crawl can win and yet be the listed take. All other winners are changes, so their records are known.
+    records = union_feeds(
+        _records(offer, changes) if offer.origin == "crawl" else won for offer, won in zip(offers, offered)
+    )
 
     def publish_records(feed: Feed) -> None:
         replaced = changes.where(is_feed(feed)).select("zone_id", "snapshot_date")
         record_tables[feed].replace(replaced, records.where(is_feed(feed)))
 
     side_by_side(spark, *(partial(publish_records, feed) for feed in FEEDS))
-    catalog.replace(changes.select(*SNAPSHOT), changes)
+    catalog.replace(changes.select(*SNAPSHOT), numbered)
+
+
+def _empty_snapshots(listed: DataFrame, records: DataFrame, earlier_days: Collection[date]) -> DataFrame:
+    """The listed snapshots without records. Those of a new day were counted as they were published.
+
+    On the `earlier_days` of the store a count may be missing or out of date, so there the records decide.
+    """
+    is_earlier = is_any_day("snapshot_date", earlier_days)
+    counted = listed.where(~is_earlier & (F.col("record_count") == 0))
+    filled = records.where(is_earlier).select(*SNAPSHOT).distinct()
+    return union_feeds([counted, listed.where(is_earlier).join(filled, list(SNAPSHOT), "anti")])
 
 
 def _record_table(published: Tables, feed: Feed) -> LoggedTable:

@@ -90,6 +90,54 @@ def test_the_published_store(spark, data_dir, out_dir):
     assert audit_snapshot_store(spark, out_dir).where("status != 'intact'").isEmpty()
 
 
+def test_a_new_store_is_written_with_one_join_per_origin_and_read_back_once(spark, tmp_path, monkeypatch, capsys):
+    written = {}
+
+    def watched(table, keys, rows, replace=rewrites.LoggedTable.replace):
+        written[Path(table.path).stem] = rows
+        replace(table, keys, rows)
+
+    monkeypatch.setattr(rewrites.LoggedTable, "replace", watched)
+    data_dir = write_tables(
+        tmp_path,
+        feed_snapshots=catalogued((1, "bank_e", 18), (1, "bank_e", 19)),
+        bank_e_records=snapshot(19, {"auction_id": "stored"}),
+        landed_files=[feed_file(1, BANK_E, 20, {"auction_id": "landed"})],
+        list_pages=captured("bank_e", LOT_PAGE.format("crawled")),
+    )
+    store = publish_snapshot_store(spark, data_dir)
+    store.explain("formatted")
+    assert capsys.readouterr().out.count("bank_e_records.parquet") == 1
+    written["bank_e_records"].explain()
+    assert capsys.readouterr().out.count("Join") == 3
+    ids = store.orderBy("snapshot_date").select("auction_id").collect()
+    assert ids == [(None,), ("stored",), ("landed",), ("crawled",)]
+
+
+def test_a_snapshot_is_one_empty_row_whenever_the_store_has_no_record_of_it(spark, tmp_path, out_dir):
+    def published(data_dir):
+        store = publish_snapshot_store(spark, data_dir, out_dir=out_dir).orderBy("snapshot_date", "zone_id", "row_no")
+        return store.selectExpr("day(snapshot_date)", "zone_id", "row_no", "auction_id").collect()
+
+    # Day 18 is listed twice and once without a zone, day 19 has an unknown feed, and day 17 is not listed.
+    first = write_tables(
+        tmp_path / "first",
+        feed_snapshots=catalogued((1, "albion", 18), (1, "albion", 18), (None, "albion", 18), (1, "other", 19)),
+        albion_records=[
+            *snapshot(17, {"auction_id": "unlisted"}),
+            *snapshot(18, {"auction_id": "a"}, {"auction_id": "a"}, {}),
+            *snapshot(18, {"auction_id": "nowhere"}, zone_id=None),
+        ],
+    )
+    held = [(18, 1, 1, "a"), (18, 1, 2, "a"), (18, 1, 3, None)]
+    assert published(first) == [(18, None, None, None), *held, (19, 1, None, None)]
+
+    shutil.rmtree(f"{out_dir}/albion_records.parquet/snapshot_date=2025-06-18")
+    later = write_tables(tmp_path / "later", landed_files=[card_file(1, 20), card_file(2, 21, "1/7/2025")])
+    empty = [(day, 1, None, None) for day in (18, 19, 20)]
+    assert published(later) == [(18, None, None, None), *empty, (21, 1, 1, "1")]
+
+
 def test_a_store_without_date_folders_is_refused_before_any_write(spark, tmp_path):
     stored = {"feed_snapshots": catalogued((1, "albion", 19)), "albion_records": snapshot(19, {"auction_id": "a"})}
     data_dir = write_tables(tmp_path, **stored, landed_files=[card_file(1, 20, "1/7/2025")])
