@@ -6,12 +6,15 @@ therefore bounded by the calendar, however often a listing is repeated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auctionlake.feeds import LISTING_FEEDS, LISTING_VALUES, SNAPSHOT, source_label
 from auctionlake.functions.dates import days_left
 from auctionlake.functions.quantities import ratio
+from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.operators.listings import LISTING, last_per, listed, with_reserve_amount
 from auctionlake.operators.snapshots import snapshot_sequence
 from auctionlake.operators.unify import dated, unify
@@ -19,6 +22,11 @@ from auctionlake.session import output_folder
 from auctionlake.sources.parquet import write_table
 from auctionlake.sources.tables import Tables
 
+# Snapshots that have records but are not listed, as after a stopped publication, are broadcast up to about 10 MB.
+_MAX_BROADCAST_UNLISTED = 100_000
+# A day number before that of any date.
+_UNDATED = -(2**32)
+
 
 def listing_versions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store one row per version of each listing, valid from its first day up to the next version's."""
@@ -43,17 +51,28 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     A listing that vanished need not be closed, since a snapshot may be partial.
     """
     tables = Tables(spark, data_dir)
-    held = last_per(listed(tables.aligned(LISTING_FEEDS)), ["auction_id", *SNAPSHOT], ["row_no"], LISTING_VALUES)
-    by_date = _by_date(*LISTING, "zone_id")
+    records, snapshots = tables.aligned(LISTING_FEEDS), tables.read("feed_snapshots")
+    key = (*LISTING, "zone_id")
+    held = _last_per_day(unify(listed(_without_unlisted_snapshots(records, snapshots))), key, ["row_no"])
+    by_date = _by_date(*key, date="day")
+    seen_before = F.lag("snapshot_date").over(by_date)
     differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(by_date)), name) for name in LISTING_VALUES)
+    sightings = held.select(
+        *key,
+        "snapshot_date",
+        seen_before.alias("seen_before"),
+        F.lead("snapshot_date").over(by_date).alias("seen_next"),
+        F.when(seen_before.isNotNull(), F.concat_ws(",", *differing)).alias("differing"),
+    )
+    # A listing that is as it was yesterday and is there again tomorrow gives no row, so it need not be joined.
+    steady = F.datediff("seen_next", "seen_before").eqNullSafe(2) & (F.col("differing") == "")
     compared = (
-        unify(held)
-        .join(snapshot_sequence(tables.read("feed_snapshots")), list(SNAPSHOT))
+        sightings.where(~steady)
+        .join(snapshot_sequence(snapshots), list(SNAPSHOT))
         .withColumns(
             {
-                "appeared": ~F.col("previous_date").eqNullSafe(F.lag("snapshot_date").over(by_date)),
-                "vanishes": ~F.col("next_date").eqNullSafe(F.lead("snapshot_date").over(by_date)),
-                "differing": F.concat_ws(",", *differing),
+                "appeared": ~F.col("previous_date").eqNullSafe(F.col("seen_before")),
+                "vanishes": ~F.col("next_date").eqNullSafe(F.col("seen_next")),
             }
         )
     )
@@ -72,7 +91,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         changed, change("changed", "previous_date", "snapshot_date", "differing")
     )
     until_next = F.when(F.col("vanishes"), change("vanished", "snapshot_date", "next_date"))
-    changes = compared.select("zone_id", "source", F.inline(F.array(since_previous, until_next)))
+    changes = compared.select("zone_id", source_label(), F.inline(F.array(since_previous, until_next)))
     return changes.where(F.col("change").isNotNull())
 
 
@@ -135,5 +154,23 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_date(*key: str) -> WindowSpec:
-    return Window.partitionBy(*key).orderBy("snapshot_date")
+def _without_unlisted_snapshots(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Drop the records of snapshots that `snapshots` lacks. Finding those by keys alone saves the records a shuffle."""
+    unlisted = records.select(*SNAPSHOT).distinct().join(snapshots, list(SNAPSHOT), "anti")
+    return records.join(broadcast_if_small(unlisted, _MAX_BROADCAST_UNLISTED), list(SNAPSHOT), "anti")
+
+
+def _last_per_day(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per `key` and `snapshot_date`, the values of the last record by `order`, and a `day` that sorts like the date.
+
+    Each date is a session window of its own. Spark then still reduces a day's copies before the shuffle, but
+    shuffles by `key` alone, so a window over `key` in the order of `day` needs no further shuffle or sort.
+    """
+    # Dates lie a second apart, which is more than the gap. A session window would drop a row without a time.
+    time = F.timestamp_seconds(F.coalesce(F.unix_date("snapshot_date"), F.lit(_UNDATED)))
+    days = records.withColumn("day", F.session_window(time, "1 millisecond"))
+    return last_per(days, [*key, "day"], order, ["snapshot_date", *LISTING_VALUES])
+
+
+def _by_date(*key: str, date: str = "snapshot_date") -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(date)

@@ -129,6 +129,20 @@ def test_a_limit_per_group_is_applied_before_the_shuffle(spark, sample_dir, plan
     assert re.search("WindowGroupLimit.*Partial", plan(jobs()[name](spark, sample_dir)))
 
 
+def shuffles_of_listing_values(formatted_plan: str) -> list[str]:
+    """The input columns of each shuffle that carries listing values, plain or in the buffer of an aggregate."""
+    inputs = re.findall(r"\) Exchange\nInput .*", formatted_plan)
+    return [columns for columns in inputs if re.search("organisation|valueWithExtremumOrdering", columns)]
+
+
+@pytest.mark.parametrize("name", ["snapshot_diff"])
+def test_listing_values_are_shuffled_once_after_their_copies_are_reduced(spark, sample_dir, plan, name):
+    with settings(spark, NO_BROADCASTS):
+        text = plan(jobs()[name](spark, sample_dir), "formatted")
+    (shuffled,) = shuffles_of_listing_values(text)
+    assert "organisation" not in shuffled
+
+
 def long_pages(spark):
     """For each core, 300 different made-up pages of 20 kB, and some fetches without a page."""
     cores = spark.sparkContext.defaultParallelism

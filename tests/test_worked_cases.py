@@ -54,6 +54,36 @@ def test_a_diff_uses_the_last_copy_of_a_listing_and_counts_empty_snapshots(run):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_diff_skips_the_records_of_unlisted_snapshots_and_of_null_keys(run, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(history, "_MAX_BROADCAST_UNLISTED", broadcast_limit)
+    steady = [lot("steady"), lot("steady"), lot(None)]
+    tables = bank_days(
+        {
+            1: [*steady, lot("a", city="Tor"), lot("goes")],
+            2: [*steady, lot("a"), lot("goes")],
+            4: [*steady, lot("a"), lot("comes")],
+            5: [*steady, lot("a", city="NA"), lot("comes")],
+            6: [*steady, lot("a", 9), lot("goes")],
+        }
+    )
+    stray = [lot("a", city="Vel"), lot("comes"), lot("goes")]
+    tables["bank_e_records"] += [
+        *snapshot(3, *stray),
+        *snapshot(2, *stray, zone_id=None),
+        *({**record, "snapshot_date": None} for record in snapshot(1, *stray)),
+    ]
+    tables["feed_snapshots"] += catalogued((1, "bank_e", 2), (None, "bank_e", 1), (None, "bank_e", 2))
+    assert run(history.snapshot_diff, "snapshot_date auction_id previous_date change changed_columns", **tables) == [
+        (june(2), "a", june(1), "changed", "location"),
+        (june(4), "comes", june(2), "appeared", None),
+        (june(4), "goes", june(2), "vanished", None),
+        (june(6), "a", june(5), "changed", "deadline"),
+        (june(6), "comes", june(5), "vanished", None),
+        (june(6), "goes", june(5), "appeared", None),
+    ]
+
+
 def test_an_empty_snapshot_breaks_a_spell_and_a_missing_day_does_not(run):
     days = {1: [lot("a"), lot("a")], 4: [lot("a")], 5: [], 6: [lot("a")]}
     columns = "spell_no first_date last_date snapshot_count still_shown"
