@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from auctionlake.feeds import LISTING_FEEDS, LISTING_VALUES, SNAPSHOT, source_label
+from auctionlake.feeds import LISTING_FEEDS, LISTING_VALUES, SNAPSHOT, is_feed, source_label
 from auctionlake.functions.dates import days_left
 from auctionlake.functions.quantities import ratio
 from auctionlake.operators.execution import broadcast_if_small
 from auctionlake.operators.listings import LISTING, last_per, listed, with_reserve_amount
 from auctionlake.operators.snapshots import snapshot_sequence
-from auctionlake.operators.unify import dated, unify
+from auctionlake.operators.unify import dated, unify, union_feeds
 from auctionlake.session import output_folder
 from auctionlake.sources.parquet import write_table
 from auctionlake.sources.tables import Tables
@@ -156,7 +156,9 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _without_unlisted_snapshots(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Drop the records of snapshots that `snapshots` lacks. Finding those by keys alone saves the records a shuffle."""
-    unlisted = records.select(*SNAPSHOT).distinct().join(snapshots, list(SNAPSHOT), "anti")
+    known = snapshots.where(is_feed(*LISTING_FEEDS)).select(*SNAPSHOT, F.lit(True).alias("known"))
+    keys = union_feeds([records.select(*SNAPSHOT), known]).groupBy(*SNAPSHOT).agg(F.max("known").alias("known"))
+    unlisted = keys.where(F.col("known").isNull()).select(*SNAPSHOT)
     return records.join(broadcast_if_small(unlisted, _MAX_BROADCAST_UNLISTED), list(SNAPSHOT), "anti")
 
 

@@ -14,8 +14,9 @@ from auctionlake.operators.alerting import filter_upcoming
 from auctionlake.operators.browsing import filter_by_source
 from auctionlake.operators.execution import broadcast_if_small, skew_safe_join, spread, tiled_join
 from auctionlake.operators.paging import limited_lot_pages, visited_lot_pages
+from auctionlake.plans import history
 from auctionlake.sources.tables import Tables
-from tests.support import assert_same_rows, june, rows_of, settings
+from tests.support import assert_same_rows, catalogued, june, rows_of, settings, snapshot, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's own skew handling, with its size limits brought down to the size of a test.
@@ -143,6 +144,26 @@ def test_listing_values_are_shuffled_once_after_their_copies_are_reduced(spark,
     assert "organisation" not in shuffled
 
 
+def test_a_diff_finds_the_unlisted_snapshots_with_one_shuffle_and_no_sort(spark, tmp_path, plan, monkeypatch):
+    looked_up = []
+
+    def watched(keys, limit):
+        looked_up.append((plan(keys), keys.collect()))
+        return broadcast_if_small(keys, limit)
+
+    monkeypatch.setattr(history, "broadcast_if_small", watched)
+    data_dir = write_tables(
+        tmp_path,
+        feed_snapshots=catalogued((1, "bank_e", 1), (1, "bank_e", 1), (None, "bank_e", 2), (1, "albion", 2)),
+        bank_e_records=[*snapshot(1, {"auction_id": "a"}), *snapshot(2, {"auction_id": "a"}, {})],
+    )
+    with settings(spark, NO_BROADCASTS):
+        history.snapshot_diff(spark, data_dir)
+    ((text, keys),) = looked_up
+    assert keys == [(1, "bank_e", june(2))]
+    assert text.count("Exchange") == 1 and "Sort" not in text
+
+
 def long_pages(spark):
     """For each core, 300 different made-up pages of 20 kB, and some fetches without a page."""
     cores = spark.sparkContext.defaultParallelism
