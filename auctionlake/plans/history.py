listing_versions: shuffle the listing values once

Symptom: Every listing's values were shuffled twice, by listing and day to pick the day's record, then by listing to compare the days.
Evidence: On the small input (198,869 rows read) two shuffles wrote and read 25 MB, each carrying the same 158,421 rows.
Fix: The day's record is picked in a shuffle by listing alone, which the version windows reuse. Copies of a day are still reduced before it, and the source label is added last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 531 s, shuffle 3.43 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 252 -> 403 MB; at 6 GB of input CPU 2163 -> 1994 s, shuffle 21.85 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.07 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 636 -> 634 s, shuffle 3.43 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 235 -> 369 MB.

@@ -31,11 +31,11 @@ _UNDATED = -(2**32)
 def listing_versions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store one row per version of each listing, valid from its first day up to the next version's."""
     records = listed(Tables(spark, data_dir).aligned(LISTING_FEEDS))
-    daily = unify(last_per(records, [*LISTING, "snapshot_date"], ["zone_id", "row_no"], LISTING_VALUES))
-    values, by_date = F.struct(*LISTING_VALUES), _by_date(*LISTING)
+    daily = _last_per_day(unify(records), LISTING, ["zone_id", "row_no"])
+    values, by_date = F.struct(*LISTING_VALUES), _by_date(*LISTING, date="day")
     starts = daily.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(by_date))).where("NOT unchanged")
     versions = starts.select(
-        "source",
+        source_label(),
         "auction_id",
         F.row_number().over(by_date).alias("version_no"),
         *LISTING_VALUES,

@@ -144,6 +144,12 @@ def test_listing_values_are_shuffled_once_after_their_copies_are_reduced(spark,
     assert "organisation" not in shuffled
 
 
+def test_versions_take_one_shuffle_after_the_copies_of_a_day_are_reduced(spark, sample_dir, plan, monkeypatch):
+    monkeypatch.setattr(history, "write_table", lambda rows, path: rows)
+    (shuffled,) = shuffles_of_listing_values(plan(history.listing_versions(spark, sample_dir), "formatted"))
+    assert "organisation" not in shuffled
+
+
 def test_a_diff_finds_the_unlisted_snapshots_with_one_shuffle_and_no_sort(spark, tmp_path, plan, monkeypatch):
     looked_up = []
 

@@ -84,6 +84,25 @@ def test_a_diff_skips_the_records_of_unlisted_snapshots_and_of_null_keys(run, mo
     ]
 
 
+def test_versions_use_the_last_copy_of_a_day_and_put_undated_records_first(run):
+    records = [
+        *({**record, "snapshot_date": None} for record in snapshot(1, lot("a", 7), lot("a", 8))),
+        *snapshot(1, lot("a", 20), lot("a", 9), lot(None, 9), lot("-", 9)) * 2,
+        *snapshot(2, lot("a", 99), lot("a", 21)),
+        *snapshot(2, lot("a", 9), zone_id=2),
+        *snapshot(3, lot("a", 22), lot("b", 9), zone_id=None),
+        *snapshot(3, lot("a")),
+        *snapshot(4, lot("a")),
+    ]
+    columns = "source auction_id version_no valid_from valid_to"
+    assert run(history.listing_versions, columns, bank_e_records=records) == [
+        (BANK, "a", 1, None, june(1)),
+        (BANK, "a", 2, june(1), june(3)),
+        (BANK, "a", 3, june(3), None),
+        (BANK, "b", 1, june(3), None),
+    ]
+
+
 def test_an_empty_snapshot_breaks_a_spell_and_a_missing_day_does_not(run):
     days = {1: [lot("a"), lot("a")], 4: [lot("a")], 5: [], 6: [lot("a")]}
     columns = "spell_no first_date last_date snapshot_count still_shown"
